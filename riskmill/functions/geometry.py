@@ -79,7 +79,7 @@ def nearest_in_tile(
 
     Sorted by query and then by distance; of equally distant points the earlier one comes first.
     """
-    if not len(points):
+    if not len(points) or not len(queries):
         return np.empty(0, int), np.empty(0, int), np.empty(0)
     tree, found = BoxTree.fit(points, POINTS_PER_LEAF), []
     for first in range(0, len(queries), QUERIES_PER_STEP):

@@ -24,6 +24,11 @@ def text(value: str) -> str:
     return f"'{escaped}'"
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold any characters."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def text_list(values: Iterable[str]) -> str:
     """Comma-separated string literals, for ``IN (...)`` and ``array(...)``."""
     return ", ".join(map(text, values))

@@ -1,7 +1,7 @@
 """What all learners and fitted models have in common."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from itertools import product
 from typing import NamedTuple
 
@@ -85,6 +85,10 @@ class Learner:
         """Copies with every combination of the given settings, the last varying fastest."""
         return [replace(self, **dict(zip(choices, values))) for values in product(*choices.values())]
 
+    def settings(self) -> dict:
+        """The hyperparameters as plain values, for reports."""
+        return asdict(self)
+
 
 def score_exams(training: TrainingSet, exams: Sequence[Exam]) -> DataFrame:
     """``Model.score_many`` for models of any one kind."""

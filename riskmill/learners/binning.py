@@ -1,6 +1,7 @@
 """Candidate cuts for decision trees, and the bins between them."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -41,14 +42,24 @@ class Bins:
     def __len__(self) -> int:
         return len(self.cut)
 
-    @property
+    @cached_property
+    def firsts(self) -> np.ndarray:
+        """The first bin of each feature that has bins."""
+        return np.unique(self.feature, return_index=True)[1]
+
+    @cached_property
+    def widest(self) -> int:
+        """The largest number of bins that a feature has."""
+        return int(np.bincount(self.feature).max())
+
+    @cached_property
     def line(self) -> np.ndarray:
         """For each bin, the line of a block's ``codes`` that belongs to its feature."""
         return np.unique(self.feature, return_inverse=True)[1]
 
     def encode(self, block: Block) -> Block:
         """Replace ``features`` with ``codes``: bin numbers, one line per feature that has bins."""
-        codes = np.zeros((self.line[-1] + 1, len(block["label"])), np.uint16)
+        codes = np.zeros((len(self.firsts), len(block["label"])), np.uint16)
         for line, feature in enumerate(np.unique(self.feature[np.isfinite(self.cut)])):
             own = np.flatnonzero(self.feature == feature)
             codes[line] = own[0] + self.cut[own].searchsorted(block["features"][:, feature])

@@ -9,11 +9,13 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from riskmill.runtime import materialize, ship_package
@@ -53,31 +55,32 @@ class Blocks:
             lambda rows: chain.from_iterable(map(expand, _unpack(rows))), schema
         )
 
-    def total(self, measure: Callable[[Block], Sums], finish: Callable[[Sums], object] = list):
-        """``finish`` applied to the sum of ``measure`` over all blocks.
+    def total(self, measure: Callable[[Block], Sums], digest: Callable | None = None) -> Any:
+        """The sum of ``measure`` over all blocks, or what ``digest`` makes of it on an executor.
 
         Sums are added in a tree and in a fixed order, so no process receives more than ``FAN_IN``
         of them and rounding is the same on every run.
         """
-        remaining = self.partitions
-        sums = self._packed.mapInArrow(_adder(measure, finish if remaining == 1 else list), _PACKED)
-        while remaining > FAN_IN:
-            remaining = math.ceil(remaining / FAN_IN)
-            gathered = sums.repartitionById(remaining, (sums.source / FAN_IN).cast("int"))
-            sums = gathered.sortWithinPartitions("source").mapInArrow(_adder(list, list), _PACKED)
-        parts = [pickle.loads(row.arrays) for row in sums.collect()]
-        return parts[0] if self.partitions == 1 else finish(reduce(_add, parts))
+        sums, tasks = self._packed, self.partitions
+        while True:
+            sums = sums.mapInArrow(_adder(measure, digest if tasks == 1 else None), _PACKED)
+            if tasks <= (1 if digest else FAN_IN):
+                return reduce(_add, (pickle.loads(row.arrays) for row in sums.collect()))
+            tasks, measure = math.ceil(tasks / FAN_IN), list
+            gathered = sums.repartitionById(tasks, F.expr(f"int(source DIV {FAN_IN})"))
+            sums = gathered.sortWithinPartitions("source")
 
     def release(self) -> None:
         """Free the cache."""
         self._packed.unpersist()
 
 
-def _adder(measure: Callable, finish: Callable) -> Callable:
+def _adder(measure: Callable, digest: Callable | None) -> Callable:
     def add_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measured = map(measure, _unpack(batches))
         if (first := next(measured, None)) is not None:
-            yield from _pack([finish(reduce(_add, measured, first))])
+            total = reduce(_add, measured, first)
+            yield from _pack([digest(total) if digest else total])
 
     return add_partition
 

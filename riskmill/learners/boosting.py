@@ -16,16 +16,17 @@ from typing import NamedTuple
 import numpy as np
 
 from riskmill.cohort import SEED
-from riskmill.functions.arrays import expit
+from riskmill.functions.arrays import expit, scramble
 from riskmill.learners.base import Learner, Trial
 from riskmill.learners.binning import Bins
-from riskmill.learners.blocks import Block, Sums
+from riskmill.learners.blocks import Block, Blocks, Sums
 from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.learners.trees import BoostedModel, complete_trees
-from riskmill.runtime import concurrent_map, parallelism
+from riskmill.runtime import concurrent_map
 
-MAX_RUNS_PER_PASS = 32
+RUNS_PER_PASS = 40
 PASSES_PER_CHECKPOINT = 16
+MAX_CELLS_TO_COLLECT = 32_768
 
 
 @dataclass(frozen=True)
@@ -56,10 +57,8 @@ class Boosting(Learner):
             key: _Run(*trial, class_sizes, training.bins)
             for (key, trial), class_sizes in zip(longest.items(), sizes)
         }
-        # Groups of runs proceed side by side where the rows alone would leave cores idle.
-        idle_cores = parallelism(training.spark) // training.partitions
-        groups = max(min(idle_cores, len(runs) // 4), math.ceil(len(runs) / MAX_RUNS_PER_PASS))
-        dealt = (list(runs.values())[group::groups] for group in range(groups))
+        lanes = max(min(training.spare_lanes, len(runs) // 4), math.ceil(len(runs) / RUNS_PER_PASS))
+        dealt = (list(runs.values())[lane::lanes] for lane in range(lanes))
         concurrent_map(training.spark, partial(_boost, training), dealt)
         models = {key: run.model() for key, run in runs.items()}
         return [
@@ -120,7 +119,7 @@ class _Step(NamedTuple):
         gains *= np.minimum(left.imag, right.imag) >= learner.min_leaf_weight
         if learner.feature_share < 1:
             random = np.random.default_rng([learner.seed, self.pass_no])
-            places = random.random((len(nodes), bins.line[-1] + 1)).argsort(axis=1)
+            places = random.random((len(nodes), len(bins.firsts))).argsort(axis=1)
             gains *= (places < max(1, round(learner.feature_share * places.shape[1])))[:, bins.line]
         split = np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), len(bins) - 1)
         leaves = np.column_stack([left[nodes, split], right[nodes, split]])[len(nodes) // 2 :].ravel()
@@ -134,12 +133,10 @@ class _Step(NamedTuple):
         return sums.real * self._newton_step(sums)
 
     def _drawn(self, block: Block, tree_no: int) -> np.ndarray | bool:
-        """Multiply-shift hashing of the rows' draws gives every tree a sample of its own."""
         if self.learner.row_share >= 1:
             return True
-        multiplier = np.uint64(pow(0x9E3779B97F4A7C15, self.learner.seed + tree_no + 1, 2**64))
-        hashes = block["draw"].view(np.uint64) * multiplier
-        return hashes < np.uint64(self.learner.row_share * 2**64)
+        draws = scramble(block["draw"], scramble(np.array([tree_no]), self.learner.seed))
+        return draws < np.uint64(self.learner.row_share * 2**64)
 
 
 class _Run:
@@ -194,11 +191,9 @@ def _boost(training: TrainingSet, runs: list[_Run]) -> None:
                 if stale is not shared:
                     stale.release()
             steps = {no: run.step(pass_no, saved_at) for no, run in active.items()}
-            levels = blocks.total(
-                partial(_histograms, steps, training.bins), partial(_choose, steps, training.bins)
-            )
+            levels = _next_levels(blocks, steps, training.bins)
             for run, level in zip(active.values(), levels):
-                run.grow(pass_no, _Level(*level))
+                run.grow(pass_no, level)
     finally:
         if blocks is not shared:
             blocks.release()
@@ -211,13 +206,20 @@ def _save_margins(steps: dict[int, _Step], bins: Bins, block: Block) -> Block:
     }
 
 
-def _histograms(steps: dict[int, _Step], bins: Bins, block: Block) -> Sums:
-    block, lines = _save_margins(steps, bins, block), bins.line
-    return [step.histogram(block, block[f"margins_{no}"], lines) for no, step in steps.items()]
+def _next_levels(blocks: Blocks, steps: dict[int, _Step], bins: Bins) -> list[_Level]:
+    """One pass. Small histograms are collected, which saves the stage that would digest them."""
 
+    def histograms(block: Block) -> Sums:
+        block = _save_margins(steps, bins, block)
+        return [step.histogram(block, block[f"margins_{no}"], bins.line) for no, step in steps.items()]
 
-def _choose(steps: dict[int, _Step], bins: Bins, histograms: Sums) -> list[tuple]:
-    return [tuple(step.choose(sums, bins)) for step, sums in zip(steps.values(), histograms)]
+    def choose(sums: Sums) -> list[_Level]:
+        return [step.choose(histogram, bins) for step, histogram in zip(steps.values(), sums)]
+
+    cells = sum(2**step.learner.depth for step in steps.values()) * len(bins)
+    if cells <= MAX_CELLS_TO_COLLECT:
+        return choose(blocks.total(histograms))
+    return blocks.total(histograms, choose)
 
 
 def _route(block: Block, lines: np.ndarray, splits: np.ndarray, levels: int) -> np.ndarray:

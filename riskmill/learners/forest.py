@@ -1,27 +1,41 @@
-"""Random forests, grown by Spark ML."""
+"""Random forests (Breiman, 2001), grown breadth first from class histograms of all rows.
+
+The trees of every fold and candidate get their next level in the same pass. Bootstrap samples and
+feature draws are hashes, so nothing is stored per row and tree, a retried task repeats its work
+exactly, and the forest does not depend on how the rows are partitioned. ``SparkMl`` offers Spark's
+own forest, which has none of these properties.
+"""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
 
 from riskmill.cohort import SEED
+from riskmill.functions.arrays import scramble
 from riskmill.learners.base import Learner, Model, Trial
+from riskmill.learners.binning import Bins
+from riskmill.learners.blocks import Block, Sums
 from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.learners.trees import Trees, as_shares
-from riskmill.operators.frames import project
-from riskmill.runtime import concurrent_map, output_folder
+from riskmill.runtime import concurrent_map
 
-UNLIMITED_DEPTH = 30
+UNLIMITED_DEPTH = 64
 
 # A model is sent to every executor, so it must not grow with the data. Where the depth would allow
 # more leaves than this, leaves are made large enough to stay within it.
 MAX_LEAVES_PER_TREE = 8192
 
+NODES_PER_PASS = 32_768
+MIN_TREES_PER_LANE = 50
+TREES_PER_STEP = 16
+
+# How often a row is in a bootstrap sample, by a random 16-bit number: Poisson with mean 1.
+_POISSON_LEVELS = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
+_TIMES_DRAWN = _POISSON_LEVELS.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+
 
 @dataclass(frozen=True, eq=False)
 class ForestModel(Model):
@@ -38,7 +52,7 @@ class ForestModel(Model):
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """Gini trees on bootstrap samples, each split choosing among a random root of the features."""
+    """Gini trees on bootstrap samples; a split chooses among √n of the n features."""
 
     trees: int = 100
     depth: int = 10
@@ -46,78 +60,151 @@ class RandomForest(Learner):
     min_leaf: int = 1
     seed: int = SEED
 
-    def grow(self, training: TrainingSet, subset: Subset = Subset()) -> RandomForestClassificationModel:
-        """The forest as a Spark ML model. ``min_split`` is only applied by ``fit``."""
-        min_leaf = self.min_leaf
-        if 2**self.depth > MAX_LEAVES_PER_TREE:
-            min_leaf = max(min_leaf, math.ceil(training.size / MAX_LEAVES_PER_TREE))
-        rows = training.shuffled.where(subset.condition())
-        return RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=min_leaf,
-            featureSubsetStrategy="sqrt",
-            seed=self.seed,
-            featuresCol="vector",
-            probabilityCol="class_shares",
-            rawPredictionCol="",
-            predictionCol="",
-        ).fit(rows.select("label", array_to_vector("features").alias("vector")))
-
     @classmethod
     def fit_many(cls, training: TrainingSet, trials: Sequence[Trial]) -> list[ForestModel]:
-        """Grow only the largest forest of a kind; the others are its first trees, cut short."""
-        kinds = [(learner.min_leaf, learner.seed, subset) for learner, subset in trials]
-
-        def grow_largest(kind: tuple) -> Trees:
-            learners = [trial.learner for trial, own in zip(trials, kinds) if own == kind]
-            largest = replace(
-                learners[0],
-                trees=max(learner.trees for learner in learners),
-                depth=max(learner.depth for learner in learners),
-            )
-            return _read_trees(training, largest.grow(training, kind[-1]))
-
-        distinct = list(dict.fromkeys(kinds))
-        grown = dict(zip(distinct, concurrent_map(training.spark, grow_largest, distinct)))
-        return [learner.cut_down(grown[kind]) for (learner, _), kind in zip(trials, kinds)]
+        """A tree that several trials need is grown once, to the greatest depth among them."""
+        needs = [learner.seedlings(subset, training.size) for learner, subset in trials]
+        depths: dict[_Seedling, int] = {}
+        for (learner, _), seedlings in zip(trials, needs):
+            depths |= {tree: max(learner.depth, depths.get(tree, 0)) for tree in seedlings}
+        wanted = list(depths.items())
+        size = max(math.ceil(len(wanted) / training.spare_lanes), MIN_TREES_PER_LANE)
+        lanes = [dict(wanted[start : start + size]) for start in range(0, len(wanted), size)]
+        grown = Trees.joined(concurrent_map(training.spark, lambda own: _grow(training, own), lanes))
+        roots = dict(zip(depths, grown.roots))
+        return [
+            learner.cut_down(replace(grown, roots=np.array([roots[tree] for tree in seedlings])))
+            for (learner, _), seedlings in zip(trials, needs)
+        ]
+
+    def seedlings(self, subset: Subset, rows: int) -> list["_Seedling"]:
+        """What determines each of this forest's trees, apart from where it stops."""
+        min_leaf = self.min_leaf
+        if 2**self.depth > MAX_LEAVES_PER_TREE:
+            min_leaf = max(min_leaf, math.ceil(rows / MAX_LEAVES_PER_TREE))
+        keys = scramble(np.arange(self.trees), self.seed).tolist()
+        return [_Seedling(key, subset, min_leaf) for key in keys]
 
     def cut_down(self, trees: Trees) -> ForestModel:
         """The forest that growth would have stopped at under this learner's limits."""
-        stops = trees.cover < self.min_split
-        for level in trees.levels()[self.depth :]:
-            stops[level] = True
-        children = np.where(stops[:, None], np.arange(len(stops))[:, None], trees.children)
-        return ForestModel(replace(trees, children=children).first(self.trees))
-
-
-def score_with_spark_forest(forest: RandomForestClassificationModel, frame: DataFrame) -> DataFrame:
-    """Add the ``probability`` that the result of ``RandomForest.grow`` gives to ``features``."""
-    scored = forest.transform(frame.withColumn("vector", array_to_vector("features")))
-    return scored.select(*frame.columns, vector_to_array("class_shares")[1].alias("probability"))
-
-
-def _read_trees(training: TrainingSet, forest: RandomForestClassificationModel) -> Trees:
-    """Spark ML shows a model's nodes only in its saved form, a Parquet table with a row each."""
-    folder = output_folder(training.spark, "forest")
-    forest.save(folder)
-    stored = training.spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    weight = "aggregate(impurityStats, 0D, (total, size) -> total + size)"
-    table = project(
-        stored,
-        "treeID",
-        "id",
-        left="IF(leftChild < 0, id, leftChild)",
-        right="IF(rightChild < 0, id, rightChild)",
-        feature="bigint(greatest(split.featureIndex, 0))",
-        cut="coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)",
-        value=f"coalesce(try_divide(get(impurityStats, 1), {weight}), 0D)",
-        cover="float(rawCount)",
-        gain=f"float(greatest(gain, 0) * {weight})",
-    ).toArrow()
-    nodes = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
-    column = {name: nodes[name].to_numpy() for name in nodes.column_names}
-    roots = np.flatnonzero(column["id"] == 0)
-    children = np.column_stack([column["left"], column["right"]]) + roots[column["treeID"], None]
-    described = {name: column[name] for name in ("feature", "cut", "value", "cover", "gain")}
-    return Trees(roots=roots, children=children, **described)
+        return ForestModel(trees.pruned(self.depth, self.min_split))
+
+
+class _Seedling(NamedTuple):
+    key: int
+    subset: Subset
+    min_leaf: int
+
+
+class _Open(NamedTuple):
+    """Nodes that may still split, with the key of their feature draw and the limits they are under."""
+
+    node: np.ndarray
+    key: np.ndarray
+    levels_left: np.ndarray
+    min_leaf: np.ndarray
+
+    def pick(self, which: np.ndarray | slice) -> "_Open":
+        return _Open(*(column[which] for column in self))
+
+
+class _Pass(NamedTuple):
+    """The trees so far and the nodes to split next.
+
+    Node i is the root of seedling i. A node sends the rows beyond its ``split`` bin to the node
+    after its ``left`` child. An unsplit node has the last bin and is its own left child.
+    """
+
+    seedlings: list[_Seedling]
+    split: np.ndarray
+    left: np.ndarray
+    nodes: _Open
+    bins: Bins
+    choices: int
+
+    def histograms(self, block: Block) -> Sums:
+        """Drawn rows per class, open node, drawn feature and bin of that feature."""
+        codes, labels, lines = block["codes"], block["label"], self._drawn_lines()
+        slots = np.full(len(self.left), -1)
+        slots[self.nodes.node] = np.arange(len(lines))
+        counts = np.zeros((2, *lines.shape, self.bins.widest))
+        starts = np.arange(lines.size).reshape(lines.shape) * self.bins.widest - self.bins.firsts[lines]
+        for row, node, times in self._reached(block):
+            at_open = np.flatnonzero(slots.take(node) >= 0)
+            row, slot, times = row[at_open], slots.take(node[at_open]), times[at_open].astype(float)
+            class_start = labels.take(row) * counts[0].size
+            for line, start in zip(lines.T, starts.T):
+                cell = start[slot] + codes.take(line[slot] * len(labels) + row)
+                np.add.at(counts.ravel(), class_start + cell, times)
+        return [counts]
+
+    def choose(self, histograms: Sums) -> tuple[np.ndarray, ...]:
+        """Per open node: its best bin, the Gini decrease there, and each side's class counts."""
+        left = histograms[0].cumsum(axis=3).reshape(2, len(self.nodes.node), -1)
+        right = left[:, :, -1:] - left
+        sizes = left.sum(axis=0), right.sum(axis=0)
+        contrast = left[1] * right[0] - left[0] * right[1]
+        gains = 2 * contrast**2 / np.maximum(sizes[0] * sizes[1] * sizes[0][:, -1:], 1)
+        gains *= np.minimum(*sizes) >= self.nodes.min_leaf[:, None]
+        slots, best = np.arange(len(gains)), gains.argmax(axis=1)
+        choice, place = np.divmod(best, self.bins.widest)
+        split = self.bins.firsts[self._drawn_lines()[slots, choice]] + place
+        return split, gains[slots, best], np.stack([left[:, slots, best], right[:, slots, best]], 2)
+
+    def _drawn_lines(self) -> np.ndarray:
+        draws = scramble(self.nodes.key[:, None], np.arange(len(self.bins.firsts)) + 2)
+        return draws.argsort(axis=1)[:, : self.choices]
+
+    def _reached(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For a few trees at a time: the drawn rows, their nodes and how often they were drawn."""
+        codes, size = block["codes"], len(block["label"])
+        inside = {subset: subset.mask(block) for subset in {tree.subset for tree in self.seedlings}}
+        line_starts = self.bins.line[self.split] * size
+        for first in range(0, len(self.seedlings), TREES_PER_STEP):
+            times = np.concatenate(
+                [
+                    _TIMES_DRAWN[scramble(block["draw"], tree.key) >> 48] * inside[tree.subset]
+                    for tree in self.seedlings[first : first + TREES_PER_STEP]
+                ]
+            )
+            tree, row = np.divmod(np.flatnonzero(times), size)
+            node, previous = first + tree, None
+            while not np.array_equal(node, previous):
+                beyond = codes.take(line_starts.take(node) + row) > self.split.take(node)
+                node, previous = self.left.take(node) + beyond, node
+            yield row, node, times[times > 0]
+
+
+def _grow(training: TrainingSet, depths: dict[_Seedling, int]) -> Trees:
+    bins, seedlings, roots = training.bins, list(depths), np.arange(len(depths))
+    keys, _, min_leaves = zip(*seedlings)
+    queue = _Open(roots, np.array(keys, np.uint64), np.array([*depths.values()]), np.array(min_leaves))
+    left, split = roots.copy(), np.full(len(roots), len(bins) - 1)
+    gain, classes = np.zeros(len(roots)), np.zeros((2, len(roots)))
+    choices = max(math.isqrt(len(training.feature_names)), 1)
+    while len(queue.node):
+        nodes, waiting = queue.pick(slice(NODES_PER_PASS)), queue.pick(slice(NODES_PER_PASS, None))
+        work = _Pass(seedlings, split, left, nodes, bins, choices)
+        best, gains, sides = training.binned_blocks.total(work.histograms, work.choose)
+        classes[:, nodes.node], gain[nodes.node] = sides.sum(axis=2), gains
+
+        splits = np.flatnonzero(gains > 0)
+        parents, born = nodes.pick(splits.repeat(2)), len(left) + np.arange(2 * len(splits))
+        left[nodes.node[splits]], split[nodes.node[splits]] = born[::2], best[splits]
+        left, split = np.append(left, born), np.append(split, np.full(len(born), len(bins) - 1))
+        gain = np.append(gain, np.zeros(len(born)))
+        classes = np.hstack([classes, sides[:, splits].reshape(2, -1)])
+
+        keys = scramble(parents.key, np.arange(len(born)) % 2)
+        children = _Open(born, keys, parents.levels_left - 1, parents.min_leaf)
+        mixed = children.pick((children.levels_left > 0) & classes[:, born].all(axis=0))
+        queue = _Open(*map(np.append, waiting, mixed))
+    return Trees(
+        roots=roots,
+        feature=bins.feature[split],
+        cut=bins.cut[split],
+        children=np.column_stack([left, left + (gain > 0)]),
+        value=as_shares(classes.T)[:, 1],
+        cover=classes.sum(axis=0),
+        gain=gain,
+    )

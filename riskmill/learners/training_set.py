@@ -99,6 +99,11 @@ class TrainingSet:
         busy = min(parallelism(self.spark), self.size // MIN_ROWS_PER_TASK)
         return max(1, busy, math.ceil(self.size / MAX_ROWS_PER_TASK))
 
+    @property
+    def spare_lanes(self) -> int:
+        """How many passes can run side by side before the cluster is full."""
+        return max(1, parallelism(self.spark) // self.partitions)
+
     @property
     def shuffled(self) -> DataFrame:
         """The rows dealt evenly over the tasks, in an order that their storage has no say in."""

@@ -1,5 +1,6 @@
 """Fitted decision trees as flat arrays, and the model that adds them up on the log-odds scale."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -13,7 +14,7 @@ MAX_NODES_AS_SQL = 1000
 
 @dataclass(frozen=True, eq=False)
 class Trees:
-    """Trees whose nodes share one numbering; the nodes of a tree lie together from its root on.
+    """Trees whose nodes share one numbering.
 
     A row goes to a node's first child if its ``feature`` is at most ``cut``. A leaf is its own
     child and has a ``value``. ``cover`` is the weight of the training rows that reached a node and
@@ -28,6 +29,16 @@ class Trees:
     cover: np.ndarray
     gain: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence["Trees"]) -> "Trees":
+        """The trees of all parts, in order."""
+        starts = np.cumsum([0, *(len(part.cut) for part in parts)])
+        moved = [
+            vars(replace(part, roots=part.roots + start, children=part.children + start))
+            for part, start in zip(parts, starts)
+        ]
+        return cls(**{name: np.concatenate([part[name] for part in moved]) for name in moved[0]})
+
     def first(self, count: int) -> "Trees":
         """The first trees only, sharing their arrays with these."""
         return replace(self, roots=self.roots[:count])
@@ -36,13 +47,25 @@ class Trees:
         """Whether a node has no children."""
         return self.children[node, 0] == node
 
-    def levels(self) -> list[np.ndarray]:
-        """The nodes that can be reached, level by level from the roots."""
+    def levels(self, depth: float = np.inf, min_cover: float = -np.inf) -> list[np.ndarray]:
+        """The nodes by level, down to a depth and not past a node with less than some cover."""
         levels = [self.roots]
-        while len(inner := levels[-1][~self.is_leaf(levels[-1])]):
+        while len(levels) <= depth:
+            inner = levels[-1][~self.is_leaf(levels[-1]) & (self.cover[levels[-1]] >= min_cover)]
+            if not len(inner):
+                break
             levels.append(self.children[inner].ravel())
         return levels
 
+    def pruned(self, depth: int, min_cover: float) -> "Trees":
+        """Only the nodes that ``levels`` reaches; those that lose their children become leaves."""
+        kept = np.concatenate(self.levels(depth, min_cover))
+        places, order = np.arange(len(kept)), kept.argsort()
+        found = order[kept.searchsorted(self.children[kept], sorter=order) % len(kept)]
+        children = np.where(kept[found] == self.children[kept], found, places[:, None])
+        columns = (self.value[kept], self.cover[kept], self.gain[kept])
+        return Trees(places[: len(self.roots)], self.feature[kept], self.cut[kept], children, *columns)
+
     def total(self, features: np.ndarray) -> np.ndarray:
         """For each row of a matrix, the sum of the leaf values it reaches."""
         columns, total = np.ascontiguousarray(features.T), np.zeros(len(features))
@@ -61,11 +84,12 @@ class Trees:
 
     def gains(self, width: int) -> np.ndarray:
         """The summed gain of the splits on each feature, one line per tree."""
-        nodes = np.concatenate(self.levels())
-        splits = nodes[~self.is_leaf(nodes)]
-        trees = self.roots.searchsorted(splits, side="right") - 1
         gains = np.zeros((len(self.roots), width))
-        np.add.at(gains, (trees, self.feature[splits]), self.gain[splits])
+        trees = np.arange(len(self.roots))
+        for nodes in self.levels():
+            splits = ~self.is_leaf(nodes)
+            np.add.at(gains, (trees[splits], self.feature[nodes[splits]]), self.gain[nodes[splits]])
+            trees = trees[splits].repeat(2)
         return gains
 
 

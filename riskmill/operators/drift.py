@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskmill.functions.scalar import number, sample_variance
-from riskmill.operators.frames import derive, summarise_columns
+from riskmill.operators.frames import derive, summarise_columns, summarise_values
 
 MAX_SHIFT = 0.2
 
@@ -20,12 +20,10 @@ class DriftBaseline:
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "DriftBaseline":
         """Measure the baseline in one pass."""
-        moments = summarise_columns(
-            frame,
-            columns,
-            lambda name: {"mean": f"avg({name})", "std": f"sqrt({sample_variance(name)})"},
-        )
-        return cls({name: (mean, std) for name, mean, std in moments.collect()})
+        moments = {"mean": "avg(value)", "std": f"sqrt({sample_variance('value')})"}
+        rows = summarise_values(frame, columns, **moments).collect()
+        found = {name: (mean, std) for name, mean, std in rows}
+        return cls({name: found.get(name, (None, None)) for name in columns})
 
     def compare(
         self, rows: DataFrame, name: str, keys: Sequence[str] = (), max_shift: float = MAX_SHIFT

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from riskmill.functions.arrays import to_matrix, to_vectors
-from riskmill.functions.scalar import finite, text
+from riskmill.functions.scalar import finite, quoted, text
 from riskmill.runtime import ship_package
 
 
@@ -21,7 +21,7 @@ def project(frame: DataFrame, /, *columns: str, **expressions: str) -> DataFrame
 
 def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """Add the named expressions as columns, replacing columns of the same name in place."""
-    return project(frame, **{name: f"`{name}`" for name in frame.columns} | expressions)
+    return project(frame, **{name: quoted(name) for name in frame.columns} | expressions)
 
 
 def derive_from_features(
@@ -55,11 +55,19 @@ def summarise_columns(
     name: str = "column_name",
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """The same aggregates for many columns in one pass, as one row per group and column."""
+    """Aggregates written for each of several columns, as one row per group and column."""
     rows = _struct_array({name: text(column), **aggregates(column)} for column in columns)
     return summarise(frame, keys, per_column=rows).selectExpr(*keys, "inline(per_column)")
 
 
+def summarise_values(frame: DataFrame, columns: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """The same aggregates of ``value`` for each numeric column that has values.
+
+    Unlike with ``summarise_columns``, the generated code does not grow with the columns.
+    """
+    return summarise(to_long(frame, columns), ["column_name"], **aggregates)
+
+
 def to_long(
     frame: DataFrame, columns: Sequence[str], name: str = "column_name", keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -98,12 +106,12 @@ def numeric_columns(frame: DataFrame, among: Sequence[str] | None = None) -> lis
 def missing_as_null(frame: DataFrame) -> DataFrame:
     """Make null the only way in which a value is missing."""
     floating = [f.name for f in frame.schema if isinstance(f.dataType, (DoubleType, FloatType))]
-    return derive(frame, **{name: finite(f"`{name}`") for name in floating})
+    return derive(frame, **{name: finite(quoted(name)) for name in floating})
 
 
 def _aliased(expressions: Mapping[str, str]) -> list[str]:
     return [
-        sql if sql == f"`{name}`" else f"{sql} AS `{name}`" for name, sql in expressions.items()
+        sql if sql == quoted(name) else f"{sql} AS {quoted(name)}" for name, sql in expressions.items()
     ]
 
 

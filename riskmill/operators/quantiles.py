@@ -54,9 +54,12 @@ def order_statistics(
     found: dict[tuple, OrderStatistics] = {}
     while True:
         unsettled = []
-        for cell in cells.where("below < rank AND rank <= below + size").collect():
+        # A rank outside the group matches the cell at that end, so that every group shows up.
+        for cell in cells.where("least(greatest(rank, 1), n) - below BETWEEN 1 AND size").collect():
             blank = OrderStatistics(cell.group_size, [None] * len(ranks))
             group = found.setdefault(tuple(cell[key] for key in keys), blank)
+            if not 1 <= cell.rank <= cell.n:
+                continue
             if cell.low == cell.high or cell.rank == cell.below + 1:
                 group.values[cell.slot] = cell.low
             elif cell.rank == cell.below + cell.size:

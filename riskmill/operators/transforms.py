@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskmill.functions.scalar import clip, indicator, number, text, varies
-from riskmill.operators.frames import derive, fan_out, summarise, summarise_columns, to_long
+from riskmill.operators.frames import derive, fan_out, summarise, summarise_values, to_long
 from riskmill.operators.quantiles import FENCE_FACTOR, column_quantiles, fences
 from riskmill.runtime import concurrently
 
@@ -77,15 +77,13 @@ class Standardizer:
         """Learn means and population deviations. A constant column is only shifted, to exactly 0."""
         if not columns:
             return cls({})
-        moments = summarise_columns(
-            frame,
-            columns,
-            lambda name: {
-                "center": f"IF({varies(name)}, avg({name}), min({name}))",
-                "spread": f"IF({varies(name)}, stddev_pop({name}), 1D)",
-            },
-        )
-        return cls({name: (center, spread) for name, center, spread in moments.collect()})
+        moments = {
+            "center": f"IF({varies('value')}, avg(value), min(value))",
+            "spread": f"IF({varies('value')}, stddev_pop(value), 1D)",
+        }
+        rows = summarise_values(frame, columns, **moments).collect()
+        found = {name: (center, spread) for name, center, spread in rows}
+        return cls({name: found.get(name, (None, 1.0)) for name in columns})
 
     def scaled(self, name: str, value: str) -> str:
         """The standard score of ``value`` on the scale of the named column, as SQL."""

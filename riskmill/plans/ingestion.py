@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmill.cohort import INPUTS, RECORD_COLUMNS
+from riskmill.cohort import INPUT_TYPES, INPUTS, LABEL, RECORD_COLUMNS
 from riskmill.operators import validation
-from riskmill.operators.frames import derive, missing_as_null
-from riskmill.runtime import materialize, output_folder, use_all_cores
+from riskmill.operators.frames import derive, missing_as_null, project
+from riskmill.operators.ranking import row_numbers
+from riskmill.runtime import materialize, output_folder
 from riskmill.sources import requests, uploads
+from riskmill.sources.files import read_lines
 from riskmill.sources.sinks import write_tables
-from riskmill.sources.tables import read_table
+from riskmill.sources.tables import logged_requests, read_table, table_path
 
 
 def record_rules(spark: SparkSession, data_dir: str) -> list[validation.FieldRule]:
@@ -16,12 +18,6 @@ def record_rules(spark: SparkSession, data_dir: str) -> list[validation.FieldRul
     return validation.field_rules(read_table(spark, data_dir, "field_rules"))
 
 
-def logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged request once."""
-    logged = use_all_cores(read_table(spark, data_dir, "api_requests"), "request_id")
-    return logged.dropDuplicates(["request_id"])
-
-
 def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type every line of the uploaded files; write the ``records`` and the ``quarantine``."""
     parsed = materialize(uploads.parse_lines(read_table(spark, data_dir, "csv_lines")))
@@ -35,6 +31,19 @@ def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
     return parsed.selectExpr(*line, "IF(reason IS NULL, 'ok', 'bad') AS status", *RECORD_COLUMNS)
 
 
+def import_cohort(spark: SparkSession, data_dir: str, *, csv_path: str) -> DataFrame:
+    """Create a data folder's ``patients`` table from CSV files; returns the lines it could not read.
+
+    Patients are numbered in file and line order. An existing table is an error, never replaced.
+    """
+    parsed = materialize(uploads.parse_lines(read_lines(spark, csv_path), uploads.CAMEL_CASE))
+    numbered = row_numbers(parsed.where("reason IS NULL"), "file_id", "line_no")
+    types = INPUT_TYPES | {LABEL: "int"}
+    typed = {name: f"try_cast({name} AS {kind})" for name, kind in types.items()}
+    project(numbered, patient_id="row_no", **typed).write.parquet(table_path(data_dir, "patients"))
+    return parsed.where("reason IS NOT NULL").select("file_path", "line_no", "line_text", "reason")
+
+
 def parse_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all accepted requests, with defaults filled in and categories spelled out."""
     judged = requests.with_verdict(_checked_requests(spark, data_dir))

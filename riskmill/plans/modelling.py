@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.cohort import IS_COMPLETE
 from riskmill.learners.adaboost import AdaBoost, fit_stumps
-from riskmill.learners.base import Trial
+from riskmill.learners.base import Model, Trial
 from riskmill.learners.bayes import NaiveBayes
 from riskmill.learners.catalog import GRADIENT_BOOSTING, REGULARIZED_BOOSTING
-from riskmill.learners.forest import RandomForest, score_with_spark_forest
+from riskmill.learners.forest import RandomForest
 from riskmill.learners.knn import NearestNeighbours
 from riskmill.learners.linear import Logistic
 from riskmill.learners.stacking import Stacking
@@ -53,9 +53,7 @@ def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each screening's risk according to a forest of 100 trees of depth 10."""
-    return _score_screenings(
-        spark, data_dir, lambda rows: partial(score_with_spark_forest, RandomForest().grow(rows))
-    )
+    return _score_screenings(spark, data_dir, lambda rows: RandomForest().fit(rows).score)
 
 
 def gradient_boosting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,12 +132,13 @@ def adaboost_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their share of a random forest's decrease in impurity."""
     with cohort_training_set(spark, data_dir) as (_, training):
-        return importance_table(training, RandomForest().grow(training).featureImportances.toArray())
+        return importance_table(training, RandomForest().fit(training))
 
 
-def importance_table(training: TrainingSet, shares: Sequence[float]) -> DataFrame:
-    """A training set's features with their ``importance`` and ``importance_rank``."""
-    named = zip(training.feature_names, shares)
+def importance_table(training: TrainingSet, model: Model) -> DataFrame:
+    """The features ranked by a model's ``importance``; no rows for a model that has none."""
+    shares = model.importances(len(training.feature_names))
+    named = zip(training.feature_names, () if shares is None else shares)
     rows = ({"feature": name, "importance": share} for name, share in named)
     table = parameter_table(training.spark, rows, "feature string, importance double")
     return derive(table, importance_rank=report_rank("importance DESC, feature"))

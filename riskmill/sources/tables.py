@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.cohort import INPUT_TYPES, INPUTS, IS_COMPLETE, IS_LABELLED, LABEL
 from riskmill.operators.frames import missing_as_null, project
+from riskmill.runtime import use_all_cores
 
 _INPUT_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in INPUT_TYPES.items())
 
@@ -45,12 +46,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, max_files: int | None = None
 ) -> DataFrame:
     """A table as a stream of its files, those present now and those that arrive later."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source refuses the path of a single file but takes a pattern that matches it.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
 
@@ -90,6 +91,12 @@ def screenings(spark: SparkSession, data_dir: str, columns: Sequence[str] = INPU
     return deliveries(spark, data_dir).selectExpr("screening_id", *columns).distinct()
 
 
+def logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged request once."""
+    logged = use_all_cores(read_table(spark, data_dir, "api_requests"), "request_id")
+    return logged.dropDuplicates(["request_id"])
+
+
 def predictions(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
     """The usable rows of ``model_scores``: a 0/1 ``label`` and a ``score`` within [0, 1]."""
     scores = read_table(spark, data_dir, "model_scores")
