@@ -59,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not configured and context.master.split("[")[0] != "local":
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskmill-"))
         return (configured or context.getCheckpointDir()).rstrip("/")

@@ -29,6 +29,9 @@ from riskmill.sources.tables import SCHEMAS, table_path
 BUNDLE_SCHEMA = f"{SCHEMAS['model_bundles']}, model_state string"
 MAX_BUNDLES = 200
 
+# The underscore hides this subfolder from readers of the bundle row.
+ATTACHMENTS = "_attachments"
+
 
 class BundleNotFoundError(FileNotFoundError):
     """There is no saved model to score with."""
@@ -85,19 +88,14 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
     }
     if bundle.platt:
         row |= {f"platt_{name}": value for name, value in asdict(bundle.platt).items()}
-    tables: dict[str, DataFrame] = {}
-    state = None if is_linear else json.dumps(to_state(model, tables))
+    attachments = {}
+    state = None if is_linear else json.dumps(to_state(model, attachments))
     stored = parameter_table(spark, [row], BUNDLE_SCHEMA).withColumns(
         {"saved_at": F.current_timestamp(), "model_state": F.lit(state).cast("string")}
     )
     write_table(stored, path)
-    for name, table in tables.items():
-        write_table(table, _table_folder(path, name))
-
-
-def _table_folder(path: str, name: str) -> str:
-    """The underscore hides a model's own table from readers of the bundle row."""
-    return f"{path}/_tables/{name}"
+    for name, write in attachments.items():
+        write(f"{path}/{ATTACHMENTS}/{name}")
 
 
 def _latest_first(saved: DataFrame) -> DataFrame:
@@ -120,8 +118,7 @@ def _from_row(spark: SparkSession, path: str, row: Row) -> Bundle:
         Standardizer({f.feature: (f.center, f.spread) for f in row.features}),
     )
     if row.model_state:
-        state = json.loads(row.model_state)
-        model = from_state(state, lambda name: spark.read.parquet(_table_folder(path, name)))
+        model = from_state(json.loads(row.model_state), spark, f"{path}/{ATTACHMENTS}")
     elif row.tree_nodes:
         model = BoostedModel(row.intercept, _trees(row.tree_nodes, preparation.features))
     else:

@@ -6,12 +6,14 @@ import io
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.learners.bayes import NaiveBayesModel
 from riskmill.learners.forest import ForestModel
 from riskmill.learners.knn import NearestNeighbours, NeighbourModel
 from riskmill.learners.linear import LogisticModel
+from riskmill.learners.spark_ml import SparkMlModel
 from riskmill.learners.stacking import StackedModel
 from riskmill.learners.svm import RadialMap, SupportVectorModel
 from riskmill.learners.trees import BoostedModel, Trees
@@ -30,6 +32,7 @@ _PARTS = {
         NeighbourModel,
         Platt,
         RadialMap,
+        SparkMlModel,
         StackedModel,
         SupportVectorModel,
         Trees,
@@ -37,32 +40,40 @@ _PARTS = {
 }
 
 
-def to_state(value: object, tables: dict[str, DataFrame]) -> object:
-    """Describe a model. Its DataFrames are only named, and put in ``tables`` to be written."""
+def to_state(value: object, attachments: dict[str, Callable[[str], object]]) -> object:
+    """Describe a model in JSON values.
+
+    Tables and Spark ML models are only named; ``attachments`` gets a function for each that writes
+    it to a path.
+    """
     if isinstance(value, DataFrame):
-        name = f"table_{len(tables)}"
-        tables[name] = materialize(value)
+        attachments[name := f"table_{len(attachments)}"] = materialize(value).write.parquet
         return {"table": name}
+    if isinstance(value, PipelineModel):
+        attachments[name := f"spark_ml_{len(attachments)}"] = value.save
+        return {"spark_ml": name}
     if isinstance(value, np.ndarray):
         np.save(buffer := io.BytesIO(), value, allow_pickle=False)
         return {"array": base64.b64encode(buffer.getvalue()).decode()}
     if dataclasses.is_dataclass(value):
-        fields = {name: to_state(field, tables) for name, field in vars(value).items()}
+        fields = {name: to_state(field, attachments) for name, field in vars(value).items()}
         return {"part": type(value).__name__, "fields": fields}
     if isinstance(value, list):
-        return [to_state(item, tables) for item in value]
+        return [to_state(item, attachments) for item in value]
     return value
 
 
-def from_state(state: object, read_table: Callable[[str], DataFrame]) -> object:
-    """The inverse of ``to_state``."""
+def from_state(state: object, spark: SparkSession, folder: str) -> object:
+    """The inverse of ``to_state``, given the folder in which the attachments were written."""
     match state:
         case {"table": name}:
-            return read_table(name)
+            return spark.read.parquet(f"{folder}/{name}")
+        case {"spark_ml": name}:
+            return PipelineModel.load(f"{folder}/{name}")
         case {"array": encoded}:
             return np.load(io.BytesIO(base64.b64decode(encoded)), allow_pickle=False)
         case {"part": part, "fields": fields}:
-            return _PARTS[part](**{name: from_state(fields[name], read_table) for name in fields})
+            return _PARTS[part](**{key: from_state(fields[key], spark, folder) for key in fields})
         case list():
-            return [from_state(item, read_table) for item in state]
+            return [from_state(item, spark, folder) for item in state]
     return state

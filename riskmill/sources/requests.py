@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmill.functions.scalar import DECIMAL_NUMBER, text
+from riskmill.functions.scalar import decimal_number, text
 from riskmill.operators.frames import derive, project, summarise
 from riskmill.operators.validation import FieldRule
 from riskmill.sources.files import FILE_ID
@@ -16,8 +16,9 @@ WHOLE_REQUEST = -1
 _SINGLE, _BATCH = text(SINGLE_ENDPOINT), text(BATCH_ENDPOINT)
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _STARTS_AS_ARRAY = text(r"\A\s*+\[")
-_STRING_STARTING_AS_OBJECT = text(r'"(?=\{|\\u007[bB])')
-_NUMERIC_TEXT = text(rf"{DECIMAL_NUMBER}|\A(?:true|false)\z")
+_STRING = text(r'"((?:[^"\\]++|\\.)*+"?)')
+_NULL = text(r"(?<!\\)null")
+_STRING_MARK = "_"
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
@@ -40,17 +41,17 @@ def check_requests(requests: DataFrame, rules: Sequence[FieldRule]) -> DataFrame
     """
     passed_on = [*(name for name in requests.columns if name != "body"), "record_index"]
     by_name = {rule.field_name: rule for rule in rules}
-    # Parsed as variants, a field that is absent, null, a string or a number can be told apart.
-    layout = ", ".join(f"{name} variant" for name in by_name)
+    layout = ", ".join(f"{_STRING_MARK}{name} string" for name in by_name)
+    tokens = {name: f"record.{_STRING_MARK}{name}" for name in by_name}
     fields = project(
         _split_into_records(requests),
         *passed_on,
         "shape_error",
         record=f"from_json(IF(shape_error IS NULL, element, NULL), {text(layout)}, {_STRICT})",
     )
-    values = project(fields, "*", **{name: _variant_number(f"record.{name}") for name in by_name})
+    values = project(fields, "*", **{name: _as_number(tokens[name]) for name in by_name})
     violations = ", ".join(
-        _error(name, rule.violation(name, f"record.{name} IS NULL"))
+        _error(name, rule.violation(name, f"{tokens[name]} IS NULL"))
         for name, rule in by_name.items()
     )
     errors = f"IF(record IS NULL, array({_error('', 'shape_error')}), array({violations}))"
@@ -96,15 +97,13 @@ def _split_into_records(requests: DataFrame) -> DataFrame:
     """One row per JSON ``element``, with the ``shape_error`` that keeps it from being a record.
 
     Spark's parser ignores whatever follows a complete value, so a body is parsed inside a wrapper
-    that ends with the body's checksum: it is valid only if that seal comes out in its place. The
-    parser also strips a string element's quotes, so strings that would then pass for an object
-    get a harmless prefix first.
+    that ends with the body's checksum: it is valid only if that seal comes out in its place.
     """
     marked = derive(
         requests,
         is_array=f"body RLIKE {_STARTS_AS_ARRAY}",
         seal="md5(body)",
-        body=f"""regexp_replace(body, {_STRING_STARTING_AS_OBJECT}, '"_')""",
+        body=_keep_types_apart("body"),
     )
     wrapped = """concat('[', IF(is_array, body, concat('[', body, ']')), ',["', seal, '"]]')"""
     parsed = derive(marked, parts=f"from_json({wrapped}, 'array<array<string>>', {_STRICT})")
@@ -128,9 +127,21 @@ def _split_into_records(requests: DataFrame) -> DataFrame:
     )
 
 
-def _variant_number(field: str) -> str:
+def _keep_types_apart(json: str) -> str:
+    """Spark reads the string "true" like true, and a null field like an absent one.
+
+    So every string, keys included, gets a leading mark, and null becomes an empty array, which is
+    just as wrong wherever a record or a number belongs. Neither change affects validity.
+    """
+    marked = f"""regexp_replace({json}, {_STRING}, '"{_STRING_MARK}$1')"""
+    return f"IF(contains({json}, 'null'), regexp_replace({marked}, {_NULL}, '[]'), {marked})"
+
+
+def _as_number(token: str) -> str:
     """A number, a boolean, or a string that holds just a number, as a double; else null."""
-    return f"IF(CAST({field} AS string) RLIKE {_NUMERIC_TEXT}, try_cast({field} AS double), NULL)"
+    return f"""CASE WHEN {token} = 'true' THEN 1D WHEN {token} = 'false' THEN 0D
+        WHEN startswith({token}, '{_STRING_MARK}') THEN {decimal_number(f"substr({token}, 2)")}
+        ELSE try_cast({token} AS double) END"""
 
 
 def _error(field_name: str, error: str) -> str:
