@@ -34,6 +34,16 @@ def text_list(values: Iterable[str]) -> str:
     return ", ".join(map(text, values))
 
 
+def compiled_apart(formula: str) -> str:
+    """The same value, for a formula too long to share one generated method with a whole stage.
+
+    The JVM only interprets methods of more than 8,000 bytes, which makes a stage about ten times
+    slower. The trivial lambda takes the projection out of whole-stage code generation; it is then
+    compiled on its own, in as many small methods as it needs.
+    """
+    return f"IF(exists(array(true), yes -> yes), {formula}, NULL)"
+
+
 def finite(value: str) -> str:
     """Null for NaN and the infinities, which Spark would otherwise treat as ordinary values."""
     return f"IF(abs({value}) < double('inf'), {value}, NULL)"

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from riskmill.functions.scalar import compiled_apart
 from riskmill.learners.blocks import Block
 from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.operators.frames import derive, derive_from_features
@@ -46,7 +47,7 @@ class Model:
     def score(self, frame: DataFrame, output: str = "probability") -> DataFrame:
         """Add the probability of label 1. It is meaningless where a feature is null."""
         if expression := self.sql():
-            return derive(frame, **{output: expression})
+            return derive(frame, **{output: compiled_apart(expression)})
         return derive_from_features(frame, output, "double", self.probability)
 
     @classmethod

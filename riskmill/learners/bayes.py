@@ -9,7 +9,7 @@ from riskmill.functions.arrays import expit
 from riskmill.functions.scalar import number, sigmoid
 from riskmill.learners.base import Learner, Model, Trial
 from riskmill.learners.training_set import TrainingSet
-from riskmill.operators.frames import summarise
+from riskmill.operators.frames import elements, summarise
 
 
 @dataclass(frozen=True, eq=False)
@@ -49,13 +49,11 @@ class NaiveBayes(Learner):
     def fit_many(cls, training: TrainingSet, trials: Sequence[Trial]) -> list[NaiveBayesModel]:
         subsets = list(dict.fromkeys(subset for _, subset in trials))
         conditions = ", ".join(subset.condition() for subset in subsets)
-        values = (
-            training.rows.selectExpr("*", f"posexplode(array({conditions})) AS (subset_no, inside)")
-            .where("inside")
-            .selectExpr("subset_no", "label", "posexplode(features) AS (place, value)")
+        members = training.rows.selectExpr(
+            "label", "features", f"posexplode(array({conditions})) AS (subset_no, inside)"
         )
         grouped = summarise(
-            values,
+            elements(members.where("inside"), "features", ["subset_no", "label"]),
             ["subset_no", "label", "place"],
             size="count(*)",
             mean="avg(value)",

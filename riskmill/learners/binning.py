@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from riskmill.learners.blocks import Block
-from riskmill.operators.frames import derive
+from riskmill.operators.frames import derive, elements
 from riskmill.operators.quantiles import value_cells
 
 BINS_PER_FEATURE = 32
@@ -27,15 +27,15 @@ class Bins:
     @classmethod
     def fit(cls, rows: DataFrame, limit: int = BINS_PER_FEATURE) -> "Bins":
         """Cut each feature near its quantiles over all rows, midway between two of its values."""
-        cells = value_cells(rows.selectExpr("posexplode(features) AS (feature, value)"), ["feature"])
+        cells = value_cells(elements(rows, "features"), ["place"])
         cells = derive(
             cells,
-            cut="(high + lead(low) OVER (PARTITION BY feature ORDER BY cell)) / 2",
-            has_few_values=f"count(*) OVER (PARTITION BY feature) <= {limit}",
+            cut="(high + lead(low) OVER (PARTITION BY place ORDER BY cell)) / 2",
+            has_few_values=f"count(*) OVER (PARTITION BY place) <= {limit}",
             holds_quantile=f"below * {limit} DIV n < (below + size) * {limit} DIV n",
         )
         chosen = cells.where("cut IS NOT NULL AND (has_few_values OR holds_quantile)")
-        cuts = [tuple(row) for row in chosen.select("feature", "cut").collect()]
+        cuts = [tuple(row) for row in chosen.select("place", "cut").collect()]
         last_bins = {(feature, np.inf) for feature, _ in cuts} or {(0, np.inf)}
         return cls(*map(np.array, zip(*sorted([*cuts, *last_bins]))))
 
@@ -58,12 +58,18 @@ class Bins:
         return np.unique(self.feature, return_inverse=True)[1]
 
     def encode(self, block: Block) -> Block:
-        """Replace ``features`` with ``codes``: bin numbers, one line per feature that has bins."""
+        """Replace ``features`` with two views of the rows' bins.
+
+        ``codes`` has the bin numbers, one line per feature that has bins. ``beyond`` has one line
+        per bin, with a bit set for each row that a split there sends right.
+        """
         codes = np.zeros((len(self.firsts), len(block["label"])), np.uint16)
         for line, feature in enumerate(np.unique(self.feature[np.isfinite(self.cut)])):
             own = np.flatnonzero(self.feature == feature)
             codes[line] = own[0] + self.cut[own].searchsorted(block["features"][:, feature])
-        return {name: block[name] for name in block if name != "features"} | {"codes": codes}
+        beyond = np.packbits(codes[self.line] > np.arange(len(self), dtype=np.uint16)[:, None], 1)
+        others = {name: block[name] for name in block if name != "features"}
+        return others | {"codes": codes, "beyond": beyond}
 
     def sides(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From sums per bin along the last axis, the sums left and right of every split."""

@@ -86,7 +86,14 @@ def _adder(measure: Callable, digest: Callable | None) -> Callable:
 
 
 def _add(left: Sums, right: Sums) -> Sums:
-    return [a + b for a, b in zip(left, right, strict=True)]
+    return [_add_arrays(*map(np.asarray, pair)) for pair in zip(left, right, strict=True)]
+
+
+def _add_arrays(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Unsigned counts travel in the narrowest type that holds them."""
+    if a.dtype.kind == "u":
+        return np.add(a, b, dtype=np.min_scalar_type(int(a.max()) + int(b.max())))
+    return a + b
 
 
 def _pack(items: Iterable) -> Iterator[pa.RecordBatch]:

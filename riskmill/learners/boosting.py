@@ -25,7 +25,7 @@ from riskmill.learners.trees import BoostedModel, complete_trees
 from riskmill.runtime import concurrent_map
 
 RUNS_PER_PASS = 40
-PASSES_PER_CHECKPOINT = 16
+PASSES_PER_CHECKPOINT = 27
 MAX_CELLS_TO_COLLECT = 32_768
 
 
@@ -80,36 +80,41 @@ class _Step(NamedTuple):
     """What one pass needs to know about one model.
 
     A tree is the bin of each split in level order, so node i has the children 2i + 1 and 2i + 2.
-    ``growing`` maps a level to the number and the splits of the tree that is about to get it.
-    Since no two trees grow the same level, one tree-shaped histogram holds them all.
+    ``splits`` holds the finished trees that the rows' saved margins lack, one for each line of
+    ``leaf_values``, and then the growing ones, which are about to get the given ``levels``. Since
+    no two trees grow the same level, one tree-shaped histogram serves them all.
     """
 
     learner: Boosting
     subset: Subset
     intercept: float
-    unsaved: list[tuple[np.ndarray, np.ndarray]]
-    growing: dict[int, tuple[int, np.ndarray]]
+    splits: np.ndarray
+    leaf_values: np.ndarray
+    levels: list[int]
     pass_no: int
 
-    def margins(self, block: Block, saved: np.ndarray | float, lines: np.ndarray) -> np.ndarray:
-        """The saved sums of leaf values, brought up to date with the trees completed since."""
+    def follow(self, block: Block, saved: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """The rows' margins under all finished trees, and their leaves in the growing ones."""
+        leaves = _leaves(block, self.splits)
         margins = np.zeros(len(block["label"])) + saved
-        for splits, leaves in self.unsaved:
-            margins += leaves.take(_route(block, lines, splits, self.learner.depth) - len(splits))
-        return margins
+        for values, reached in zip(self.leaf_values, leaves):
+            margins += values.take(reached)
+        return margins, leaves[len(self.leaf_values) :]
 
-    def histogram(self, block: Block, margins: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    def histogram(self, block: Block, saved: np.ndarray | float) -> np.ndarray:
         """Sums per node and bin of the residuals (real part) and their weights (imaginary part)."""
-        probability = expit(self.intercept + margins)
+        margins, leaves = self.follow(block, saved)
+        probability, width = expit(self.intercept + margins), len(block["beyond"])
         moments = block["label"] - probability + 1j * probability * (1 - probability)
-        inside = self.subset.mask(block)
-        sums = np.zeros((2**self.learner.depth - 1) * len(lines), complex)
-        for level, (tree_no, splits) in self.growing.items():
-            drawn = moments * (inside & self._drawn(block, tree_no))
-            offsets = _route(block, lines, splits, level) * len(lines)
+        inside = np.flatnonzero(self.subset.mask(block))
+        sums = np.zeros((2**self.learner.depth - 1) * width, complex)
+        for level, reached in zip(self.levels, leaves):
+            rows = self._drawn(block, inside, tree_no=self.pass_no - level)
+            nodes = (reached.take(rows) >> self.learner.depth - level).astype(np.intp)
+            offsets, drawn = (nodes + 2**level - 1) * width, moments.take(rows)
             for codes in block["codes"]:
-                np.add.at(sums, offsets + codes, drawn)
-        return sums.reshape(-1, len(lines))
+                np.add.at(sums, offsets + codes.take(rows), drawn)
+        return sums.reshape(-1, width)
 
     def choose(self, histogram: np.ndarray, bins: Bins) -> _Level:
         """Each node's best split, or the last bin, which splits nothing, if none gains."""
@@ -132,11 +137,11 @@ class _Step(NamedTuple):
     def _merit(self, sums: np.ndarray) -> np.ndarray:
         return sums.real * self._newton_step(sums)
 
-    def _drawn(self, block: Block, tree_no: int) -> np.ndarray | bool:
+    def _drawn(self, block: Block, rows: np.ndarray, tree_no: int) -> np.ndarray:
         if self.learner.row_share >= 1:
-            return True
-        draws = scramble(block["draw"], scramble(np.array([tree_no]), self.learner.seed))
-        return draws < np.uint64(self.learner.row_share * 2**64)
+            return rows
+        draws = scramble(block["draw"].take(rows), self.learner.seed << 32 | tree_no)
+        return rows.compress(draws < np.uint64(self.learner.row_share * 2**64))
 
 
 class _Run:
@@ -152,10 +157,16 @@ class _Run:
 
     def step(self, pass_no: int, saved_at: int) -> _Step:
         """The work of a pass, given the pass before which the rows' margins were last saved."""
-        unsaved = slice(*(max(at - self.learner.depth + 1, 0) for at in (saved_at, pass_no)))
-        trees = list(zip(self.grown.split[unsaved], self.grown.leaf_value[unsaved]))
-        growing = {level: (no, self.grown.split[no]) for level, no in self._growing(pass_no).items()}
-        return _Step(self.learner, self.subset, self.intercept, trees, growing, pass_no)
+        first, finished = (max(at - self.learner.depth + 1, 0) for at in (saved_at, pass_no))
+        return _Step(
+            self.learner,
+            self.subset,
+            self.intercept,
+            splits=self.grown.split[first : pass_no + 1].astype(np.uint16),
+            leaf_values=self.grown.leaf_value[first:finished],
+            levels=sorted(self._growing(pass_no), reverse=True),
+            pass_no=pass_no,
+        )
 
     def grow(self, pass_no: int, chosen: _Level) -> None:
         """Take over the outcome of a pass."""
@@ -186,7 +197,7 @@ def _boost(training: TrainingSet, runs: list[_Run]) -> None:
             active = {no: run for no, run in enumerate(runs) if pass_no < run.passes}
             if pass_no - saved_at == PASSES_PER_CHECKPOINT:
                 steps = {no: run.step(pass_no, saved_at) for no, run in active.items()}
-                stale, blocks = blocks, blocks.map(partial(_save_margins, steps, training.bins))
+                stale, blocks = blocks, blocks.map(partial(_save_margins, steps))
                 saved_at = pass_no
                 if stale is not shared:
                     stale.release()
@@ -199,19 +210,16 @@ def _boost(training: TrainingSet, runs: list[_Run]) -> None:
             blocks.release()
 
 
-def _save_margins(steps: dict[int, _Step], bins: Bins, block: Block) -> Block:
-    lines, names = bins.line, {no: f"margins_{no}" for no in steps}
-    return block | {
-        names[no]: step.margins(block, block.get(names[no], 0.0), lines) for no, step in steps.items()
-    }
+def _save_margins(steps: dict[int, _Step], block: Block) -> Block:
+    named = {f"margins_{no}": step for no, step in steps.items()}
+    return block | {name: named[name].follow(block, block.get(name, 0.0))[0] for name in named}
 
 
 def _next_levels(blocks: Blocks, steps: dict[int, _Step], bins: Bins) -> list[_Level]:
     """One pass. Small histograms are collected, which saves the stage that would digest them."""
 
     def histograms(block: Block) -> Sums:
-        block = _save_margins(steps, bins, block)
-        return [step.histogram(block, block[f"margins_{no}"], bins.line) for no, step in steps.items()]
+        return [step.histogram(block, block.get(f"margins_{no}", 0.0)) for no, step in steps.items()]
 
     def choose(sums: Sums) -> list[_Level]:
         return [step.choose(histogram, bins) for step, histogram in zip(steps.values(), sums)]
@@ -222,13 +230,15 @@ def _next_levels(blocks: Blocks, steps: dict[int, _Step], bins: Bins) -> list[_L
     return blocks.total(histograms, choose)
 
 
-def _route(block: Block, lines: np.ndarray, splits: np.ndarray, levels: int) -> np.ndarray:
-    """The node that each row has reached after so many levels."""
-    codes = block["codes"]
-    if not levels:
-        return np.zeros(codes.shape[1], np.intp)
-    rows, starts = np.arange(codes.shape[1]), lines[splits] * codes.shape[1]
-    node = 1 + (codes[lines[splits[0]]] > splits[0])
-    for _ in range(levels - 1):
-        node = 2 * node + 1 + (codes.take(starts.take(node) + rows) > splits.take(node))
-    return node
+def _leaves(block: Block, splits: np.ndarray) -> np.ndarray:
+    """The leaf of each row in each tree. The rows of a node are a bit set, split by bitwise and."""
+    size, beyond = len(block["label"]), block["beyond"]
+    leaves = np.zeros((len(splits), size), np.min_scalar_type(splits.shape[1]))
+    members = np.full((len(splits), 1, beyond.shape[1]), 0xFF, np.uint8)
+    while True:
+        width = members.shape[1]
+        right = members & beyond.take(splits[:, width - 1 : 2 * width - 1], axis=0)
+        leaves += leaves + np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=size)
+        if 2 * width > splits.shape[1]:
+            return leaves
+        members = np.stack([members ^ right, right], axis=2).reshape(len(splits), 2 * width, -1)

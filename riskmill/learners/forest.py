@@ -127,29 +127,32 @@ class _Pass(NamedTuple):
         codes, labels, lines = block["codes"], block["label"], self._drawn_lines()
         slots = np.full(len(self.left), -1)
         slots[self.nodes.node] = np.arange(len(lines))
-        counts = np.zeros((2, *lines.shape, self.bins.widest))
+        counts = np.zeros((2, *lines.shape, self.bins.widest), np.uint32)
         starts = np.arange(lines.size).reshape(lines.shape) * self.bins.widest - self.bins.firsts[lines]
         for row, node, times in self._reached(block):
             at_open = np.flatnonzero(slots.take(node) >= 0)
-            row, slot, times = row[at_open], slots.take(node[at_open]), times[at_open].astype(float)
+            row, slot, times = row[at_open], slots.take(node[at_open]), times[at_open].astype(np.uint32)
             class_start = labels.take(row) * counts[0].size
             for line, start in zip(lines.T, starts.T):
                 cell = start[slot] + codes.take(line[slot] * len(labels) + row)
                 np.add.at(counts.ravel(), class_start + cell, times)
-        return [counts]
+        return [counts.astype(np.min_scalar_type(counts.max()))]
 
     def choose(self, histograms: Sums) -> tuple[np.ndarray, ...]:
         """Per open node: its best bin, the Gini decrease there, and each side's class counts."""
-        left = histograms[0].cumsum(axis=3).reshape(2, len(self.nodes.node), -1)
-        right = left[:, :, -1:] - left
-        sizes = left.sum(axis=0), right.sum(axis=0)
-        contrast = left[1] * right[0] - left[0] * right[1]
-        gains = 2 * contrast**2 / np.maximum(sizes[0] * sizes[1] * sizes[0][:, -1:], 1)
-        gains *= np.minimum(*sizes) >= self.nodes.min_leaf[:, None]
+        (counts,) = histograms
+        running = counts.cumsum(axis=3, dtype=np.min_scalar_type(int(counts.max()) * self.bins.widest))
+        running = running.reshape(2, len(self.nodes.node), -1)
+        totals = running[:, :, -1].astype(float)
+        slot, cell = np.nonzero(counts.any(axis=0).reshape(running.shape[1:]))
+        left = running[:, slot, cell].astype(float)
+        gains = np.zeros(running.shape[1:])
+        gains[slot, cell] = _gini_decrease(left, totals[:, slot] - left, self.nodes.min_leaf[slot])
         slots, best = np.arange(len(gains)), gains.argmax(axis=1)
         choice, place = np.divmod(best, self.bins.widest)
         split = self.bins.firsts[self._drawn_lines()[slots, choice]] + place
-        return split, gains[slots, best], np.stack([left[:, slots, best], right[:, slots, best]], 2)
+        left = running[:, slots, best]
+        return split, gains[slots, best], np.stack([left, totals - left], axis=2)
 
     def _drawn_lines(self) -> np.ndarray:
         draws = scramble(self.nodes.key[:, None], np.arange(len(self.bins.firsts)) + 2)
@@ -175,6 +178,14 @@ class _Pass(NamedTuple):
             yield row, node, times[times > 0]
 
 
+def _gini_decrease(left: np.ndarray, right: np.ndarray, min_leaf: np.ndarray) -> np.ndarray:
+    """From both sides' class counts, the fall in impurity times rows; 0 if a side is too small."""
+    on_left, on_right = left.sum(axis=0), right.sum(axis=0)
+    contrast = left[1] * right[0] - left[0] * right[1]
+    decrease = 2 * contrast**2 / np.maximum(on_left * on_right * (on_left + on_right), 1)
+    return decrease * (np.minimum(on_left, on_right) >= min_leaf)
+
+
 def _grow(training: TrainingSet, depths: dict[_Seedling, int]) -> Trees:
     bins, seedlings, roots = training.bins, list(depths), np.arange(len(depths))
     keys, _, min_leaves = zip(*seedlings)

@@ -123,7 +123,7 @@ class TrainingSet:
 
     @property
     def binned_blocks(self) -> Blocks:
-        """``blocks`` with ``codes``, the bin numbers, in place of ``features``."""
+        """``blocks`` with the rows' bins in place of their features."""
         return self._once("binned", lambda: self.blocks.map(self.bins.encode))
 
     def class_sizes(self, subsets: Sequence[Subset]) -> list[np.ndarray]:

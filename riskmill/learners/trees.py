@@ -9,6 +9,8 @@ from riskmill.functions.arrays import descend, expit
 from riskmill.functions.scalar import number, sigmoid
 from riskmill.learners.base import Model
 
+# Larger ensembles take longer to compile as SQL than to evaluate in batches with numpy.
+MAX_TREES_AS_SQL = 64
 MAX_NODES_AS_SQL = 1000
 
 
@@ -104,10 +106,10 @@ class BoostedModel(Model):
         return expit(self.intercept + self.trees.total(features))
 
     def sql(self) -> str | None:
-        if sum(map(len, self.trees.levels())) > MAX_NODES_AS_SQL:
+        trees = self.trees
+        if len(trees.roots) > MAX_TREES_AS_SQL or sum(map(len, trees.levels())) > MAX_NODES_AS_SQL:
             return None
-        leaves = f"CAST(array({', '.join(map(self.trees.sql, self.trees.roots))}) AS array<double>)"
-        return sigmoid(f"aggregate({leaves}, {number(self.intercept)}, (total, leaf) -> total + leaf)")
+        return sigmoid(" + ".join([number(self.intercept), *map(trees.sql, trees.roots)]))
 
     def importances(self, width: int) -> np.ndarray:
         return as_shares(self.trees.gains(width).sum(axis=0))

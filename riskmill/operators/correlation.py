@@ -7,7 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from riskmill.functions.scalar import clip, text_list, varies
-from riskmill.operators.frames import derive, for_every_name, project, summarise, to_long
+from riskmill.operators.frames import (
+    derive,
+    for_every_name,
+    numbered_values,
+    project,
+    summarise,
+    with_names,
+)
 from riskmill.runtime import ship_package
 
 _PARTIAL_MOMENTS = """a bigint, b bigint, n double, product double,
@@ -82,9 +89,10 @@ def line_fit(x: str, y: str) -> dict[str, str]:
 
 def trend_lines(frame: DataFrame, variables: Sequence[str], target: str) -> DataFrame:
     """For each ``variable``, its correlation with the target and the line that predicts it."""
-    pairs = to_long(frame.where(f"{target} IS NOT NULL"), variables, "variable", keep=[target])
-    lines = summarise(pairs, ["variable"], pair_rows="count(*)", **line_fit("value", target))
-    return for_every_name(lines, "variable", variables).fillna({"pair_rows": 0})
+    pairs = numbered_values(frame.where(f"{target} IS NOT NULL"), variables, keep=[target])
+    lines = summarise(pairs, ["place"], pair_rows="count(*)", **line_fit("value", target))
+    named = with_names(lines, variables, "variable")
+    return for_every_name(named, "variable", variables).fillna({"pair_rows": 0})
 
 
 def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

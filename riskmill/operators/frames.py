@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from riskmill.functions.arrays import to_matrix, to_vectors
-from riskmill.functions.scalar import finite, quoted, text
+from riskmill.functions.scalar import finite, quoted, text, text_list
 from riskmill.runtime import ship_package
 
 
@@ -65,15 +65,29 @@ def summarise_values(frame: DataFrame, columns: Sequence[str], /, **aggregates:
 
     Unlike with ``summarise_columns``, the generated code does not grow with the columns.
     """
-    return summarise(to_long(frame, columns), ["column_name"], **aggregates)
+    by_place = summarise(numbered_values(frame, columns), ["place"], **aggregates)
+    return with_names(by_place, columns, "column_name")
 
 
-def to_long(
-    frame: DataFrame, columns: Sequence[str], name: str = "column_name", keep: Sequence[str] = ()
-) -> DataFrame:
-    """One ``(keep..., name, value)`` row for each present value of the numeric columns."""
-    doubles = project(frame, *keep, **{column: f"double({column})" for column in columns})
-    return doubles.unpivot(list(keep), None, name, "value").where("value IS NOT NULL")
+def numbered_values(frame: DataFrame, values: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row for each present ``value`` of some numeric columns, with the column's ``place``.
+
+    Grouping by that integer is cheaper than by name; ``with_names`` names the groups afterwards.
+    """
+    doubles = ", ".join(f"double({value})" for value in values)
+    return elements(frame, f"array({doubles})", keep).where("value IS NOT NULL")
+
+
+def elements(frame: DataFrame, array: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row for each ``value`` of an array, with its ``place``."""
+    # For an inner generator the optimizer would infer a filter that computes the array again.
+    listed = frame.selectExpr(*keep, f"posexplode_outer({array}) AS (place, value)")
+    return listed.where("place IS NOT NULL")
+
+
+def with_names(report: DataFrame, names: Iterable[str], name: str) -> DataFrame:
+    """Replace the ``place`` of ``numbered_values`` with a leading column of names."""
+    return report.selectExpr(f"array({text_list(names)})[place] AS {name}", "* EXCEPT (place)")
 
 
 def report_rank(order: str) -> str:

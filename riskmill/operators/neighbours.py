@@ -45,7 +45,10 @@ def nearest_neighbours(
     points' columns other than ``features``, and ``neighbour_rank`` from 1.
     """
     # Of equal points only the k lowest ids can ever be chosen, however many copies there are.
-    points = materialize(_first_rows(points, ["features"], "point_id", k).drop("neighbour_rank"))
+    # They are recognised by 128 bits of hash, which sort far faster than arrays do.
+    hashes = {"hash_a": "xxhash64(1, features)", "hash_b": "xxhash64(2, features)"}
+    thinned = _first_rows(derive(points, **hashes), list(hashes), "point_id", k)
+    points = materialize(thinned.select(points.columns))
     search = _Search(points, k, POWERS[metric], tiling)
     at_home = search.home_cells(queries.select("query_id", "features"))
     found = at_home.select("query_id", "neighbours")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskmill.functions.distributions import normal_quantile, plotting_position
-from riskmill.functions.scalar import number, varies
+from riskmill.functions.scalar import compiled_apart, number, varies
 from riskmill.operators.correlation import line_fit
 from riskmill.operators.frames import derive, project, summarise
 from riskmill.operators.ranking import row_numbers, value_runs
@@ -50,4 +50,4 @@ def qq_lines(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _with_normal_quantile(frame: DataFrame, rank: str, count: str) -> DataFrame:
     levelled = derive(frame, level=plotting_position(rank, count))
-    return derive(levelled, normal_quantile=normal_quantile("level"))
+    return derive(levelled, normal_quantile=compiled_apart(normal_quantile("level")))

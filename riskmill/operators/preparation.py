@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.cohort import MEDIAN_FILLED, MODE_FILLED
 from riskmill.functions.clinical import DUMMY_FEATURES, FEATURES, feature_formula, feature_sources
-from riskmill.functions.scalar import clip, text
+from riskmill.functions.scalar import clip, compiled_apart, text
 from riskmill.operators.frames import parameter_table, project
 from riskmill.operators.selection import judge_features
 from riskmill.operators.transforms import Imputer, Standardizer, Winsorizer
@@ -70,7 +70,7 @@ class Preparation:
             return self.standardizer.scaled(name, value)
 
         vector = f"CAST(array({', '.join(map(prepared, self.features))}) AS array<double>)"
-        return project(project(frame, "*", **derived), *frame.columns, features=vector)
+        return project(project(frame, "*", **derived), *frame.columns, features=compiled_apart(vector))
 
     def feature_columns(self) -> dict[str, str]:
         """Every feature as SQL over the ``features`` array; null for those that are not kept."""

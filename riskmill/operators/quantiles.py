@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskmill.functions.scalar import number
-from riskmill.operators.frames import derive, parameter_table, project, summarise, to_long
+from riskmill.operators.frames import derive, numbered_values, parameter_table, project, summarise
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
@@ -93,8 +93,8 @@ def column_quantiles(
     """Exact quantiles of many columns at once. Columns without values are left out."""
     if not columns:
         return {}
-    by_group = exact_quantiles(to_long(frame, columns), ["column_name"], levels)
-    return {column: by_group[(column,)] for column in columns if (column,) in by_group}
+    by_place = exact_quantiles(numbered_values(frame, columns), ["place"], levels)
+    return {columns[place]: found for (place,), found in sorted(by_place.items())}
 
 
 def fences(q1: float, q3: float, factor: float = FENCE_FACTOR) -> tuple[float, float]:

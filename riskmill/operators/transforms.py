@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskmill.functions.scalar import clip, indicator, number, text, varies
-from riskmill.operators.frames import derive, fan_out, summarise, summarise_values, to_long
+from riskmill.operators.frames import derive, fan_out, numbered_values, summarise, summarise_values
 from riskmill.operators.quantiles import FENCE_FACTOR, column_quantiles, fences
 from riskmill.runtime import concurrently
 
@@ -139,9 +139,9 @@ class OneHotEncoder:
 def _modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     if not columns:
         return {}
-    tally = summarise(to_long(frame, columns), ["column_name", "value"], size="count(*)")
-    modes = summarise(tally, ["column_name"], mode="min(struct(-size, value)).value")
-    return dict(sorted(modes.collect()))
+    tally = summarise(numbered_values(frame, columns), ["place", "value"], size="count(*)")
+    modes = summarise(tally, ["place"], mode="min(struct(-size, value)).value")
+    return {columns[place]: mode for place, mode in sorted(modes.collect())}
 
 
 def _replace_present(frame: DataFrame, expressions: dict[str, str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskmill.cohort import INPUTS, TEXT_INPUTS
 from riskmill.functions.clinical import category_code, stored_category
-from riskmill.functions.scalar import count_true, number, text, text_list
+from riskmill.functions.scalar import compiled_apart, count_true, number, text, text_list
 from riskmill.operators.frames import derive, project
 from riskmill.operators.transforms import Imputer
 
@@ -72,7 +72,8 @@ def check_records(records: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
         for name, rule in sorted((rule.field_name, rule) for rule in rules)
     )
     optional = [rule.field_name for rule in rules if rule.default_value is not None]
-    checked = derive(records, failed_fields=f"concat_ws(',', {', '.join(failures)})")
+    failed = f"concat_ws(',', {', '.join(failures)})"
+    checked = derive(records, failed_fields=compiled_apart(failed))
     return project(
         checked,
         *records.columns,

@@ -18,10 +18,11 @@ from riskmill.operators.frames import (
     derive,
     fan_out,
     for_every_name,
+    numbered_values,
     project,
     report_rank,
     summarise,
-    to_long,
+    with_names,
 )
 from riskmill.plans.quality import class_balance
 from riskmill.runtime import output_folder
@@ -138,18 +139,20 @@ def subgroup_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Density histograms of every measure for each class, with the class mean."""
     values = _measures_by_class(spark, data_dir)
-    histograms = shapes.histograms(values, ["measure", LABEL], BINS, "patient_count")
-    return histograms.withColumnRenamed("group_mean", "class_mean")
+    histograms = shapes.histograms(values, ["place", LABEL], BINS, "patient_count")
+    return with_names(histograms, MEASURES, "measure").withColumnRenamed("group_mean", "class_mean")
 
 
 def class_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth density curves of every measure for each class."""
-    return shapes.density_curves(_measures_by_class(spark, data_dir), ["measure", LABEL])
+    curves = shapes.density_curves(_measures_by_class(spark, data_dir), ["place", LABEL])
+    return with_names(curves, MEASURES, "measure")
 
 
 def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of every measure for each class."""
-    return shapes.box_statistics(_measures_by_class(spark, data_dir), ["measure", LABEL])
+    boxes = shapes.box_statistics(_measures_by_class(spark, data_dir), ["place", LABEL])
+    return with_names(boxes, MEASURES, "measure")
 
 
 def pair_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,9 +170,9 @@ def normal_qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_normality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate transforms of pulse pressure, ranked by how normal they make it."""
     transforms = {"identity": "pulse_pressure", **clinical.power_transforms("pulse_pressure")}
-    transformed = project(_with_pulse_pressure(tables.patients(spark, data_dir)), **transforms)
-    name = "transform_name"
-    lines = normality.qq_lines(to_long(transformed, list(transforms), name), [name])
+    patients = _with_pulse_pressure(tables.patients(spark, data_dir))
+    values, name = numbered_values(patients, list(transforms.values())), "transform_name"
+    lines = with_names(normality.qq_lines(values, ["place"]), transforms, name)
     return project(
         for_every_name(lines, name, transforms).fillna({"value_count": 0}),
         name,
@@ -207,4 +210,4 @@ def _with_pulse_pressure(patients: DataFrame) -> DataFrame:
 
 
 def _measures_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_long(tables.labelled_patients(spark, data_dir), MEASURES, "measure", keep=[LABEL])
+    return numbered_values(tables.labelled_patients(spark, data_dir), MEASURES, keep=[LABEL])

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmill.functions.scalar import decimal_number, text
+from riskmill.functions.scalar import compiled_apart, decimal_number, text
 from riskmill.operators.frames import derive, project, summarise
 from riskmill.operators.validation import FieldRule
 from riskmill.sources.files import FILE_ID
@@ -49,16 +49,17 @@ def check_requests(requests: DataFrame, rules: Sequence[FieldRule]) -> DataFrame
         "shape_error",
         record=f"from_json(IF(shape_error IS NULL, element, NULL), {text(layout)}, {_STRICT})",
     )
-    values = project(fields, "*", **{name: _as_number(tokens[name]) for name in by_name})
+    numbers = compiled_apart(f"array({', '.join(map(_as_number, tokens.values()))})")
+    values = {name: f"numbers[{place}]" for place, name in enumerate(by_name)}
     violations = ", ".join(
-        _error(name, rule.violation(name, f"{tokens[name]} IS NULL"))
+        _error(name, rule.violation(values[name], f"{tokens[name]} IS NULL"))
         for name, rule in by_name.items()
     )
     errors = f"IF(record IS NULL, array({_error('', 'shape_error')}), array({violations}))"
     return project(
-        values,
+        derive(fields, numbers=numbers),
         *passed_on,
-        **{name: rule.accepted(name) for name, rule in by_name.items()},
+        **{name: rule.accepted(values[name]) for name, rule in by_name.items()},
         errors=f"filter({errors}, found -> found.error IS NOT NULL)",
     )
 

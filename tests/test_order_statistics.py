@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from riskmill.operators import joins
-from riskmill.operators.frames import to_long
+from riskmill.operators.frames import numbered_values
 from riskmill.operators.quantiles import column_quantiles, order_statistics
 from riskmill.operators.ranking import Slicing, grouped_quantiles, row_numbers
 from tests.support import assert_same_rows, fetch
@@ -35,10 +35,10 @@ def test_quantiles_are_exact_for_any_spacing(spark, columns):
 
 
 def test_grouped_quantiles_are_exact(spark, columns):
-    values = to_long(spark.createDataFrame(columns).replace(np.nan, None), columns.columns.tolist())
-    found = fetch(grouped_quantiles(values, ["column_name"], {"low": 0.1003, "middle": 0.5}))
+    values = numbered_values(spark.createDataFrame(columns).replace(np.nan, None), columns.columns.tolist())
+    found = fetch(grouped_quantiles(values, ["place"], {"low": 0.1003, "middle": 0.5}))
     for row in found.itertuples():
-        assert [row.low, row.middle] == pytest.approx(columns[row.column_name].quantile([0.1003, 0.5]))
+        assert [row.low, row.middle] == pytest.approx(columns.iloc[:, row.place].quantile([0.1003, 0.5]))
 
 
 def test_order_statistics_tell_apart_integers_that_doubles_cannot(spark):
