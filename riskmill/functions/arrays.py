@@ -1,5 +1,7 @@
 """Conversions between Arrow columns and numpy arrays, for code that runs inside a task."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -28,19 +30,26 @@ def expit(margins: np.ndarray) -> np.ndarray:
 
 
 def descend(
-    columns: np.ndarray, axis: np.ndarray, cut: np.ndarray, children: np.ndarray, root: int, steps: int
-) -> np.ndarray:
-    """The node of a binary tree that each row reaches; ``columns`` holds one feature per line.
+    matrix: np.ndarray,
+    axis: np.ndarray,
+    cut: np.ndarray,
+    children: np.ndarray,
+    roots: Iterable[int],
+    steps: int,
+) -> Iterator[np.ndarray]:
+    """For each root of a binary tree, the nodes that the rows of a matrix reach from it.
 
     A row goes to a node's first child if its value on the node's axis is at most the node's cut.
     A leaf is its own child.
     """
-    count = columns.shape[1]
-    rows, node = np.arange(count), np.full(count, root)
-    for _ in range(steps):
-        goes_right = columns.take(axis.take(node) * count + rows) > cut.take(node)
-        node = children.take(2 * node + goes_right)
-    return node
+    rows, columns = np.arange(len(matrix)), np.ascontiguousarray(matrix.T)
+    column_starts, children = axis.astype(np.intp) * len(rows), children.astype(np.intp)
+    for root in roots:
+        node = np.full(len(rows), root, np.intp)
+        for _ in range(steps):
+            goes_right = columns.take(column_starts.take(node) + rows) > cut.take(node)
+            node = children.take(2 * node + goes_right)
+        yield node
 
 
 def scramble(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:

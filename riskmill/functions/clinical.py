@@ -1,6 +1,7 @@
 """Clinical formulas as Spark SQL text: category spellings, bands and the model features."""
 
 from collections.abc import Mapping
+from itertools import product
 from string import Formatter
 from typing import NamedTuple
 
@@ -37,9 +38,16 @@ PULSE_PRESSURE = "sys_bp - dia_bp"
 
 
 def has_code(name: str, code: int, value: str | None = None) -> str:
-    """Whether a text input means the category with this code, ignoring case and outer spaces."""
-    spellings = CATEGORIES_BY_CODE[name][code].spellings
-    return f"lower(trim({value or name})) IN ({text_list(spellings)})"
+    """Whether a text input means the category with this code, ignoring case and outer spaces.
+
+    The words are short, so listing their casings is cheaper than lower-casing every value.
+    """
+    casings = (
+        "".join(letters)
+        for word in CATEGORIES_BY_CODE[name][code].spellings
+        for letters in product(*zip(word, word.upper()))
+    )
+    return f"trim({value or name}) IN ({text_list(dict.fromkeys(casings))})"
 
 
 def category_code(name: str) -> str:

@@ -5,13 +5,15 @@ power, which spares the roots.
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
 from riskmill.functions.arrays import descend
 
 POINTS_PER_LEAF = 384
-QUERIES_PER_STEP = 4096
+QUERIES_PER_STEP = 10_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,7 +58,7 @@ class BoxTree:
 
     def home(self, queries: np.ndarray) -> np.ndarray:
         """The leaf in which each query falls."""
-        return descend(queries.T.copy(), self.axis, self.cut, self.children, 0, self.depth)
+        return next(descend(queries, self.axis, self.cut, self.children, [0], self.depth))
 
     def within(self, queries: np.ndarray, reach: np.ndarray, power: int) -> np.ndarray:
         """Two rows of indices, query and leaf, for every leaf whose box a query can reach."""
@@ -72,43 +74,64 @@ class BoxTree:
         return np.hstack(found)
 
 
-def nearest_in_tile(
-    queries: np.ndarray, reach: np.ndarray, points: np.ndarray, k: int, power: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query index, point index and distance of each query's k nearest points within its reach.
-
-    Sorted by query and then by distance; of equally distant points the earlier one comes first.
-    """
-    if not len(points) or not len(queries):
-        return np.empty(0, int), np.empty(0, int), np.empty(0)
-    tree, found = BoxTree.fit(points, POINTS_PER_LEAF), []
-    for first in range(0, len(queries), QUERIES_PER_STEP):
-        step = slice(first, first + QUERIES_PER_STEP)
-        rows, matches = _candidates(tree, queries[step], reach[step].copy(), points, k, power)
-        distances = _lengths(queries[step][rows] - points[matches], power) ** (1 / power)
-        order = np.lexsort((matches, distances, rows))
-        best = order[np.arange(len(order)) - rows[order].searchsorted(rows[order]) < k]
-        found.append((rows[best] + first, matches[best], distances[best]))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _candidates(
-    tree: BoxTree, queries: np.ndarray, reach: np.ndarray, points: np.ndarray, k: int, power: int
-) -> np.ndarray:
-    """Two rows of indices, query and point, that include every pair of the result."""
-    unbounded = np.flatnonzero(np.isinf(reach)) if len(points) >= k else np.empty(0, int)
-    size = min(max(POINTS_PER_LEAF, k), len(points))
-    for leaf, rows in _by_leaf(unbounded, tree.home(queries[unbounded])):
-        start = min(tree.spans[leaf][0], len(points) - size)
-        rough, error = _rough_lengths(queries[rows], points[tree.order[start : start + size]], power)
-        reach[rows] = np.partition(rough, k - 1, axis=1)[:, k - 1] + error
-    pairs = [np.empty((2, 0), int)]
-    for leaf, rows in _by_leaf(*tree.within(queries, reach, power)):
-        members = tree.order[slice(*tree.spans[leaf])]
-        rough, error = _rough_lengths(queries[rows], points[members], power)
-        hits = np.flatnonzero(rough <= (reach[rows] + error).astype(np.float32)[:, None])
-        pairs.append([rows[hits // len(members)], members[hits % len(members)]])
-    return np.hstack(pairs)
+class Matches(NamedTuple):
+    """Pairs of a query's and a point's index, sorted by query and then by ``rank``, from 1."""
+
+    query: np.ndarray
+    point: np.ndarray
+    distance: np.ndarray
+    rank: np.ndarray
+
+
+@dataclass(frozen=True, eq=False)
+class Tile:
+    """The points that one task searches."""
+
+    points: np.ndarray
+    power: int
+
+    def nearest(self, queries: np.ndarray, k: int, reach: np.ndarray | float = np.inf) -> Matches:
+        """Each query's k nearest points within its reach; the earlier point wins a tie."""
+        found = [Matches(*(np.empty(0, kind) for kind in (int, int, float, int)))]
+        reach = np.full(len(queries), reach)
+        for first in range(0, len(queries) if len(self.points) else 0, QUERIES_PER_STEP):
+            step = slice(first, first + QUERIES_PER_STEP)
+            rows, points = self._candidates(queries[step], reach[step], k)
+            offsets = queries[step].take(rows, axis=0) - self.points.take(points, axis=0)
+            distances = _lengths(offsets, self.power) ** (1 / self.power)
+            order = np.lexsort((points, distances, rows))
+            ranks = np.arange(len(order)) - rows[order].searchsorted(rows[order]) + 1
+            best, ranks = order[ranks <= k], ranks[ranks <= k]
+            found.append(Matches(rows[best] + first, points[best], distances[best], ranks))
+        return Matches(*map(np.concatenate, zip(*found)))
+
+    @cached_property
+    def _tree(self) -> BoxTree:
+        return BoxTree.fit(self.points, POINTS_PER_LEAF)
+
+    def _candidates(self, queries: np.ndarray, reach: np.ndarray, k: int) -> np.ndarray:
+        """Two rows of indices, query and point, that include every pair of the result."""
+        reach = self._bounded(queries, reach, k)
+        pairs = [np.empty((2, 0), int)]
+        for leaf, rows in _by_leaf(*self._tree.within(queries, reach, self.power)):
+            members = self._tree.order[slice(*self._tree.spans[leaf])]
+            rough, error = _rough_lengths(queries[rows], self.points[members], self.power)
+            hits = np.flatnonzero(rough <= (reach[rows] + error).astype(np.float32)[:, None])
+            pairs.append([rows[hits // len(members)], members[hits % len(members)]])
+        return np.hstack(pairs)
+
+    def _bounded(self, queries: np.ndarray, reach: np.ndarray, k: int) -> np.ndarray:
+        """Shrink each infinite reach to the k-th nearest of the points around the query's leaf."""
+        if len(self.points) < k:
+            return reach
+        reach, unbounded = reach.copy(), np.flatnonzero(np.isinf(reach))
+        size = min(max(POINTS_PER_LEAF, k), len(self.points))
+        for leaf, rows in _by_leaf(unbounded, self._tree.home(queries[unbounded])):
+            start = min(self._tree.spans[leaf][0], len(self.points) - size)
+            around = self.points[self._tree.order[start : start + size]]
+            rough, error = _rough_lengths(queries[rows], around, self.power)
+            reach[rows] = np.partition(rough, k - 1, axis=1)[:, k - 1] + error
+        return reach
 
 
 def _by_leaf(rows: np.ndarray, leaves: np.ndarray) -> zip:

@@ -1,8 +1,9 @@
 """What all learners and fitted models have in common."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, replace
-from itertools import product
+from dataclasses import asdict, astuple, replace
+from functools import partial, reduce
+from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ from riskmill.learners.blocks import Block
 from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.operators.frames import derive, derive_from_features
 
+EXAMS_PER_TASK = 48
+
 
 class Trial(NamedTuple):
     """One fit to carry out: a learner with its settings, and the rows to learn from."""
@@ -52,22 +55,14 @@ class Model:
 
     @classmethod
     def score_many(cls, training: TrainingSet, exams: Sequence[Exam]) -> DataFrame:
-        """``exam_no``, ``row_id``, ``label`` and ``score`` for all exams, from one pass."""
-
-        def score_block(block: Block) -> Iterator[pa.RecordBatch]:
-            for exam_no, (model, subset) in enumerate(exams):
-                rows = subset.mask(block)
-                yield pa.record_batch(
-                    {
-                        "exam_no": np.full(rows.sum(), exam_no, np.int32),
-                        "row_id": block["row_id"][rows].astype(np.int64),
-                        "label": block["label"][rows].astype(np.int32),
-                        "score": model.probability(block["features"][rows]),
-                    }
-                )
-
+        """``exam_no``, ``row_id``, ``label`` and ``score`` for all exams, dozens to a task."""
         schema = "exam_no int, row_id bigint, label int, score double"
-        return training.blocks.to_rows(score_block, schema)
+        by_subset = sorted(enumerate(exams), key=lambda numbered: astuple(numbered[1].subset))
+        scores = (
+            training.blocks.to_rows(partial(_score_block, dict(share)), schema)
+            for share in batched(by_subset, EXAMS_PER_TASK)
+        )
+        return reduce(DataFrame.unionByName, scores)
 
 
 class Learner:
@@ -94,3 +89,16 @@ class Learner:
 def score_exams(training: TrainingSet, exams: Sequence[Exam]) -> DataFrame:
     """``Model.score_many`` for models of any one kind."""
     return type(exams[0].model).score_many(training, exams)
+
+
+def _score_block(exams: dict[int, Exam], block: Block) -> Iterator[pa.RecordBatch]:
+    for exam_no, (model, subset) in exams.items():
+        rows = subset.mask(block)
+        yield pa.record_batch(
+            {
+                "exam_no": np.full(rows.sum(), exam_no, np.int32),
+                "row_id": block["row_id"][rows].astype(np.int64),
+                "label": block["label"][rows].astype(np.int32),
+                "score": model.probability(block["features"][rows]),
+            }
+        )

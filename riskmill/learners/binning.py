@@ -74,6 +74,6 @@ class Bins:
     def sides(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From sums per bin along the last axis, the sums left and right of every split."""
         running = histogram.cumsum(axis=-1)
-        first = self.feature.searchsorted(self.feature)
-        last = self.feature.searchsorted(self.feature, side="right") - 1
-        return running - (running - histogram)[..., first], running[..., last] - running
+        ends = running[..., np.append(self.firsts[1:], len(self)) - 1]
+        starts = np.concatenate([np.zeros_like(ends[..., :1]), ends[..., :-1]], axis=-1)
+        return running - starts.take(self.line, axis=-1), ends.take(self.line, axis=-1) - running

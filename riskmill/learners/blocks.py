@@ -4,10 +4,11 @@ Every learner here is a loop of the same step: tasks compute sums over their blo
 sums up, and the models are updated from the total. The rows stay on the executors.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import cache, reduce
 from itertools import chain
 from typing import Any
 
@@ -77,6 +78,7 @@ class Blocks:
 
 def _adder(measure: Callable, digest: Callable | None) -> Callable:
     def add_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_loaded_modules()
         measured = map(measure, _unpack(batches))
         if (first := next(measured, None)) is not None:
             total = reduce(_add, measured, first)
@@ -85,6 +87,12 @@ def _adder(measure: Callable, digest: Callable | None) -> Callable:
     return add_partition
 
 
+@cache
+def _freeze_loaded_modules() -> None:
+    """A worker collects garbage after each task; walking its libraries would outlast a pass."""
+    gc.freeze()
+
+
 def _add(left: Sums, right: Sums) -> Sums:
     return [_add_arrays(*map(np.asarray, pair)) for pair in zip(left, right, strict=True)]
 

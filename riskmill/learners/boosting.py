@@ -10,7 +10,7 @@ tree's last splits and its leaf values always see all earlier trees.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +24,7 @@ from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.learners.trees import BoostedModel, complete_trees
 from riskmill.runtime import concurrent_map
 
-RUNS_PER_PASS = 40
+RUNS_PER_PASS = 36
 PASSES_PER_CHECKPOINT = 27
 MAX_CELLS_TO_COLLECT = 32_768
 
@@ -57,7 +57,7 @@ class Boosting(Learner):
             key: _Run(*trial, class_sizes, training.bins)
             for (key, trial), class_sizes in zip(longest.items(), sizes)
         }
-        lanes = max(min(training.spare_lanes, len(runs) // 4), math.ceil(len(runs) / RUNS_PER_PASS))
+        lanes = math.ceil(len(runs) / RUNS_PER_PASS)
         dealt = (list(runs.values())[lane::lanes] for lane in range(lanes))
         concurrent_map(training.spark, partial(_boost, training), dealt)
         models = {key: run.model() for key, run in runs.items()}
@@ -76,6 +76,16 @@ class _Level(NamedTuple):
     leaf_cover: np.ndarray
 
 
+class _Rows:
+    """The rows of a block that lie in a subset, shared by all models that learn from it."""
+
+    def __init__(self, block: Block, subset: Subset):
+        self.block, self.places = block, np.flatnonzero(subset.mask(block))
+        self.labels = block["label"][self.places]
+        self.codes = block["codes"].take(self.places, axis=1).astype(np.intp)
+        self.random_words = cache(partial(scramble, block["draw"][self.places]))
+
+
 class _Step(NamedTuple):
     """What one pass needs to know about one model.
 
@@ -101,20 +111,23 @@ class _Step(NamedTuple):
             margins += values.take(reached)
         return margins, leaves[len(self.leaf_values) :]
 
-    def histogram(self, block: Block, saved: np.ndarray | float) -> np.ndarray:
-        """Sums per node and bin of the residuals (real part) and their weights (imaginary part)."""
-        margins, leaves = self.follow(block, saved)
-        probability, width = expit(self.intercept + margins), len(block["beyond"])
-        moments = block["label"] - probability + 1j * probability * (1 - probability)
-        inside = np.flatnonzero(self.subset.mask(block))
-        sums = np.zeros((2**self.learner.depth - 1) * width, complex)
+    def histogram(self, rows: _Rows, saved: np.ndarray | float) -> np.ndarray:
+        """Sums per node and bin of the residuals and of their weights.
+
+        The two travel as the parts of one complex number, so that one scatter adds up both.
+        """
+        margins, leaves = self.follow(rows.block, saved)
+        probability = expit(self.intercept + margins.take(rows.places))
+        moments = rows.labels - probability + 1j * (probability * (1 - probability))
+        depth, bins = self.learner.depth, len(rows.block["beyond"])
+        sums = np.zeros((2**depth - 1) * bins, complex)
         for level, reached in zip(self.levels, leaves):
-            rows = self._drawn(block, inside, tree_no=self.pass_no - level)
-            nodes = (reached.take(rows) >> self.learner.depth - level).astype(np.intp)
-            offsets, drawn = (nodes + 2**level - 1) * width, moments.take(rows)
-            for codes in block["codes"]:
-                np.add.at(sums, offsets + codes.take(rows), drawn)
-        return sums.reshape(-1, width)
+            nodes = (reached.take(rows.places) >> (depth - level)).astype(np.intp) + (2**level - 1)
+            drawn = self._subsampled(moments, rows, tree_no=self.pass_no - level)
+            first_cells = nodes * bins
+            for codes in rows.codes:
+                np.add.at(sums, first_cells + codes, drawn)
+        return sums.reshape(-1, bins)
 
     def choose(self, histogram: np.ndarray, bins: Bins) -> _Level:
         """Each node's best split, or the last bin, which splits nothing, if none gains."""
@@ -137,11 +150,12 @@ class _Step(NamedTuple):
     def _merit(self, sums: np.ndarray) -> np.ndarray:
         return sums.real * self._newton_step(sums)
 
-    def _drawn(self, block: Block, rows: np.ndarray, tree_no: int) -> np.ndarray:
+    def _subsampled(self, moments: np.ndarray, rows: _Rows, tree_no: int) -> np.ndarray:
+        """The moments with zeros for the rows that a tree does not draw."""
         if self.learner.row_share >= 1:
-            return rows
-        draws = scramble(block["draw"].take(rows), self.learner.seed << 32 | tree_no)
-        return rows.compress(draws < np.uint64(self.learner.row_share * 2**64))
+            return moments
+        draws = rows.random_words((self.learner.seed << 32) | tree_no)
+        return moments * (draws < np.uint64(self.learner.row_share * 2**64))
 
 
 class _Run:
@@ -219,7 +233,11 @@ def _next_levels(blocks: Blocks, steps: dict[int, _Step], bins: Bins) -> list[_L
     """One pass. Small histograms are collected, which saves the stage that would digest them."""
 
     def histograms(block: Block) -> Sums:
-        return [step.histogram(block, block.get(f"margins_{no}", 0.0)) for no, step in steps.items()]
+        rows_in = cache(partial(_Rows, block))
+        return [
+            step.histogram(rows_in(step.subset), block.get(f"margins_{no}", 0.0))
+            for no, step in steps.items()
+        ]
 
     def choose(sums: Sums) -> list[_Level]:
         return [step.choose(histogram, bins) for step, histogram in zip(steps.values(), sums)]
@@ -231,14 +249,18 @@ def _next_levels(blocks: Blocks, steps: dict[int, _Step], bins: Bins) -> list[_L
 
 
 def _leaves(block: Block, splits: np.ndarray) -> np.ndarray:
-    """The leaf of each row in each tree. The rows of a node are a bit set, split by bitwise and."""
-    size, beyond = len(block["label"]), block["beyond"]
-    leaves = np.zeros((len(splits), size), np.min_scalar_type(splits.shape[1]))
-    members = np.full((len(splits), 1, beyond.shape[1]), 0xFF, np.uint8)
-    while True:
-        width = members.shape[1]
-        right = members & beyond.take(splits[:, width - 1 : 2 * width - 1], axis=0)
-        leaves += leaves + np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=size)
-        if 2 * width > splits.shape[1]:
-            return leaves
-        members = np.stack([members ^ right, right], axis=2).reshape(len(splits), 2 * width, -1)
+    """The leaf of each row in each tree. A node's rows are a bit set, split by bitwise and."""
+    beyond, size = block["beyond"], len(block["label"])
+    trees, nodes = splits.shape
+    leaves = np.zeros((trees, size), np.min_scalar_type(nodes))
+    members = np.empty((nodes, trees, beyond.shape[1]), np.uint8)
+    members[0] = 0xFF
+    for level in range(nodes.bit_length()):
+        first, end = 2**level - 1, 2 ** (level + 1) - 1
+        right = beyond.take(splits.T[first:end], axis=0)
+        right &= members[first:end]
+        leaves += leaves + np.unpackbits(np.bitwise_or.reduce(right), axis=1, count=size)
+        if end < nodes:
+            np.bitwise_xor(members[first:end], right, out=members[end : 2 * end : 2])
+            members[end + 1 : 2 * end + 1 : 2] = right
+    return leaves

@@ -7,8 +7,10 @@ own forest, which has none of these properties.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +32,8 @@ MAX_LEAVES_PER_TREE = 8192
 
 NODES_PER_PASS = 32_768
 MIN_TREES_PER_LANE = 50
-TREES_PER_STEP = 16
+TREES_PER_STEP = 4
+LEVELS_PER_STEP = 5
 
 # How often a row is in a bootstrap sample, by a random 16-bit number: Poisson with mean 1.
 _POISSON_LEVELS = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
@@ -63,37 +66,50 @@ class RandomForest(Learner):
     @classmethod
     def fit_many(cls, training: TrainingSet, trials: Sequence[Trial]) -> list[ForestModel]:
         """A tree that several trials need is grown once, to the greatest depth among them."""
-        needs = [learner.seedlings(subset, training.size) for learner, subset in trials]
+        families = [learner.family(subset, training.size) for learner, subset in trials]
         depths: dict[_Seedling, int] = {}
-        for (learner, _), seedlings in zip(trials, needs):
-            depths |= {tree: max(learner.depth, depths.get(tree, 0)) for tree in seedlings}
+        for (learner, _), family in zip(trials, families):
+            for key in scramble(np.arange(learner.trees), learner.seed).tolist():
+                seedling = _Seedling(key, family)
+                depths[seedling] = max(learner.depth, depths.get(seedling, 0))
         wanted = list(depths.items())
         size = max(math.ceil(len(wanted) / training.spare_lanes), MIN_TREES_PER_LANE)
         lanes = [dict(wanted[start : start + size]) for start in range(0, len(wanted), size)]
         grown = Trees.joined(concurrent_map(training.spark, lambda own: _grow(training, own), lanes))
-        roots = dict(zip(depths, grown.roots))
+        roots = defaultdict(list)
+        for seedling, root in zip(depths, grown.roots):
+            roots[seedling.family].append(root)
+
+        @cache
+        def cut_down(family: _Family, depth: int, min_split: int) -> Trees:
+            return replace(grown, roots=np.array(roots[family])).pruned(depth, min_split)
+
         return [
-            learner.cut_down(replace(grown, roots=np.array([roots[tree] for tree in seedlings])))
-            for (learner, _), seedlings in zip(trials, needs)
+            ForestModel(cut_down(family, learner.depth, learner.min_split).first(learner.trees))
+            for (learner, _), family in zip(trials, families)
         ]
 
-    def seedlings(self, subset: Subset, rows: int) -> list["_Seedling"]:
-        """What determines each of this forest's trees, apart from where it stops."""
+    def family(self, subset: Subset, rows: int) -> "_Family":
+        """The sequence of trees that this forest is the beginning of."""
         min_leaf = self.min_leaf
         if 2**self.depth > MAX_LEAVES_PER_TREE:
             min_leaf = max(min_leaf, math.ceil(rows / MAX_LEAVES_PER_TREE))
-        keys = scramble(np.arange(self.trees), self.seed).tolist()
-        return [_Seedling(key, subset, min_leaf) for key in keys]
+        return _Family(subset, min_leaf, self.seed)
 
-    def cut_down(self, trees: Trees) -> ForestModel:
-        """The forest that growth would have stopped at under this learner's limits."""
-        return ForestModel(trees.pruned(self.depth, self.min_split))
 
+class _Family(NamedTuple):
+    """What determines a forest's trees, apart from their number and where they stop."""
 
-class _Seedling(NamedTuple):
-    key: int
     subset: Subset
     min_leaf: int
+    seed: int
+
+
+class _Seedling(NamedTuple):
+    """One tree to grow, with the key of its random draws."""
+
+    key: int
+    family: _Family
 
 
 class _Open(NamedTuple):
@@ -112,13 +128,16 @@ class _Pass(NamedTuple):
     """The trees so far and the nodes to split next.
 
     Node i is the root of seedling i. A node sends the rows beyond its ``split`` bin to the node
-    after its ``left`` child. An unsplit node has the last bin and is its own left child.
+    after its ``left`` child. An unsplit node has the last bin and is its own left child. The open
+    nodes lie at most ``levels`` below their roots; they and their ancestors are ``live``.
     """
 
     seedlings: list[_Seedling]
     split: np.ndarray
     left: np.ndarray
     nodes: _Open
+    live: np.ndarray
+    levels: int
     bins: Bins
     choices: int
 
@@ -129,12 +148,11 @@ class _Pass(NamedTuple):
         slots[self.nodes.node] = np.arange(len(lines))
         counts = np.zeros((2, *lines.shape, self.bins.widest), np.uint32)
         starts = np.arange(lines.size).reshape(lines.shape) * self.bins.widest - self.bins.firsts[lines]
+        line_starts = lines * len(labels)
         for row, node, times in self._reached(block):
-            at_open = np.flatnonzero(slots.take(node) >= 0)
-            row, slot, times = row[at_open], slots.take(node[at_open]), times[at_open].astype(np.uint32)
-            class_start = labels.take(row) * counts[0].size
-            for line, start in zip(lines.T, starts.T):
-                cell = start[slot] + codes.take(line[slot] * len(labels) + row)
+            slot, class_start = slots.take(node), labels.take(row) * counts[0].size
+            code = codes.take(line_starts.take(slot, axis=0).T + row)
+            for cell in starts.take(slot, axis=0).T + code:
                 np.add.at(counts.ravel(), class_start + cell, times)
         return [counts.astype(np.min_scalar_type(counts.max()))]
 
@@ -159,23 +177,36 @@ class _Pass(NamedTuple):
         return draws.argsort(axis=1)[:, : self.choices]
 
     def _reached(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For a few trees at a time: the drawn rows, their nodes and how often they were drawn."""
+        """For a few trees at a time: the drawn rows in open nodes, those nodes, and their draws."""
         codes, size = block["codes"], len(block["label"])
-        inside = {subset: subset.mask(block) for subset in {tree.subset for tree in self.seedlings}}
+        inside = cache(lambda family: family.subset.mask(block))
         line_starts = self.bins.line[self.split] * size
         for first in range(0, len(self.seedlings), TREES_PER_STEP):
-            times = np.concatenate(
+            draws = np.array(
                 [
-                    _TIMES_DRAWN[scramble(block["draw"], tree.key) >> 48] * inside[tree.subset]
-                    for tree in self.seedlings[first : first + TREES_PER_STEP]
+                    _TIMES_DRAWN[scramble(block["draw"], key) >> 48] * inside(family)
+                    for key, family in self.seedlings[first : first + TREES_PER_STEP]
                 ]
             )
-            tree, row = np.divmod(np.flatnonzero(times), size)
-            node, previous = first + tree, None
-            while not np.array_equal(node, previous):
+            drawn = np.flatnonzero(draws > 0)
+            node, times = first + drawn // size, draws.take(drawn)
+            row = drawn - (node - first) * size
+            for level in range(1, self.levels + 1):
                 beyond = codes.take(line_starts.take(node) + row) > self.split.take(node)
-                node, previous = self.left.take(node) + beyond, node
-            yield row, node, times[times > 0]
+                node = self.left.take(node) + beyond
+                if level % LEVELS_PER_STEP == 0 or level == self.levels:
+                    kept = np.flatnonzero(self.live.take(node))
+                    row, node, times = row.take(kept), node.take(kept), times.take(kept)
+            yield row, node, times.astype(np.uint32)
+
+
+def _ancestry(parent: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, int]:
+    """A mask of the nodes and their ancestors, and enough levels to reach them from the roots."""
+    marked, generations = np.zeros(len(parent), bool), 0
+    while len(nodes):
+        marked[nodes], generations = True, generations + 1
+        nodes = parent[nodes][parent[nodes] != nodes]
+    return marked, max(generations - 1, 1)
 
 
 def _gini_decrease(left: np.ndarray, right: np.ndarray, min_leaf: np.ndarray) -> np.ndarray:
@@ -188,22 +219,27 @@ def _gini_decrease(left: np.ndarray, right: np.ndarray, min_leaf: np.ndarray) ->
 
 def _grow(training: TrainingSet, depths: dict[_Seedling, int]) -> Trees:
     bins, seedlings, roots = training.bins, list(depths), np.arange(len(depths))
-    keys, _, min_leaves = zip(*seedlings)
-    queue = _Open(roots, np.array(keys, np.uint64), np.array([*depths.values()]), np.array(min_leaves))
-    left, split = roots.copy(), np.full(len(roots), len(bins) - 1)
+    queue = _Open(
+        node=roots,
+        key=np.array([tree.key for tree in seedlings], np.uint64),
+        levels_left=np.array(list(depths.values())),
+        min_leaf=np.array([tree.family.min_leaf for tree in seedlings]),
+    )
+    unsplit = np.uint16(len(bins) - 1)
+    parent, left, split = roots, roots.copy(), np.full(len(roots), unsplit)
     gain, classes = np.zeros(len(roots)), np.zeros((2, len(roots)))
     choices = max(math.isqrt(len(training.feature_names)), 1)
     while len(queue.node):
         nodes, waiting = queue.pick(slice(NODES_PER_PASS)), queue.pick(slice(NODES_PER_PASS, None))
-        work = _Pass(seedlings, split, left, nodes, bins, choices)
+        work = _Pass(seedlings, split, left, nodes, *_ancestry(parent, nodes.node), bins, choices)
         best, gains, sides = training.binned_blocks.total(work.histograms, work.choose)
         classes[:, nodes.node], gain[nodes.node] = sides.sum(axis=2), gains
 
         splits = np.flatnonzero(gains > 0)
         parents, born = nodes.pick(splits.repeat(2)), len(left) + np.arange(2 * len(splits))
         left[nodes.node[splits]], split[nodes.node[splits]] = born[::2], best[splits]
-        left, split = np.append(left, born), np.append(split, np.full(len(born), len(bins) - 1))
-        gain = np.append(gain, np.zeros(len(born)))
+        left, split = np.append(left, born), np.append(split, np.full(len(born), unsplit))
+        parent, gain = np.append(parent, parents.node), np.append(gain, np.zeros(len(born)))
         classes = np.hstack([classes, sides[:, splits].reshape(2, -1)])
 
         keys = scramble(parents.key, np.arange(len(born)) % 2)
@@ -212,7 +248,7 @@ def _grow(training: TrainingSet, depths: dict[_Seedling, int]) -> Trees:
         queue = _Open(*map(np.append, waiting, mixed))
     return Trees(
         roots=roots,
-        feature=bins.feature[split],
+        feature=bins.feature[split].astype(np.int16),
         cut=bins.cut[split],
         children=np.column_stack([left, left + (gain > 0)]),
         value=as_shares(classes.T)[:, 1],

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,13 +32,9 @@ class RadialMap:
     whitening: np.ndarray
 
     @classmethod
-    def fit(cls, training: TrainingSet, size: int = LANDMARKS) -> "RadialMap":
-        """Use random rows as landmarks, and 1 over the features' total variance as gamma."""
-        total, squares = training.blocks.total(
-            lambda block: [block["features"].sum(axis=0), np.square(block["features"]).sum(axis=0)]
-        )
-        variance = float(np.sum(squares / training.size - (total / training.size) ** 2))
-        gamma = 1 / variance if variance > 0 else 1.0
+    def fit(cls, training: TrainingSet, gamma: float | None, size: int = LANDMARKS) -> "RadialMap":
+        """Use random rows as landmarks. Without a gamma, 1 over the total variance is taken."""
+        gamma = gamma or 1 / _total_variance(training)
         drawn = training.rows.orderBy("draw").limit(size).select("features").collect()
         landmarks = np.array([row.features for row in drawn])
         strengths, directions = np.linalg.eigh(_similarities(landmarks, landmarks, gamma))
@@ -86,16 +83,16 @@ class SupportVector(Learner):
 
     c_value: float = 1.0
     kernel: str = "rbf"
+    gamma: float | None = None
 
     @classmethod
     def fit_many(cls, training: TrainingSet, trials: Sequence[Trial]) -> list[SupportVectorModel]:
         learners, subsets = zip(*trials)
-        maps = {"linear": None}
-        if any(learner.kernel == "rbf" for learner in learners):
-            maps["rbf"] = RadialMap.fit(training)
+        kernel_maps = {"linear": lambda _: None, "rbf": cache(partial(RadialMap.fit, training))}
         hinges, descents = [], []
         for learner, subset, sizes in zip(learners, subsets, training.class_sizes(subsets)):
-            radial, balance = maps[learner.kernel], tuple(sizes.sum() / (2 * np.maximum(sizes, 1)))
+            radial = kernel_maps[learner.kernel](learner.gamma)
+            balance = tuple(sizes.sum() / (2 * np.maximum(sizes, 1)))
             width = radial.whitening.shape[1] if radial else len(training.feature_names)
             hinges.append(Loss(subset, radial, target_margin=1.0, class_weights=balance))
             descents.append(Descent(np.zeros(width + 1), ridge=1 / learner.c_value))
@@ -122,6 +119,14 @@ def _minimise_hinges(training: TrainingSet, hinges: list[Loss], descents: list[D
         remaining = [(h, d) for h, d in remaining if d.slack > MAX_DUALITY_GAP * d.objective]
 
 
+def _total_variance(training: TrainingSet) -> float:
+    sums, squares = training.blocks.total(
+        lambda block: [block["features"].sum(axis=0), np.square(block["features"]).sum(axis=0)]
+    )
+    variance = float(np.sum(squares / training.size - (sums / training.size) ** 2))
+    return variance if variance > 0 else 1.0
+
+
 def _similarities(rows: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     squares = np.square(rows).sum(axis=1)[:, None] + np.square(landmarks).sum(axis=1)
     return np.exp(gamma * (2 * rows @ landmarks.T - squares))

@@ -61,19 +61,27 @@ class Trees:
 
     def pruned(self, depth: int, min_cover: float) -> "Trees":
         """Only the nodes that ``levels`` reaches; those that lose their children become leaves."""
-        kept = np.concatenate(self.levels(depth, min_cover))
-        places, order = np.arange(len(kept)), kept.argsort()
-        found = order[kept.searchsorted(self.children[kept], sorter=order) % len(kept)]
-        children = np.where(kept[found] == self.children[kept], found, places[:, None])
-        columns = (self.value[kept], self.cover[kept], self.gain[kept])
-        return Trees(places[: len(self.roots)], self.feature[kept], self.cut[kept], children, *columns)
+        *upper, last = self.levels(depth, min_cover)
+        kept = np.concatenate([*upper, last])
+        splits = ~self.is_leaf(kept) & (self.cover[kept] >= min_cover)
+        splits[-len(last) :] = False
+        places = np.arange(len(kept), dtype=np.int32)
+        children = np.column_stack([places, places])
+        children[splits] = places[len(self.roots) :].reshape(-1, 2)
+        return Trees(
+            roots=places[: len(self.roots)],
+            feature=self.feature[kept],
+            cut=self.cut[kept],
+            children=children,
+            value=self.value[kept],
+            cover=self.cover[kept],
+            gain=self.gain[kept],
+        )
 
     def total(self, features: np.ndarray) -> np.ndarray:
         """For each row of a matrix, the sum of the leaf values it reaches."""
-        columns, total = np.ascontiguousarray(features.T), np.zeros(len(features))
-        depth = len(self.levels()) - 1
-        for root in self.roots:
-            leaves = descend(columns, self.feature, self.cut, self.children, root, depth)
+        depth, total = len(self.levels()) - 1, np.zeros(len(features))
+        for leaves in descend(features, self.feature, self.cut, self.children, self.roots, depth):
             total += self.value.take(leaves)
         return total
 

@@ -1,44 +1,65 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskmill.operators.frames import derive
+from riskmill.operators.frames import derive, parameter_table, summarise
 from riskmill.runtime import materialize, shuffle_width
 
 BROADCAST_ROWS = 200_000
+BUCKETS_PER_TASK = 8
 
 
 def attach(
-    frame: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
+    frame: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    salt_by: str | None = None,
+    how: str = "inner",
+    lookup_rows: int | None = None,
 ) -> DataFrame:
     """Give every row the columns of its key's row in ``lookup``, whose rows must be narrow.
 
-    The lookup is counted first. A small one is broadcast, so that ``frame`` is not shuffled at
-    all; a large one goes through ``salted_join``.
+    The lookup is counted first, unless ``lookup_rows`` is known. A small one is broadcast, so that
+    ``frame`` is not shuffled at all. A large one is joined by a shuffle, which is salted by the
+    expression ``salt_by``; leave that out only where no key can be frequent.
     """
-    lookup = materialize(lookup)
-    if lookup.count() <= BROADCAST_ROWS:
+    if lookup_rows is None:
+        lookup = materialize(lookup)
+        lookup_rows = lookup.count()
+    if lookup_rows <= BROADCAST_ROWS:
         return frame.join(F.broadcast(lookup), list(keys), how)
+    if salt_by is None:
+        return frame.join(lookup.hint("merge"), list(keys), how)
     return salted_join(frame, lookup, keys, salt_by, how)
 
 
 def salted_join(
     frame: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join with each key's rows spread over many tasks by the expression ``salt_by``.
+    """Join with a frequent key's rows spread over many tasks by the expression ``salt_by``.
 
-    A lookup row is copied only to the salts that its key uses, so rare keys cost nothing extra.
+    Keys are hashed into a fixed number of buckets, and a bucket gets as many salts as it holds fair
+    shares of the rows. Only the lookup rows of crowded buckets are copied.
     """
-    salted = derive(frame, salt=f"pmod(xxhash64({salt_by}), {shuffle_width(frame.sparkSession)})")
-    copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join in which a null key matches a null key, as it does in grouping."""
-    renamed = {key: f"right_{key}" for key in keys}
-    matches = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(matches)).drop(*renamed.values())
+    tasks = shuffle_width(frame.sparkSession)
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {BUCKETS_PER_TASK * tasks})"
+    frame, lookup = derive(frame, bucket=bucket), derive(lookup, bucket=bucket)
+    sizes = dict(summarise(frame, ["bucket"], size="count(*)").collect())
+    fair_share = sum(sizes.values()) / (2 * tasks)
+    salts = parameter_table(
+        frame.sparkSession,
+        ({"bucket": no, "salts": math.ceil(size / fair_share)} for no, size in sizes.items()),
+        "bucket bigint, salts bigint",
+    )
+    rows, copies = (
+        derive(side.join(F.broadcast(salts), "bucket"), salt=salt).drop("bucket", "salts")
+        for side, salt in (
+            (frame, f"pmod(xxhash64({salt_by}), salts)"),
+            (lookup, "explode(sequence(0L, salts - 1))"),
+        )
+    )
+    return rows.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")

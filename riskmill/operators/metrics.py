@@ -41,16 +41,18 @@ def from_threshold(threshold: float) -> str:
 
 
 def confusion_counts(
-    predictions: DataFrame, keys: Sequence[str], positive: str = from_threshold(DEFAULT_THRESHOLD)
+    predictions: DataFrame,
+    keys: Sequence[str],
+    positive: str = from_threshold(DEFAULT_THRESHOLD),
+    weight: str = "1",
 ) -> DataFrame:
     """Each group's confusion matrix, with ``positive`` the condition for predicting label 1."""
+
+    def cell(predicted: bool, label: int) -> str:
+        return f"coalesce(sum(IF(({positive}) = {predicted} AND label = {label}, {weight}, 0)), 0)"
+
     return summarise(
-        predictions,
-        keys,
-        tp=f"count_if(({positive}) AND label = 1)",
-        fp=f"count_if(({positive}) AND label = 0)",
-        fn=f"count_if(NOT ({positive}) AND label = 1)",
-        tn=f"count_if(NOT ({positive}) AND label = 0)",
+        predictions, keys, tp=cell(True, 1), fp=cell(True, 0), fn=cell(False, 1), tn=cell(False, 0)
     )
 
 

@@ -1,12 +1,15 @@
 """An exact k-nearest-neighbour join that never compares all pairs.
 
-Space is cut into cells of similar population. A query first searches its home cell, which bounds
-the distance to its k-th neighbour, and then only the other cells whose bounding box lies within
-that bound. A task holds one tile of points and a bounded share of the queries sent to it: a cell
-with too many points is dealt into pieces, and one with too many queries into lanes.
+The points are counted first. Few enough are broadcast, and every query is answered where it lies.
+
+Beyond that, space is cut into cells of similar population. A query first searches its home cell,
+which bounds the distance to its k-th neighbour, and then only the other cells whose bounding box
+lies within that bound. A task holds one tile of points and a bounded share of the queries sent to
+it: a cell with too many points is dealt into pieces, and one with too many queries into lanes.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +19,10 @@ from pyspark.sql import functions as F
 
 from riskmill.cohort import SEED
 from riskmill.functions.arrays import to_lists, to_matrix
-from riskmill.functions.geometry import BoxTree, nearest_in_tile
+from riskmill.functions.geometry import BoxTree, Matches, Tile
 from riskmill.operators.frames import derive, derive_from_features, project, summarise
 from riskmill.operators.ranking import over
-from riskmill.runtime import materialize, parallelism, ship_package, shuffle_width
+from riskmill.runtime import concurrently, materialize, parallelism, ship_package, shuffle_width
 
 POWERS = {"manhattan": 1, "euclidean": 2}
 
@@ -28,15 +31,20 @@ POWERS = {"manhattan": 1, "euclidean": 2}
 class Tiling:
     """Limits on the work of one task. They affect speed and memory, never the result."""
 
+    broadcast_points: int = 131_072
     min_points: int = 2048
-    max_points: int = 65_536
-    max_queries: int = 16_384
+    max_points: int = 131_072
+    max_queries: int = 65_536
     max_cells: int = 16_384
     samples_per_cell: int = 64
 
 
 def nearest_neighbours(
-    queries: DataFrame, points: DataFrame, k: int, metric: str = "euclidean", tiling: Tiling = Tiling()
+    queries: DataFrame,
+    points: DataFrame,
+    k: int,
+    metric: str = "euclidean",
+    tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """Each query's k nearest points, or all points if there are fewer; ties go to the lower id.
 
@@ -44,18 +52,16 @@ def nearest_neighbours(
     ``features`` and any columns to pass on. The result has ``query_id``, ``distance``, the
     points' columns other than ``features``, and ``neighbour_rank`` from 1.
     """
+    ship_package(points.sparkSession)
+    queries = queries.select("query_id", "features")
     # Of equal points only the k lowest ids can ever be chosen, however many copies there are.
     # They are recognised by 128 bits of hash, which sort far faster than arrays do.
     hashes = {"hash_a": "xxhash64(1, features)", "hash_b": "xxhash64(2, features)"}
     thinned = _first_rows(derive(points, **hashes), list(hashes), "point_id", k)
-    points = materialize(thinned.select(points.columns))
-    search = _Search(points, k, POWERS[metric], tiling)
-    at_home = search.home_cells(queries.select("query_id", "features"))
-    found = at_home.select("query_id", "neighbours")
-    if not search.has_one_tile:
-        found = found.unionByName(search.other_cells(at_home).select("query_id", "neighbours"))
-    pairs = found.selectExpr("query_id", "inline(neighbours)")
-    return _first_rows(pairs, ["query_id"], "distance, point_id", k)
+    thinned = thinned.select(points.columns)
+    if points.count() <= tiling.broadcast_points:
+        return _broadcast_search(queries, thinned, k, POWERS[metric])
+    return _TiledSearch(materialize(thinned), k, POWERS[metric], tiling).nearest(queries)
 
 
 def nearest_others(rows: DataFrame, row_id: str, k: int, tiling: Tiling = Tiling()) -> DataFrame:
@@ -66,44 +72,64 @@ def nearest_others(rows: DataFrame, row_id: str, k: int, tiling: Tiling = Tiling
     return _first_rows(found.where("point_id != query_id"), ["query_id"], "distance, point_id", k)
 
 
-class _Search:
+def _broadcast_search(queries: DataFrame, points: DataFrame, k: int, power: int) -> DataFrame:
+    shared = points.sparkSession.sparkContext.broadcast(points.toArrow().sort_by("point_id"))
+
+    def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = Tile(to_matrix(shared.value["features"]), power)
+        for batch in batches:
+            matches = tile.nearest(to_matrix(batch["features"]), k)
+            found = _matched(shared.value, matches)
+            found = found.add_column(0, "query_id", batch["query_id"].take(matches.query))
+            ranks = pa.array(matches.rank, pa.int32())
+            yield from found.append_column("neighbour_rank", ranks).to_batches()
+
+    query_id = queries.schema["query_id"].simpleString()
+    schema = f"{query_id}, {_match_fields(points)}, neighbour_rank:int"
+    return queries.mapInArrow(search_partition, schema)
+
+
+class _TiledSearch:
     """The points dealt into tiles, and the two steps of a search over them."""
 
     def __init__(self, points: DataFrame, k: int, power: int, tiling: Tiling):
-        self.k, self.power, self.tiling = k, power, tiling
+        self.points, self.k, self.power, self.tiling = points, k, power, tiling
         self.spark = points.sparkSession
-        ship_package(self.spark)
-        self.passed_on = [field for field in points.schema if field.name != "features"]
         count = points.count()
         tile_size = min(max(count // parallelism(self.spark), tiling.min_points), tiling.max_points)
         cells = min(math.ceil(count / tile_size), tiling.max_cells)
-        self.has_one_tile = count <= tile_size
-        self.pieces, self.tree = 1, None
-        if not self.has_one_tile:
-            self.pieces = math.ceil(count / cells / tile_size)
-            sample = points.sample(min(1.0, cells * tiling.samples_per_cell / count), SEED)
-            corners = to_matrix(sample.select("features").toArrow()["features"])
-            self.tree = BoxTree.fit(corners, tiling.samples_per_cell)
+        self.pieces = math.ceil(count / cells / tile_size)
+        sample = points.sample(min(1.0, cells * tiling.samples_per_cell / count), SEED)
+        corners = to_matrix(sample.select("features").toArrow()["features"])
+        self.tree = BoxTree.fit(corners, tiling.samples_per_cell)
         self.tiles = self._located(points, "point_id")
 
-    def home_cells(self, queries: DataFrame) -> DataFrame:
+    def nearest(self, queries: DataFrame) -> DataFrame:
+        """The best k of what each query finds at home and in the other cells."""
+        at_home = self._home_cells(queries)
+        found = at_home.unionByName(self._other_cells(at_home), allowMissingColumns=True)
+        pairs = found.selectExpr("query_id", "inline(neighbours)")
+        return _first_rows(pairs, ["query_id"], "distance, point_id", self.k)
+
+    def _home_cells(self, queries: DataFrame) -> DataFrame:
         """Search one piece of each query's own cell and list the ``cells`` still within reach."""
-        found = self._visit(derive(self._located(queries, "query_id"), reach="double('inf')"))
-        if self.has_one_tile:
-            return found
-        tree, power = self._measured_tree(), self.power
+        located, tree = concurrently(
+            self.spark, lambda: self._located(queries, "query_id"), self._measured_tree
+        )
+        power = self.power
 
         @F.arrow_udf("array<bigint>")
         def cells_within(features: pa.Array, reach: pa.Array) -> pa.Array:
             rows, cells = tree.within(to_matrix(features), reach.to_numpy(), power)
             return to_lists(cells[rows.argsort()], np.bincount(rows, minlength=len(features)))
 
+        found = self._visit(derive(located, reach="double('inf')"), located.columns)
         farthest = f"power(get(neighbours, {self.k - 1}).distance, {power}) * (1 + 1e-12)"
         bounded = derive(found, reach=f"coalesce({farthest}, double('inf'))")
         return materialize(bounded.withColumn("cells", cells_within("features", "reach")))
 
-    def other_cells(self, at_home: DataFrame) -> DataFrame:
-        """Search every tile within reach that ``home_cells`` did not."""
+    def _other_cells(self, at_home: DataFrame) -> DataFrame:
+        """Search every tile within reach that ``_home_cells`` did not."""
         probes = (
             at_home.selectExpr(
                 "query_id", "features", "reach", "(cell, piece) AS home", "explode(cells) AS cell"
@@ -111,11 +137,9 @@ class _Search:
             .selectExpr("*", f"explode(sequence(0L, {self.pieces - 1}L)) AS piece")
             .where("(cell, piece) != home")
         )
-        return self._visit(probes.drop("home"))
+        return self._visit(probes.drop("home"), ["query_id"])
 
     def _located(self, rows: DataFrame, row_id: str) -> DataFrame:
-        if self.has_one_tile:
-            return derive(rows, cell="0L", piece="0L")
         located = derive_from_features(rows, "cell", "bigint", self.tree.home)
         return materialize(derive(located, piece=f"pmod(xxhash64({row_id}), {self.pieces})"))
 
@@ -126,25 +150,20 @@ class _Search:
         boxes = summarise(self.tiles, ["cell"], low=f"array({low})", high=f"array({high})")
         return self.tree.with_leaf_boxes(boxes.collect())
 
-    def _visit(self, probes: DataFrame) -> DataFrame:
-        """Add to each probe the ``neighbours`` that its tile has within its reach."""
-        k, power, passed_on = self.k, self.power, [field.name for field in self.passed_on]
+    def _visit(self, probes: DataFrame, keep: list[str]) -> DataFrame:
+        """The ``keep`` columns of each probe, and its tile's ``neighbours`` within its reach."""
+        k, power, passed_on = self.k, self.power, self.points.columns
 
         def search_tile(queries: pa.Table, points: pa.Table) -> pa.Table:
-            points = points.sort_by("point_id")
-            rows, matches, distances = nearest_in_tile(
-                to_matrix(queries["features"]),
-                queries["reach"].to_numpy(),
-                to_matrix(points["features"]),
-                k,
-                power,
-            )
-            found = points.select(passed_on).take(matches).add_column(0, "distance", [distances])
+            points = points.select(passed_on).sort_by("point_id")
+            tile = Tile(to_matrix(points["features"]), power)
+            matches = tile.nearest(to_matrix(queries["features"]), k, queries["reach"].to_numpy())
+            found = _matched(points, matches)
             structs = pa.StructArray.from_arrays(
                 [column.combine_chunks() for column in found.columns], found.column_names
             )
-            neighbours = to_lists(structs, np.bincount(rows, minlength=len(queries)))
-            return pa.table([*queries.columns, neighbours], [*queries.column_names, "neighbours"])
+            neighbours = to_lists(structs, np.bincount(matches.query, minlength=len(queries)))
+            return pa.table([*queries.select(keep).columns, neighbours], [*keep, "neighbours"])
 
         lane_size = self.tiling.max_queries * self.pieces
         lanes = F.broadcast(summarise(probes, ["cell"], lanes=f"ceil(count(*) / {lane_size})"))
@@ -153,16 +172,26 @@ class _Search:
         points = self.tiles.join(lanes, "cell").selectExpr(
             *self.tiles.columns, "explode(sequence(0L, lanes - 1)) AS lane"
         )
-        group, tasks = ["cell", "piece", "lane"], shuffle_width(self.spark)
+        group, tasks = ["cell", "piece", "lane"], 4 * shuffle_width(self.spark)
         left, right = (
             side.toDF(*side.columns).repartition(tasks, *group).groupBy(*group)
             for side in (queries, points)
         )
-        fields = ", ".join(field.simpleString() for field in self.passed_on)
-        schema = f"{queries.schema.toNullable().toDDL()}, neighbours array<struct<distance:double, {fields}>>"
+        kept = probes.select(keep).schema.toNullable().toDDL()
+        schema = f"{kept}, neighbours array<struct<{_match_fields(self.points)}>>"
         return left.cogroup(right).applyInArrow(search_tile, schema)
 
 
+def _matched(points: pa.Table, matches: Matches) -> pa.Table:
+    found = points.drop_columns("features").take(matches.point)
+    return pa.table([matches.distance, *found.columns], ["distance", *found.column_names])
+
+
+def _match_fields(points: DataFrame) -> str:
+    passed_on = (field.simpleString() for field in points.drop("features").schema)
+    return ", ".join(["distance:double", *passed_on])
+
+
 def _first_rows(frame: DataFrame, keys: list[str], order: str, k: int) -> DataFrame:
     """The first k rows per key. Spark applies the limit before the shuffle as well as after it."""
     ranked = derive(frame, neighbour_rank=f"row_number() {over(keys, order)}")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 
 from riskmill.functions.scalar import number
 from riskmill.operators.frames import derive, project, summarise
-from riskmill.operators.joins import null_safe_join
 from riskmill.runtime import shuffle_width
 
 SLICES_PER_TASK = 2
@@ -72,19 +71,25 @@ def sliced_tally(frame: DataFrame, keys: Sequence[str], value: str, **amounts: s
 def running_totals(
     sliced: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]
 ) -> DataFrame:
-    """Add ``<amount>_before``, summed over the group's earlier rows, and ``<amount>_total``."""
+    """Add ``<amount>_before``, summed over the group's earlier rows, and ``<amount>_total``.
+
+    Each slice is opened by an extra row that carries over what the slices before it add up to.
+    """
     slice_keys = [*keys, "slice_no"]
-    offsets = project(
+    openings = project(
         summarise(sliced, slice_keys, **{name: f"sum({name})" for name in amounts}),
         *slice_keys,
-        **{f"{name}_before": f"sum({name}) {over(keys, 'slice_no')} - {name}" for name in amounts},
+        is_opening="true",
+        **{name: f"sum({name}) {over(keys, 'slice_no')} - {name}" for name in amounts},
         **{f"{name}_total": f"sum({name}) {over(keys)}" for name in amounts},
     )
-    before = {
-        f"{name}_before": f"{name}_before + sum({name}) {over(slice_keys, order)} - {name}"
-        for name in amounts
-    }
-    return derive(null_safe_join(sliced, offsets, slice_keys), **before).drop("slice_no")
+    so_far = over(slice_keys, f"is_opening NULLS LAST, {order}")
+    accumulated = derive(
+        sliced.unionByName(openings, allowMissingColumns=True),
+        **{f"{name}_before": f"sum({name}) {so_far} - {name}" for name in amounts},
+        **{f"{name}_total": f"first({name}_total) {so_far}" for name in amounts},
+    )
+    return accumulated.where("is_opening IS NULL").drop("slice_no", "is_opening")
 
 
 def row_numbers(

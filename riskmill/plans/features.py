@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskmill.cohort import FILLED_INPUTS, MEASURES, MEDIAN_FILLED, MODE_FILLED, TEXT_INPUTS
+from riskmill.cohort import FILLED_INPUTS, LABEL, MEASURES, MEDIAN_FILLED, MODE_FILLED, TEXT_INPUTS
 from riskmill.functions import clinical
 from riskmill.functions.scalar import count_true, finite
-from riskmill.operators import preparation, selection
+from riskmill.operators import correlation, preparation, selection
 from riskmill.operators.frames import derive, parameter_table, project
 from riskmill.operators.transforms import Imputer, OneHotEncoder, Standardizer, Winsorizer
 from riskmill.runtime import output_folder
@@ -61,6 +61,12 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return parameter_table(spark, (row._asdict() for row in decisions), selection.DECISION_SCHEMA)
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations among the derived features and the label: what engineering left redundant."""
+    derived = preparation.derive_features(tables.labelled_patients(spark, data_dir), [LABEL])
+    return correlation.correlation_matrix(derived, [*clinical.FEATURES, LABEL])
+
+
 def fit_preparation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit fill values, fences, selection and scaling on the training patients, and save them.
 

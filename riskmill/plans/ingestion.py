@@ -10,7 +10,7 @@ from riskmill.runtime import materialize, output_folder
 from riskmill.sources import requests, uploads
 from riskmill.sources.files import read_lines
 from riskmill.sources.sinks import write_tables
-from riskmill.sources.tables import logged_requests, read_table, table_path
+from riskmill.sources.tables import logged_requests, read_table, table_path, uploaded_lines
 
 
 def record_rules(spark: SparkSession, data_dir: str) -> list[validation.FieldRule]:
@@ -20,7 +20,7 @@ def record_rules(spark: SparkSession, data_dir: str) -> list[validation.FieldRul
 
 def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type every line of the uploaded files; write the ``records`` and the ``quarantine``."""
-    parsed = materialize(uploads.parse_lines(read_table(spark, data_dir, "csv_lines")))
+    parsed = materialize(uploads.parse_lines(uploaded_lines(spark, data_dir)))
     readable, unreadable = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
     line = ["file_id", "line_no"]
     outputs = {
@@ -60,16 +60,20 @@ def validate_screenings(
 ) -> DataFrame:
     """Check each screening; write the ``valid`` ones with defaults and ``quarantine`` the rest."""
     rules = record_rules(spark, data_dir)
-    stored = read_table(spark, data_dir, "screenings").distinct()
-    checked = validation.check_records(missing_as_null(derive(stored, original="struct(*)")), rules)
-    checked = materialize(derive(checked, original="IF(is_valid, NULL, original)"))
-    valid, invalid = checked.where("is_valid"), checked.where("NOT is_valid")
+    delivered = read_table(spark, data_dir, "screenings")
+    cleaned = missing_as_null(derive(delivered, original="struct(*)"))
+    checked = validation.check_records(cleaned, rules)
+    valid = checked.where("is_valid").select(*delivered.columns, "defaults_used")
+    invalid = checked.where("NOT is_valid").select("original.*", "failed_fields", "defaults_used")
     outputs = {
-        "valid": lambda: validation.apply_defaults(valid.select(stored.columns), rules),
-        "quarantine": lambda: invalid.select("original.*", "failed_fields"),
+        "valid": lambda: validation.apply_defaults(valid.distinct(), rules),
+        "quarantine": invalid.distinct,
     }
-    write_tables(spark, output_folder(spark, "validation", output_dir), outputs)
-    return checked.select("screening_id", "is_valid", "failed_fields", "defaults_used")
+    stored = write_tables(spark, output_folder(spark, "validation", output_dir), outputs)
+    passed = derive(stored["valid"], is_valid="true", failed_fields="''")
+    failed = derive(stored["quarantine"], is_valid="false")
+    verdict = ["screening_id", "is_valid", "failed_fields", "defaults_used"]
+    return passed.select(verdict).unionByName(failed.select(verdict))
 
 
 def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,30 @@
 """One learner at a time: fit it on all training patients, then inspect it or score screenings."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.cohort import IS_COMPLETE
+from riskmill.functions.scalar import text
 from riskmill.learners.adaboost import AdaBoost, fit_stumps
-from riskmill.learners.base import Model, Trial
+from riskmill.learners.base import Learner, Model, Trial
 from riskmill.learners.bayes import NaiveBayes
-from riskmill.learners.catalog import GRADIENT_BOOSTING, REGULARIZED_BOOSTING
+from riskmill.learners.catalog import GRADIENT_BOOSTING, REGULARIZED_BOOSTING, UNTUNED
 from riskmill.learners.forest import RandomForest
 from riskmill.learners.knn import NearestNeighbours
 from riskmill.learners.linear import Logistic
+from riskmill.learners.modelling_data import as_training_rows
 from riskmill.learners.stacking import Stacking
 from riskmill.learners.svm import SupportVector
 from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.operators.frames import derive, parameter_table, project, report_rank, summarise
+from riskmill.operators.metrics import train_test_gap
 from riskmill.operators.preparation import Preparation
-from riskmill.operators.splitting import stratified_folds
+from riskmill.operators.splitting import holdout_split, stratified_folds
 from riskmill.plans.sampling import nearest_patients, prepared_cohort
-from riskmill.runtime import use_all_cores
+from riskmill.runtime import concurrent_map, materialize
 from riskmill.sources import tables
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -135,6 +138,30 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         return importance_table(training, RandomForest().fit(training))
 
 
+def boosting_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features ranked by their share of the gain of all splits in regularised boosted trees."""
+    with cohort_training_set(spark, data_dir) as (_, training):
+        return importance_table(training, REGULARIZED_BOOSTING.fit(training))
+
+
+def holdout_metrics(
+    spark: SparkSession, data_dir: str, learners: Mapping[str, Learner] = UNTUNED
+) -> DataFrame:
+    """A first look before any tuning: each learner's metrics on the fitted 80% and on the rest."""
+    split = holdout_split(tables.training_patients(spark, data_dir), "patient_id")
+    preparation = Preparation.fit(split.where("split_name = 'train'"))
+    prepared = as_training_rows(preparation, split)
+    rows = materialize(prepared.select("row_id", "split_name", "label", "features"))
+    with TrainingSet(rows.where("split_name = 'train'"), preparation.features) as training:
+
+        def predictions(name: str) -> DataFrame:
+            scored = learners[name].fit(training).score(rows, "score")
+            return project(scored, "split_name", "label", "score", model_name=text(name))
+
+        scores = reduce(DataFrame.unionByName, concurrent_map(spark, predictions, learners))
+    return train_test_gap(scores, ["model_name"])
+
+
 def importance_table(training: TrainingSet, model: Model) -> DataFrame:
     """The features ranked by a model's ``importance``; no rows for a model that has none."""
     shares = model.importances(len(training.feature_names))
@@ -160,7 +187,7 @@ def _score_screenings(
         if not training.has_both_classes:
             return project(delivered.limit(0), "screening_id", **dict.fromkeys(outputs, "0D"))
         score = fit(training)
-    scored = score(preparation.apply(use_all_cores(delivered, "screening_id")))
+    scored = score(preparation.apply(delivered))
     return scored.select("screening_id", *outputs).dropDuplicates(["screening_id"])
 
 

@@ -23,6 +23,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -88,10 +91,10 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def use_all_cores(frame: DataFrame, *keys: str) -> DataFrame:
-    """Redistribute a scan of a few files ahead of costly per-row work; wide scans stay as is."""
-    cores = parallelism(frame.sparkSession)
-    return frame.repartition(cores, *keys) if 0 < len(frame.inputFiles()) < cores else frame
+def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a small scan over all cores ahead of costly per-row work; others stay as they are."""
+    cores = parallelism(scan.sparkSession)
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores / 2 else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

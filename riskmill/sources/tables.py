@@ -91,6 +91,11 @@ def screenings(spark: SparkSession, data_dir: str, columns: Sequence[str] = INPU
     return deliveries(spark, data_dir).selectExpr("screening_id", *columns).distinct()
 
 
+def uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of all uploaded CSV files."""
+    return use_all_cores(read_table(spark, data_dir, "csv_lines"))
+
+
 def logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged request once."""
     logged = use_all_cores(read_table(spark, data_dir, "api_requests"), "request_id")

@@ -1,15 +1,19 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskmill.functions.geometry import nearest_in_tile
+from riskmill.functions.geometry import Tile
 from riskmill.operators.neighbours import POWERS, Tiling, nearest_neighbours, nearest_others
 from riskmill.plans import modelling, sampling
 from tests.support import brute_force_neighbours, fetch, labels_of, prepared, vectors
 
-MANY_CELLS = Tiling(min_points=40, max_points=40, max_queries=25, samples_per_cell=4)
-CROWDED_CELLS = Tiling(min_points=40, max_points=40, max_queries=25, max_cells=3)
+BROADCAST = Tiling()
+SMALL_TILES = Tiling(broadcast_points=0, min_points=40, max_points=40, max_queries=25)
+MANY_CELLS = replace(SMALL_TILES, samples_per_cell=4)
+CROWDED_CELLS = replace(SMALL_TILES, max_cells=3)
 
 
 def cloud(seed, size):
@@ -24,14 +28,20 @@ def cloud(seed, size):
 @given(st.integers(0, 999), st.integers(1, 1500), st.integers(1, 12), st.sampled_from([1, 2]))
 def test_search_within_a_tile_is_exact(seed, size, k, power):
     points, queries = cloud(seed, size) + 1e6, cloud(seed + 1, 60) + 1e6
-    _, places, distances = nearest_in_tile(queries, np.full(60, np.inf), points, k, power)
+    _, places, distances, _ = Tile(points, power).nearest(queries, k)
     expected_places, expected_distances = brute_force_neighbours(queries, points, k, power)
     assert places.tolist() == expected_places.ravel().tolist()
     np.testing.assert_allclose(distances, expected_distances.ravel())
 
 
 @pytest.mark.parametrize(
-    "metric, tiling", [("euclidean", MANY_CELLS), ("manhattan", MANY_CELLS), ("euclidean", CROWDED_CELLS)]
+    "metric, tiling",
+    [
+        ("euclidean", BROADCAST),
+        ("euclidean", MANY_CELLS),
+        ("manhattan", MANY_CELLS),
+        ("euclidean", CROWDED_CELLS),
+    ],
 )
 def test_join_is_exact_however_space_is_tiled(spark, metric, tiling):
     points, queries = cloud(1, 900), cloud(2, 400)
