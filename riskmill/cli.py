@@ -69,7 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        command = commands.add_parser(
+            name, help=description.split("\n")[0], description=description
+        )
         command.add_argument("data_dir", help="the folder that holds the tables")
         command.add_argument("--result", help="store the result in this new Parquet folder")
         command.add_argument("--rows", type=int, default=40, help="how many rows to show otherwise")

@@ -54,7 +54,8 @@ def descend(
 
 def scramble(keys: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
     """Random 64-bit words that depend only on the keys and the salt (the SplitMix64 finaliser)."""
-    words = np.array(salt, np.uint64, ndmin=1) * np.uint64(0x9E3779B97F4A7C15) + keys.view(np.uint64)
-    words = (words ^ words >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    words = (words ^ words >> 27) * np.uint64(0x94D049BB133111EB)
-    return words ^ words >> 31
+    offset = np.array(salt, np.uint64, ndmin=1) * np.uint64(0x9E3779B97F4A7C15)
+    words = keys.view(np.uint64) + offset
+    words = (words ^ (words >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    words = (words ^ (words >> 27)) * np.uint64(0x94D049BB133111EB)
+    return words ^ (words >> 31)

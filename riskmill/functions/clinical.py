@@ -119,7 +119,8 @@ DUMMY_FEATURES = ("sex_m", "is_smoking_yes", "age_40_50", "age_50_60", "age_60pl
 
 def feature_formula(feature: str, inputs: Mapping[str, str] | None = None) -> str:
     """A feature in terms of the input columns, or of the expressions that ``inputs`` gives."""
-    return _FEATURE_TEMPLATES[feature].format(**{name: name for name in INPUTS} | dict(inputs or {}))
+    values = {name: name for name in INPUTS} | dict(inputs or {})
+    return _FEATURE_TEMPLATES[feature].format(**values)
 
 
 def feature_sources(feature: str) -> list[str]:

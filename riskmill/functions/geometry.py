@@ -64,8 +64,8 @@ class BoxTree:
         """Two rows of indices, query and leaf, for every leaf whose box a query can reach."""
         rows, nodes, found = np.arange(len(queries)), np.zeros(len(queries), int), []
         while len(rows):
-            at = queries.take(rows, axis=0)
-            gaps = at - np.minimum(np.maximum(at, self.low.take(nodes, 0)), self.high.take(nodes, 0))
+            at, low, high = queries.take(rows, 0), self.low.take(nodes, 0), self.high.take(nodes, 0)
+            gaps = at - np.minimum(np.maximum(at, low), high)
             near = _lengths(gaps, power) <= reach[rows]
             rows, nodes = rows[near], nodes[near]
             inner = self.children[nodes, 0] != nodes
@@ -144,7 +144,9 @@ def _lengths(offsets: np.ndarray, power: int) -> np.ndarray:
     return (np.abs(offsets) if power == 1 else np.square(offsets)).sum(axis=1)
 
 
-def _rough_lengths(queries: np.ndarray, points: np.ndarray, power: int) -> tuple[np.ndarray, np.ndarray]:
+def _rough_lengths(
+    queries: np.ndarray, points: np.ndarray, power: int
+) -> tuple[np.ndarray, np.ndarray]:
     """All query-point lengths in single precision, with a bound on each query's rounding error."""
     queries, points = np.float32(queries - points[0]), np.float32(points - points[0])
     query_lengths, point_lengths = _lengths(queries, power), _lengths(points, power)

@@ -54,7 +54,8 @@ class Descent:
         self.accepted, self.objective, self.slack = self.weights, objective, at.slack
         self.weights = self._newton_target(at)
         step = self.weights - self.accepted
-        expected = at.loss + step @ (at.gradient + at.hessian @ step / 2) + self.penalty(self.weights)
+        change = step @ (at.gradient + at.hessian @ step / 2)
+        expected = at.loss + change + self.penalty(self.weights)
         converged = objective - expected <= tolerance * max(objective, 1)
         if converged:
             self.objective = expected
@@ -88,8 +89,10 @@ def minimise[Key](
         descent.weights = descent.accepted
 
 
-def _solve_lasso(curvature: np.ndarray, pull: np.ndarray, cost: np.ndarray, x: np.ndarray) -> np.ndarray:
-    """Minimise x'Cx/2 - pull'x + cost'|x|: sweep coordinates until the signs are right, then solve."""
+def _solve_lasso(
+    curvature: np.ndarray, pull: np.ndarray, cost: np.ndarray, x: np.ndarray
+) -> np.ndarray:
+    """Minimise x'Cx/2 - pull'x + cost'|x|: sweep until the signs are right, then solve."""
     for _ in range(MAX_SWEEPS):
         for i, row in enumerate(curvature):
             free = pull[i] - row @ x + row[i] * x[i]

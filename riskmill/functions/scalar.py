@@ -82,7 +82,9 @@ def indicator(condition: str) -> str:
 
 def clip(value: str, lower: float | None, upper: float | None) -> str:
     """Pull a value inside its bounds. Unlike ``least`` and ``greatest``, null stays null."""
-    bounds = [(side, number(bound)) for side, bound in zip("<>", (lower, upper)) if bound is not None]
+    bounds = [
+        (side, number(bound)) for side, bound in zip("<>", (lower, upper)) if bound is not None
+    ]
     branches = " ".join(f"WHEN {value} {side} {bound} THEN {bound}" for side, bound in bounds)
     return f"CASE {branches} ELSE {value} END" if bounds else f"double({value})"
 

@@ -79,7 +79,9 @@ class Learner:
 
     def grid(self, **choices: Sequence) -> list["Learner"]:
         """Copies with every combination of the given settings, the last varying fastest."""
-        return [replace(self, **dict(zip(choices, values))) for values in product(*choices.values())]
+        return [
+            replace(self, **dict(zip(choices, values))) for values in product(*choices.values())
+        ]
 
     def settings(self) -> dict:
         """The hyperparameters as plain values, for reports."""

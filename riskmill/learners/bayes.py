@@ -32,7 +32,9 @@ class NaiveBayesModel(Model):
             distance = f"(features[{place}] - {number(self.means[label, place])})"
             return f"{distance} * {distance} * {number(0.5 / self.variances[label, place])}"
 
-        terms = (f"({misfit(0, place)} - {misfit(1, place)})" for place in range(self.means.shape[1]))
+        terms = (
+            f"({misfit(0, place)} - {misfit(1, place)})" for place in range(self.means.shape[1])
+        )
         return sigmoid(" + ".join([number(self._offset()), *terms]))
 
     def _offset(self) -> float:
@@ -64,10 +66,13 @@ class NaiveBayes(Learner):
             moments[subset_no, :, label, place] = found
         return [learner.from_moments(*moments[subsets.index(subset)]) for learner, subset in trials]
 
-    def from_moments(self, sizes: np.ndarray, means: np.ndarray, variances: np.ndarray) -> NaiveBayesModel:
+    def from_moments(
+        self, sizes: np.ndarray, means: np.ndarray, variances: np.ndarray
+    ) -> NaiveBayesModel:
         """The model for given counts, means and population variances by class and feature."""
         shares = sizes / np.maximum(sizes.sum(axis=0), 1)
-        overall = (shares * variances).sum(axis=0) + shares.prod(axis=0) * (means[1] - means[0]) ** 2
+        between_classes = shares.prod(axis=0) * (means[1] - means[0]) ** 2
+        overall = (shares * variances).sum(axis=0) + between_classes
         floor = self.smoothing * (overall.max(initial=0) or 1)
         negatives, positives = np.log(sizes.max(axis=1, initial=np.finfo(float).tiny))
         return NaiveBayesModel(float(positives - negatives), means, variances + floor)

@@ -50,7 +50,9 @@ class Blocks:
         changed = self._packed.mapInArrow(lambda rows: _pack(map(change, _unpack(rows))), _PACKED)
         return Blocks(changed, self.partitions)
 
-    def to_rows(self, expand: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    def to_rows(
+        self, expand: Callable[[Block], Iterable[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
         """The rows that ``expand`` makes of each block."""
         return self._packed.mapInArrow(
             lambda rows: chain.from_iterable(map(expand, _unpack(rows))), schema

@@ -52,9 +52,9 @@ class Boosting(Learner):
         """Trials that differ only in their number of trees share one run."""
         keys = [(replace(learner, trees=0), subset) for learner, subset in trials]
         longest = dict(sorted(zip(keys, trials), key=lambda entry: entry[1].learner.trees))
-        sizes = training.class_sizes([subset for _, subset in longest])
+        bins, sizes = training.bins, training.class_sizes([subset for _, subset in longest])
         runs = {
-            key: _Run(*trial, class_sizes, training.bins)
+            key: _Run(*trial, class_sizes, bins)
             for (key, trial), class_sizes in zip(longest.items(), sizes)
         }
         lanes = math.ceil(len(runs) / RUNS_PER_PASS)
@@ -140,7 +140,8 @@ class _Step(NamedTuple):
             places = random.random((len(nodes), len(bins.firsts))).argsort(axis=1)
             gains *= (places < max(1, round(learner.feature_share * places.shape[1])))[:, bins.line]
         split = np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), len(bins) - 1)
-        leaves = np.column_stack([left[nodes, split], right[nodes, split]])[len(nodes) // 2 :].ravel()
+        children = np.column_stack([left[nodes, split], right[nodes, split]])
+        leaves = children[len(nodes) // 2 :].ravel()
         values = learner.learning_rate * self._newton_step(leaves)
         return _Level(split, gains[nodes, split], values, leaves.imag)
 
@@ -167,7 +168,9 @@ class _Run:
         self.intercept = float(positives - negatives)
         self.passes = learner.trees + learner.depth - 1
         splits, leaves = (learner.trees, 2**learner.depth - 1), (learner.trees, 2**learner.depth)
-        self.grown = _Level(np.zeros(splits, int), np.zeros(splits), np.zeros(leaves), np.zeros(leaves))
+        self.grown = _Level(
+            np.zeros(splits, int), np.zeros(splits), np.zeros(leaves), np.zeros(leaves)
+        )
 
     def step(self, pass_no: int, saved_at: int) -> _Step:
         """The work of a pass, given the pass before which the rows' margins were last saved."""
@@ -200,7 +203,9 @@ class _Run:
 
     def _growing(self, pass_no: int) -> dict[int, int]:
         levels = range(self.learner.depth)
-        return {level: pass_no - level for level in levels if 0 <= pass_no - level < self.learner.trees}
+        return {
+            level: pass_no - level for level in levels if 0 <= pass_no - level < self.learner.trees
+        }
 
 
 def _boost(training: TrainingSet, runs: list[_Run]) -> None:

@@ -10,7 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -75,7 +75,7 @@ class RandomForest(Learner):
         wanted = list(depths.items())
         size = max(math.ceil(len(wanted) / training.spare_lanes), MIN_TREES_PER_LANE)
         lanes = [dict(wanted[start : start + size]) for start in range(0, len(wanted), size)]
-        grown = Trees.joined(concurrent_map(training.spark, lambda own: _grow(training, own), lanes))
+        grown = Trees.joined(concurrent_map(training.spark, partial(_grow, training), lanes))
         roots = defaultdict(list)
         for seedling, root in zip(depths, grown.roots):
             roots[seedling.family].append(root)
@@ -113,7 +113,7 @@ class _Seedling(NamedTuple):
 
 
 class _Open(NamedTuple):
-    """Nodes that may still split, with the key of their feature draw and the limits they are under."""
+    """Nodes that may still split, with the key of their feature draw and their limits."""
 
     node: np.ndarray
     key: np.ndarray
@@ -147,7 +147,8 @@ class _Pass(NamedTuple):
         slots = np.full(len(self.left), -1)
         slots[self.nodes.node] = np.arange(len(lines))
         counts = np.zeros((2, *lines.shape, self.bins.widest), np.uint32)
-        starts = np.arange(lines.size).reshape(lines.shape) * self.bins.widest - self.bins.firsts[lines]
+        starts = np.arange(lines.size).reshape(lines.shape) * self.bins.widest
+        starts -= self.bins.firsts[lines]
         line_starts = lines * len(labels)
         for row, node, times in self._reached(block):
             slot, class_start = slots.take(node), labels.take(row) * counts[0].size
@@ -159,8 +160,8 @@ class _Pass(NamedTuple):
     def choose(self, histograms: Sums) -> tuple[np.ndarray, ...]:
         """Per open node: its best bin, the Gini decrease there, and each side's class counts."""
         (counts,) = histograms
-        running = counts.cumsum(axis=3, dtype=np.min_scalar_type(int(counts.max()) * self.bins.widest))
-        running = running.reshape(2, len(self.nodes.node), -1)
+        count_type = np.min_scalar_type(int(counts.max()) * self.bins.widest)
+        running = counts.cumsum(axis=3, dtype=count_type).reshape(2, len(self.nodes.node), -1)
         totals = running[:, :, -1].astype(float)
         slot, cell = np.nonzero(counts.any(axis=0).reshape(running.shape[1:]))
         left = running[:, slot, cell].astype(float)

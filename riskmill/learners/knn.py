@@ -83,4 +83,5 @@ class NeighbourModel(Model):
             )
             return materialize(scores)
 
-        return reduce(DataFrame.unionByName, concurrent_map(training.spark, search, searches.values()))
+        parts = concurrent_map(training.spark, search, searches.values())
+        return reduce(DataFrame.unionByName, parts)

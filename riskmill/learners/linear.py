@@ -1,4 +1,4 @@
-"""Logistic regression, and the fitting of linear models that it shares with the margin classifier."""
+"""Logistic regression, and the fitting of linear models that the margin classifier shares."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass

@@ -21,7 +21,7 @@ def as_training_rows(preparation: Preparation, patients: DataFrame) -> DataFrame
 
 @dataclass(frozen=True)
 class ModellingData:
-    """Prepared ``patients`` with their ``split_name``, and the ``synthetic`` rows added to train."""
+    """Prepared ``patients`` with their ``split_name``, and the ``synthetic`` train rows."""
 
     preparation: Preparation
     patients: DataFrame

@@ -1,4 +1,4 @@
-"""Any probabilistic Spark ML classifier as a learner, to tune, stack and compare with the others."""
+"""Any probabilistic Spark ML classifier as a learner, to tune, stack and compare."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -52,8 +52,8 @@ class SparkMl(Learner):
     @classmethod
     def fit_many(cls, training: TrainingSet, trials: Sequence[Trial]) -> list[SparkMlModel]:
         def fit(trial: Trial) -> SparkMlModel:
-            classifier = trial.learner.classifier.copy()
-            classifier.setFeaturesCol("vector").setLabelCol("label").setProbabilityCol("class_shares")
+            classifier = trial.learner.classifier.copy().setFeaturesCol("vector")
+            classifier.setLabelCol("label").setProbabilityCol("class_shares")
             rows = training.shuffled.where(trial.subset.condition())
             vectors = rows.select("label", array_to_vector("features").alias("vector"))
             return SparkMlModel(Pipeline(stages=[classifier]).fit(vectors))

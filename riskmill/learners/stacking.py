@@ -72,7 +72,7 @@ class Stacking(Learner):
         return [models[trial] for trial in trials]
 
     def fit_with_held_out_scores(self, training: TrainingSet) -> tuple[StackedModel, DataFrame]:
-        """The model, and for each real row a ``score`` blended from base models that never saw it."""
+        """The model, and each real row's ``score`` blended from models that never saw it."""
         (model,), held_out = self.fit_subsets(training, [Subset()])
         score = model.blended(_base_columns(len(self.bases)))
         return model, project(held_out, "row_id", "label", score=score)
@@ -80,7 +80,7 @@ class Stacking(Learner):
     def fit_subsets(
         self, training: TrainingSet, subsets: Sequence[Subset]
     ) -> tuple[list[StackedModel], DataFrame]:
-        """One model per subset, cross-validated over the subset's own folds, and the fold scores."""
+        """One model per subset, cross-validated over its own folds, and the fold scores."""
         inner = [
             (subset_no, subset.without(fold), subset.only(fold))
             for subset_no, subset in enumerate(subsets)

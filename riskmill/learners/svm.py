@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from riskmill.functions.newton import Descent
+from riskmill.functions.scalar import number
 from riskmill.learners.base import Learner, Model, Trial
 from riskmill.learners.linear import Loss, linear_sql, minimise_losses
 from riskmill.learners.training_set import TrainingSet
@@ -35,7 +36,9 @@ class RadialMap:
     def fit(cls, training: TrainingSet, gamma: float | None, size: int = LANDMARKS) -> "RadialMap":
         """Use random rows as landmarks. Without a gamma, 1 over the total variance is taken."""
         gamma = gamma or 1 / _total_variance(training)
-        drawn = training.rows.orderBy("draw").limit(size).select("features").collect()
+        # The filter leaves ample rows to choose from and spares preparing all the others.
+        lowest_draws = training.rows.where(f"draw < {number(4 * size / training.size)}")
+        drawn = lowest_draws.orderBy("draw").limit(size).select("features").collect()
         landmarks = np.array([row.features for row in drawn])
         strengths, directions = np.linalg.eigh(_similarities(landmarks, landmarks, gamma))
         solid = strengths > 1e-8
@@ -62,7 +65,9 @@ class SupportVectorModel(Model):
         return self.platt(self.margin(features))
 
     def sql(self) -> str | None:
-        return None if self.radial else self.platt.sql(f"({linear_sql(self.weights, self.intercept)})")
+        if self.radial:
+            return None
+        return self.platt.sql(f"({linear_sql(self.weights, self.intercept)})")
 
     def score_with_margin(self, frame: DataFrame) -> DataFrame:
         """Add ``margin`` and ``probability``."""

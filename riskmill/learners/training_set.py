@@ -14,9 +14,9 @@ from riskmill.functions.arrays import to_matrix
 from riskmill.functions.scalar import number, random_fraction
 from riskmill.learners.binning import Bins
 from riskmill.learners.blocks import Block, Blocks
-from riskmill.operators.frames import derive, summarise
+from riskmill.operators.frames import derive, project, summarise
 from riskmill.operators.splitting import FOLDS
-from riskmill.runtime import parallelism
+from riskmill.runtime import concurrently, parallelism
 
 MIN_ROWS_PER_TASK = 12_000
 MAX_ROWS_PER_TASK = 1_000_000
@@ -53,7 +53,8 @@ class Subset:
 
     def mask(self, block: Block) -> np.ndarray:
         """The rule applied to a block."""
-        inside = (block["source_folds"] & self.excluded_folds == 0) & (block["draw"] < self.draw_limit)
+        inside = (block["source_folds"] & self.excluded_folds) == 0
+        inside &= block["draw"] < self.draw_limit
         return inside & ~block["is_synthetic"] if self.real_only else inside
 
 
@@ -71,14 +72,14 @@ class TrainingSet:
         self.folds = range(folds)
         own_fold = "shiftleft(1L, fold_no)" if "fold_no" in rows.columns else "0L"
         defaults = {"is_synthetic": "false", "source_folds": own_fold}
-        self.rows = derive(
-            derive(rows, **{name: sql for name, sql in defaults.items() if name not in rows.columns}),
-            draw=random_fraction(SEED, "training", "is_synthetic", "row_id"),
-        ).select("row_id", "label", "features", *defaults, "draw")
+        lacking = {name: sql for name, sql in defaults.items() if name not in rows.columns}
+        draw = random_fraction(SEED, "training", "is_synthetic", "row_id")
+        completed = derive(rows, **lacking)
+        self.rows = project(completed, "row_id", "label", "features", *defaults, draw=draw)
         sizes = summarise(self.rows, total="count(*)", positives="count_if(label = 1)").first()
         self.size, self.positives = sizes
         self._cached: dict[str, object] = {}
-        self._lock = threading.RLock()
+        self._locks: dict[str, threading.Lock] = {}
 
     def __enter__(self) -> "TrainingSet":
         return self
@@ -95,7 +96,7 @@ class TrainingSet:
 
     @property
     def partitions(self) -> int:
-        """Enough tasks to use the cluster, but none so small that its overhead outweighs its work."""
+        """Enough tasks to use the cluster, but none so small that overhead outweighs work."""
         busy = min(parallelism(self.spark), self.size // MIN_ROWS_PER_TASK)
         return max(1, busy, math.ceil(self.size / MAX_ROWS_PER_TASK))
 
@@ -118,8 +119,9 @@ class TrainingSet:
 
     @property
     def bins(self) -> Bins:
-        """The candidate cuts for decision trees."""
-        return self._once("bins", lambda: Bins.fit(self.rows))
+        """The candidate cuts for decision trees. The blocks are packed meanwhile."""
+        steps = (lambda: Bins.fit(self.rows), lambda: self.blocks)
+        return self._once("bins", lambda: concurrently(self.spark, *steps)[0])
 
     @property
     def binned_blocks(self) -> Blocks:
@@ -140,7 +142,7 @@ class TrainingSet:
         return [Subset(draw_limit=float(edges[end + 1])) for end in ends]
 
     def _once(self, name: str, build: Callable):
-        with self._lock:
+        with self._locks.setdefault(name, threading.Lock()):
             if name not in self._cached:
                 self._cached[name] = build()
             return self._cached[name]

@@ -138,7 +138,9 @@ def complete_trees(
     children = np.where(nodes[:, None] < leaves - 1, 2 * nodes[:, None] + [1, 2], nodes[:, None])
     roots = np.arange(count) * len(nodes)
     depth = leaves.bit_length() - 1
-    covers = [cover.reshape(count, 2**level, leaves >> level).sum(axis=2) for level in range(depth + 1)]
+    covers = [
+        cover.reshape(count, 2**level, leaves >> level).sum(axis=2) for level in range(depth + 1)
+    ]
 
     def by_node(splits: np.ndarray) -> np.ndarray:
         return np.pad(splits, [(0, 0), (0, leaves)]).ravel()

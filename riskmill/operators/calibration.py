@@ -33,12 +33,11 @@ class Platt:
 def calibration_bins(
     predictions: DataFrame, keys: Sequence[str], bins: int = 10, count: str = "rows"
 ) -> DataFrame:
-    """Mean score against observed event rate per non-empty bin; an edge belongs to the lower bin."""
+    """Mean score against event rate per non-empty bin; an edge belongs to the lower bin."""
     edge = f"rint(score * {bins})"
     binned = derive(predictions, bin_no=f"greatest(int({edge}) - int(score <= {edge} / {bins}), 0)")
-    return summarise(
-        binned, [*keys, "bin_no"], **{count: "count(*)"}, mean_score="avg(score)", event_rate="avg(label)"
-    )
+    aggregates = {count: "count(*)", "mean_score": "avg(score)", "event_rate": "avg(label)"}
+    return summarise(binned, [*keys, "bin_no"], **aggregates)
 
 
 def fit_platt(predictions: DataFrame) -> Platt | None:
@@ -48,7 +47,7 @@ def fit_platt(predictions: DataFrame) -> Platt | None:
 
 
 def calibrate_groups(fit_on: DataFrame, apply_to: DataFrame, key: str) -> DataFrame:
-    """Fit one Platt map per group and add its two numbers and ``calibrated_score`` to other rows."""
+    """Fit a Platt map per group and add its numbers and ``calibrated_score`` to other rows."""
     weights = weights_by_group(fit_score_blends(fit_on, key, ["score"]), key)
     mapped = derive(apply_to, platt_intercept=f"{weights}[1]", platt_slope=f"{weights}[0]")
     return derive(mapped, calibrated_score=sigmoid("platt_intercept + platt_slope * score"))
@@ -79,7 +78,9 @@ def fit_score_blends(rows: DataFrame, key: str, scores: Sequence[str]) -> dict[s
             hessian=f"array({', '.join(f'sum(p * (1 - p) * {x} * {y})' for x, y in pairs)})",
         )
         return {
-            row.blend: Expansion(row.loss, np.array(row.gradient), _symmetric(row.hessian, len(terms)))
+            row.blend: Expansion(
+                row.loss, np.array(row.gradient), _symmetric(row.hessian, len(terms))
+            )
             for row in sums.where("loss IS NOT NULL").collect()
         }
 

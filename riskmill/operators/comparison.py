@@ -52,9 +52,8 @@ def comparison_table(predictions: DataFrame) -> DataFrame:
 
 def leaderboard(comparison: DataFrame) -> DataFrame:
     """A comparison table in long form, ranked within each metric."""
-    long = fan_out(
-        comparison, MODEL, ({"metric": text(name), "metric_value": name} for name in HEADLINE_METRICS)
-    )
+    metrics = ({"metric": text(name), "metric_value": name} for name in HEADLINE_METRICS)
+    long = fan_out(comparison, MODEL, metrics)
     rank = f"row_number() {over(['metric'], 'metric_value DESC NULLS LAST, model_name')}"
     ranked = project(long, "metric", *MODEL, "metric_value", model_rank=rank)
     return derive(ranked, in_top_three="model_rank <= 3")

@@ -105,7 +105,9 @@ def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             # Sums taken around a typical value lose no digits to a large common offset.
             origin = np.ma.median(np.ma.masked_invalid(values), axis=1).filled(0)[:, None]
         shifted, mask = np.where(present, values - origin, 0), present.astype(float)
-        sums += np.array([mask @ mask.T, shifted @ mask.T, shifted**2 @ mask.T, shifted @ shifted.T])
+        sums += np.array(
+            [mask @ mask.T, shifted @ mask.T, shifted**2 @ mask.T, shifted @ shifted.T]
+        )
         shared = [values if rows.all() else values.compress(rows, axis=1) for rows in present]
         lowest = np.fmin(lowest, [np.fmin.reduce(part, 1, initial=np.nan) for part in shared])
         highest = np.fmax(highest, [np.fmax.reduce(part, 1, initial=np.nan) for part in shared])

@@ -125,7 +125,8 @@ def missing_as_null(frame: DataFrame) -> DataFrame:
 
 def _aliased(expressions: Mapping[str, str]) -> list[str]:
     return [
-        sql if sql == quoted(name) else f"{sql} AS {quoted(name)}" for name, sql in expressions.items()
+        sql if sql == quoted(name) else f"{sql} AS {quoted(name)}"
+        for name, sql in expressions.items()
     ]
 
 

@@ -34,7 +34,7 @@ class Tiling:
     broadcast_points: int = 131_072
     min_points: int = 2048
     max_points: int = 131_072
-    max_queries: int = 65_536
+    max_queries: int = 32_768
     max_cells: int = 16_384
     samples_per_cell: int = 64
 

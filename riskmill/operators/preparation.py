@@ -65,12 +65,15 @@ class Preparation:
         def prepared(name: str) -> str:
             value = clip(f"derived_{name}", *self.winsorizer.limits(name))
             if absent_inputs:
-                lacking = (f"array_contains({absent_inputs}, {text(s)})" for s in feature_sources(name))
+                lacking = (
+                    f"array_contains({absent_inputs}, {text(s)})" for s in feature_sources(name)
+                )
                 value = f"IF({' OR '.join(lacking)}, 0D, {value})"
             return self.standardizer.scaled(name, value)
 
         vector = f"CAST(array({', '.join(map(prepared, self.features))}) AS array<double>)"
-        return project(project(frame, "*", **derived), *frame.columns, features=compiled_apart(vector))
+        widened = project(frame, "*", **derived)
+        return project(widened, *frame.columns, features=compiled_apart(vector))
 
     def feature_columns(self) -> dict[str, str]:
         """Every feature as SQL over the ``features`` array; null for those that are not kept."""
@@ -95,10 +98,9 @@ class Preparation:
     def from_table(cls, table: DataFrame) -> "Preparation":
         """The inverse of ``to_table``."""
         rows = sorted(table.collect(), key=lambda row: FEATURES.index(row.feature))
+        fenced = [row for row in rows if row.lower_fence is not None]
         return cls(
-            Imputer({r.feature: r.fill_value for r in rows if r.fill_value is not None}),
-            Winsorizer(
-                {r.feature: (r.lower_fence, r.upper_fence) for r in rows if r.lower_fence is not None}
-            ),
-            Standardizer({r.feature: (r.center, r.spread) for r in rows if r.kept}),
+            Imputer({row.feature: row.fill_value for row in rows if row.fill_value is not None}),
+            Winsorizer({row.feature: (row.lower_fence, row.upper_fence) for row in fenced}),
+            Standardizer({row.feature: (row.center, row.spread) for row in rows if row.kept}),
         )

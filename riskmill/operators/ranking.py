@@ -12,12 +12,14 @@ from dataclasses import dataclass
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
+from riskmill.cohort import SEED
 from riskmill.functions.scalar import number
 from riskmill.operators.frames import derive, project, summarise
 from riskmill.runtime import shuffle_width
 
 SLICES_PER_TASK = 2
 MAX_SLICES = 16_384
+SKETCHED_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -31,28 +33,33 @@ class Slicing:
 
     @classmethod
     def fit(cls, frame: DataFrame, order: str, tie_break: str | None = None) -> "Slicing":
-        """Choose the cuts from a quantile sketch of the frame."""
+        """Choose the cuts from a quantile sketch of a random share of the frame."""
         slices = min(SLICES_PER_TASK * shuffle_width(frame.sparkSession), MAX_SLICES)
         levels = ", ".join(number(cut / slices) for cut in range(1, slices))
-        sketches = frame.selectExpr(
+        sketches = frame.sample(SKETCHED_SHARE, SEED).selectExpr(
             *(
                 f"percentile_approx(double({column}), array({levels}), {4 * slices})"
                 for column in filter(None, (order, tie_break))
             )
-        ).first()
-        cuts, *tie_cuts = (sorted(set(sketch or [0.0])) for sketch in sketches)
+        )
+        cuts, *tie_cuts = (sorted(set(sketch or [0.0])) for sketch in sketches.first())
         return cls(order, cuts, tie_break, *tie_cuts)
 
+    @property
+    def on_cut(self) -> str:
+        """Whether a row's value is a cut, as SQL. A value too frequent for one slice always is."""
+        # Adding 0 makes a negative zero positive.
+        cuts = ", ".join(number(cut + 0.0) for cut in self.cuts)
+        return f"double({self.order}) + 0D IN ({cuts})"
+
     def apply(self, frame: DataFrame) -> DataFrame:
         """Add ``slice_no``, which never decreases along the sort order."""
         sliced = _bucketize(frame, self.order, self.cuts, "slice_no")
         if self.tie_break is None:
             return derive(sliced, slice_no="int(slice_no)")
-        # A value too frequent for one slice is always a cut; its rows are sliced by the tie break.
         sliced = _bucketize(sliced, self.tie_break, self.tie_cuts, "tie_slice")
-        on_cut = f"double({self.order}) + 0D IN ({', '.join(number(c + 0.0) for c in self.cuts)})"
         stride = len(self.tie_cuts) + 2
-        slice_no = f"int(slice_no * {stride} + IF({on_cut}, tie_slice, {stride - 1}))"
+        slice_no = f"int(slice_no * {stride} + IF({self.on_cut}, tie_slice, {stride - 1}))"
         return derive(sliced, slice_no=slice_no).drop("tie_slice")
 
 

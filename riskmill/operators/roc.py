@@ -5,21 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from riskmill.operators.frames import derive, fan_out, project, summarise
-from riskmill.operators.ranking import over, running_totals, sliced_tally
+from riskmill.operators.ranking import Slicing, over, running_totals, sliced_tally
 
 CLASS_COUNTS = {"positives": "count_if(label = 1)", "negatives": "count_if(label = 0)"}
 AREA = "try_divide(wins, double(positives) * negatives)"
+_TIED_WINS = "0.5D * positives * negatives"
 
 
 def roc_auc(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The share of positive-negative pairs that the positive wins, ties counting half.
 
-    Wins are counted within each slice of the score range first and between slices afterwards.
-    The area is null if a class is absent.
+    Wins are counted from rank sums within each slice of the score range, and between slices
+    afterwards, so the rows are shuffled once. The rows on a cut all tie; they only need counting
+    and stay spread over as many tasks as they came from. The area is null if a class is absent.
     """
-    scores = sliced_tally(predictions, keys, "score", **CLASS_COUNTS)
-    slices = count_wins(scores, [*keys, "slice_no"], "score")
-    groups = count_wins(slices, keys, "slice_no", inner_wins="wins")
+    slicing = Slicing.fit(predictions, "score")
+    sliced = derive(slicing.apply(predictions), on_cut=slicing.on_cut)
+    part = [*keys, "slice_no", "on_cut"]
+    spread = derive(sliced, salt="IF(on_cut, spark_partition_id(), 0)")
+    by_score = f"OVER (PARTITION BY {', '.join(part)}, salt ORDER BY score)"
+    ranked = derive(spread, mid_rank=f"(rank() {by_score} + count(*) {by_score}) / 2")
+    slices = summarise(ranked, part, rank_sum="sum(label * mid_rank)", **CLASS_COUNTS)
+    wins = f"IF(on_cut, {_TIED_WINS}, rank_sum - 0.5D * positives * (positives + 1))"
+    groups = count_wins(slices, keys, "slice_no, on_cut DESC", inner_wins=wins)
     return project(groups, *keys, *CLASS_COUNTS, roc_auc=AREA)
 
 
@@ -27,7 +35,7 @@ def count_wins(
     tally: DataFrame,
     keys: Sequence[str],
     order: str,
-    inner_wins: str = "0.5D * positives * negatives",
+    inner_wins: str = _TIED_WINS,
     **aggregates: str,
 ) -> DataFrame:
     """Merge each group's ordered rows of class counts into one row with its total ``wins``.

@@ -21,7 +21,8 @@ class FeatureDecision(NamedTuple):
     decision: str
 
 
-DECISION_SCHEMA = "feature string, feature_no int, variance double, max_abs_r double, decision string"
+DECISION_SCHEMA = """feature string, feature_no int, variance double, max_abs_r double,
+    decision string"""
 
 
 def judge_features(
@@ -36,11 +37,15 @@ def judge_features(
     """
     pairs = pairwise_moments(frame, features).collect()
     variances = {pair.column_a: pair.covariance for pair in pairs if pair.column_a == pair.column_b}
-    varying = {name for name, value in variances.items() if value is not None and value >= min_variance}
+    varying = {
+        name for name, value in variances.items() if value is not None and value >= min_variance
+    }
 
     def judge(feature_no: int, feature: str) -> FeatureDecision:
         if feature not in varying:
-            return FeatureDecision(feature, feature_no, variances.get(feature), None, "low_variance")
+            return FeatureDecision(
+                feature, feature_no, variances.get(feature), None, "low_variance"
+            )
         earlier = (p for p in pairs if p.column_b == feature and p.column_a in varying - {feature})
         strongest = max((abs(pair.r) for pair in earlier if pair.r is not None), default=None)
         decision = "high_correlation" if (strongest or 0) > max_correlation else "keep"

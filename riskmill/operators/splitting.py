@@ -39,7 +39,8 @@ def holdout_split(
     frame: DataFrame, row_id: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split_name``: test for the share, rounded up, of all rows, and train for the rest."""
-    part = _random_part(frame, random_bits(seed, "holdout", row_id), "0", [f"ceil({test_share} * n)"])
+    draw = random_bits(seed, "holdout", row_id)
+    part = _random_part(frame, draw, "0", [f"ceil({test_share} * n)"])
     return derive(frame, split_name=f"elt({part} + 1, 'test', 'train')")
 
 
@@ -48,7 +49,8 @@ def stratified_folds(
 ) -> DataFrame:
     """Add ``fold_no``, from 0; within a class the folds' sizes differ by at most one."""
     ends = [f"n * {fold} DIV {folds}" for fold in range(1, folds)]
-    return derive(frame, fold_no=_random_part(frame, random_bits(seed, "fold", row_id), label, ends))
+    part = _random_part(frame, random_bits(seed, "fold", row_id), label, ends)
+    return derive(frame, fold_no=part)
 
 
 def sample_rows(frame: DataFrame, row_id: str, size: int, seed: int = SEED) -> DataFrame:

@@ -74,7 +74,7 @@ class Standardizer:
 
     @classmethod
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "Standardizer":
-        """Learn means and population deviations. A constant column is only shifted, to exactly 0."""
+        """Learn means and population deviations. A constant column becomes exactly 0."""
         if not columns:
             return cls({})
         moments = {
@@ -105,7 +105,7 @@ class OneHotEncoder:
     def fit(
         cls, frame: DataFrame, columns: Sequence[str], drop_first: bool = True
     ) -> "OneHotEncoder":
-        """Learn the distinct values, and refuse columns that are free text rather than categories."""
+        """Learn the distinct values, and refuse columns that are free text."""
         values = fan_out(frame, [], ({"name": text(name), "value": name} for name in columns))
         found = values.where("value IS NOT NULL").distinct().take(MAX_CATEGORIES + 1)
         if len(found) > MAX_CATEGORIES:
@@ -145,4 +145,5 @@ def _modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
 
 
 def _replace_present(frame: DataFrame, expressions: dict[str, str]) -> DataFrame:
-    return derive(frame, **{name: sql for name, sql in expressions.items() if name in frame.columns})
+    present = {name: sql for name, sql in expressions.items() if name in frame.columns}
+    return derive(frame, **present)

@@ -32,7 +32,7 @@ def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def import_cohort(spark: SparkSession, data_dir: str, *, csv_path: str) -> DataFrame:
-    """Create a data folder's ``patients`` table from CSV files; returns the lines it could not read.
+    """Create a data folder's ``patients`` table from CSV files; returns the unreadable lines.
 
     Patients are numbered in file and line order. An existing table is an error, never replaced.
     """

@@ -69,8 +69,12 @@ def awkward_data(small_data, tmp_path_factory):
                 SELECT hot.* FROM (FROM screenings ORDER BY screening_id LIMIT 1) hot, range(1000)
             )
         """,
-        outcomes="SELECT * REPLACE (if(report_id % 5 = 0, NULL, reported_at) AS reported_at) FROM outcomes",
-        csv_lines="FROM csv_lines WHERE line_no > 1 OR file_id > (SELECT min(file_id) FROM csv_lines)",
+        outcomes="""
+            SELECT * REPLACE (if(report_id % 5 = 0, NULL, reported_at) AS reported_at) FROM outcomes
+        """,
+        csv_lines="""
+            FROM csv_lines WHERE line_no > 1 OR file_id > (SELECT min(file_id) FROM csv_lines)
+        """,
         api_requests="""
             FROM api_requests UNION ALL
             SELECT hot.* FROM (FROM api_requests ORDER BY request_id LIMIT 1) hot, range(100)

@@ -50,13 +50,15 @@ def rewrite(source: str, target: Path, **queries: str) -> str:
     target.mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
         connection.execute(f"CREATE OR REPLACE TABLE typed AS SELECT * FROM {name} LIMIT 0")
-        connection.execute(f"INSERT INTO typed BY NAME {queries.get(name, f'SELECT * FROM {name}')}")
+        connection.execute(
+            f"INSERT INTO typed BY NAME {queries.get(name, f'SELECT * FROM {name}')}"
+        )
         connection.execute(f"COPY typed TO '{target / name}.parquet'")
     return str(target)
 
 
 def prepared(data_dir: str, table: str = "patients") -> pd.DataFrame:
-    """The training patients, or the complete screenings, prepared without Spark and indexed by id."""
+    """The training patients or complete screenings, prepared without Spark and indexed by id."""
     fitted = stated(data_dir, "fit_preparation").set_index("feature").loc[list(FEATURES)]
     key, source = {
         "patients": ("patient_id", "learned_from"),

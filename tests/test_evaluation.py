@@ -4,7 +4,7 @@ import pytest
 
 from riskmill.operators import calibration, metrics, roc, thresholds
 from riskmill.plans import evaluation
-from tests.support import best_threshold, fetch, logistic, rewrite, ridge_logistic, stated
+from tests.support import area, best_threshold, fetch, logistic, rewrite, ridge_logistic, stated
 
 
 def predictions(spark, pairs):
@@ -18,9 +18,24 @@ def test_tied_scores_count_half_and_make_one_point(spark):
     assert points[["tp", "fp"]].values.tolist() == [[0, 0], [1, 1], [2, 2], [2, 3]]
 
 
+def test_area_is_exact_when_a_third_of_the_rows_share_one_score(spark):
+    rows = spark.range(6000, numPartitions=5).selectExpr(
+        "nullif(id % 2, 0) AS model",
+        "int(sin(id) + cos(7 * id) > 0.5) AS label",
+        "CASE id % 3 WHEN 0 THEN 0.3D WHEN 1 THEN rint(sin(id) * 5) / 5 ELSE sin(id) END AS score",
+    )
+    groups = fetch(rows).groupby("model", dropna=False)
+    found = fetch(roc.roc_auc(rows, ["model"]), "model").roc_auc
+    np.testing.assert_allclose(found, [area(own.label, own.score) for _, own in groups], rtol=1e-12)
+
+
 def test_area_is_unchanged_by_squeezing_the_scores(spark):
-    rows = spark.range(3000).selectExpr("int(sin(id) + cos(7 * id) > 0.5) AS label", "sin(id) AS raw")
-    both = rows.selectExpr("label", "stack(2, 'wide', raw, 'narrow', 0.5 + raw / 1e6) AS (model, score)")
+    rows = spark.range(3000).selectExpr(
+        "int(sin(id) + cos(7 * id) > 0.5) AS label", "sin(id) AS raw"
+    )
+    both = rows.selectExpr(
+        "label", "stack(2, 'wide', raw, 'narrow', 0.5 + raw / 1e6) AS (model, score)"
+    )
     wide, narrow = fetch(roc.roc_auc(both, ["model"])).roc_auc
     assert wide == narrow
 
@@ -30,11 +45,14 @@ def test_a_score_on_a_threshold_is_positive_and_on_an_edge_is_in_the_lower_bin(s
     rows = predictions(spark, [(1, score) for score in scores])
     counts = fetch(thresholds.threshold_counts(rows, ["model"], range(101)), "threshold_pct")
     assert counts.tp.tolist() == [sum(score >= k / 100 for score in scores) for k in range(101)]
-    assert fetch(calibration.calibration_bins(rows, ["model"]), "bin_no")["rows"].tolist() == [22] + [20] * 9
+    bins = fetch(calibration.calibration_bins(rows, ["model"]), "bin_no")
+    assert bins["rows"].tolist() == [22] + [20] * 9
 
 
 def test_rates_and_net_benefit_of_a_known_confusion_matrix(spark):
-    rows = predictions(spark, [(1, 0.6)] * 75 + [(0, 0.6)] * 255 + [(1, 0.05)] * 27 + [(0, 0.05)] * 321)
+    rows = predictions(
+        spark, [(1, 0.6)] * 75 + [(0, 0.6)] * 255 + [(1, 0.05)] * 27 + [(0, 0.05)] * 321
+    )
     found = metrics.screening_metrics(metrics.confusion_counts(rows, ["model"])).first()
     rates = (found.accuracy, found.ppv, found.sensitivity, found.f1)
     assert rates == pytest.approx((0.5841, 0.2273, 0.7353, 0.3472), abs=5e-5)
@@ -44,7 +62,8 @@ def test_rates_and_net_benefit_of_a_known_confusion_matrix(spark):
 
 def test_threshold_falls_back_to_the_lowest_if_none_is_precise_enough(spark):
     assert thresholds.tune_threshold(predictions(spark, [(1, 0.5)] + [(0, 0.7)] * 5)) == 0.1
-    assert thresholds.tune_threshold(predictions(spark, [(1, 0.5), (0, 0.3)] + [(0, 0.7)] * 4)) == 0.31
+    precise_above_30 = predictions(spark, [(1, 0.5), (0, 0.3)] + [(0, 0.7)] * 4)
+    assert thresholds.tune_threshold(precise_above_30) == 0.31
 
 
 def test_platt_calibration_per_model(spark, awkward_data):
@@ -53,8 +72,11 @@ def test_platt_calibration_per_model(spark, awkward_data):
     assert len(found) == (scores.split_name == "test").sum()
     for name, own in found.groupby("model_name"):
         val = scores[(scores.model_name == name) & (scores.split_name == "val")]
-        slope, intercept = ridge_logistic(val.score, val.y) if val.y.nunique() == 2 else (np.nan, np.nan)
-        np.testing.assert_allclose(own[["platt_intercept", "platt_slope"]].iloc[0], [intercept, slope], atol=1e-8)
+        both_classes = val.y.nunique() == 2
+        slope, intercept = ridge_logistic(val.score, val.y) if both_classes else (np.nan, np.nan)
+        np.testing.assert_allclose(
+            own[["platt_intercept", "platt_slope"]].iloc[0], [intercept, slope], atol=1e-8
+        )
         np.testing.assert_allclose(own.calibrated_score, logistic(intercept + slope * own.score))
     assert set(found.model_name[found.calibrated_score.isna()]) == {"adaboost", "svm"}
 
@@ -64,22 +86,33 @@ def test_best_model_before_and_after_calibration(spark, medium_data, tmp_path):
     scores = stated(medium_data, "usable_scores").query(f"model_name == '{best}'")
     val, test = (scores[scores.split_name == split] for split in ("val", "test"))
     slope, intercept = ridge_logistic(val.score, val.y)
-    report = fetch(evaluation.calibrate_best_model(spark, medium_data, str(tmp_path))).set_index("stage")
+    report = fetch(
+        evaluation.calibrate_best_model(spark, medium_data, str(tmp_path))
+    ).set_index("stage")
     assert set(report.model_name) == {best} and np.isnan(report.platt_slope["raw"])
-    for stage, mapping in {"raw": lambda s: s, "calibrated": lambda s: logistic(intercept + slope * s)}.items():
+    stages = {"raw": lambda s: s, "calibrated": lambda s: logistic(intercept + slope * s)}
+    for stage, mapping in stages.items():
         threshold = best_threshold(val.y, mapping(val.score))
         flagged, ill = mapping(test.score) >= threshold, test.y == 1
-        expected = [flagged[ill].mean(), 1 - flagged[~ill].mean(), ill[flagged].mean(), 1 - ill[~flagged].mean()]
+        expected = [
+            flagged[ill].mean(),
+            1 - flagged[~ill].mean(),
+            ill[flagged].mean(),
+            1 - ill[~flagged].mean(),
+        ]
         assert report.loc[stage, "threshold":].tolist() == pytest.approx([threshold, *expected])
     saved = pd.read_parquet(tmp_path / "calibration").iloc[0]
-    assert (saved.platt_intercept, saved.platt_slope, saved.threshold) == pytest.approx((intercept, slope, threshold))
+    assert (saved.platt_intercept, saved.platt_slope) == pytest.approx((intercept, slope))
+    assert saved.threshold == pytest.approx(threshold)
     assert set(pd.read_parquet(tmp_path / "calibration_bins").stage) == {"raw", "calibrated"}
     assert len(pd.read_csv(*(tmp_path / "decision_curve").glob("*.csv"))) == 49
 
 
 def test_calibrated_stage_is_left_out_if_val_lacks_a_class(spark, small_data, tmp_path):
     query = "FROM model_scores WHERE split_name <> 'val' OR ten_year_chd = 0"
-    (row,) = evaluation.calibrate_best_model(spark, rewrite(small_data, tmp_path, model_scores=query)).collect()
+    (row,) = evaluation.calibrate_best_model(
+        spark, rewrite(small_data, tmp_path, model_scores=query)
+    ).collect()
     assert (row.stage, row.threshold) == ("raw", 0.1)
 
 

@@ -21,7 +21,8 @@ def normal_scores(size):
 def student_tail(t, degrees):
     """Both tails by integrating the density on a logarithmic grid."""
     steps = np.linspace(-40, 40, 40_001)
-    scale = math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2) - math.log(degrees * math.pi) / 2
+    scale = math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)
+    scale -= math.log(degrees * math.pi) / 2
     density = np.exp(scale - (degrees + 1) / 2 * np.log1p((abs(t) + np.exp(steps)) ** 2 / degrees))
     return 2 * np.trapezoid(density * np.exp(steps), steps)
 
@@ -41,7 +42,10 @@ def test_normal_quantile_in_the_centre_and_both_tails(spark):
 
 def test_tail_probabilities_keep_their_digits_when_tiny(spark):
     cases = [(0.0, 3.0), (1e-4, 1.0), (-2.1, 1.7), (5.065, 660.0), (30.0, 5e4), (300.0, 4.0)]
-    tails = distributions.student_two_sided_tail("t", "degrees"), distributions.normal_upper_tail("t")
+    tails = (
+        distributions.student_two_sided_tail("t", "degrees"),
+        distributions.normal_upper_tail("t"),
+    )
     found = spark.createDataFrame(cases, "t double, degrees double").selectExpr(*tails).collect()
     for (t, degrees), (student, normal) in zip(cases, found):
         assert student == pytest.approx(student_tail(t, degrees), rel=1e-9, abs=0)
@@ -80,7 +84,9 @@ def test_tests_without_enough_variation_are_null(spark):
     assert results[["t_stat", "degrees_of_freedom", "p_value"]].isna().all(axis=None)
     assert results.mean_1.isna().tolist() == [False, False, True]
     for label, first in [("none", "even = 1"), ("even", "none = 1")]:
-        result = hypotheses.proportion_test(frame, label, {"a": first, "b": f"NOT ({first})"}).first()
+        result = hypotheses.proportion_test(
+            frame, label, {"a": first, "b": f"NOT ({first})"}
+        ).first()
         assert result.z_stat is None and result.p_value is None
 
 
@@ -91,7 +97,8 @@ def test_age_proportion_test(spark, awkward_data, cohort):
     z = (older.mean() - younger.mean()) / variance**0.5
     p = math.erfc(z / math.sqrt(2)) / 2
     expected = [len(older), len(younger), older.mean(), younger.mean(), z, p, p < 0.05]
-    assert list(exploration.age_proportion_test(spark, awkward_data).first()) == pytest.approx(expected)
+    found = exploration.age_proportion_test(spark, awkward_data).first()
+    assert list(found) == pytest.approx(expected)
 
 
 def test_density_curves_stay_close_to_the_exact_sum_of_kernels(spark, awkward_data, cohort):
@@ -148,7 +155,8 @@ def test_transform_normality(spark, awkward_data, cohort, monkeypatch):
 
 def test_distinct_estimates(spark, medium_data):
     distinct = stated(medium_data, "distinct_screenings").nunique()
-    delivered = pd.read_parquet(f"{medium_data}/screenings.parquet").replace([np.inf, -np.inf], np.nan)
+    delivered = pd.read_parquet(f"{medium_data}/screenings.parquet")
+    delivered = delivered.replace([np.inf, -np.inf], np.nan)
     found = fetch(exploration.approx_distinct_counts(spark, medium_data)).set_index("column_name")
     assert found.value_count.to_dict() == delivered.count().to_dict()
     assert found.distinct_estimate.to_dict() == pytest.approx(distinct.to_dict(), rel=0.03)
@@ -157,12 +165,15 @@ def test_distinct_estimates(spark, medium_data):
 def test_distinct_estimates_ignore_order_and_repeats(spark):
     values = spark.range(120_000)
     shuffled = values.union(values.where("id % 3 = 0")).repartition(5)
-    first, second = (profiling.estimate_distinct(frame, ["id"]).first() for frame in (values, shuffled))
+    first, second = (
+        profiling.estimate_distinct(frame, ["id"]).first() for frame in (values, shuffled)
+    )
     assert first.distinct_estimate == second.distinct_estimate == pytest.approx(120_000, rel=0.03)
 
 
 def test_clinic_quartiles_are_within_one_percent_of_their_rank(spark, medium_data):
-    values = stated(medium_data, "distinct_screenings").melt("clinic_id", list(MEASURES)).dropna(subset="value")
+    screenings = stated(medium_data, "distinct_screenings")
+    values = screenings.melt("clinic_id", list(MEASURES)).dropna(subset="value")
     groups = dict(list(values.fillna(-1).groupby(["clinic_id", "variable"]).value))
     found = fetch(exploration.approx_clinic_quartiles(spark, medium_data)).fillna(-1)
     assert len(found) == len(groups)

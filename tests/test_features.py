@@ -6,9 +6,9 @@ from riskmill.functions.clinical import DUMMY_FEATURES, feature_formula
 from riskmill.operators.preparation import Preparation
 from riskmill.operators.selection import judge_features
 from riskmill.operators.transforms import Imputer, OneHotEncoder, Standardizer, Winsorizer
-from riskmill.plans.features import fit_preparation
+from riskmill.plans.features import feature_correlations, fit_preparation
 from riskmill.sources.tables import training_patients
-from tests.support import fetch, prepared
+from tests.support import fetch, prepared, stated
 
 
 def evaluate(spark, name, values, features):
@@ -59,7 +59,10 @@ def test_one_hot_columns_come_from_the_fitted_categories(spark):
 
 def test_the_later_of_two_correlated_features_is_dropped(spark):
     frame = spark.range(200).selectExpr(
-        "sin(id) / 100 AS faint", "sin(id) AS a", "2 * sin(id) + cos(id) / 9 AS b", "cos(5 * id) AS c"
+        "sin(id) / 100 AS faint",
+        "sin(id) AS a",
+        "2 * sin(id) + cos(id) / 9 AS b",
+        "cos(5 * id) AS c",
     )
     decisions = [judged.decision for judged in judge_features(frame, frame.columns)]
     assert decisions == ["low_variance", "keep", "high_correlation", "keep"]
@@ -79,3 +82,18 @@ def test_rare_flags_survive_when_they_are_left_unfenced(spark, small_data):
     preparation = Preparation.fit(patients, unfenced=DUMMY_FEATURES + FLAGS)
     values = preparation.apply(patients).selectExpr(preparation.feature_columns()["diabetes"])
     assert values.distinct().count() == 2
+
+
+def test_categories_are_read_in_any_case_and_without_outer_spaces(spark):
+    words = {" mAlE ": 1, "M": 1, "1": 1, "\tm": 0, "males": 0, "\N{FULLWIDTH DIGIT ONE}": 0, "": 0}
+    frame = spark.createDataFrame([(word,) for word in [*words, None]], "sex string")
+    assert dict(frame.selectExpr("sex", feature_formula("sex_m")).collect()) == words | {None: 0}
+
+
+def test_feature_correlations(spark, awkward_data):
+    labels = stated(awkward_data, "cohort")[["patient_id", "ten_year_chd"]]
+    rows = stated(awkward_data, "derive_features").merge(labels.query("ten_year_chd in (0, 1)"))
+    expected, found = rows.corr(), fetch(feature_correlations(spark, awkward_data))
+    assert len(found) == 21 * 20 / 2
+    pairs = zip(found.column_a, found.column_b)
+    np.testing.assert_allclose(found.r, [expected.loc[pair] for pair in pairs], atol=1e-12)

@@ -56,7 +56,9 @@ def test_ridge_logistic_reaches_the_same_optimum_as_spark_ml(spark, training):
     model = Logistic().fit(training)
     np.testing.assert_allclose([*model.weights, model.intercept], ridge_logistic(X, Y), atol=1e-8)
     built_in = SparkMl(LogisticRegression(regParam=1 / SIZE, standardization=False, tol=1e-12))
-    np.testing.assert_allclose(new_scores(spark, model), new_scores(spark, built_in.fit(training)), atol=1e-6)
+    np.testing.assert_allclose(
+        new_scores(spark, model), new_scores(spark, built_in.fit(training)), atol=1e-6
+    )
 
 
 def test_lasso_weights_meet_the_optimality_conditions(training):
@@ -77,7 +79,8 @@ def test_linear_svm_is_within_one_percent_of_the_best_hinge_objective(training):
     balance = SIZE / 2 / np.bincount(Y)[Y]
 
     def objective(weights):
-        return balance @ np.maximum(1 - signs * (design @ weights), 0) + weights[:-1] @ weights[:-1] / 2
+        hinge = np.maximum(1 - signs * (design @ weights), 0)
+        return balance @ hinge + weights[:-1] @ weights[:-1] / 2
 
     weights, best = np.zeros(design.shape[1]), np.inf
     for step in range(1, 20_000):
@@ -97,6 +100,27 @@ def test_radial_svm_approximates_its_kernel_and_learns_a_curved_boundary(spark,
     assert area(NEW_Y, new_scores(spark, model)) > area(NEW_Y, straight) + 0.1
 
 
+def test_radial_svm_takes_a_chosen_kernel_width(training):
+    radial = SupportVector(gamma=0.05).fit(training).radial
+    kernel = np.exp(-0.05 * np.square(X[:, None] - X).sum(axis=2))
+    assert np.abs(radial(X) @ radial(X).T - kernel).mean() < 0.002
+
+
+@pytest.mark.parametrize(
+    "grid",
+    [
+        RandomForest().grid(trees=[5, 2], depth=[2, 7], min_split=[40]),
+        Boosting(row_share=0.7).grid(trees=[5, 2], depth=[1, 3]),
+    ],
+)
+def test_candidates_that_share_their_passes_equal_those_fitted_alone(training, monkeypatch, grid):
+    trials = [Trial(learner, Subset().without(no % 2)) for no, learner in enumerate(grid)]
+    alone = [trial.learner.fit_many(training, [trial])[0] for trial in trials]
+    monkeypatch.setattr("riskmill.learners.boosting.PASSES_PER_CHECKPOINT", 2)
+    for shared, own in zip(grid[0].fit_many(training, trials), alone):
+        np.testing.assert_allclose(shared.probability(NEW_X), own.probability(NEW_X))
+
+
 def test_adaboost_stops_after_a_perfect_stump_and_before_a_useless_one(spark):
     features = np.array([[0.0], [0.0], [1.0], [1.0]])
     for labels, expected in [([0, 0, 1, 1], [(0, 0.5, 0, 1, 0, 1)]), ([0, 1, 0, 1], [])]:
@@ -114,7 +138,9 @@ def test_boosted_leaves_are_newton_steps_from_all_earlier_trees(training):
         assert 1 < len(set(steps)) <= 8
         for step in set(steps):
             leaf = steps == step
-            assert step == pytest.approx(0.1 * (Y - p)[leaf].sum() / ((p * (1 - p))[leaf].sum() + 2))
+            assert step == pytest.approx(
+                0.1 * (Y - p)[leaf].sum() / ((p * (1 - p))[leaf].sum() + 2)
+            )
         margins += steps
 
 
@@ -131,12 +157,15 @@ def test_forest_nodes_account_for_their_bootstrap_samples(training):
     inner = np.flatnonzero(~trees.is_leaf(np.arange(len(trees.cut))))
     impurity = 2 * trees.cover * trees.value * (1 - trees.value)
     np.testing.assert_allclose(trees.cover[inner], trees.cover[trees.children[inner]].sum(axis=1))
-    np.testing.assert_allclose(trees.gain[inner], impurity[inner] - impurity[trees.children[inner]].sum(axis=1))
+    np.testing.assert_allclose(
+        trees.gain[inner], impurity[inner] - impurity[trees.children[inner]].sum(axis=1)
+    )
     np.testing.assert_allclose(trees.cover[trees.roots], SIZE, rtol=0.12)
     assert trees.cover.min() == 2 and len(cut.trees.levels()) == 4
     np.testing.assert_array_equal(cut.probability(NEW_X), shallow.fit(training).probability(NEW_X))
     shares = dict(zip(NAMES, grown.importances(len(NAMES))))
-    assert sum(shares.values()) == pytest.approx(1) and shares["curved"] > shares["noise"] > shares["constant"] == 0
+    assert sum(shares.values()) == pytest.approx(1)
+    assert shares["curved"] > shares["noise"] > shares["constant"] == 0
 
 
 @pytest.mark.parametrize(
@@ -146,7 +175,9 @@ def test_forest_nodes_account_for_their_bootstrap_samples(training):
         (Boosting(trees=20, depth=3), GBTClassifier),
     ],
 )
-def test_tree_ensembles_rank_new_rows_as_well_as_those_of_spark_ml(spark, training, learner, built_in):
+def test_tree_ensembles_rank_new_rows_as_well_as_those_of_spark_ml(
+    spark, training, learner, built_in
+):
     rival = SparkMl(built_in(maxDepth=learner.depth, seed=1)).fit(training)
     model = learner.fit(training)
     scores = new_scores(spark, model)
@@ -214,7 +245,8 @@ def test_grid_search_over_a_spark_ml_classifier(training):
 def test_cross_validation_summary_and_learning_curve(training):
     summary = fetch(validation.cross_validation_summary(training, Logistic())).set_index("metric")
     for name, metric in {"roc_auc": area, "accuracy": accuracy}.items():
-        assert (summary.val_mean[name], summary.val_std[name]) == by_fold(metric, held_out_logistic())
+        expected = by_fold(metric, held_out_logistic())
+        assert (summary.val_mean[name], summary.val_std[name]) == expected
     curve = fetch(validation.learning_curve(training, Logistic()), "size_pct").set_index("size_pct")
     np.testing.assert_allclose(curve.train_rows, curve.index / 100 * 0.8 * SIZE, atol=1)
     np.testing.assert_allclose(curve.loc[100, summary.columns], summary.loc["roc_auc"])
@@ -230,7 +262,9 @@ def test_stacking_blends_scores_from_models_that_never_saw_the_row(spark, traini
 def test_a_stack_can_itself_be_cross_validated(training):
     stack = Stacking((Logistic(), NaiveBayes()))
     summary = fetch(validation.cross_validation_summary(training, stack)).set_index("metric")
-    assert summary.val_mean["roc_auc"] == pytest.approx(area(Y, stack.fit(training).probability(X)), abs=0.03)
+    assert summary.val_mean["roc_auc"] == pytest.approx(
+        area(Y, stack.fit(training).probability(X)), abs=0.03
+    )
 
 
 def test_synthetic_rows_never_help_to_predict_a_fold_they_were_made_from():

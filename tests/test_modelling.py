@@ -9,9 +9,20 @@ import pytest
 from riskmill.learners import catalog
 from riskmill.learners.adaboost import AdaBoost
 from riskmill.learners.bayes import NaiveBayes
+from riskmill.learners.knn import NearestNeighbours
+from riskmill.learners.linear import Logistic
 from riskmill.plans import modelling, tuning
 from riskmill.sources.bundles import load_bundle
-from tests.support import area, fetch, labels_of, logistic, prepared, rewrite, ridge_logistic, stated
+from tests.support import (
+    area,
+    fetch,
+    labels_of,
+    logistic,
+    prepared,
+    rewrite,
+    ridge_logistic,
+    stated,
+)
 
 
 @pytest.fixture(scope="module")
@@ -50,11 +61,14 @@ def test_logistic_scores(spark, awkward_data):
     patients, screenings = prepared(awkward_data), prepared(awkward_data, "screenings")
     *weights, intercept = ridge_logistic(patients, labels_of(awkward_data, patients.index))
     scores = fetch(modelling.logistic_scores(spark, awkward_data), "screening_id")
-    np.testing.assert_allclose(scores.probability, logistic(screenings @ weights + intercept), atol=1e-9)
+    np.testing.assert_allclose(
+        scores.probability, logistic(screenings @ weights + intercept), atol=1e-9
+    )
 
 
 @pytest.mark.parametrize(
-    "job", [modelling.logistic_scores, modelling.naive_bayes_scores, modelling.sparse_logistic_weights]
+    "job",
+    [modelling.logistic_scores, modelling.naive_bayes_scores, modelling.sparse_logistic_weights],
 )
 def test_a_cohort_with_one_class_gives_no_rows(spark, small_data, tmp_path, job):
     healthy = rewrite(small_data, tmp_path, patients="FROM patients WHERE ten_year_chd = 0")
@@ -79,9 +93,12 @@ def test_replaying_the_stumps_gives_their_errors_and_votes(spark, awkward_data):
     stumps = fetch(modelling.adaboost_rounds(spark, awkward_data), "round_no")
     assert stumps.round_no.tolist() == list(range(1, 51))
     for stump in stumps.itertuples():
-        predicted = np.where(features[stump.feature] <= stump.cut, stump.left_class, stump.right_class)
+        predicted = np.where(
+            features[stump.feature] <= stump.cut, stump.left_class, stump.right_class
+        )
         error = np.average(predicted != labels, weights=weights)
-        assert (stump.weighted_error, stump.vote_weight) == pytest.approx((error, np.log(1 / error - 1)))
+        assert stump.weighted_error == pytest.approx(error)
+        assert stump.vote_weight == pytest.approx(np.log(1 / error - 1))
         weights *= np.exp(stump.vote_weight * (predicted != labels))
         votes += stump.vote_weight * predicted
     assert area(labels, votes) > area(labels, features.age) + 0.05
@@ -95,36 +112,67 @@ def test_forest_importances(spark, small_data):
     assert (shares == 0).to_dict() == (features.nunique() == 1).to_dict()
 
 
+@pytest.mark.parametrize(
+    "job", [modelling.forest_feature_importance, modelling.boosting_feature_importance]
+)
+def test_the_input_that_decides_the_label_is_the_most_important(spark, small_data, tmp_path, job):
+    planted = "SELECT * REPLACE ((heart_rate > 80)::INT AS ten_year_chd) FROM patients"
+    ranked = fetch(job(spark, rewrite(small_data, tmp_path, patients=planted)), "importance_rank")
+    assert ranked.feature[0] == "heart_rate" and ranked.importance[0] > 0.5
+    assert ranked.importance.sum() == pytest.approx(1)
+
+
+def test_holdout_metrics_expose_a_learner_that_memorises(spark, small_data):
+    learners = {"nearest": NearestNeighbours(k=1), "logistic": Logistic()}
+    report = fetch(modelling.holdout_metrics(spark, small_data, learners))
+    accuracy = report.query("metric == 'accuracy'").set_index("model_name")
+    assert len(report) == 8 and accuracy.train_value["nearest"] > 0.99
+    assert accuracy.gap["nearest"] > 0.1 > abs(accuracy.gap["logistic"])
+
+
 def test_logistic_grid_search_saves_its_winner(spark, medium_data, whole_cohort_area, tmp_path):
     grid = fetch(tuning.grid_search_logistic(spark, medium_data, str(tmp_path)), "candidate_no")
-    assert list(zip(grid.c_value, grid.penalty)) == [(c, p) for c in (0.01, 0.1, 1, 10) for p in ("l2", "l1")]
+    assert list(zip(grid.c_value, grid.penalty)) == [
+        (c, p) for c in (0.01, 0.1, 1, 10) for p in ("l2", "l1")
+    ]
     assert grid.index[grid.is_best].tolist() == [grid.mean_auc.idxmax()]
     np.testing.assert_allclose(grid.mean_auc, whole_cohort_area, atol=0.02)
     assert load_bundle(spark, f"{tmp_path}/bundles/logistic").model_name == "logistic"
 
 
 def test_tuning_reports_every_candidate_and_one_winner_per_learner(spark, small_data, tmp_path):
-    grids = {"bayes": NaiveBayes().grid(smoothing=[1e-9, 1.0]), "stumps": AdaBoost().grid(rounds=[1, 2, 9])}
+    grids = {
+        "bayes": NaiveBayes().grid(smoothing=[1e-9, 1.0]),
+        "stumps": AdaBoost().grid(rounds=[1, 2, 9]),
+    }
     results = fetch(tuning.tune_all_learners(spark, small_data, str(tmp_path), grids), "model_name")
-    assert results.groupby("model_name").is_best.agg(["size", "sum"]).values.tolist() == [[2, 1], [3, 1]]
+    winners = results.groupby("model_name").is_best.agg(["size", "sum"])
+    assert winners.values.tolist() == [[2, 1], [3, 1]]
     rounds = json.loads(results.settings[results.is_best].iloc[1])["rounds"]
     assert len(load_bundle(spark, f"{tmp_path}/bundles/stumps").model.trees.roots) == rounds
 
 
 def test_routine_grids_are_part_of_the_full_grids():
     assert catalog.ROUTINE_GRIDS.keys() == catalog.FULL_GRIDS.keys()
-    assert all(set(grid) <= set(catalog.FULL_GRIDS[name]) for name, grid in catalog.ROUTINE_GRIDS.items())
+    assert all(
+        set(grid) <= set(catalog.FULL_GRIDS[name]) for name, grid in catalog.ROUTINE_GRIDS.items()
+    )
 
 
-def test_cross_validation_summary_is_written_as_csv(spark, medium_data, whole_cohort_area, tmp_path):
+def test_cross_validation_summary_is_written_as_csv(
+    spark, medium_data, whole_cohort_area, tmp_path
+):
     summary = fetch(tuning.cross_validation_summary(spark, medium_data, str(tmp_path)), "metric")
     (report,) = (tmp_path / "cross_validation").glob("*.csv")
     pd.testing.assert_frame_equal(pd.read_csv(report), summary)
-    assert set(summary.patient_count) == {len(prepared(medium_data))} and (summary.val_std > 0).all()
+    assert set(summary.patient_count) == {len(prepared(medium_data))}
+    assert (summary.val_std > 0).all()
     assert summary.val_mean.iloc[-1] == pytest.approx(whole_cohort_area, abs=0.02)
 
 
-def test_learning_curve_stays_near_the_area_of_the_whole_cohort(spark, medium_data, whole_cohort_area):
+def test_learning_curve_stays_near_the_area_of_the_whole_cohort(
+    spark, medium_data, whole_cohort_area
+):
     curve = fetch(tuning.learning_curve(spark, medium_data), "size_pct")
     assert curve.size_pct.tolist() == list(range(30, 101, 10))
     np.testing.assert_allclose(curve[["train_mean", "val_mean"]], whole_cohort_area, atol=0.03)

@@ -75,9 +75,11 @@ def test_minority_neighbours(spark, medium_data):
 def test_nearest_patients_of_every_screening(spark, awkward_data):
     patients, screenings = prepared(awkward_data), prepared(awkward_data, "screenings")
     _, distances = brute_force_neighbours(screenings.to_numpy(), patients.to_numpy(), 5, 1)
-    found = fetch(sampling.approx_nearest_patients(spark, awkward_data), "screening_id", "neighbour_rank")
+    found = fetch(
+        sampling.approx_nearest_patients(spark, awkward_data), "screening_id", "neighbour_rank"
+    )
     np.testing.assert_allclose(found.distance, distances.ravel(), atol=1e-9)
-    offsets = screenings.loc[found.screening_id].to_numpy() - patients.loc[found.patient_id].to_numpy()
+    offsets = screenings.loc[found.screening_id] - patients.loc[found.patient_id].to_numpy()
     np.testing.assert_allclose(found.distance, np.abs(offsets).sum(axis=1), atol=1e-9)
     assert not found.duplicated(["screening_id", "patient_id"]).any()
 

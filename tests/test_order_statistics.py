@@ -28,17 +28,23 @@ def columns():
 
 
 def test_quantiles_are_exact_for_any_spacing(spark, columns):
-    found = column_quantiles(spark.createDataFrame(columns).replace(np.nan, None), columns.columns.tolist(), LEVELS)
+    found = column_quantiles(
+        spark.createDataFrame(columns).replace(np.nan, None), columns.columns.tolist(), LEVELS
+    )
     assert list(found) == list(columns.columns.drop("empty"))
     for name, quantiles in found.items():
         assert quantiles == pytest.approx(columns[name].quantile(LEVELS).tolist(), rel=1e-15, abs=0)
 
 
 def test_grouped_quantiles_are_exact(spark, columns):
-    values = numbered_values(spark.createDataFrame(columns).replace(np.nan, None), columns.columns.tolist())
+    values = numbered_values(
+        spark.createDataFrame(columns).replace(np.nan, None), columns.columns.tolist()
+    )
     found = fetch(grouped_quantiles(values, ["place"], {"low": 0.1003, "middle": 0.5}))
     for row in found.itertuples():
-        assert [row.low, row.middle] == pytest.approx(columns.iloc[:, row.place].quantile([0.1003, 0.5]))
+        assert [row.low, row.middle] == pytest.approx(
+            columns.iloc[:, row.place].quantile([0.1003, 0.5])
+        )
 
 
 def test_order_statistics_tell_apart_integers_that_doubles_cannot(spark):
@@ -49,7 +55,9 @@ def test_order_statistics_tell_apart_integers_that_doubles_cannot(spark):
 
 @pytest.fixture(scope="module")
 def one_hot_value(spark):
-    return spark.range(6000).selectExpr("id", "IF(id % 2 = 0, 0D, sin(id)) AS value", "nullif(id % 3, 0) AS part")
+    return spark.range(6000).selectExpr(
+        "id", "IF(id % 2 = 0, 0D, sin(id)) AS value", "nullif(id % 3, 0) AS part"
+    )
 
 
 def test_row_numbers_match_a_plain_window(one_hot_value):

@@ -35,15 +35,22 @@ SINGLE_BODIES = [
     (extended('"age": 20, "bmi": 60, "note": {"age": [1, "{"], "age": null}'), []),
     (extended('"a\\u0067e": 19.999'), [(0, "age", "out_of_range")]),
     (extended('"bmi": 1e999'), [(0, "bmi", "out_of_range")]),
-    (extended('"sex": 1.5, "education": null'), [(0, "education", "bad_type"), (0, "sex", "not_whole")]),
+    (
+        extended('"sex": 1.5, "education": null'),
+        [(0, "education", "bad_type"), (0, "sex", "not_whole")],
+    ),
     (VALID.replace("glucose", "Glucose"), [(0, "glucose", "absent")]),
     *(
         (extended(f'"diabetes": {value}'), [(0, "diabetes", "bad_type")])
-        for value in ('"true"', '" 1"', '"1\\n"', '"1d"', '"Infinity"', '""', "[1]", '{"a": 1, "a": 1}')
+        for value in (
+            '"true"', '" 1"', '"1\\n"', '"1d"', '"Infinity"', '""', "[1]", '{"a": 1, "a": 1}'
+        )
     ),
     *(
         (body, [(-1, "", "bad_json")])
-        for body in (None, "", VALID[:-1], f"{VALID} x", f"{VALID},{VALID}", f"{VALID}]]", "{'age': 1}")
+        for body in (
+            None, "", VALID[:-1], f"{VALID} x", f"{VALID},{VALID}", f"{VALID}]]", "{'age': 1}"
+        )
     ),
     *((extended(f'"age": {value}'), [(-1, "", "bad_json")]) for value in ("NaN", "058", "58,")),
     *((body, [(-1, "", "bad_shape")]) for body in (f"[{VALID}]", "7", "null", json.dumps(VALID))),
@@ -53,7 +60,10 @@ BATCH_BODIES = [
     (f"[{VALID},\n{VALID}]", []),
     (VALID, [(-1, "", "bad_shape")]),
     (f"[{VALID}],[]", [(-1, "", "bad_json")]),
-    (f"[{VALID}, null, 3, [{VALID}], {json.dumps(VALID)}]", [(no, "", "bad_shape") for no in (1, 2, 3, 4)]),
+    (
+        f"[{VALID}, null, 3, [{VALID}], {json.dumps(VALID)}]",
+        [(no, "", "bad_shape") for no in (1, 2, 3, 4)],
+    ),
 ]
 CASES = [
     *(("/predict", *case) for case in SINGLE_BODIES),
@@ -77,7 +87,9 @@ def test_every_kind_of_error_is_found(records):
 
 
 def test_only_faultless_requests_give_records(records):
-    accepted = fetch(requests.accepted_records(requests.with_verdict(records)), "request_id", "record_index")
+    accepted = fetch(
+        requests.accepted_records(requests.with_verdict(records)), "request_id", "record_index"
+    )
     assert accepted.record_index.tolist() == [0, 0, 0, 0, 1]
     typed = accepted.loc[1, ["age", "sex", "is_smoking", "diabetes", "education", "cigs_per_day"]]
     assert typed.tolist() == [58, "M", "NO", 1, 2, 0]
@@ -100,8 +112,12 @@ def test_each_request_gets_one_response_or_is_quarantined(spark, awkward_data, t
 
 def test_a_patient_scores_the_same_alone_in_a_batch_and_typed_in(spark, small_data, tmp_path):
     (tmp_path / "one.json").write_text(VALID)
-    (tmp_path / "many.json").write_text(json.dumps([PATIENT, PATIENT | {"is_smoking": 1, "age": 70}], indent=2))
-    found = fetch(scoring.score_api_requests(spark, small_data, json_path=str(tmp_path)), "record_index")
+    (tmp_path / "many.json").write_text(
+        json.dumps([PATIENT, PATIENT | {"is_smoking": 1, "age": 70}], indent=2)
+    )
+    found = fetch(
+        scoring.score_api_requests(spark, small_data, json_path=str(tmp_path)), "record_index"
+    )
     typed_in = scoring.score_patient(spark, small_data, patient=PATIENT | {"sex": " Male"}).first()
     first, second, other = found.chd_probability
     assert first == second == typed_in.chd_probability < other
@@ -109,9 +125,13 @@ def test_a_patient_scores_the_same_alone_in_a_batch_and_typed_in(spark, small_da
         scoring.score_patient(spark, small_data, patient={"height": 180})
 
 
-def test_valid_screenings_get_defaults_and_invalid_ones_stay_as_they_were(spark, awkward_data, tmp_path):
+def test_valid_screenings_get_defaults_and_invalid_ones_stay_as_they_were(
+    spark, awkward_data, tmp_path
+):
     checked = fetch(ingestion.validate_screenings(spark, awkward_data, str(tmp_path)))
-    valid, quarantine = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("valid", "quarantine"))
+    valid, quarantine = (
+        spark.read.parquet(f"{tmp_path}/{name}") for name in ("valid", "quarantine")
+    )
     assert [quarantine.count(), valid.count()] == np.bincount(checked.is_valid).tolist()
     assert fetch(valid).loc[:, "age":].notna().all(axis=None)
     assert quarantine.where("isnan(dia_bp) AND contains(failed_fields, 'dia_bp')").count() > 0

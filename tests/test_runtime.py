@@ -47,7 +47,9 @@ def test_splitting_shuffles_no_rows(spark, small_data, capsys):
     assert "Exchange" not in plan_of(cli.jobs()["stratified_split"](spark, small_data), capsys)
 
 
-@pytest.mark.parametrize("name", ["roc_auc", "roc_points", "duplicate_patients", "parse_api_requests"])
+@pytest.mark.parametrize(
+    "name", ["roc_auc", "roc_points", "duplicate_patients", "parse_api_requests"]
+)
 def test_row_level_work_is_never_paired_or_gathered_in_one_task(spark, small_data, capsys, name):
     plan = plan_of(cli.jobs()[name](spark, small_data), capsys)
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop", plan)
@@ -57,7 +59,9 @@ def test_command_line_passes_options_and_stores_or_shows_the_result(
     spark, small_data, tmp_path, capsys, monkeypatch
 ):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    cli.main(["age_proportion_test", small_data, "--older-than", "200", "--result", f"{tmp_path}/r"])
+    cli.main(
+        ["age_proportion_test", small_data, "--older-than", "200", "--result", f"{tmp_path}/r"]
+    )
     assert pd.read_parquet(tmp_path / "r").n_older.tolist() == [0]
     # The patient is made up for the test.
     patient = json.dumps({"age": 45, "sex": "f", "is_smoking": 0})

@@ -66,7 +66,9 @@ def test_background_sample_holds_unchanged_complete_patients(spark, awkward_data
     assert sample.sample_no.tolist() == list(range(1, 101))
     assert set(sample.population) == {len(complete)}
     columns = ["patient_id", *INPUTS]
-    assert_same_rows(sample[columns], complete[complete.patient_id.isin(sample.patient_id)][columns])
+    assert_same_rows(
+        sample[columns], complete[complete.patient_id.isin(sample.patient_id)][columns]
+    )
 
 
 def test_synthetic_rows_lie_between_near_minority_patients(spark, awkward_data):
@@ -94,6 +96,15 @@ def test_oversampling_tiny_or_equal_classes(spark, zeros, wanted):
     assert all(row.label == 0 and row.marks == 3 and 0 <= row.features[0] <= 1 for row in made)
 
 
+def test_oversampling_is_the_same_however_rows_are_stored_and_joined(spark, monkeypatch):
+    features = np.random.default_rng(4).normal(size=(300, 3))
+    features[::3] = 0
+    rows = vectors(spark, "row_id", features, label=(np.arange(300) % 5 == 0) * 1)
+    expected = sorted(synthesize(rows).collect())
+    monkeypatch.setattr("riskmill.operators.joins.BROADCAST_ROWS", 0)
+    assert sorted(synthesize(rows.repartition(3)).collect()) == expected
+
+
 def test_training_set_is_fitted_on_train_alone_and_balanced(spark, small_data, tmp_path):
     rows = fetch(sampling.prepare_training_set(spark, small_data, f"{tmp_path}/out"), "patient_id")
     real, train = rows[~rows.is_synthetic], rows[rows.split_name == "train"]
@@ -103,11 +114,15 @@ def test_training_set_is_fitted_on_train_alone_and_balanced(spark, small_data, t
     assert rows.patient_id[rows.is_synthetic].isna().all()
 
     ids = train.patient_id.dropna().astype(int).tolist()
-    train_only = rewrite(small_data, tmp_path / "train", patients=f"FROM patients WHERE patient_id IN {ids}")
+    train_only = rewrite(
+        small_data, tmp_path / "train", patients=f"FROM patients WHERE patient_id IN {ids}"
+    )
     expected = prepared(train_only)
     np.testing.assert_allclose(train[~train.is_synthetic][expected.columns], expected, atol=1e-9)
     assert rows[expected.columns].notna().all(axis=None)
-    assert_same_rows(pd.read_parquet(tmp_path / "out/preparation"), stated(train_only, "fit_preparation"))
+    assert_same_rows(
+        pd.read_parquet(tmp_path / "out/preparation"), stated(train_only, "fit_preparation")
+    )
     counts = pd.read_parquet(tmp_path / "out/left_out").iloc[0]
     assert counts.patients - counts.unlabelled - counts.labelled_but_incomplete == len(real)
     assert len(pd.read_parquet(tmp_path / "out/sets/split_name=train")) == len(train)

@@ -12,3 +12,13 @@ from tests.support import assert_same_rows, fetch, stated
 def test_job_matches_its_statement(spark, request, name, data):
     data_dir = request.getfixturevalue(data)
     assert_same_rows(fetch(jobs()[name](spark, data_dir)), stated(data_dir, name))
+
+
+@pytest.mark.parametrize(
+    "name", ["duplicate_patients", "twin_leakage", "load_csv_files", "stream_outcome_confusion"]
+)
+def test_job_gives_the_same_when_nothing_is_small_enough_to_broadcast(
+    spark, awkward_data, monkeypatch, name
+):
+    monkeypatch.setattr("riskmill.operators.joins.BROADCAST_ROWS", 0)
+    assert_same_rows(fetch(jobs()[name](spark, awkward_data)), stated(awkward_data, name))

@@ -22,7 +22,16 @@ from riskmill.plans.modelling import cohort_training_set
 from riskmill.sources import tables
 from riskmill.sources.bundles import BundleNotFoundError, current_bundle, load_bundle, save_bundle
 from riskmill.statements import statement
-from tests.support import area, best_threshold, fetch, labels_of, prepared, rewrite, ridge_logistic, stated
+from tests.support import (
+    area,
+    best_threshold,
+    fetch,
+    labels_of,
+    prepared,
+    rewrite,
+    ridge_logistic,
+    stated,
+)
 
 LEARNERS = {
     "logistic": Logistic,
@@ -50,12 +59,16 @@ def test_a_loaded_bundle_scores_like_the_saved_one(spark, cohort, awkward_data,
     loaded = load_bundle(spark, f"{tmp_path}/bundle")
     assert (loaded.model_name, loaded.threshold) == (name, 0.17)
     assert spark.read.parquet(f"{tmp_path}/bundle").count() == 1
-    scores = fetch(loaded.score(bundle.score(tables.patients(spark, awkward_data), "before"), "after"))
+    scores = fetch(
+        loaded.score(bundle.score(tables.patients(spark, awkward_data), "before"), "after")
+    )
     np.testing.assert_allclose(scores.before, scores.after, rtol=1e-12)
     assert scores.after.nunique() > 1 and scores.after[scores.age.isna()].isna().all()
 
 
-@pytest.mark.parametrize("job", [scoring.score_screenings, scoring.score_csv_files, monitoring.compare_bundles])
+@pytest.mark.parametrize(
+    "job", [scoring.score_screenings, scoring.score_csv_files, monitoring.compare_bundles]
+)
 def test_jobs_fail_clearly_without_a_bundle(spark, small_data, tmp_path, job):
     emptied = rewrite(small_data, tmp_path / "data", model_bundles="FROM model_bundles LIMIT 0")
     for data_dir in (emptied, str(tmp_path)):
@@ -81,7 +94,8 @@ def test_published_bundle_is_calibrated_and_ready_for_scoring(spark, medium_data
 def test_drift_retrains_on_the_cohort_and_the_followed_up_screenings(spark, awkward_data, tmp_path):
     patients = f"""FROM patients UNION ALL
         SELECT screening_id + (1::BIGINT << 40), {statement("inputs")}, y
-        FROM ({statement("distinct_screenings")}) JOIN ({statement("latest_outcomes")}) USING (screening_id)"""
+        FROM ({statement("distinct_screenings")})
+        JOIN ({statement("latest_outcomes")}) USING (screening_id)"""
     enlarged = rewrite(awkward_data, tmp_path / "enlarged", patients=patients)
     features = prepared(enlarged)
     labels = labels_of(enlarged, features.index)
@@ -90,7 +104,9 @@ def test_drift_retrains_on_the_cohort_and_the_followed_up_screenings(spark, awkw
     drifted = ",".join(sorted(stated(awkward_data, "feature_drift").query("drifted").input_name))
     result = training.retrain_on_drift(spark, awkward_data, f"{tmp_path}/out").first()
     assert tuple(result) == (drifted, True, len(labels), labels.sum(), pytest.approx(loss))
-    np.testing.assert_allclose(load_bundle(spark, f"{tmp_path}/out/bundle").model.weights, weights, atol=1e-8)
+    np.testing.assert_allclose(
+        load_bundle(spark, f"{tmp_path}/out/bundle").model.weights, weights, atol=1e-8
+    )
 
 
 def test_nothing_is_retrained_without_drift(spark, small_data, tmp_path):
@@ -108,13 +124,17 @@ def test_training_job_reports_every_model_and_saves_the_best(spark, small_data,
         "naive_bayes": [NaiveBayes()],
         "adaboost": [AdaBoost(rounds=4)],
     }
-    report = fetch(training.train_risk_model(spark, small_data, str(tmp_path), grids)).set_index("model_name")
+    report = fetch(
+        training.train_risk_model(spark, small_data, str(tmp_path), grids)
+    ).set_index("model_name")
     assert set(report.index) == {*grids, "stacking"}
     predictions = pd.read_parquet(tmp_path / "predictions")
     for name, own in predictions.groupby("model_name"):
         val, test = (own[own.split_name == split] for split in ("val", "test"))
         threshold = best_threshold(val.label, val.score)
-        expected = [threshold, len(test), test.label.sum(), ((test.score >= threshold) == test.label).mean()]
+        expected = [
+            threshold, len(test), test.label.sum(), ((test.score >= threshold) == test.label).mean()
+        ]
         assert report.loc[name, :"accuracy"].tolist() == pytest.approx(expected)
         assert report.roc_auc[name] == pytest.approx(area(test.label, test.score))
 

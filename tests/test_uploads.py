@@ -21,12 +21,17 @@ LINES = [
     ("25,,M,50,", "more fields than the header"),
     ('25,"open,M,50', "a quote is not closed"),
     ("bmi,note,sex,age", "age is not a number"),
-    *((f"{value},,M,50", "bmi is not a number") for value in (" 25", "25d", "0x1A", "Infinity", "nan", "٢٥")),
+    *(
+        (f"{value},,M,50", "bmi is not a number")
+        for value in (" 25", "25d", "0x1A", "Infinity", "nan", "٢٥")
+    ),
 ]
 
 
 def test_lines_are_typed_or_set_aside(spark):
-    texts = ['\N{ZERO WIDTH NO-BREAK SPACE}"bmi",note,sex,age\r', *(line for line, _ in LINES), "", "\r"]
+    texts = [
+        '\N{ZERO WIDTH NO-BREAK SPACE}"bmi",note,sex,age\r', *(line for line, _ in LINES), "", "\r"
+    ]
     rows = [(1, no, line) for no, line in enumerate(texts, 1)] + [(2, 2, "50"), (3, 1, "age")]
     lines = spark.createDataFrame(rows, tables.SCHEMAS["csv_lines"])
     parsed = uploads.parse_lines(lines).orderBy("file_id", "line_no").collect()
@@ -56,8 +61,11 @@ def test_loading_again_leaves_every_line_once(spark, awkward_data, tmp_path):
 
 def test_a_cohort_survives_export_and_import(spark, small_data, tmp_path):
     cohort = stated(small_data, "cohort").replace("", None).sort_values("patient_id")
-    cohort.rename(columns=uploads.CAMEL_CASE | {"patient_id": "id"}).to_csv(tmp_path / "all.csv", index=False)
-    assert ingestion.import_cohort(spark, str(tmp_path), csv_path=f"{tmp_path}/all.csv").count() == 0
+    exported = cohort.rename(columns=uploads.CAMEL_CASE | {"patient_id": "id"})
+    exported.to_csv(tmp_path / "all.csv", index=False)
+    assert ingestion.import_cohort(
+        spark, str(tmp_path), csv_path=f"{tmp_path}/all.csv"
+    ).count() == 0
     imported = tables.read_table(spark, str(tmp_path), "patients")
     assert_same_rows(fetch(imported), cohort.assign(patient_id=range(1, len(cohort) + 1)))
 
