@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -182,16 +183,16 @@ class _Pass(NamedTuple):
         codes, size = block["codes"], len(block["label"])
         inside = cache(lambda family: family.subset.mask(block))
         line_starts = self.bins.line[self.split] * size
-        for first in range(0, len(self.seedlings), TREES_PER_STEP):
+        for trees in batched(np.flatnonzero(self.live[: len(self.seedlings)]), TREES_PER_STEP):
             draws = np.array(
                 [
-                    _TIMES_DRAWN[scramble(block["draw"], key) >> 48] * inside(family)
-                    for key, family in self.seedlings[first : first + TREES_PER_STEP]
+                    _TIMES_DRAWN.take(scramble(block["draw"], key) >> 48) * inside(family)
+                    for key, family in (self.seedlings[tree] for tree in trees)
                 ]
             )
             drawn = np.flatnonzero(draws > 0)
-            node, times = first + drawn // size, draws.take(drawn)
-            row = drawn - (node - first) * size
+            line = drawn // size
+            row, node, times = drawn - line * size, np.take(trees, line), draws.take(drawn)
             for level in range(1, self.levels + 1):
                 beyond = codes.take(line_starts.take(node) + row) > self.split.take(node)
                 node = self.left.take(node) + beyond

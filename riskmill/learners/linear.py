@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -13,34 +14,51 @@ from riskmill.learners.base import Learner, Model, Trial
 from riskmill.learners.blocks import Block, Sums
 from riskmill.learners.training_set import Subset, TrainingSet
 
+# Flatter rows are left out of the Hessian, which steers the steps but has no say in the optimum.
+NEGLIGIBLE_CURVATURE = 1e-9
+
 
 class Loss(NamedTuple):
     """The sum over a subset of class weight * softness * ln(1 + exp(shortfall / softness)).
 
     A row's shortfall is how far its margin, signed by its label, lies below ``target_margin``.
     The defaults give log loss. A target of 1 approaches hinge loss as the softness goes to 0.
-    ``embed`` replaces the features with others that the margin is linear in.
+    ``embed`` replaces the features with other terms that the margin is linear in. With a ``basis``,
+    the weights apply to the mixtures of those terms that its columns describe.
     """
 
     subset: Subset
     embed: Callable[[np.ndarray], np.ndarray] | None = None
+    basis: np.ndarray | None = None
     target_margin: float = 0.0
     softness: float = 1.0
     class_weights: tuple[float, float] = (1.0, 1.0)
 
     def expand(self, design: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Expansion:
-        """The loss of some rows and its derivatives. The design's last column is all ones."""
+        """The loss of some rows and its derivatives. ``design`` has a line per term, then ones."""
+        basis = self._basis_with_intercept(len(design))
         signs, importance = 2.0 * labels - 1, np.take(self.class_weights, labels)
-        shortfall = self.target_margin - signs * (design @ weights)
-        push = expit(shortfall / self.softness)
-        scaled = design * np.sqrt(importance * push * (1 - push) / self.softness)[:, None]
+        shortfall = self.target_margin - signs * (basis @ weights @ design)
+        hinge, push = np.maximum(shortfall, 0), expit(shortfall / self.softness)
+        rounding = self.softness * np.log1p(np.exp(-np.abs(shortfall) / self.softness))
+        curvature = importance * push * (1 - push) / self.softness
+        curved = curvature > NEGLIGIBLE_CURVATURE
+        scaled = design.copy() if curved.all() else design.compress(curved, axis=1)
+        scaled *= np.sqrt(curvature[curved])
         return Expansion(
-            loss=importance @ np.logaddexp(0, shortfall / self.softness) * self.softness,
-            gradient=-(importance * push * signs) @ design,
-            hessian=scaled.T @ scaled,
-            slack=importance @ (np.maximum(shortfall, 0) - push * shortfall),
+            loss=importance @ (hinge + rounding),
+            gradient=design @ -(importance * push * signs) @ basis,
+            hessian=basis.T @ (scaled @ scaled.T) @ basis,
+            slack=importance @ (hinge - push * shortfall),
         )
 
+    def _basis_with_intercept(self, terms: int) -> np.ndarray:
+        if self.basis is None:
+            return np.eye(terms)
+        basis = np.pad(self.basis, (0, 1))
+        basis[-1, -1] = 1
+        return basis
+
 
 def minimise_losses(
     training: TrainingSet, losses: Sequence[Loss], descents: Sequence[Descent], **options: float
@@ -49,14 +67,16 @@ def minimise_losses(
 
     def expand(weights: dict[int, np.ndarray]) -> dict[int, Expansion]:
         def measure(block: Block) -> Sums:
-            designs, sums = {}, []
+            @cache
+            def design(embed: Callable | None) -> np.ndarray:
+                terms = embed(block["features"]) if embed else block["features"]
+                return np.ascontiguousarray(np.vstack([terms.T, np.ones(len(terms))]))
+
+            sums = []
             for no, at in weights.items():
-                loss, features = losses[no], block["features"]
-                if loss.embed not in designs:
-                    terms = loss.embed(features) if loss.embed else features
-                    designs[loss.embed] = np.column_stack([terms, np.ones(len(terms))])
-                rows = loss.subset.mask(block)
-                sums += loss.expand(designs[loss.embed][rows], block["label"][rows], at)
+                loss = losses[no]
+                rows = np.flatnonzero(loss.subset.mask(block))
+                sums += loss.expand(design(loss.embed).take(rows, 1), block["label"][rows], at)
             return sums
 
         totals, size = training.blocks.total(measure), len(Expansion._fields)

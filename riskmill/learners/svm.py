@@ -11,7 +11,7 @@ from riskmill.functions.newton import Descent
 from riskmill.functions.scalar import number
 from riskmill.learners.base import Learner, Model, Trial
 from riskmill.learners.linear import Loss, linear_sql, minimise_losses
-from riskmill.learners.training_set import TrainingSet
+from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.operators.calibration import Platt
 from riskmill.operators.frames import derive, derive_from_features
 
@@ -45,7 +45,11 @@ class RadialMap:
         return cls(gamma, landmarks, directions[:, solid] / np.sqrt(strengths[solid]))
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        return _similarities(features, self.landmarks, self.gamma) @ self.whitening
+        return self.similarities(features) @ self.whitening
+
+    def similarities(self, features: np.ndarray) -> np.ndarray:
+        """The kernel between each row and each landmark."""
+        return _similarities(features, self.landmarks, self.gamma)
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,7 +63,10 @@ class SupportVectorModel(Model):
 
     def margin(self, features: np.ndarray) -> np.ndarray:
         """The decision value of each row of a matrix."""
-        return (self.radial(features) if self.radial else features) @ self.weights + self.intercept
+        if not self.radial:
+            return features @ self.weights + self.intercept
+        landmark_weights = self.radial.whitening @ self.weights
+        return self.radial.similarities(features) @ landmark_weights + self.intercept
 
     def probability(self, features: np.ndarray) -> np.ndarray:
         return self.platt(self.margin(features))
@@ -94,17 +101,16 @@ class SupportVector(Learner):
     def fit_many(cls, training: TrainingSet, trials: Sequence[Trial]) -> list[SupportVectorModel]:
         learners, subsets = zip(*trials)
         kernel_maps = {"linear": lambda _: None, "rbf": cache(partial(RadialMap.fit, training))}
-        hinges, descents = [], []
-        for learner, subset, sizes in zip(learners, subsets, training.class_sizes(subsets)):
-            radial = kernel_maps[learner.kernel](learner.gamma)
-            balance = tuple(sizes.sum() / (2 * np.maximum(sizes, 1)))
+        radials = [kernel_maps[learner.kernel](learner.gamma) for learner in learners]
+        hinges = list(map(_balanced_hinge, subsets, training.class_sizes(subsets), radials))
+        descents = []
+        for learner, radial in zip(learners, radials):
             width = radial.whitening.shape[1] if radial else len(training.feature_names)
-            hinges.append(Loss(subset, radial, target_margin=1.0, class_weights=balance))
             descents.append(Descent(np.zeros(width + 1), ridge=1 / learner.c_value))
         _minimise_hinges(training, hinges, descents)
         models = [
-            SupportVectorModel(descent.weights[:-1], float(descent.weights[-1]), hinge.embed)
-            for hinge, descent in zip(hinges, descents)
+            SupportVectorModel(descent.weights[:-1], float(descent.weights[-1]), radial)
+            for descent, radial in zip(descents, radials)
         ]
         links = [Descent(np.zeros(2), ridge=1.0) for _ in models]
         minimise_losses(training, [Loss(s, m.margin) for s, m in zip(subsets, models)], links)
@@ -114,6 +120,12 @@ class SupportVector(Learner):
         ]
 
 
+def _balanced_hinge(subset: Subset, class_sizes: np.ndarray, radial: RadialMap | None) -> Loss:
+    balance = tuple(class_sizes.sum() / (2 * np.maximum(class_sizes, 1)))
+    hinge = Loss(subset, target_margin=1.0, class_weights=balance)
+    return hinge._replace(embed=radial.similarities, basis=radial.whitening) if radial else hinge
+
+
 def _minimise_hinges(training: TrainingSet, hinges: list[Loss], descents: list[Descent]) -> None:
     remaining = list(zip(hinges, descents))
     for softness in SOFTNESS_STEPS:
@@ -133,5 +145,7 @@ def _total_variance(training: TrainingSet) -> float:
 
 
 def _similarities(rows: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    squares = np.square(rows).sum(axis=1)[:, None] + np.square(landmarks).sum(axis=1)
-    return np.exp(gamma * (2 * rows @ landmarks.T - squares))
+    exponents = (2 * gamma * landmarks) @ rows.T
+    exponents -= gamma * np.square(rows).sum(axis=1)
+    exponents -= gamma * np.square(landmarks).sum(axis=1)[:, None]
+    return np.exp(exponents, out=exponents).T

@@ -108,17 +108,24 @@ def _partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         sums += np.array(
             [mask @ mask.T, shifted @ mask.T, shifted**2 @ mask.T, shifted @ shifted.T]
         )
-        shared = [values if rows.all() else values.compress(rows, axis=1) for rows in present]
-        lowest = np.fmin(lowest, [np.fmin.reduce(part, 1, initial=np.nan) for part in shared])
-        highest = np.fmax(highest, [np.fmax.reduce(part, 1, initial=np.nan) for part in shared])
+        lowest = np.fmin(lowest, _extremes(np.fmin, values, present))
+        highest = np.fmax(highest, _extremes(np.fmax, values, present))
     if origin is None:
         return
     count, total, squares, product = sums
     mean = total / np.maximum(count, 1)
-    described = (origin + mean, np.maximum(squares - total * mean, 0), lowest.T, highest.T)
+    described = (origin + mean, np.maximum(squares - total * mean, 0), lowest, highest)
     a, b = np.nonzero(np.triu(count))
     columns = {"a": a, "b": b, "n": count[a, b], "product": (product - total * mean.T)[a, b]}
     for side, entries in {"a": (a, b), "b": (b, a)}.items():
         for name, matrix in zip(("mean", "squares", "min", "max"), described):
             columns[f"{name}_{side}"] = matrix[entries]
     yield pa.RecordBatch.from_pydict(columns)
+
+
+def _extremes(pick: np.ufunc, values: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """Entry [a, b] is the extreme of column a among the rows that have column b."""
+    found = np.tile(pick.reduce(values, 1, initial=np.nan)[:, None], len(values))
+    for gapped in np.flatnonzero(~present.all(axis=1)):
+        found[:, gapped] = pick.reduce(values.compress(present[gapped], 1), 1, initial=np.nan)
+    return found

@@ -3,7 +3,8 @@ SELECT name AS column_name,
     if(value < 5, 'categorical', 'continuous') AS inferred_role,
     CASE
         WHEN name = 'ten_year_chd' THEN 'target'
-        WHEN name IN (SELECT measure FROM ($cohort_measures)) THEN 'continuous'
+        WHEN name IN (SELECT column_name FROM (DESCRIBE SELECT $measures FROM patients))
+            THEN 'continuous'
         ELSE 'categorical'
     END AS configured_role,
     row_number() OVER (ORDER BY value, name)::INT AS count_rank

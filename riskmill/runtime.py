@@ -91,10 +91,14 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def is_small(scan: DataFrame) -> bool:
+    """Whether a file scan is too small for Spark to give even half the cores a part of it."""
+    return scan.rdd.getNumPartitions() <= parallelism(scan.sparkSession) / 2
+
+
 def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a small scan over all cores ahead of costly per-row work; others stay as they are."""
-    cores = parallelism(scan.sparkSession)
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() <= cores / 2 else scan
+    return scan.repartition(parallelism(scan.sparkSession), *keys) if is_small(scan) else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -1,8 +1,8 @@
 """Saving and loading bundles as rows of a Parquet table.
 
-Logistic and boosted models can be stated in the table's own columns (``weight``, ``tree_nodes``).
-Any other model is described by the extra JSON column ``model_state``. Nothing is pickled, so
-loading a bundle never runs code from it.
+The table's own columns state logistic models (``weight``) and imported boosted ones
+(``tree_nodes``). Any other model is described by the extra JSON column ``model_state``, with its
+large parts in a subfolder. Nothing is pickled, so loading a bundle never runs code from it.
 """
 
 import json
@@ -89,7 +89,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
     if bundle.platt:
         row |= {f"platt_{name}": value for name, value in asdict(bundle.platt).items()}
     attachments = {}
-    state = None if is_linear else json.dumps(to_state(model, attachments))
+    state = None if is_linear else json.dumps(to_state(model, spark, attachments))
     stored = parameter_table(spark, [row], BUNDLE_SCHEMA).withColumns(
         {"saved_at": F.current_timestamp(), "model_state": F.lit(state).cast("string")}
     )

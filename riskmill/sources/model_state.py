@@ -1,11 +1,10 @@
 """Fitted models as plain JSON values, and back."""
 
-import base64
 import dataclasses
-import io
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,31 +34,38 @@ _PARTS = {
         SparkMlModel,
         StackedModel,
         SupportVectorModel,
-        Trees,
     )
 }
+_NODE_COLUMNS = ("feature", "cut", "value", "cover", "gain")
 
 
-def to_state(value: object, attachments: dict[str, Callable[[str], object]]) -> object:
+def to_state(value: object, spark: SparkSession, attachments: dict[str, Callable]) -> object:
     """Describe a model in JSON values.
 
-    Tables and Spark ML models are only named; ``attachments`` gets a function for each that writes
-    it to a path.
+    Tables, trees and Spark ML models are only named; ``attachments`` gets a function for each that
+    writes it to a path.
     """
-    if isinstance(value, DataFrame):
-        attachments[name := f"table_{len(attachments)}"] = materialize(value).write.parquet
-        return {"table": name}
-    if isinstance(value, PipelineModel):
-        attachments[name := f"spark_ml_{len(attachments)}"] = value.save
-        return {"spark_ml": name}
-    if isinstance(value, np.ndarray):
-        np.save(buffer := io.BytesIO(), value, allow_pickle=False)
-        return {"array": base64.b64encode(buffer.getvalue()).decode()}
-    if dataclasses.is_dataclass(value):
-        fields = {name: to_state(field, attachments) for name, field in vars(value).items()}
-        return {"part": type(value).__name__, "fields": fields}
-    if isinstance(value, list):
-        return [to_state(item, attachments) for item in value]
+
+    def attached(kind: str, write: Callable[[str], object]) -> dict[str, str]:
+        name = f"{kind}_{len(attachments)}"
+        attachments[name] = write
+        return {kind: name}
+
+    match value:
+        case DataFrame():
+            return attached("table", materialize(value).write.parquet)
+        case PipelineModel():
+            return attached("spark_ml", value.save)
+        case Trees():
+            nodes = spark.createDataFrame(_node_table(value))
+            return attached("trees", nodes.write.parquet) | {"roots": value.roots.tolist()}
+        case np.ndarray():
+            return {"array": value.tolist()}
+        case list():
+            return [to_state(item, spark, attachments) for item in value]
+        case _ if dataclasses.is_dataclass(value):
+            fields = {key: to_state(item, spark, attachments) for key, item in vars(value).items()}
+            return {"part": type(value).__name__, "fields": fields}
     return value
 
 
@@ -70,10 +76,27 @@ def from_state(state: object, spark: SparkSession, folder: str) -> object:
             return spark.read.parquet(f"{folder}/{name}")
         case {"spark_ml": name}:
             return PipelineModel.load(f"{folder}/{name}")
-        case {"array": encoded}:
-            return np.load(io.BytesIO(base64.b64decode(encoded)), allow_pickle=False)
+        case {"trees": name, "roots": roots}:
+            return _trees(spark.read.parquet(f"{folder}/{name}").toArrow(), roots)
+        case {"array": values}:
+            return np.array(values)
         case {"part": part, "fields": fields}:
             return _PARTS[part](**{key: from_state(fields[key], spark, folder) for key in fields})
         case list():
             return [from_state(item, spark, folder) for item in state]
     return state
+
+
+def _node_table(trees: Trees) -> pa.Table:
+    left, right = trees.children.T
+    links = {"node": np.arange(len(left)), "left": left, "right": right}
+    return pa.table(links | {name: getattr(trees, name) for name in _NODE_COLUMNS})
+
+
+def _trees(nodes: pa.Table, roots: list[int]) -> Trees:
+    nodes = nodes.sort_by("node")
+    return Trees(
+        roots=np.array(roots, int),
+        children=np.column_stack([nodes["left"].to_numpy(), nodes["right"].to_numpy()]),
+        **{name: nodes[name].to_numpy() for name in _NODE_COLUMNS},
+    )

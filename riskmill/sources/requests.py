@@ -35,11 +35,11 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
 def check_requests(requests: DataFrame, rules: Sequence[FieldRule]) -> DataFrame:
     """One row per record of each request, which must occur once.
 
-    A row has the request's columns except ``body``, then ``record_index``, the typed inputs and
-    its ``errors``. A request that fails as a whole has one row with index ``WHOLE_REQUEST``, and
-    an empty batch has one with a null index.
+    A row has the request's columns, ``record_index``, the typed inputs and its ``errors``. Only a
+    request's first row keeps the ``body``. A request that fails as a whole has one row with index
+    ``WHOLE_REQUEST``, and an empty batch has one with a null index.
     """
-    passed_on = [*(name for name in requests.columns if name != "body"), "record_index"]
+    passed_on = [*requests.columns, "record_index"]
     by_name = {rule.field_name: rule for rule in rules}
     layout = ", ".join(f"{_STRING_MARK}{name} string" for name in by_name)
     tokens = {name: f"record.{_STRING_MARK}{name}" for name in by_name}
@@ -84,14 +84,15 @@ def list_errors(records: DataFrame) -> DataFrame:
     return listed.where("error IS NOT NULL")
 
 
-def rejected_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
-    """The rejected requests as they arrived, each with the list of its ``errors``."""
-    errors = summarise(
-        list_errors(records),
+def rejected_requests(judged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of each request that ``with_verdict`` rejected, and all its ``errors``."""
+    placed = "struct(record_index, e.field_name AS field_name, e.error AS error)"
+    return summarise(
+        judged.where("NOT accepted"),
         ["request_id"],
-        errors="sort_array(collect_list(struct(record_index, field_name, error)))",
+        **{name: f"any_value({name}, true)" for name in columns if name != "request_id"},
+        errors=f"sort_array(flatten(collect_list(transform(errors, e -> {placed}))))",
     )
-    return requests.join(errors, "request_id")
 
 
 def _split_into_records(requests: DataFrame) -> DataFrame:
@@ -104,9 +105,9 @@ def _split_into_records(requests: DataFrame) -> DataFrame:
         requests,
         is_array=f"body RLIKE {_STARTS_AS_ARRAY}",
         seal="md5(body)",
-        body=_keep_types_apart("body"),
+        json=_keep_types_apart("body"),
     )
-    wrapped = """concat('[', IF(is_array, body, concat('[', body, ']')), ',["', seal, '"]]')"""
+    wrapped = """concat('[', IF(is_array, json, concat('[', json, ']')), ',["', seal, '"]]')"""
     parsed = derive(marked, parts=f"from_json({wrapped}, 'array<array<string>>', {_STRICT})")
     is_json = "size(parts) = 2 AND parts[1] = array(seal) AND (is_array OR size(parts[0]) = 1)"
     judged = derive(
@@ -117,13 +118,20 @@ def _split_into_records(requests: DataFrame) -> DataFrame:
             WHEN is_array != (endpoint = {_BATCH}) THEN 'bad_shape'
             WHEN NOT is_array AND startswith(parts[0][0], '{{') IS NOT TRUE THEN 'bad_shape' END""",
     )
-    elements = judged.selectExpr(
-        "*", "posexplode_outer(IF(request_error IS NULL, parts[0], NULL)) AS (place, element)"
+    listed = derive(
+        judged,
+        element="IF(request_error IS NULL, parts[0], array())",
+        has_elements="request_error IS NULL AND size(parts[0]) > 0",
+        body="array(body)",
     )
-    is_stray = "place IS NOT NULL AND startswith(element, '{') IS NOT TRUE"
+    # Zipping pairs the body with the first element only, so that it is not copied per record.
+    elements = listed.selectExpr(
+        "* EXCEPT (element, body)", "posexplode_outer(arrays_zip(element, body)) AS (place, pair)"
+    ).selectExpr("* EXCEPT (pair)", "pair.*")
+    is_stray = "has_elements AND startswith(element, '{') IS NOT TRUE"
     return derive(
         elements,
-        record_index=f"IF(request_error IS NULL, place, {WHOLE_REQUEST})",
+        record_index=f"IF(has_elements, place, IF(request_error IS NULL, NULL, {WHOLE_REQUEST}))",
         shape_error=f"IF({is_stray}, 'bad_shape', request_error)",
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.cohort import INPUT_TYPES, INPUTS, IS_COMPLETE, IS_LABELLED, LABEL
 from riskmill.operators.frames import missing_as_null, project
-from riskmill.runtime import use_all_cores
+from riskmill.runtime import is_small, parallelism, use_all_cores
 
 _INPUT_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in INPUT_TYPES.items())
 
@@ -97,9 +97,10 @@ def uploaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged request once."""
-    logged = use_all_cores(read_table(spark, data_dir, "api_requests"), "request_id")
-    return logged.dropDuplicates(["request_id"])
+    """Each logged request once. Parsing is costly, so even a small log is spread over all cores."""
+    logged = read_table(spark, data_dir, "api_requests")
+    once = logged.dropDuplicates(["request_id"])
+    return once.repartition(2 * parallelism(spark), "request_id") if is_small(logged) else once
 
 
 def predictions(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:

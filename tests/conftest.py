@@ -10,6 +10,8 @@ from tests.support import rewrite
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # The tables are too small to repay the optimising compiler's time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, so that any reliance on the session's time zone shows.

@@ -3,15 +3,18 @@
 import pytest
 
 from riskmill.cli import jobs
+from riskmill.runtime import concurrent_map
 from riskmill.statements import stated_jobs
 from tests.support import assert_same_rows, fetch, stated
 
 
-@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 @pytest.mark.parametrize("name", stated_jobs())
-def test_job_matches_its_statement(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_same_rows(fetch(jobs()[name](spark, data_dir)), stated(data_dir, name))
+def test_job_matches_its_statement(spark, small_data, awkward_data, name):
+    plain, awkward = concurrent_map(
+        spark, lambda data_dir: fetch(jobs()[name](spark, data_dir)), [small_data, awkward_data]
+    )
+    assert_same_rows(plain, stated(small_data, name))
+    assert_same_rows(awkward, stated(awkward_data, name))
 
 
 @pytest.mark.parametrize(
