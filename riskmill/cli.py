@@ -22,6 +22,7 @@ from riskmill.plans import (
     tuning,
 )
 from riskmill.runtime import build_session
+from riskmill.sources.bundles import BundleNotFoundError
 from riskmill.streaming import jobs as streams
 
 JOB_MODULES = (
@@ -45,7 +46,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job, then show the start of its result or store all of it."""
     options = vars(_parser().parse_args(arguments))
     job, result_path, rows = (options.pop(name) for name in ("job", "result", "rows"))
-    result = jobs()[job](build_session(), **options)
+    spark = build_session()
+    spark.sparkContext.setLogLevel(options.pop("log_level"))
+    try:
+        result = jobs()[job](spark, **options)
+    except BundleNotFoundError as error:
+        raise SystemExit(f"riskmill: {error}") from None
     if result_path:
         result.write.parquet(result_path)
     else:
@@ -66,6 +72,7 @@ def _is_job(function: object) -> bool:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskmill", description=__doc__)
+    parser.add_argument("--log-level", default="ERROR", help="how much Spark logs")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("%", "%%")

@@ -72,6 +72,12 @@ class Descent:
         return np.linalg.solve(curvature, pull)
 
 
+def prior_weights(slopes: int, event_rate: float) -> np.ndarray:
+    """A start for log loss: no slopes, and the intercept that predicts the event rate."""
+    intercept = np.log(event_rate / (1 - event_rate)) if 0 < event_rate < 1 else 0.0
+    return np.append(np.zeros(slopes), intercept)
+
+
 def minimise[Key](
     descents: Mapping[Key, Descent],
     expand: Callable[[dict[Key, np.ndarray]], Mapping[Key, Expansion]],

@@ -1 +1,10 @@
-"""Binary classifiers that fit many candidates and folds in shared passes over the data."""
+"""Classifiers, their cross-validation and their explanation.
+
+A ``TrainingSet`` holds prepared, labelled rows, and a ``Subset`` names a part of it, such as all
+folds but one. A ``Learner`` is a set of hyperparameters; a ``Trial`` pairs it with the subset to
+learn from and yields a ``Model``. An ``Exam`` pairs a model with the subset to score. Learners take
+many trials at once, and models many exams, so that one pass over the rows serves a whole grid.
+
+To add a learner, subclass ``Learner`` with a ``fit_many``, subclass ``Model`` with a
+``probability``, and list the model in ``sources.model_state`` so that bundles can hold it.
+"""

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 from riskmill.functions.arrays import expit
-from riskmill.functions.newton import Descent, Expansion, minimise
+from riskmill.functions.newton import Descent, Expansion, minimise, prior_weights
 from riskmill.functions.scalar import number, sigmoid
 from riskmill.learners.base import Learner, Model, Trial
 from riskmill.learners.blocks import Block, Sums
@@ -119,7 +119,9 @@ class Logistic(Learner):
 
     @classmethod
     def fit_many(cls, training: TrainingSet, trials: Sequence[Trial]) -> list[LogisticModel]:
-        descents = [learner.start(len(training.feature_names)) for learner, _ in trials]
+        event_rate = training.positives / max(training.size, 1)
+        start = prior_weights(len(training.feature_names), event_rate)
+        descents = [learner.descent_from(start) for learner, _ in trials]
         minimise_losses(training, [Loss(subset) for _, subset in trials], descents)
         return [
             LogisticModel(
@@ -131,7 +133,7 @@ class Logistic(Learner):
             for descent in descents
         ]
 
-    def start(self, width: int) -> Descent:
-        """A descent from zero weights under this learner's penalty."""
+    def descent_from(self, weights: np.ndarray) -> Descent:
+        """A descent under this learner's penalty."""
         kind = {"l2": "ridge", "l1": "lasso"}[self.penalty]
-        return Descent(np.zeros(width + 1), **{kind: 1 / self.c_value})
+        return Descent(weights, **{kind: 1 / self.c_value})

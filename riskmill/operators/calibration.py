@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from riskmill.functions.arrays import expit
-from riskmill.functions.newton import Descent, Expansion, minimise
+from riskmill.functions.newton import Descent, Expansion, minimise, prior_weights
 from riskmill.functions.scalar import number, sigmoid, text
 from riskmill.operators.frames import derive, project, summarise
 
@@ -61,9 +61,9 @@ def fit_score_blends(rows: DataFrame, key: str, scores: Sequence[str]) -> dict[s
     have no optimum and are left out.
     """
     rows = project(rows, "label", *scores, blend=f"string({key})")
-    classes = summarise(rows, ["blend"], both="min(label) < max(label)").where("both")
-    groups = [row.blend for row in classes.take(MAX_GROUPS + 1)]
-    if len(groups) > MAX_GROUPS:
+    rates = summarise(rows, ["blend"], rate="avg(label)").where("rate > 0 AND rate < 1")
+    event_rates = dict(rates.take(MAX_GROUPS + 1))
+    if len(event_rates) > MAX_GROUPS:
         raise ValueError(f"{key} has more than {MAX_GROUPS} groups to calibrate.")
     terms = [*scores, "1D"]
     pairs = list(combinations_with_replacement(terms, 2))
@@ -84,7 +84,10 @@ def fit_score_blends(rows: DataFrame, key: str, scores: Sequence[str]) -> dict[s
             for row in sums.where("loss IS NOT NULL").collect()
         }
 
-    descents = {group: Descent(np.zeros(len(terms)), ridge=1.0) for group in groups}
+    descents = {
+        group: Descent(prior_weights(len(scores), rate), ridge=1.0)
+        for group, rate in event_rates.items()
+    }
     minimise(descents, expand)
     return {group: descent.weights.tolist() for group, descent in descents.items()}
 

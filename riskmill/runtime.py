@@ -13,6 +13,7 @@ from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_WIDTH_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 8
 
 RECOMMENDED_SETTINGS = {
@@ -39,7 +40,10 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     builder = SparkSession.builder.appName("riskmill")
     if master:
         builder = builder.master(master)
-    return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+    spark = builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
+    if _is_local(spark) and spark.conf.get(SHUFFLE_WIDTH_SETTING, None) is None:
+        spark.conf.set(SHUFFLE_WIDTH_SETTING, parallelism(spark))
+    return spark
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -64,7 +68,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if context.getCheckpointDir() is None:
-            if not configured and context.master.split("[")[0] != "local":
+            if not configured and not _is_local(spark):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="riskmill-"))
         return (configured or context.getCheckpointDir()).rstrip("/")
@@ -88,7 +92,7 @@ def parallelism(spark: SparkSession) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks can share the work that follows a shuffle."""
-    return max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(parallelism(spark), int(spark.conf.get(SHUFFLE_WIDTH_SETTING)))
 
 
 def is_small(scan: DataFrame) -> bool:
@@ -113,3 +117,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 def concurrent_map(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """``concurrently`` for one action applied to each of several items."""
     return concurrently(spark, *(partial(action, item) for item in items))
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

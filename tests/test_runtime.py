@@ -2,6 +2,7 @@
 
 import json
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
@@ -67,3 +68,10 @@ def test_command_line_passes_options_and_stores_or_shows_the_result(
     patient = json.dumps({"age": 45, "sex": "f", "is_smoking": 0})
     cli.main(["score_patient", small_data, "--patient", patient, "--threshold", "0"])
     assert "High Risk" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="No model bundle"):
+        cli.main(["score_patient", str(tmp_path), "--patient", patient])
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []
