@@ -8,12 +8,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from riskmill.functions.newton import Descent
-from riskmill.functions.scalar import number
 from riskmill.learners.base import Learner, Model, Trial
 from riskmill.learners.linear import Loss, linear_sql, minimise_losses
 from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.operators.calibration import Platt
 from riskmill.operators.frames import derive, derive_from_features
+from riskmill.operators.splitting import lowest_draws
 
 LANDMARKS = 200
 SOFTNESS_STEPS = tuple(0.8 / 4**step for step in range(8))
@@ -36,10 +36,8 @@ class RadialMap:
     def fit(cls, training: TrainingSet, gamma: float | None, size: int = LANDMARKS) -> "RadialMap":
         """Use random rows as landmarks. Without a gamma, 1 over the total variance is taken."""
         gamma = gamma or 1 / _total_variance(training)
-        # The filter leaves ample rows to choose from and spares preparing all the others.
-        lowest_draws = training.rows.where(f"draw < {number(4 * size / training.size)}")
-        drawn = lowest_draws.orderBy("draw").limit(size).select("features").collect()
-        landmarks = np.array([row.features for row in drawn])
+        drawn = lowest_draws(training.rows, "draw", size, training.size)
+        landmarks = np.array([row.features for row in drawn.select("features").collect()])
         strengths, directions = np.linalg.eigh(_similarities(landmarks, landmarks, gamma))
         solid = strengths > 1e-8
         return cls(gamma, landmarks, directions[:, solid] / np.sqrt(strengths[solid]))

@@ -19,8 +19,10 @@ from riskmill.operators.frames import derive, numbered_values, parameter_table,
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
 
-# Logarithmic cells cover every finite number in order, without a prior look at the range.
-_FIRST_CELL = "floor(signum(value) * log1p(abs(double(value))) * 16384)"
+# Both kinds of cell cover every number in order, without a prior look at the range. Logarithmic
+# ones suit measurements, and equally wide ones suit 64-bit hashes.
+_LOGARITHMIC_CELL = "floor(signum(value) * log1p(abs(double(value))) * 16384)"
+_EQUALLY_WIDE_CELL = "shiftright(value, 50)"
 _ZOOMED_CELL = "floor((value - range_low) / (range_high - range_low) * 65536)"
 
 
@@ -37,7 +39,7 @@ def value_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     Each cell has its ``size``, its ``low`` and ``high`` value, the number of values ``below`` it
     and the group's total ``n``.
     """
-    return _count_cells(derive(values, cell=_FIRST_CELL), keys)
+    return _count_cells(derive(values, cell=_first_cell(values)), keys)
 
 
 def order_statistics(
@@ -108,6 +110,10 @@ def with_fences(quartiles: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame
     return derive(quartiles, lower_fence=f"q1 - {reach}", upper_fence=f"q3 + {reach}")
 
 
+def _first_cell(values: DataFrame) -> str:
+    return _EQUALLY_WIDE_CELL if dict(values.dtypes)["value"] == "bigint" else _LOGARITHMIC_CELL
+
+
 def _count_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = f"PARTITION BY {', '.join(keys)}"
     cells = summarise(values, [*keys, "cell"], size="count(*)", low="min(value)", high="max(value)")
@@ -135,7 +141,7 @@ def _zoom(values: DataFrame, keys: Sequence[str], cells: Sequence[Row]) -> DataF
         ", ".join(f"{name} {kind}" for name, kind in columns.items()),
     )
     inside = (
-        project(values, *keys, "value", first_cell=_FIRST_CELL)
+        project(values, *keys, "value", first_cell=_first_cell(values))
         .join(F.broadcast(ranges), [*keys, "first_cell"])
         .where("value BETWEEN range_low AND range_high")
     )

@@ -9,6 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
@@ -19,7 +20,7 @@ from riskmill.runtime import shuffle_width
 
 SLICES_PER_TASK = 2
 MAX_SLICES = 16_384
-SKETCHED_SHARE = 0.05
+SAMPLES_PER_SLICE = 100
 
 
 @dataclass(frozen=True)
@@ -33,16 +34,14 @@ class Slicing:
 
     @classmethod
     def fit(cls, frame: DataFrame, order: str, tie_break: str | None = None) -> "Slicing":
-        """Choose the cuts from a quantile sketch of a random share of the frame."""
+        """Cut at the quantiles of a random sample whose size does not grow with the frame."""
         slices = min(SLICES_PER_TASK * shuffle_width(frame.sparkSession), MAX_SLICES)
-        levels = ", ".join(number(cut / slices) for cut in range(1, slices))
-        sketches = frame.sample(SKETCHED_SHARE, SEED).selectExpr(
-            *(
-                f"percentile_approx(double({column}), array({levels}), {4 * slices})"
-                for column in filter(None, (order, tie_break))
-            )
+        share = min(1.0, SAMPLES_PER_SLICE * slices / max(frame.count(), 1))
+        keys = frame.selectExpr(*(f"double({key})" for key in (order, tie_break) if key))
+        cuts, *tie_cuts = (
+            sorted(set(np.sort(sample)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE].tolist())) or [0.0]
+            for sample in keys.sample(share, SEED).toArrow().columns
         )
-        cuts, *tie_cuts = (sorted(set(sketch or [0.0])) for sketch in sketches.first())
         return cls(order, cuts, tie_break, *tie_cuts)
 
     @property

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.cohort import SEED
-from riskmill.functions.scalar import random_bits
+from riskmill.functions.scalar import number, random_bits, random_fraction
 from riskmill.operators.frames import derive, project
 from riskmill.operators.quantiles import order_statistics
 
@@ -54,8 +54,20 @@ def stratified_folds(
 
 
 def sample_rows(frame: DataFrame, row_id: str, size: int, seed: int = SEED) -> DataFrame:
-    """A simple random sample without replacement; each task passes on at most ``size`` rows."""
-    return frame.orderBy(F.expr(random_bits(seed, "sample", row_id))).limit(size)
+    """A simple random sample without replacement, with the size of its ``population``."""
+    population = frame.count()
+    drawn = lowest_draws(frame, random_fraction(seed, "sample", row_id), size, population)
+    return derive(drawn, population=f"{population}L")
+
+
+def lowest_draws(frame: DataFrame, draw: str, size: int, population: int) -> DataFrame:
+    """The ``size`` rows with the lowest uniform ``draw``.
+
+    Only a few times that many are passed on to be compared, rather than ``size`` from every task.
+    The chance that those are too few is below 1e-30.
+    """
+    ceiling = (4 * size + 100) / max(population, 1)
+    return frame.where(f"{draw} < {number(ceiling)}").orderBy(F.expr(draw)).limit(size)
 
 
 def _random_part(frame: DataFrame, draw: str, stratum: str, ends: Sequence[str]) -> str:

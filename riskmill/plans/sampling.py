@@ -72,12 +72,9 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def background_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random patients against which ``sampled_shapley`` explains everyone's risk."""
     patients = tables.complete_patients(spark, data_dir)
-    return splitting.sample_rows(patients, "patient_id", BACKGROUND_ROWS).selectExpr(
-        f"{report_rank('patient_id')} AS sample_no",
-        f"{patients.count()}L AS population",
-        "patient_id",
-        *INPUTS,
-    )
+    drawn = splitting.sample_rows(patients, "patient_id", BACKGROUND_ROWS)
+    sample_no = f"{report_rank('patient_id')} AS sample_no"
+    return drawn.selectExpr(sample_no, "population", "patient_id", *INPUTS)
 
 
 def minority_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,7 +162,8 @@ def test_distinct_estimates(spark, medium_data):
     assert found.distinct_estimate.to_dict() == pytest.approx(distinct.to_dict(), rel=0.03)
 
 
-def test_distinct_estimates_ignore_order_and_repeats(spark):
+def test_distinct_estimates_ignore_order_and_repeats(spark, monkeypatch):
+    monkeypatch.setattr("riskmill.operators.profiling.SKETCHES_PER_MERGE", 2)
     values = spark.range(120_000)
     shuffled = values.union(values.where("id % 3 = 0")).repartition(5)
     first, second = (

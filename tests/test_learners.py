@@ -197,6 +197,20 @@ def test_models_do_not_depend_on_how_rows_are_spread_over_tasks(rows, training,
             np.testing.assert_allclose(learner.fit(spread).probability(NEW_X), scores)
 
 
+def test_a_fit_survives_losing_its_cache_before_every_pass(spark, rows, training, monkeypatch):
+    learner, total = Boosting(trees=5, depth=2, row_share=0.8), blocks.Blocks.total
+    expected = learner.fit(training).probability(NEW_X)
+
+    def total_after_loss(*arguments):
+        spark.catalog.clearCache()
+        return total(*arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "total", total_after_loss)
+    monkeypatch.setattr("riskmill.learners.boosting.PASSES_PER_CHECKPOINT", 2)
+    with TrainingSet(rows, NAMES) as fragile:
+        np.testing.assert_array_equal(learner.fit(fragile).probability(NEW_X), expected)
+
+
 def held_out_logistic():
     scores = np.empty(SIZE)
     for fold in range(5):
