@@ -1,14 +1,8 @@
-"""Random forests (Breiman, 2001), grown breadth first from class histograms of all rows.
-
-The trees of every fold and candidate get their next level in the same pass. Bootstrap samples and
-feature draws are hashes, so nothing is stored per row and tree, a retried task repeats its work
-exactly, and the forest does not depend on how the rows are partitioned. ``SparkMl`` offers Spark's
-own forest, which has none of these properties.
-"""
+"""Random forests (Breiman, 2001). The trees of all folds and candidates grow in the same passes."""
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
 from itertools import batched
@@ -19,8 +13,7 @@ import numpy as np
 from riskmill.cohort import SEED
 from riskmill.functions.arrays import scramble
 from riskmill.learners.base import Learner, Model, Trial
-from riskmill.learners.binning import Bins
-from riskmill.learners.blocks import Block, Sums
+from riskmill.learners.forest_growth import TreeSpec, grow_trees
 from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.learners.trees import Trees, as_shares
 from riskmill.runtime import concurrent_map
@@ -31,14 +24,8 @@ UNLIMITED_DEPTH = 64
 # more leaves than this, leaves are made large enough to stay within it.
 MAX_LEAVES_PER_TREE = 8192
 
-NODES_PER_PASS = 32_768
 MIN_TREES_PER_LANE = 50
-TREES_PER_STEP = 4
-LEVELS_PER_STEP = 5
-
-# How often a row is in a bootstrap sample, by a random 16-bit number: Poisson with mean 1.
-_POISSON_LEVELS = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
-_TIMES_DRAWN = _POISSON_LEVELS.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+MAX_TREES_PER_LANE = 500
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,6 +41,18 @@ class ForestModel(Model):
         return as_shares(as_shares(self.trees.gains(width)).sum(axis=0))
 
 
+class _Series(NamedTuple):
+    """An endless sequence of random trees. A forest is its first few, cut off at some depth."""
+
+    subset: Subset
+    min_leaf: int
+    seed: int
+
+    def first(self, count: int) -> list[TreeSpec]:
+        keys = scramble(np.arange(count), self.seed).tolist()
+        return [TreeSpec(key, self.subset, self.min_leaf) for key in keys]
+
+
 @dataclass(frozen=True)
 class RandomForest(Learner):
     """Gini trees on bootstrap samples; a split chooses among √n of the n features."""
@@ -67,193 +66,36 @@ class RandomForest(Learner):
     @classmethod
     def fit_many(cls, training: TrainingSet, trials: Sequence[Trial]) -> list[ForestModel]:
         """A tree that several trials need is grown once, to the greatest depth among them."""
-        families = [learner.family(subset, training.size) for learner, subset in trials]
-        depths: dict[_Seedling, int] = {}
-        for (learner, _), family in zip(trials, families):
-            for key in scramble(np.arange(learner.trees), learner.seed).tolist():
-                seedling = _Seedling(key, family)
-                depths[seedling] = max(learner.depth, depths.get(seedling, 0))
-        wanted = list(depths.items())
-        size = max(math.ceil(len(wanted) / training.spare_lanes), MIN_TREES_PER_LANE)
-        lanes = [dict(wanted[start : start + size]) for start in range(0, len(wanted), size)]
-        grown = Trees.joined(concurrent_map(training.spark, partial(_grow, training), lanes))
-        roots = defaultdict(list)
-        for seedling, root in zip(depths, grown.roots):
-            roots[seedling.family].append(root)
+        forests = [(learner, learner.series(subset, training.size)) for learner, subset in trials]
+        depths, lengths = defaultdict(int), defaultdict(int)
+        for learner, series in forests:
+            lengths[series] = max(lengths[series], learner.trees)
+            for spec in series.first(learner.trees):
+                depths[spec] = max(depths[spec], learner.depth)
+        grown = _grow_side_by_side(training, depths)
+        root_of = dict(zip(depths, grown.roots))
 
         @cache
-        def cut_down(family: _Family, depth: int, min_split: int) -> Trees:
-            return replace(grown, roots=np.array(roots[family])).pruned(depth, min_split)
+        def pruned(series: _Series, depth: int, min_split: int) -> Trees:
+            roots = np.array([root_of[spec] for spec in series.first(lengths[series])])
+            return replace(grown, roots=roots).pruned(depth, min_split)
 
         return [
-            ForestModel(cut_down(family, learner.depth, learner.min_split).first(learner.trees))
-            for (learner, _), family in zip(trials, families)
+            ForestModel(pruned(series, learner.depth, learner.min_split).first(learner.trees))
+            for learner, series in forests
         ]
 
-    def family(self, subset: Subset, rows: int) -> "_Family":
+    def series(self, subset: Subset, rows: int) -> _Series:
         """The sequence of trees that this forest is the beginning of."""
         min_leaf = self.min_leaf
         if 2**self.depth > MAX_LEAVES_PER_TREE:
             min_leaf = max(min_leaf, math.ceil(rows / MAX_LEAVES_PER_TREE))
-        return _Family(subset, min_leaf, self.seed)
-
-
-class _Family(NamedTuple):
-    """What determines a forest's trees, apart from their number and where they stop."""
-
-    subset: Subset
-    min_leaf: int
-    seed: int
-
-
-class _Seedling(NamedTuple):
-    """One tree to grow, with the key of its random draws."""
-
-    key: int
-    family: _Family
-
-
-class _Open(NamedTuple):
-    """Nodes that may still split, with the key of their feature draw and their limits."""
-
-    node: np.ndarray
-    key: np.ndarray
-    levels_left: np.ndarray
-    min_leaf: np.ndarray
-
-    def pick(self, which: np.ndarray | slice) -> "_Open":
-        return _Open(*(column[which] for column in self))
-
-
-class _Pass(NamedTuple):
-    """The trees so far and the nodes to split next.
-
-    Node i is the root of seedling i. A node sends the rows beyond its ``split`` bin to the node
-    after its ``left`` child. An unsplit node has the last bin and is its own left child. The open
-    nodes lie at most ``levels`` below their roots; they and their ancestors are ``live``.
-    """
-
-    seedlings: list[_Seedling]
-    split: np.ndarray
-    left: np.ndarray
-    nodes: _Open
-    live: np.ndarray
-    levels: int
-    bins: Bins
-    choices: int
-
-    def histograms(self, block: Block) -> Sums:
-        """Drawn rows per class, open node, drawn feature and bin of that feature."""
-        codes, labels, lines = block["codes"], block["label"], self._drawn_lines()
-        slots = np.full(len(self.left), -1)
-        slots[self.nodes.node] = np.arange(len(lines))
-        counts = np.zeros((2, *lines.shape, self.bins.widest), np.uint32)
-        starts = np.arange(lines.size).reshape(lines.shape) * self.bins.widest
-        starts -= self.bins.firsts[lines]
-        line_starts = lines * len(labels)
-        for row, node, times in self._reached(block):
-            slot, class_start = slots.take(node), labels.take(row) * counts[0].size
-            code = codes.take(line_starts.take(slot, axis=0).T + row)
-            for cell in starts.take(slot, axis=0).T + code:
-                np.add.at(counts.ravel(), class_start + cell, times)
-        return [counts.astype(np.min_scalar_type(counts.max()))]
-
-    def choose(self, histograms: Sums) -> tuple[np.ndarray, ...]:
-        """Per open node: its best bin, the Gini decrease there, and each side's class counts."""
-        (counts,) = histograms
-        count_type = np.min_scalar_type(int(counts.max()) * self.bins.widest)
-        running = counts.cumsum(axis=3, dtype=count_type).reshape(2, len(self.nodes.node), -1)
-        totals = running[:, :, -1].astype(float)
-        slot, cell = np.nonzero(counts.any(axis=0).reshape(running.shape[1:]))
-        left = running[:, slot, cell].astype(float)
-        gains = np.zeros(running.shape[1:])
-        gains[slot, cell] = _gini_decrease(left, totals[:, slot] - left, self.nodes.min_leaf[slot])
-        slots, best = np.arange(len(gains)), gains.argmax(axis=1)
-        choice, place = np.divmod(best, self.bins.widest)
-        split = self.bins.firsts[self._drawn_lines()[slots, choice]] + place
-        left = running[:, slots, best]
-        return split, gains[slots, best], np.stack([left, totals - left], axis=2)
-
-    def _drawn_lines(self) -> np.ndarray:
-        draws = scramble(self.nodes.key[:, None], np.arange(len(self.bins.firsts)) + 2)
-        return draws.argsort(axis=1)[:, : self.choices]
-
-    def _reached(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For a few trees at a time: the drawn rows in open nodes, those nodes, and their draws."""
-        codes, size = block["codes"], len(block["label"])
-        inside = cache(lambda family: family.subset.mask(block))
-        line_starts = self.bins.line[self.split] * size
-        for trees in batched(np.flatnonzero(self.live[: len(self.seedlings)]), TREES_PER_STEP):
-            draws = np.array(
-                [
-                    _TIMES_DRAWN.take(scramble(block["draw"], key) >> 48) * inside(family)
-                    for key, family in (self.seedlings[tree] for tree in trees)
-                ]
-            )
-            drawn = np.flatnonzero(draws > 0)
-            line = drawn // size
-            row, node, times = drawn - line * size, np.take(trees, line), draws.take(drawn)
-            for level in range(1, self.levels + 1):
-                beyond = codes.take(line_starts.take(node) + row) > self.split.take(node)
-                node = self.left.take(node) + beyond
-                if level % LEVELS_PER_STEP == 0 or level == self.levels:
-                    kept = np.flatnonzero(self.live.take(node))
-                    row, node, times = row.take(kept), node.take(kept), times.take(kept)
-            yield row, node, times.astype(np.uint32)
-
-
-def _ancestry(parent: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, int]:
-    """A mask of the nodes and their ancestors, and enough levels to reach them from the roots."""
-    marked, generations = np.zeros(len(parent), bool), 0
-    while len(nodes):
-        marked[nodes], generations = True, generations + 1
-        nodes = parent[nodes][parent[nodes] != nodes]
-    return marked, max(generations - 1, 1)
-
-
-def _gini_decrease(left: np.ndarray, right: np.ndarray, min_leaf: np.ndarray) -> np.ndarray:
-    """From both sides' class counts, the fall in impurity times rows; 0 if a side is too small."""
-    on_left, on_right = left.sum(axis=0), right.sum(axis=0)
-    contrast = left[1] * right[0] - left[0] * right[1]
-    decrease = 2 * contrast**2 / np.maximum(on_left * on_right * (on_left + on_right), 1)
-    return decrease * (np.minimum(on_left, on_right) >= min_leaf)
-
-
-def _grow(training: TrainingSet, depths: dict[_Seedling, int]) -> Trees:
-    bins, seedlings, roots = training.bins, list(depths), np.arange(len(depths))
-    queue = _Open(
-        node=roots,
-        key=np.array([tree.key for tree in seedlings], np.uint64),
-        levels_left=np.array(list(depths.values())),
-        min_leaf=np.array([tree.family.min_leaf for tree in seedlings]),
-    )
-    unsplit = np.uint16(len(bins) - 1)
-    parent, left, split = roots, roots.copy(), np.full(len(roots), unsplit)
-    gain, classes = np.zeros(len(roots)), np.zeros((2, len(roots)))
-    choices = max(math.isqrt(len(training.feature_names)), 1)
-    while len(queue.node):
-        nodes, waiting = queue.pick(slice(NODES_PER_PASS)), queue.pick(slice(NODES_PER_PASS, None))
-        work = _Pass(seedlings, split, left, nodes, *_ancestry(parent, nodes.node), bins, choices)
-        best, gains, sides = training.binned_blocks.total(work.histograms, work.choose)
-        classes[:, nodes.node], gain[nodes.node] = sides.sum(axis=2), gains
+        return _Series(subset, min_leaf, self.seed)
 
-        splits = np.flatnonzero(gains > 0)
-        parents, born = nodes.pick(splits.repeat(2)), len(left) + np.arange(2 * len(splits))
-        left[nodes.node[splits]], split[nodes.node[splits]] = born[::2], best[splits]
-        left, split = np.append(left, born), np.append(split, np.full(len(born), unsplit))
-        parent, gain = np.append(parent, parents.node), np.append(gain, np.zeros(len(born)))
-        classes = np.hstack([classes, sides[:, splits].reshape(2, -1)])
 
-        keys = scramble(parents.key, np.arange(len(born)) % 2)
-        children = _Open(born, keys, parents.levels_left - 1, parents.min_leaf)
-        mixed = children.pick((children.levels_left > 0) & classes[:, born].all(axis=0))
-        queue = _Open(*map(np.append, waiting, mixed))
-    return Trees(
-        roots=roots,
-        feature=bins.feature[split].astype(np.int16),
-        cut=bins.cut[split],
-        children=np.column_stack([left, left + (gain > 0)]),
-        value=as_shares(classes.T)[:, 1],
-        cover=classes.sum(axis=0),
-        gain=gain,
-    )
+def _grow_side_by_side(training: TrainingSet, depths: dict[TreeSpec, int]) -> Trees:
+    """Where the rows alone leave cores idle, the trees are dealt into lanes that run at once."""
+    even_share = math.ceil(len(depths) / training.spare_lanes)
+    lane_size = min(max(even_share, MIN_TREES_PER_LANE), MAX_TREES_PER_LANE)
+    lanes = map(dict, batched(depths.items(), lane_size))
+    return Trees.joined(concurrent_map(training.spark, partial(grow_trees, training), lanes))

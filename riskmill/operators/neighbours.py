@@ -33,10 +33,10 @@ class Tiling:
 
     broadcast_points: int = 131_072
     min_points: int = 2048
-    max_points: int = 131_072
-    max_queries: int = 32_768
-    max_cells: int = 16_384
-    samples_per_cell: int = 64
+    max_points: int = 1_048_576
+    max_queries: int = 1_048_576
+    max_cells: int = 65_536
+    samples_per_cell: int = 32
 
 
 def nearest_neighbours(
@@ -96,9 +96,12 @@ class _TiledSearch:
         self.points, self.k, self.power, self.tiling = points, k, power, tiling
         self.spark = points.sparkSession
         count = points.count()
-        tile_size = min(max(count // parallelism(self.spark), tiling.min_points), tiling.max_points)
+        even_share = count // (2 * parallelism(self.spark))
+        tile_size = min(max(even_share, tiling.min_points), tiling.max_points)
         cells = min(math.ceil(count / tile_size), tiling.max_cells)
         self.pieces = math.ceil(count / cells / tile_size)
+        # Every lane gets a copy of its cell's tiles, so it should bring about as many queries.
+        self.lane_size = min(2 * tile_size, tiling.max_queries) * self.pieces
         sample = points.sample(min(1.0, cells * tiling.samples_per_cell / count), SEED)
         corners = to_matrix(sample.select("features").toArrow()["features"])
         self.tree = BoxTree.fit(corners, tiling.samples_per_cell)
@@ -165,8 +168,7 @@ class _TiledSearch:
             neighbours = to_lists(structs, np.bincount(matches.query, minlength=len(queries)))
             return pa.table([*queries.select(keep).columns, neighbours], [*keep, "neighbours"])
 
-        lane_size = self.tiling.max_queries * self.pieces
-        lanes = F.broadcast(summarise(probes, ["cell"], lanes=f"ceil(count(*) / {lane_size})"))
+        lanes = F.broadcast(summarise(probes, ["cell"], lanes=f"ceil(count(*) / {self.lane_size})"))
         lane = "pmod(xxhash64('lane', query_id), lanes)"
         queries = project(probes.join(lanes, "cell"), *probes.columns, lane=lane)
         points = self.tiles.join(lanes, "cell").selectExpr(

@@ -190,7 +190,7 @@ def test_models_do_not_depend_on_how_rows_are_spread_over_tasks(rows, training,
     expected = [learner.fit(training).probability(NEW_X) for learner in learners]
     monkeypatch.setattr(training_set, "MAX_ROWS_PER_TASK", 130)
     monkeypatch.setattr(blocks, "FAN_IN", 2)
-    monkeypatch.setattr("riskmill.learners.forest.NODES_PER_PASS", 7)
+    monkeypatch.setattr("riskmill.learners.forest_growth.NODES_PER_PASS", 7)
     with TrainingSet(rows.repartition(3), NAMES) as spread:
         assert spread.partitions == 7
         for learner, scores in zip(learners, expected):
