@@ -24,7 +24,7 @@ from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.learners.trees import BoostedModel, complete_trees
 from riskmill.runtime import concurrent_map
 
-RUNS_PER_PASS = 28
+RUNS_PER_PASS = 36
 PASSES_PER_CHECKPOINT = 27
 MAX_CELLS_TO_COLLECT = 32_768
 
