@@ -1,13 +1,26 @@
 """Reports of the corpus operators over the tables of a data folder, with production settings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from riskmill.llm import corpus, licenses, packing, simhash, tokenization, vector_search
+from riskmill.llm import (
+    corpus,
+    decontamination,
+    licenses,
+    line_dedup,
+    packing,
+    personal_data,
+    simhash,
+    tokenization,
+    vector_search,
+)
+from riskmill.llm.personal_data_kinds import KINDS
+from riskmill.llm.toxicity import ToxicityModel
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
 QUERY_EVERY = 50
+TOXIC_FROM = 0.7
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +44,37 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its personal data as kind:start:end, never the data itself.
+
+    The counts and ``base_sha256`` cover the certain spans; ``spans`` adds the learned ones.
+    """
+    docs = corpus.read(spark, data_dir, "documents")
+    kind_no = F.array_position(F.lit([kind.pattern.kind for kind in KINDS]), F.col("kind"))
+    span = F.struct("start", kind_no, "end", "kind", "is_certain").alias("span")
+    found = personal_data.find_personal_data(docs).select("doc_id", span)
+    gathered = _per_document(docs, found).agg(F.sort_array(F.collect_set("span")).alias("all"))
+
+    def joined(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    def count(name: str) -> Column:
+        return F.size(F.filter("all", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
+
+    return gathered.select(
+        "doc_id",
+        *(count(kind.pattern.kind) for kind in KINDS if kind.certain),
+        F.sha2(joined(F.filter("all", lambda s: s["is_certain"])), 256).alias("base_sha256"),
+        joined(F.col("all")).alias("spans"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the lines that repeat earlier ones and the text that is left."""
+    return line_dedup.line_report(corpus.read(spark, data_dir, "documents"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its SimHash fingerprint in hexadecimal and the smallest id of its class."""
     classes = simhash.near_duplicates(corpus.read(spark, data_dir, "documents"))
@@ -38,6 +82,32 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
 
 
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model fitted on the labelled documents that are not held out."""
+    return ToxicityModel.fit(docs, corpus.read(spark, data_dir, "labels").where(~_is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity score and decision. The labels of a third are held out."""
+    docs = corpus.read(spark, data_dir, "documents")
+    scored = toxicity_model(spark, docs, data_dir).score(corpus.texts(docs))
+    once = scored.groupBy("doc_id").agg(F.max("score").alias("score"))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return once.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the benchmark items that have leaked into it and their largest coverage."""
+    docs = corpus.read(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, corpus.read(spark, data_dir, "benchmark"))
+    return _per_document(docs, leaks).agg(
+        (F.count("item_id") > 0).alias("contaminated"),
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.coalesce(F.max("coverage"), F.lit(0.0)).alias("coverage"),
+        F.count_if("is_reparameterised").alias("n_reparameterised"),
+    )
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
     tokenizer = tokenization.tokenizer_file(TOKENIZER)
@@ -57,5 +127,15 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_search.nearest_neighbours(queries, vectors)
 
 
+def _per_document(docs: DataFrame, findings: DataFrame) -> GroupedData:
+    """The findings grouped by document, with a row of nulls so that every document has a group."""
+    ids = corpus.texts(docs).select("doc_id")
+    return findings.unionByName(ids, allowMissingColumns=True).groupBy("doc_id")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
 def _listed(label: Column) -> Column:
     return F.array_join(F.sort_array(F.collect_set(label)), ",")
