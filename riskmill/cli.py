@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from riskmill.plans import (
+    deployment,
     evaluation,
     explanation,
     exploration,
@@ -27,7 +28,7 @@ from riskmill.streaming import jobs as streams
 
 JOB_MODULES = (
     *(ingestion, quality, exploration, features, sampling, modelling, tuning, training),
-    *(evaluation, explanation, scoring, monitoring, streams),
+    *(deployment, evaluation, explanation, scoring, monitoring, streams),
 )
 _OPTION_TYPES = {str: str, int: int, float: float, dict: json.loads}
 
@@ -83,10 +84,13 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--result", help="store the result in this new Parquet folder")
         command.add_argument("--rows", type=int, default=40, help="how many rows to show otherwise")
         for option in list(inspect.signature(job).parameters.values())[2:]:
+            flag = f"--{option.name.replace('_', '-')}"
+            if option.annotation is bool:
+                command.add_argument(flag, action="store_true")
             for kind, parse in _OPTION_TYPES.items():
                 if option.annotation in (kind, kind | None):
                     command.add_argument(
-                        f"--{option.name.replace('_', '-')}",
+                        flag,
                         type=parse,
                         default=argparse.SUPPRESS,
                         required=option.default is option.empty,

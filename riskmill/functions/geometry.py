@@ -62,7 +62,8 @@ class BoxTree:
 
     def within(self, queries: np.ndarray, reach: np.ndarray, power: int) -> np.ndarray:
         """Two rows of indices, query and leaf, for every leaf whose box a query can reach."""
-        rows, nodes, found = np.arange(len(queries)), np.zeros(len(queries), int), []
+        rows, nodes = np.arange(len(queries)), np.zeros(len(queries), int)
+        found = [np.empty((2, 0), int)]
         while len(rows):
             at, low, high = queries.take(rows, 0), self.low.take(nodes, 0), self.high.take(nodes, 0)
             gaps = at - np.minimum(np.maximum(at, low), high)
@@ -85,10 +86,15 @@ class Matches(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Tile:
-    """The points that one task searches."""
+    """The points that one task searches.
+
+    Only the leaves whose box lies within ``probe_share`` of a query's reach, as a distance, are
+    searched. At 1 that loses nothing.
+    """
 
     points: np.ndarray
     power: int
+    probe_share: float = 1.0
 
     def nearest(self, queries: np.ndarray, k: int, reach: np.ndarray | float = np.inf) -> Matches:
         """Each query's k nearest points within its reach; the earlier point wins a tie."""
@@ -110,10 +116,19 @@ class Tile:
         return BoxTree.fit(self.points, POINTS_PER_LEAF)
 
     def _candidates(self, queries: np.ndarray, reach: np.ndarray, k: int) -> np.ndarray:
-        """Two rows of indices, query and point, that include every pair of the result."""
-        reach = self._bounded(queries, reach, k)
+        """Two rows of indices, query and point, that include every pair of the result.
+
+        An unlimited query that finds fewer than k points nearby searches all of its reach.
+        """
+        bounded = self._bounded(queries, reach, k)
+        pairs = self._pairs_within(queries, bounded, self.probe_share**self.power)
+        is_short = np.isinf(reach) & (np.bincount(pairs[0], minlength=len(queries)) < k)
+        rows, points = self._pairs_within(queries[is_short], bounded[is_short], 1.0)
+        return np.hstack([pairs[:, ~is_short[pairs[0]]], [np.flatnonzero(is_short)[rows], points]])
+
+    def _pairs_within(self, queries: np.ndarray, reach: np.ndarray, probed: float) -> np.ndarray:
         pairs = [np.empty((2, 0), int)]
-        for leaf, rows in _by_leaf(*self._tree.within(queries, reach, self.power)):
+        for leaf, rows in _by_leaf(*self._tree.within(queries, reach * probed, self.power)):
             members = self._tree.order[slice(*self._tree.spans[leaf])]
             rough, error = _rough_lengths(queries[rows], self.points[members], self.power)
             hits = np.flatnonzero(rough <= (reach[rows] + error).astype(np.float32)[:, None])

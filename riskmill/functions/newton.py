@@ -4,7 +4,6 @@ Spark sums each problem's loss, gradient and Hessian; only these few numbers are
 About six passes reach the optimum to ten digits, where quasi-Newton solvers need dozens.
 """
 
-import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -12,9 +11,11 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_PASSES = 100
-MAX_SWEEPS = 1000
+MAX_SWEEPS = 10_000
 
-logger = logging.getLogger(__name__)
+
+class NotConvergedError(ArithmeticError):
+    """A fit ran out of steps before it reached its optimum."""
 
 
 class Expansion(NamedTuple):
@@ -86,13 +87,11 @@ def minimise[Key](
     """Advance all descents to their optima, calling ``expand`` once per pass for the open ones."""
     remaining = dict(descents)
     for _ in range(MAX_PASSES):
-        if not remaining:
-            return
-        found = expand({key: descent.weights for key, descent in remaining.items()})
-        remaining = {k: d for k, d in remaining.items() if not d.advance(found[k], tolerance)}
-    for key, descent in remaining.items():
-        logger.warning("Fit %s did not converge in %d passes.", key, MAX_PASSES)
-        descent.weights = descent.accepted
+        if remaining:
+            found = expand({key: descent.weights for key, descent in remaining.items()})
+            remaining = {k: d for k, d in remaining.items() if not d.advance(found[k], tolerance)}
+    if remaining:
+        raise NotConvergedError(f"Fits {list(remaining)} did not converge in {MAX_PASSES} passes.")
 
 
 def _solve_lasso(
@@ -107,7 +106,9 @@ def _solve_lasso(
         exact[active] = np.linalg.solve(
             curvature[np.ix_(active, active)], (pull - cost * np.sign(x))[active]
         )
-        signs_hold = np.all(cost * exact * x >= 0)
-        if signs_hold and np.all(np.abs(pull - curvature @ exact)[~active] <= cost[~active]):
-            return exact
-    return x
+        for found in (exact, x):
+            slope = pull - curvature @ found
+            excess = np.where(found != 0, abs(slope - cost * np.sign(found)), abs(slope) - cost)
+            if excess.max() <= 1e-10 * max(np.abs(pull).max(), 1):
+                return found
+    raise NotConvergedError(f"A lasso step did not converge in {MAX_SWEEPS} sweeps.")

@@ -54,6 +54,13 @@ def decimal_number(value: str) -> str:
     return f"IF({value} RLIKE {text(DECIMAL_NUMBER)}, try_cast({value} AS double), NULL)"
 
 
+def whole_number(value: str, kind: str) -> str:
+    """A ``decimal_number`` as an int or a bigint, exactly; null unless it is whole and fits."""
+    exact = f"try_cast({value} AS decimal(38, 18))"
+    is_whole = f"{exact} % 1 = 0 AND double({exact}) = {decimal_number(value)}"
+    return f"IF({is_whole}, try_cast({exact} AS {kind}), NULL)"
+
+
 def ratio(numerator: str, denominator: str) -> str:
     """A quotient that is 0 when the denominator is."""
     return f"coalesce(try_divide(double({numerator}), {denominator}), 0D)"

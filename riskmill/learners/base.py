@@ -1,6 +1,7 @@
 """What all learners and fitted models have in common."""
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, astuple, replace
 from functools import partial, reduce
 from itertools import batched, product
@@ -39,6 +40,14 @@ class Model:
         """The probability of label 1 for each row of a matrix, for use inside a task."""
         raise NotImplementedError(f"{type(self).__name__} can only score a whole DataFrame.")
 
+    def in_task(self) -> "Model | None":
+        """An equal model whose ``probability`` works, or None if only ``score`` can."""
+        return self
+
+    def storage(self) -> int | None:
+        """What identifies the large arrays of a bulky model, which other models may share."""
+        return None
+
     def sql(self) -> str | None:
         """The probability as SQL over ``features``, if the model is small enough to spell out."""
         return None
@@ -55,12 +64,18 @@ class Model:
 
     @classmethod
     def score_many(cls, training: TrainingSet, exams: Sequence[Exam]) -> DataFrame:
-        """``exam_no``, ``row_id``, ``label`` and ``score`` for all exams, dozens to a task."""
+        """``exam_no``, ``row_id``, ``label`` and ``score`` for all exams.
+
+        A task gets dozens of small models, or the bulky ones that share one set of arrays.
+        """
         schema = "exam_no int, row_id bigint, label int, score double"
-        by_subset = sorted(enumerate(exams), key=lambda numbered: astuple(numbered[1].subset))
+        by_storage = defaultdict(list)
+        for exam_no, exam in sorted(enumerate(exams), key=lambda pair: astuple(pair[1].subset)):
+            by_storage[exam.model.storage()].append((exam_no, exam))
         scores = (
             training.blocks.to_rows(partial(_score_block, dict(share)), schema)
-            for share in batched(by_subset, EXAMS_PER_TASK)
+            for sharing in by_storage.values()
+            for share in batched(sharing, EXAMS_PER_TASK)
         )
         return reduce(DataFrame.unionByName, scores)
 
@@ -77,6 +92,11 @@ class Learner:
         """One model per trial, sharing as much work between the trials as the method allows."""
         raise NotImplementedError
 
+    @property
+    def is_bulky(self) -> bool:
+        """Whether its models are so large that a search should hold one fold's at a time."""
+        return False
+
     def grid(self, **choices: Sequence) -> list["Learner"]:
         """Copies with every combination of the given settings, the last varying fastest."""
         return [
@@ -88,6 +108,19 @@ class Learner:
         return asdict(self)
 
 
+def fit_on_samples(
+    training: TrainingSet,
+    trials: Sequence[Trial],
+    fit: Callable[[TrainingSet, Sequence[Trial]], list[Model]],
+) -> list[Model]:
+    """Fit each trial on the sample that its learner's ``max_training_rows`` allows."""
+    models = {}
+    for bound in {learner.max_training_rows for learner, _ in trials}:
+        own = [trial for trial in trials if trial.learner.max_training_rows == bound]
+        models |= zip(own, fit(training.sample(bound), own))
+    return [models[trial] for trial in trials]
+
+
 def score_exams(training: TrainingSet, exams: Sequence[Exam]) -> DataFrame:
     """``Model.score_many`` for models of any one kind."""
     return type(exams[0].model).score_many(training, exams)

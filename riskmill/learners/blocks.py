@@ -7,7 +7,7 @@ sums up, and the models are updated from the total. The rows stay on the executo
 import gc
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, reduce
 from itertools import chain
 from typing import Any
@@ -73,6 +73,23 @@ class Blocks:
             gathered = sums.repartitionById(tasks, F.expr(f"int(source DIV {FAN_IN})"))
             sums = gathered.sortWithinPartitions("source")
 
+    def side_by_side(self, fit: Callable[[Block, Any], Any], jobs: Sequence) -> list:
+        """Run ``fit`` once per job, each in a task of its own with all rows as one block.
+
+        The rows are broadcast, so the caller must have checked that they are few.
+        """
+        spark = self._packed.sparkSession
+        parts = [pickle.loads(row.arrays) for row in self._packed.collect()]
+        whole = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        shared = spark.sparkContext.broadcast(whole)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            numbers = chain.from_iterable(batch["id"].to_pylist() for batch in batches)
+            return _pack(fit(shared.value, jobs[number]) for number in numbers)
+
+        results = spark.range(len(jobs), numPartitions=len(jobs)).mapInArrow(run, _PACKED)
+        return [pickle.loads(row.arrays) for row in results.collect()]
+
     def release(self) -> None:
         """Free the cache."""
         self._packed.unpersist()

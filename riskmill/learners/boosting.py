@@ -1,31 +1,31 @@
-"""Gradient-boosted trees on log loss, with Newton leaf values, from histograms of all rows.
+"""Gradient-boosted trees on log loss, with Newton leaf values, from histograms of the rows.
 
-Spark ML's booster needs a pass over the data for every level of every tree of every model, and has
-no penalty on leaf values. Two things cut the passes to about one per tree. Many models are boosted
-in the same passes. And growth is staggered: the pass that completes one tree also adds a level to
-each of the next few. Their upper splits thus see residuals that are a few trees old, while a
-tree's last splits and its leaf values always see all earlier trees.
+Every tree is finished before the next one is begun. Spark ML's booster does the same, but has no
+penalty on leaf values and takes its passes anew for every model. Here all candidates and folds of
+a search share each pass. A training set small enough to broadcast takes no passes at all: each
+model is then boosted by a task of its own, with the same result.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
 
 from riskmill.cohort import SEED
 from riskmill.functions.arrays import expit, scramble
-from riskmill.learners.base import Learner, Trial
+from riskmill.learners.base import Learner, Trial, fit_on_samples
 from riskmill.learners.binning import Bins
 from riskmill.learners.blocks import Block, Blocks, Sums
 from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.learners.trees import BoostedModel, complete_trees
 from riskmill.runtime import concurrent_map
 
-RUNS_PER_PASS = 36
-PASSES_PER_CHECKPOINT = 27
+BROADCAST_ROWS = 131_072
+RUNS_PER_PASS = 60
+TREES_PER_CHECKPOINT = 25
 MAX_CELLS_TO_COLLECT = 32_768
 
 
@@ -35,7 +35,7 @@ class Boosting(Learner):
 
     Each tree learns from a random ``row_share`` of the rows and each split chooses among a random
     ``feature_share`` of the features. A leaf needs ``min_leaf_weight``, the sum of p * (1 - p)
-    over its rows.
+    over its rows. With ``max_training_rows`` the model learns from ``TrainingSet.sample``.
     """
 
     trees: int = 100
@@ -45,30 +45,21 @@ class Boosting(Learner):
     feature_share: float = 1.0
     leaf_penalty: float = 0.0
     min_leaf_weight: float = 1.0
+    max_training_rows: int | None = None
     seed: int = SEED
 
     @classmethod
     def fit_many(cls, training: TrainingSet, trials: Sequence[Trial]) -> list[BoostedModel]:
-        """Trials that differ only in their number of trees share one run."""
-        keys = [(replace(learner, trees=0), subset) for learner, subset in trials]
-        longest = dict(sorted(zip(keys, trials), key=lambda entry: entry[1].learner.trees))
-        bins, sizes = training.bins, training.class_sizes([subset for _, subset in longest])
-        runs = {
-            key: _Run(*trial, class_sizes, bins)
-            for (key, trial), class_sizes in zip(longest.items(), sizes)
-        }
-        lanes = math.ceil(len(runs) / RUNS_PER_PASS)
-        dealt = (list(runs.values())[lane::lanes] for lane in range(lanes))
-        concurrent_map(training.spark, partial(_boost, training), dealt)
-        models = {key: run.model() for key, run in runs.items()}
-        return [
-            replace(models[key], trees=models[key].trees.first(learner.trees))
-            for key, (learner, _) in zip(keys, trials)
-        ]
+        return fit_on_samples(training, trials, _fit_together)
+
+    def drawn_features(self, tree_no: int, level: int, features: int) -> np.ndarray:
+        """For each node of a level, which of the features it may split on."""
+        places = np.random.default_rng([self.seed, tree_no, level]).random((2**level, features))
+        return places.argsort(axis=1) < max(1, round(self.feature_share * features))
 
 
 class _Level(NamedTuple):
-    """The splits chosen for the nodes of the growing trees, and the leaves below the deepest."""
+    """The splits chosen for the nodes of a level, and their children as leaves."""
 
     split: np.ndarray
     gain: np.ndarray
@@ -79,20 +70,42 @@ class _Level(NamedTuple):
 class _Rows:
     """The rows of a block that lie in a subset, shared by all models that learn from it."""
 
-    def __init__(self, block: Block, subset: Subset):
-        self.block, self.places = block, np.flatnonzero(subset.mask(block))
-        self.labels = block["label"][self.places]
+    def __init__(self, block: Block, bins: Bins, subset: Subset):
+        self.bins, self.places = bins, np.flatnonzero(subset.mask(block))
+        self.labels, self.draws = block["label"][self.places], block["draw"][self.places]
         self.codes = block["codes"].take(self.places, axis=1).astype(np.intp)
-        self.random_words = cache(partial(scramble, block["draw"][self.places]))
+
+    def moments(self, margins: np.ndarray, learner: Boosting, tree_no: int) -> np.ndarray:
+        """Residuals and their weights, as the parts of complex numbers so that one scatter adds up
+        both. They are 0 for the rows that the tree does not draw."""
+        probability = expit(margins)
+        moments = self.labels - probability + 1j * np.maximum(probability * (1 - probability), 1e-300)
+        if learner.row_share >= 1:
+            return moments
+        draws = scramble(self.draws, learner.seed << 32 | tree_no)
+        return moments * (draws < np.uint64(learner.row_share * 2**64))
+
+    def histograms(self, moments: np.ndarray, nodes: np.ndarray, level: int, depth: int) -> Sums:
+        """Per node and bin, the summed moments and, on the last level only, the drawn rows."""
+        cells, shape = (nodes * len(self.bins) + self.codes).ravel(), (2**level, len(self.bins))
+        sums = np.zeros(shape, complex)
+        np.add.at(sums.ravel(), cells, np.tile(moments, len(self.codes)))
+        if level < depth - 1:
+            return [sums, np.empty(0)]
+        is_drawn = np.tile(moments.imag > 0, len(self.codes))
+        return [sums, np.bincount(cells, is_drawn, sums.size).reshape(shape)]
+
+    def descend(self, nodes: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """Each row's node on the next level, given the splits of this one."""
+        cells = (self.bins.line[splits] * len(nodes)).take(nodes) + np.arange(len(nodes))
+        return 2 * nodes + (self.codes.take(cells) > splits.take(nodes))
 
 
 class _Step(NamedTuple):
     """What one pass needs to know about one model.
 
-    A tree is the bin of each split in level order, so node i has the children 2i + 1 and 2i + 2.
-    ``splits`` holds the finished trees that the rows' saved margins lack, one for each line of
-    ``leaf_values``, and then the growing ones, which are about to get the given ``levels``. Since
-    no two trees grow the same level, one tree-shaped histogram serves them all.
+    A tree is the bin of each split in level order. ``splits`` holds the finished trees that the
+    rows' saved margins lack, one for each line of ``leaf_values``, and then the growing one.
     """
 
     learner: Boosting
@@ -100,100 +113,40 @@ class _Step(NamedTuple):
     intercept: float
     splits: np.ndarray
     leaf_values: np.ndarray
-    levels: list[int]
-    pass_no: int
-
-    def follow(self, block: Block, saved: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-        """The rows' margins under all finished trees, and their leaves in the growing ones."""
-        leaves = _leaves(block, self.splits)
-        margins = np.zeros(len(block["label"])) + saved
-        for values, reached in zip(self.leaf_values, leaves):
+
+    def margins(self, block: Block, name: str) -> np.ndarray:
+        """The margins of a block's rows under all finished trees."""
+        margins = np.zeros(len(block["label"])) + block.get(name, self.intercept)
+        for values, reached in zip(self.leaf_values, _leaves(block, self.splits)):
             margins += values.take(reached)
-        return margins, leaves[len(self.leaf_values) :]
-
-    def histogram(self, rows: _Rows, saved: np.ndarray | float) -> np.ndarray:
-        """Sums per node and bin of the residuals and of their weights.
-
-        The two travel as the parts of one complex number, so that one scatter adds up both.
-        """
-        margins, leaves = self.follow(rows.block, saved)
-        probability = expit(self.intercept + margins.take(rows.places))
-        moments = rows.labels - probability + 1j * (probability * (1 - probability))
-        depth, bins = self.learner.depth, len(rows.block["beyond"])
-        sums = np.zeros((2**depth - 1) * bins, complex)
-        for level, reached in zip(self.levels, leaves):
-            nodes = (reached.take(rows.places) >> (depth - level)).astype(np.intp) + (2**level - 1)
-            drawn = self._subsampled(moments, rows, tree_no=self.pass_no - level)
-            first_cells = nodes * bins
-            for codes in rows.codes:
-                np.add.at(sums, first_cells + codes, drawn)
-        return sums.reshape(-1, bins)
-
-    def choose(self, histogram: np.ndarray, bins: Bins) -> _Level:
-        """Each node's best split, or the last bin, which splits nothing, if none gains."""
-        learner, nodes = self.learner, np.arange(len(histogram))
-        left, right = bins.sides(histogram)
-        gains = self._merit(left) + self._merit(right) - self._merit(left[:, -1:])
-        gains *= np.minimum(left.imag, right.imag) >= learner.min_leaf_weight
-        if learner.feature_share < 1:
-            random = np.random.default_rng([learner.seed, self.pass_no])
-            places = random.random((len(nodes), len(bins.firsts))).argsort(axis=1)
-            gains *= (places < max(1, round(learner.feature_share * places.shape[1])))[:, bins.line]
-        split = np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), len(bins) - 1)
-        children = np.column_stack([left[nodes, split], right[nodes, split]])
-        leaves = children[len(nodes) // 2 :].ravel()
-        values = learner.learning_rate * self._newton_step(leaves)
-        return _Level(split, gains[nodes, split], values, leaves.imag)
-
-    def _newton_step(self, sums: np.ndarray) -> np.ndarray:
-        return sums.real / np.maximum(sums.imag + self.learner.leaf_penalty, 1e-12)
-
-    def _merit(self, sums: np.ndarray) -> np.ndarray:
-        return sums.real * self._newton_step(sums)
-
-    def _subsampled(self, moments: np.ndarray, rows: _Rows, tree_no: int) -> np.ndarray:
-        """The moments with zeros for the rows that a tree does not draw."""
-        if self.learner.row_share >= 1:
-            return moments
-        draws = rows.random_words((self.learner.seed << 32) | tree_no)
-        return moments * (draws < np.uint64(self.learner.row_share * 2**64))
+        return margins
 
 
 class _Run:
-    """One model while it is being boosted. In pass p, tree t gets level p - t."""
+    """One model while it is being boosted."""
 
     def __init__(self, learner: Boosting, subset: Subset, class_sizes: np.ndarray, bins: Bins):
         self.learner, self.subset, self.bins = learner, subset, bins
         negatives, positives = np.log(np.maximum(class_sizes, 1e-6))
         self.intercept = float(positives - negatives)
-        self.passes = learner.trees + learner.depth - 1
         splits, leaves = (learner.trees, 2**learner.depth - 1), (learner.trees, 2**learner.depth)
         self.grown = _Level(
-            np.zeros(splits, int), np.zeros(splits), np.zeros(leaves), np.zeros(leaves)
+            np.zeros(splits, np.uint16), np.zeros(splits), np.zeros(leaves), np.zeros(leaves)
         )
 
-    def step(self, pass_no: int, saved_at: int) -> _Step:
-        """The work of a pass, given the pass before which the rows' margins were last saved."""
-        first, finished = (max(at - self.learner.depth + 1, 0) for at in (saved_at, pass_no))
-        return _Step(
-            self.learner,
-            self.subset,
-            self.intercept,
-            splits=self.grown.split[first : pass_no + 1].astype(np.uint16),
-            leaf_values=self.grown.leaf_value[first:finished],
-            levels=sorted(self._growing(pass_no), reverse=True),
-            pass_no=pass_no,
-        )
+    def step(self, tree_no: int, saved_at: int) -> _Step:
+        """The state of the run, given the tree before which the rows' margins were last saved."""
+        splits, values = self.grown.split, self.grown.leaf_value
+        unsaved = splits[saved_at : tree_no + 1], values[saved_at:tree_no]
+        return _Step(self.learner, self.subset, self.intercept, *unsaved)
 
-    def grow(self, pass_no: int, chosen: _Level) -> None:
-        """Take over the outcome of a pass."""
-        for level, tree_no in self._growing(pass_no).items():
-            nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
-            self.grown.split[tree_no, nodes] = chosen.split[nodes]
-            self.grown.gain[tree_no, nodes] = chosen.gain[nodes]
-            if level == self.learner.depth - 1:
-                self.grown.leaf_value[tree_no] = chosen.leaf_value
-                self.grown.leaf_cover[tree_no] = chosen.leaf_cover
+    def grow(self, tree_no: int, level: int, chosen: _Level) -> None:
+        """Take over the splits of a level."""
+        self.grown.split[tree_no, _nodes_of(level)] = chosen.split
+        self.grown.gain[tree_no, _nodes_of(level)] = chosen.gain
+        if level == self.learner.depth - 1:
+            self.grown.leaf_value[tree_no] = chosen.leaf_value
+            self.grown.leaf_cover[tree_no] = chosen.leaf_cover
 
     def model(self) -> BoostedModel:
         """The finished trees with their bins turned back into cuts."""
@@ -201,58 +154,127 @@ class _Run:
         trees = complete_trees(self.bins.feature[split], self.bins.cut[split], gain, value, cover)
         return BoostedModel(self.intercept, trees)
 
-    def _growing(self, pass_no: int) -> dict[int, int]:
-        levels = range(self.learner.depth)
-        return {
-            level: pass_no - level for level in levels if 0 <= pass_no - level < self.learner.trees
-        }
-
 
-def _boost(training: TrainingSet, runs: list[_Run]) -> None:
+def _fit_together(training: TrainingSet, trials: Sequence[Trial]) -> list[BoostedModel]:
+    """Trials that differ only in their number of trees share one run."""
+    keys = [(replace(learner, trees=0), subset) for learner, subset in trials]
+    longest = dict(sorted(zip(keys, trials), key=lambda entry: entry[1].learner.trees))
+    runs = sorted(longest.values(), key=lambda trial: -trial.learner.depth)
+    if training.size <= BROADCAST_ROWS:
+        models = training.blocks.side_by_side(partial(_boost_in_task, training.bins), runs)
+    else:
+        by_depth = groupby(runs, key=lambda trial: trial.learner.depth)
+        lanes = [lane for _, equals in by_depth for lane in batched(equals, RUNS_PER_PASS)]
+        models = sum(concurrent_map(training.spark, partial(_boost_in_passes, training), lanes), [])
+    full_length = dict(zip(runs, models))
+    return [
+        replace(model := full_length[longest[key]], trees=model.trees.first(learner.trees))
+        for key, (learner, _) in zip(keys, trials)
+    ]
+
+
+def _boost_in_task(bins: Bins, block: Block, trial: Trial) -> BoostedModel:
+    learner, rows = trial.learner, _Rows(bins.encode(block), bins, trial.subset)
+    run = _Run(*trial, np.bincount(rows.labels, minlength=2), bins)
+    margins = np.full(len(rows.labels), run.intercept)
+    for tree_no in range(learner.trees):
+        moments, nodes = rows.moments(margins, learner, tree_no), np.zeros(len(margins), np.intp)
+        for level in range(learner.depth):
+            sums = rows.histograms(moments, nodes, level, learner.depth)
+            run.grow(tree_no, level, chosen := _choose(*sums, bins, learner, tree_no, level))
+            nodes = rows.descend(nodes, chosen.split)
+        margins += chosen.leaf_value.take(nodes)
+    return run.model()
+
+
+def _boost_in_passes(training: TrainingSet, trials: Sequence[Trial]) -> list[BoostedModel]:
+    """Boost models of equal depth with one pass over the rows for each level of each tree."""
+    sizes = training.class_sizes([subset for _, subset in trials])
+    runs = [_Run(*trial, class_sizes, training.bins) for trial, class_sizes in zip(trials, sizes)]
     shared = blocks = training.binned_blocks
     saved_at = 0
     try:
-        for pass_no in range(max(run.passes for run in runs)):
-            active = {no: run for no, run in enumerate(runs) if pass_no < run.passes}
-            if pass_no - saved_at == PASSES_PER_CHECKPOINT:
-                steps = {no: run.step(pass_no, saved_at) for no, run in active.items()}
-                stale, blocks = blocks, blocks.map(partial(_save_margins, steps))
-                saved_at = pass_no
+        for tree_no in range(max(run.learner.trees for run in runs)):
+            active = {f"margins_{no}": r for no, r in enumerate(runs) if tree_no < r.learner.trees}
+            if tree_no - saved_at == TREES_PER_CHECKPOINT:
+                steps = {name: run.step(tree_no, saved_at) for name, run in active.items()}
+                stale, blocks, saved_at = blocks, blocks.map(partial(_save_margins, steps)), tree_no
                 if stale is not shared:
                     stale.release()
-            steps = {no: run.step(pass_no, saved_at) for no, run in active.items()}
-            levels = _next_levels(blocks, steps, training.bins)
-            for run, level in zip(active.values(), levels):
-                run.grow(pass_no, level)
+            for level in range(trials[0].learner.depth):
+                steps = {name: run.step(tree_no, saved_at) for name, run in active.items()}
+                chosen = _next_level(blocks, steps, training.bins, tree_no, level)
+                for run, own in zip(active.values(), chosen):
+                    run.grow(tree_no, level, own)
     finally:
         if blocks is not shared:
             blocks.release()
+    return [run.model() for run in runs]
 
 
-def _save_margins(steps: dict[int, _Step], block: Block) -> Block:
-    named = {f"margins_{no}": step for no, step in steps.items()}
-    return block | {name: named[name].follow(block, block.get(name, 0.0))[0] for name in named}
+def _save_margins(steps: dict[str, _Step], block: Block) -> Block:
+    return block | {name: step.margins(block, name) for name, step in steps.items()}
 
 
-def _next_levels(blocks: Blocks, steps: dict[int, _Step], bins: Bins) -> list[_Level]:
+def _next_level(
+    blocks: Blocks, steps: dict[str, _Step], bins: Bins, tree_no: int, level: int
+) -> list[_Level]:
     """One pass. Small histograms are collected, which saves the stage that would digest them."""
 
     def histograms(block: Block) -> Sums:
-        rows_in = cache(partial(_Rows, block))
-        return [
-            step.histogram(rows_in(step.subset), block.get(f"margins_{no}", 0.0))
-            for no, step in steps.items()
-        ]
+        rows_in, sums = cache(partial(_Rows, block, bins)), []
+        for name, step in steps.items():
+            rows = rows_in(step.subset)
+            nodes = np.zeros(len(rows.places), np.intp)
+            for above in range(level):
+                nodes = rows.descend(nodes, step.splits[-1, _nodes_of(above)])
+            moments = rows.moments(step.margins(block, name)[rows.places], step.learner, tree_no)
+            sums += rows.histograms(moments, nodes, level, step.learner.depth)
+        return sums
 
     def choose(sums: Sums) -> list[_Level]:
-        return [step.choose(histogram, bins) for step, histogram in zip(steps.values(), sums)]
+        return [
+            _choose(*own, bins, step.learner, tree_no, level)
+            for step, own in zip(steps.values(), batched(sums, 2))
+        ]
 
-    cells = sum(2**step.learner.depth for step in steps.values()) * len(bins)
-    if cells <= MAX_CELLS_TO_COLLECT:
+    if len(steps) * 2**level * len(bins) <= MAX_CELLS_TO_COLLECT:
         return choose(blocks.total(histograms))
     return blocks.total(histograms, choose)
 
 
+def _choose(
+    moments: np.ndarray, counts: np.ndarray, bins: Bins, learner: Boosting, tree_no: int, level: int
+) -> _Level:
+    """Each node's best split, or the last bin, which splits nothing, if none gains."""
+
+    def newton_step(sums: np.ndarray) -> np.ndarray:
+        return sums.real / np.maximum(sums.imag + learner.leaf_penalty, 1e-12)
+
+    def merit(sums: np.ndarray) -> np.ndarray:
+        return sums.real * newton_step(sums)
+
+    nodes, (left, right) = np.arange(len(moments)), bins.sides(moments)
+    gains = merit(left) + merit(right) - merit(left[:, -1:])
+    gains *= np.minimum(left.imag, right.imag) >= learner.min_leaf_weight
+    if learner.feature_share < 1:
+        gains *= learner.drawn_features(tree_no, level, len(bins.firsts))[:, bins.line]
+    # Splits that tie but for rounding are told apart by their order, however the rows were added.
+    best = (gains >= gains.max(axis=1, keepdims=True) * (1 - 1e-9)).argmax(axis=1)
+    split = np.where(gains[nodes, best] > 1e-9, best, len(bins) - 1)
+
+    def children(sides: Sequence[np.ndarray]) -> np.ndarray:
+        return np.column_stack([side[nodes, split] for side in sides]).ravel()
+
+    values = learner.learning_rate * newton_step(children((left, right)))
+    cover = children(bins.sides(counts)) if counts.size else counts
+    return _Level(split, gains[nodes, split], values, cover)
+
+
+def _nodes_of(level: int) -> slice:
+    return slice(2**level - 1, 2 ** (level + 1) - 1)
+
+
 def _leaves(block: Block, splits: np.ndarray) -> np.ndarray:
     """The leaf of each row in each tree. A node's rows are a bit set, split by bitwise and."""
     beyond, size = block["beyond"], len(block["label"])

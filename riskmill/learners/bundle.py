@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from riskmill.functions.scalar import has_null, number, rounded, text_list
@@ -14,6 +13,7 @@ from riskmill.operators.preparation import Preparation
 
 RISK_LABELS = ("Low Risk", "High Risk")
 RISK_COLUMNS = ("chd_probability", "chd_prediction", "risk_label")
+RISK_SCHEMA = "chd_probability double, chd_prediction int, risk_label string"
 REPORTED_DECIMALS = 4
 
 
@@ -32,11 +32,6 @@ class Bundle:
         """The same bundle deciding at another threshold; None keeps its own."""
         return self if threshold is None else replace(self, threshold=threshold)
 
-    def probability(self, features: np.ndarray) -> np.ndarray:
-        """The calibrated probability of each row of a prepared matrix, for use inside a task."""
-        raw = self.model.probability(features)
-        return self.platt(raw) if self.platt else raw
-
     def score(
         self, frame: DataFrame, output: str = "probability", absent_inputs: str | None = None
     ) -> DataFrame:

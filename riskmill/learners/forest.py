@@ -12,17 +12,14 @@ import numpy as np
 
 from riskmill.cohort import SEED
 from riskmill.functions.arrays import scramble
-from riskmill.learners.base import Learner, Model, Trial
+from riskmill.learners.base import Learner, Model, Trial, fit_on_samples
 from riskmill.learners.forest_growth import TreeSpec, grow_trees
 from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.learners.trees import Trees, as_shares
 from riskmill.runtime import concurrent_map
 
 UNLIMITED_DEPTH = 64
-
-# A model is sent to every executor, so it must not grow with the data. Where the depth would allow
-# more leaves than this, leaves are made large enough to stay within it.
-MAX_LEAVES_PER_TREE = 8192
+BULKY_DEPTH = 12
 
 MIN_TREES_PER_LANE = 50
 MAX_TREES_PER_LANE = 500
@@ -37,6 +34,9 @@ class ForestModel(Model):
     def probability(self, features: np.ndarray) -> np.ndarray:
         return self.trees.total(features) / len(self.trees.roots)
 
+    def storage(self) -> int:
+        return id(self.trees.cut)
+
     def importances(self, width: int) -> np.ndarray:
         return as_shares(as_shares(self.trees.gains(width)).sum(axis=0))
 
@@ -55,42 +55,48 @@ class _Series(NamedTuple):
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """Gini trees on bootstrap samples; a split chooses among √n of the n features."""
+    """Gini trees on bootstrap samples; a split chooses among √n of the n features.
+
+    A deep tree grows with its rows, and a model is sent to every executor. So give a deep forest
+    ``max_training_rows``; it then learns from ``TrainingSet.sample``.
+    """
 
     trees: int = 100
     depth: int = 10
     min_split: int = 2
     min_leaf: int = 1
+    max_training_rows: int | None = None
     seed: int = SEED
 
     @classmethod
     def fit_many(cls, training: TrainingSet, trials: Sequence[Trial]) -> list[ForestModel]:
-        """A tree that several trials need is grown once, to the greatest depth among them."""
-        forests = [(learner, learner.series(subset, training.size)) for learner, subset in trials]
-        depths, lengths = defaultdict(int), defaultdict(int)
-        for learner, series in forests:
-            lengths[series] = max(lengths[series], learner.trees)
-            for spec in series.first(learner.trees):
-                depths[spec] = max(depths[spec], learner.depth)
-        grown = _grow_side_by_side(training, depths)
-        root_of = dict(zip(depths, grown.roots))
-
-        @cache
-        def pruned(series: _Series, depth: int, min_split: int) -> Trees:
-            roots = np.array([root_of[spec] for spec in series.first(lengths[series])])
-            return replace(grown, roots=roots).pruned(depth, min_split)
-
-        return [
-            ForestModel(pruned(series, learner.depth, learner.min_split).first(learner.trees))
-            for learner, series in forests
-        ]
-
-    def series(self, subset: Subset, rows: int) -> _Series:
-        """The sequence of trees that this forest is the beginning of."""
-        min_leaf = self.min_leaf
-        if 2**self.depth > MAX_LEAVES_PER_TREE:
-            min_leaf = max(min_leaf, math.ceil(rows / MAX_LEAVES_PER_TREE))
-        return _Series(subset, min_leaf, self.seed)
+        return fit_on_samples(training, trials, _fit_together)
+
+    @property
+    def is_bulky(self) -> bool:
+        return self.depth >= BULKY_DEPTH
+
+
+def _fit_together(training: TrainingSet, trials: Sequence[Trial]) -> list[ForestModel]:
+    """A tree that several trials need is grown once, to the greatest depth among them."""
+    forests = [(own, _Series(subset, own.min_leaf, own.seed)) for own, subset in trials]
+    depths, lengths = defaultdict(int), defaultdict(int)
+    for learner, series in forests:
+        lengths[series] = max(lengths[series], learner.trees)
+        for spec in series.first(learner.trees):
+            depths[spec] = max(depths[spec], learner.depth)
+    grown = _grow_side_by_side(training, depths)
+    root_of = dict(zip(depths, grown.roots))
+
+    @cache
+    def pruned(series: _Series, depth: int, min_split: int) -> Trees:
+        roots = np.array([root_of[spec] for spec in series.first(lengths[series])])
+        return replace(grown, roots=roots).pruned(depth, min_split)
+
+    return [
+        ForestModel(pruned(series, learner.depth, learner.min_split).first(learner.trees))
+        for learner, series in forests
+    ]
 
 
 def _grow_side_by_side(training: TrainingSet, depths: dict[TreeSpec, int]) -> Trees:

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from riskmill.functions.arrays import to_matrix
+from riskmill.functions.geometry import Tile
 from riskmill.functions.scalar import has_null
 from riskmill.learners.base import Exam, Learner, Model, Trial
 from riskmill.learners.training_set import TrainingSet
 from riskmill.operators.frames import derive, fan_out, project, summarise
-from riskmill.operators.neighbours import nearest_neighbours
+from riskmill.operators.neighbours import POWERS, Tiling, nearest_neighbours, without_surplus_copies
 from riskmill.runtime import concurrent_map, materialize
 
 
@@ -48,6 +51,23 @@ class NearestNeighbours(Learner):
         }[self.weights]
 
 
+@dataclass(frozen=True, eq=False)
+class TileModel(Model):
+    """A ``NeighbourModel`` with so few rows that every task can hold them."""
+
+    settings: NearestNeighbours
+    tile: Tile
+    labels: np.ndarray
+
+    def probability(self, features: np.ndarray) -> np.ndarray:
+        query, point, distance, rank = self.tile.nearest(np.nan_to_num(features), self.settings.k)
+        weights = np.ones(len(query))
+        if self.settings.weights == "distance":
+            has_twin = distance[rank == 1][query] == 0
+            weights = np.divide(1, distance, out=1.0 * (distance == 0), where=~has_twin)
+        return np.bincount(query, weights * self.labels[point]) / np.bincount(query, weights)
+
+
 @dataclass(frozen=True, eq=False)
 class NeighbourModel(Model):
     """The training rows themselves, kept as a distributed table; scoring is a join with them."""
@@ -55,6 +75,13 @@ class NeighbourModel(Model):
     settings: NearestNeighbours
     points: DataFrame
 
+    def in_task(self) -> TileModel | None:
+        if not 0 < self.points.count() <= Tiling().broadcast_points:
+            return None
+        points = without_surplus_copies(self.points, self.settings.k).toArrow().sort_by("point_id")
+        tile = Tile(to_matrix(points["features"]), POWERS[self.settings.metric])
+        return TileModel(self.settings, tile, points["label"].to_numpy())
+
     def score(self, frame: DataFrame, output: str = "probability") -> DataFrame:
         keyed = materialize(derive(frame, query_id="monotonically_increasing_id()"))
         queries = keyed.where(f"NOT {has_null('features')}")

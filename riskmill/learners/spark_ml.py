@@ -23,6 +23,9 @@ class SparkMlModel(Model):
 
     fitted: PipelineModel
 
+    def in_task(self) -> None:
+        return None
+
     def score(self, frame: DataFrame, output: str = "probability") -> DataFrame:
         scored = self.fitted.transform(frame.withColumn("vector", array_to_vector("features")))
         return scored.select(*frame.columns, vector_to_array("class_shares")[1].alias(output))

@@ -27,6 +27,10 @@ class StackedModel(Model):
         scores = np.column_stack([base.probability(features) for base in self.bases])
         return expit(scores @ self.blend[:-1] + self.blend[-1])
 
+    def in_task(self) -> "StackedModel | None":
+        bases = [base.in_task() for base in self.bases]
+        return StackedModel(bases, self.blend) if all(bases) else None
+
     def score(self, frame: DataFrame, output: str = "probability") -> DataFrame:
         columns = _base_columns(len(self.bases))
         return self.score_with_bases(frame, columns, output).drop(*columns)

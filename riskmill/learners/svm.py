@@ -7,7 +7,7 @@ from functools import cache, partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from riskmill.functions.newton import Descent
+from riskmill.functions.newton import Descent, NotConvergedError
 from riskmill.learners.base import Learner, Model, Trial
 from riskmill.learners.linear import Loss, linear_sql, minimise_losses
 from riskmill.learners.training_set import Subset, TrainingSet
@@ -15,7 +15,6 @@ from riskmill.operators.calibration import Platt
 from riskmill.operators.frames import derive, derive_from_features
 from riskmill.operators.splitting import lowest_draws
 
-LANDMARKS = 200
 SOFTNESS_STEPS = tuple(0.8 / 4**step for step in range(8))
 MAX_DUALITY_GAP = 0.004
 
@@ -33,7 +32,7 @@ class RadialMap:
     whitening: np.ndarray
 
     @classmethod
-    def fit(cls, training: TrainingSet, gamma: float | None, size: int = LANDMARKS) -> "RadialMap":
+    def fit(cls, training: TrainingSet, gamma: float | None, size: int) -> "RadialMap":
         """Use random rows as landmarks. Without a gamma, 1 over the total variance is taken."""
         gamma = gamma or 1 / _total_variance(training)
         drawn = lowest_draws(training.rows, "draw", size, training.size)
@@ -89,17 +88,19 @@ class SupportVector(Learner):
 
     The hinge is rounded off so that Newton steps apply (Chapelle, 2007), and is sharpened until
     the duality gap shows that the true objective is within ``MAX_DUALITY_GAP`` of its minimum.
+    The radial kernel is approximated from ``landmarks`` random rows.
     """
 
     c_value: float = 1.0
     kernel: str = "rbf"
     gamma: float | None = None
+    landmarks: int = 200
 
     @classmethod
     def fit_many(cls, training: TrainingSet, trials: Sequence[Trial]) -> list[SupportVectorModel]:
         learners, subsets = zip(*trials)
-        kernel_maps = {"linear": lambda _: None, "rbf": cache(partial(RadialMap.fit, training))}
-        radials = [kernel_maps[learner.kernel](learner.gamma) for learner in learners]
+        kernel_maps = {"linear": lambda *_: None, "rbf": cache(partial(RadialMap.fit, training))}
+        radials = [kernel_maps[own.kernel](own.gamma, own.landmarks) for own in learners]
         hinges = list(map(_balanced_hinge, subsets, training.class_sizes(subsets), radials))
         descents = []
         for learner, radial in zip(learners, radials):
@@ -131,7 +132,13 @@ def _minimise_hinges(training: TrainingSet, hinges: list[Loss], descents: list[D
             descent.objective = np.inf
         softened = [hinge._replace(softness=softness) for hinge, _ in remaining]
         minimise_losses(training, softened, [descent for _, descent in remaining], tolerance=1e-4)
-        remaining = [(h, d) for h, d in remaining if d.slack > MAX_DUALITY_GAP * d.objective]
+        remaining = [
+            (hinge, descent)
+            for hinge, descent in remaining
+            if descent.slack > MAX_DUALITY_GAP * max(descent.objective, 1)
+        ]
+    if remaining:
+        raise NotConvergedError("A support-vector fit did not close its duality gap.")
 
 
 def _total_variance(training: TrainingSet) -> float:

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 
 from riskmill.cohort import SEED
 from riskmill.functions.arrays import to_matrix
-from riskmill.functions.scalar import number, random_fraction
-from riskmill.learners.binning import Bins
+from riskmill.functions.scalar import number, random_bits, random_fraction
+from riskmill.learners.binning import BINS_PER_FEATURE, Bins
 from riskmill.learners.blocks import Block, Blocks
 from riskmill.operators.frames import derive, project, summarise
+from riskmill.operators.quantiles import order_statistics
 from riskmill.operators.splitting import FOLDS
-from riskmill.runtime import concurrently, parallelism
+from riskmill.runtime import concurrently, materialize, parallelism
 
 MIN_ROWS_PER_TASK = 12_000
 MAX_ROWS_PER_TASK = 1_000_000
@@ -64,11 +65,18 @@ class TrainingSet:
     ``rows`` has ``row_id``, a 0/1 ``label`` and ``features`` without nulls, named by
     ``feature_names``. Cross-validation also needs ``fold_no``. Oversampled sets instead have
     ``is_synthetic`` and ``source_folds``, with one bit set for each fold that a row comes from.
+    Trees choose among at most ``bins_per_feature`` cuts of each feature.
     """
 
-    def __init__(self, rows: DataFrame, feature_names: Sequence[str], folds: int = FOLDS):
+    def __init__(
+        self,
+        rows: DataFrame,
+        feature_names: Sequence[str],
+        folds: int = FOLDS,
+        bins_per_feature: int = BINS_PER_FEATURE,
+    ):
         self.spark = rows.sparkSession
-        self.feature_names = list(feature_names)
+        self.feature_names, self.bins_per_feature = list(feature_names), bins_per_feature
         self.folds = range(folds)
         own_fold = "shiftleft(1L, fold_no)" if "fold_no" in rows.columns else "0L"
         defaults = {"is_synthetic": "false", "source_folds": own_fold}
@@ -88,6 +96,8 @@ class TrainingSet:
         for cached in self._cached.values():
             if isinstance(cached, Blocks):
                 cached.release()
+            elif isinstance(cached, TrainingSet):
+                cached.__exit__(*error)
 
     @property
     def has_both_classes(self) -> bool:
@@ -120,7 +130,7 @@ class TrainingSet:
     @property
     def bins(self) -> Bins:
         """The candidate cuts for decision trees. The blocks are packed meanwhile."""
-        steps = (lambda: Bins.fit(self.rows), lambda: self.blocks)
+        steps = (lambda: Bins.fit(self.rows, self.bins_per_feature), lambda: self.blocks)
         return self._once("bins", lambda: concurrently(self.spark, *steps)[0])
 
     @property
@@ -128,6 +138,28 @@ class TrainingSet:
         """``blocks`` with the rows' bins in place of their features."""
         return self._once("binned", lambda: self.blocks.map(self.bins.encode))
 
+    def sample(self, max_rows: int | None) -> "TrainingSet":
+        """At most ``max_rows`` of the rows, or all for None, with the classes in proportion.
+
+        The rows with the lowest hashes of their ids are drawn, so reruns agree.
+        """
+        if max_rows is None or self.size <= max_rows:
+            return self
+
+        def draw() -> TrainingSet:
+            ticket = random_bits(SEED, "sample", "is_synthetic", "row_id")
+            quota = f"n * CAST({max_rows} AS decimal(19)) DIV {self.size}"
+            lasts = order_statistics(project(self.rows, "label", value=ticket), ["label"], [quota])
+            rules = [
+                f"label = {label} AND {ticket} <= {last}L"
+                for (label,), (_, (last,)) in lasts.items()
+                if last is not None
+            ]
+            rows = materialize(self.rows.where(" OR ".join(rules) or "false"))
+            return TrainingSet(rows, self.feature_names, len(self.folds), self.bins_per_feature)
+
+        return self._once(f"sample of {max_rows}", draw)
+
     def class_sizes(self, subsets: Sequence[Subset]) -> list[np.ndarray]:
         """The number of rows with label 0 and with label 1 in each subset."""
         return self.blocks.total(

@@ -19,7 +19,7 @@ class Trees:
     """Trees whose nodes share one numbering.
 
     A row goes to a node's first child if its ``feature`` is at most ``cut``. A leaf is its own
-    child and has a ``value``. ``cover`` is the weight of the training rows that reached a node and
+    child and has a ``value``. ``cover`` is the number of training rows that reached a node and
     ``gain`` is what its split achieved.
     """
 
@@ -85,6 +85,16 @@ class Trees:
             total += self.value.take(leaves)
         return total
 
+    def expected_total(self) -> float:
+        """The sum of the trees' mean leaf values, with both children weighted by their cover."""
+        total, chances = 0.0, np.ones(len(self.roots))
+        for nodes in self.levels():
+            ends = self.is_leaf(nodes)
+            total += chances[ends] @ self.value[nodes[ends]]
+            shares = as_shares(self.cover[self.children[nodes[~ends]]].astype(float))
+            chances = (chances[~ends, None] * shares).ravel()
+        return float(total)
+
     def sql(self, node: int) -> str:
         """The leaf value reached from a node, as SQL over ``features``."""
         if self.is_leaf(node):
@@ -147,10 +157,10 @@ def complete_trees(
 
     return Trees(
         roots=roots,
-        feature=by_node(feature),
+        feature=by_node(feature).astype(np.int16),
         cut=by_node(cut),
-        children=(roots[:, None, None] + children).reshape(-1, 2),
+        children=(roots[:, None, None] + children).reshape(-1, 2).astype(np.int32),
         value=np.pad(value, [(0, 0), (leaves - 1, 0)]).ravel(),
-        cover=np.hstack(covers).ravel().astype(np.float32),
+        cover=np.hstack(covers).ravel(),
         gain=by_node(gain).astype(np.float32),
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import batched, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from riskmill.functions.arrays import expit
 from riskmill.functions.newton import Descent, Expansion, minimise, prior_weights
 from riskmill.functions.scalar import number, sigmoid, text
-from riskmill.operators.frames import derive, project, summarise
+from riskmill.operators.frames import derive, parameter_table, project, summarise
+from riskmill.operators.joins import attach
+from riskmill.runtime import materialize
 
-MAX_GROUPS = 10_000
+GROUPS_PER_FIT = 200
 
 
 @dataclass(frozen=True)
@@ -48,8 +50,14 @@ def fit_platt(predictions: DataFrame) -> Platt | None:
 
 def calibrate_groups(fit_on: DataFrame, apply_to: DataFrame, key: str) -> DataFrame:
     """Fit a Platt map per group and add its numbers and ``calibrated_score`` to other rows."""
-    weights = weights_by_group(fit_score_blends(fit_on, key, ["score"]), key)
-    mapped = derive(apply_to, platt_intercept=f"{weights}[1]", platt_slope=f"{weights}[0]")
+    fitted = fit_score_blends(fit_on, key, ["score"])
+    maps = parameter_table(
+        fit_on.sparkSession,
+        ({key: name, "platt_slope": a, "platt_intercept": b} for name, (a, b) in fitted.items()),
+        f"{key} string, platt_intercept double, platt_slope double",
+    )
+    mapped = attach(apply_to, maps, [key], ", ".join(apply_to.columns), "left", len(fitted))
+    mapped = mapped.select(*apply_to.columns, "platt_intercept", "platt_slope")
     return derive(mapped, calibrated_score=sigmoid("platt_intercept + platt_slope * score"))
 
 
@@ -57,14 +65,20 @@ def fit_score_blends(rows: DataFrame, key: str, scores: Sequence[str]) -> dict[s
     """Per group, a logistic regression of ``label`` on a few score columns.
 
     Returns the slopes followed by the intercept, minimising summed log loss plus half the squared
-    slopes. All groups share each Newton step, which is one aggregation. Groups that lack a class
-    have no optimum and are left out.
+    slopes. The input is read once. Groups are fitted in batches that share each Newton step, which
+    is one aggregation. Groups that lack a class have no optimum and are left out.
     """
-    rows = project(rows, "label", *scores, blend=f"string({key})")
+    rows = materialize(project(rows, "label", *scores, blend=f"string({key})"))
     rates = summarise(rows, ["blend"], rate="avg(label)").where("rate > 0 AND rate < 1")
-    event_rates = dict(rates.take(MAX_GROUPS + 1))
-    if len(event_rates) > MAX_GROUPS:
-        raise ValueError(f"{key} has more than {MAX_GROUPS} groups to calibrate.")
+    blends = {}
+    for batch in batched(rates.collect(), GROUPS_PER_FIT):
+        blends |= _fit_blends(rows, scores, dict(batch))
+    return blends
+
+
+def _fit_blends(
+    rows: DataFrame, scores: Sequence[str], event_rates: dict[str, float]
+) -> dict[str, list[float]]:
     terms = [*scores, "1D"]
     pairs = list(combinations_with_replacement(terms, 2))
 

@@ -3,20 +3,26 @@
 from pyspark.sql import DataFrame
 
 from riskmill.functions.scalar import text
-from riskmill.operators.frames import derive, fan_out, project, report_rank
+from riskmill.operators.frames import derive, fan_out, project, report_rank, summarise
 from riskmill.operators.metrics import CELLS, HEADLINE_RATES, rates
 from riskmill.operators.ranking import over
-from riskmill.operators.roc import roc_auc
+from riskmill.operators.roc import CLASS_COUNTS, tallied_roc_auc
 from riskmill.operators.thresholds import TUNING_PERCENTS, scan_thresholds, threshold_counts
+from riskmill.runtime import materialize
 
 MODEL = ["model_name"]
 HEADLINE_METRICS = (*HEADLINE_RATES, "roc_auc")
 
 
-def rank_models(predictions: DataFrame) -> DataFrame:
+def score_tally(predictions: DataFrame, *keys: str) -> DataFrame:
+    """The class counts by model, ``keys`` and score, stored after a single scan."""
+    return materialize(summarise(predictions, [*MODEL, *keys, "score"], **CLASS_COUNTS))
+
+
+def rank_models(tally: DataFrame) -> DataFrame:
     """Each model's ``roc_auc`` and ``model_rank``: highest area first, then by name."""
     return project(
-        roc_auc(predictions, MODEL),
+        tallied_roc_auc(tally, MODEL),
         *MODEL,
         "roc_auc",
         model_rank=report_rank("roc_auc DESC NULLS LAST, model_name"),
@@ -25,7 +31,7 @@ def rank_models(predictions: DataFrame) -> DataFrame:
 
 def top_models(predictions: DataFrame, count: int) -> list[str]:
     """The names of the best models, best first."""
-    best = rank_models(predictions).where(f"model_rank <= {count}").collect()
+    best = rank_models(score_tally(predictions)).where(f"model_rank <= {count}").collect()
     return [row.model_name for row in sorted(best, key=lambda row: row.model_rank)]
 
 
@@ -40,14 +46,15 @@ def tuned_test_counts(predictions: DataFrame, keys: list[str] = MODEL) -> DataFr
 
 def comparison_table(predictions: DataFrame) -> DataFrame:
     """Test metrics of every model at its tuned threshold. Test rows never affect a threshold."""
+    tally = score_tally(predictions.where("split_name IN ('val', 'test')"), "split_name")
     measured = project(
-        tuned_test_counts(predictions),
+        tuned_test_counts(tally),
         *MODEL,
         "threshold",
         test_rows=" + ".join(CELLS),
         **rates(*HEADLINE_RATES),
     )
-    return measured.join(rank_models(predictions.where("split_name = 'test'")), MODEL)
+    return measured.join(rank_models(tally.where("split_name = 'test'")), MODEL)
 
 
 def leaderboard(comparison: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from riskmill.operators.frames import derive, parameter_table, summarise
 from riskmill.runtime import materialize, shuffle_width
 
 BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 << 20
 BUCKETS_PER_TASK = 8
 
 
@@ -21,16 +22,19 @@ def attach(
     how: str = "inner",
     lookup_rows: int | None = None,
 ) -> DataFrame:
-    """Give every row the columns of its key's row in ``lookup``, whose rows must be narrow.
+    """Give every row the columns of its key's row in ``lookup``.
 
-    The lookup is counted first, unless ``lookup_rows`` is known. A small one is broadcast, so that
-    ``frame`` is not shuffled at all. A large one is joined by a shuffle, which is salted by the
-    expression ``salt_by``; leave that out only where no key can be frequent.
+    The lookup's rows and bytes are measured first, unless its rows are narrow and their number is
+    given as ``lookup_rows``. A small one is broadcast, so that ``frame`` is not shuffled at all. A
+    large one is joined by a shuffle, which is salted by the expression ``salt_by``; leave that out
+    only where no key can be frequent.
     """
+    lookup_bytes = 0
     if lookup_rows is None:
         lookup = materialize(lookup)
-        lookup_rows = lookup.count()
-    if lookup_rows <= BROADCAST_ROWS:
+        as_text = "coalesce(sum(octet_length(string(struct(*)))), 0)"
+        lookup_rows, lookup_bytes = lookup.selectExpr("count(*)", as_text).first()
+    if lookup_rows <= BROADCAST_ROWS and lookup_bytes <= BROADCAST_BYTES:
         return frame.join(F.broadcast(lookup), list(keys), how)
     if salt_by is None:
         return frame.join(lookup.hint("merge"), list(keys), how)

@@ -47,13 +47,16 @@ def confusion_counts(
     weight: str = "1",
 ) -> DataFrame:
     """Each group's confusion matrix, with ``positive`` the condition for predicting label 1."""
+    return summarise(predictions, keys, **confusion_cells(positive, weight))
+
+
+def confusion_cells(positive: str, weight: str = "1") -> dict[str, str]:
+    """The aggregates behind ``confusion_counts``."""
 
     def cell(predicted: bool, label: int) -> str:
         return f"coalesce(sum(IF(({positive}) = {predicted} AND label = {label}, {weight}, 0)), 0)"
 
-    return summarise(
-        predictions, keys, tp=cell(True, 1), fp=cell(True, 0), fn=cell(False, 1), tn=cell(False, 0)
-    )
+    return {"tp": cell(True, 1), "fp": cell(True, 0), "fn": cell(False, 1), "tn": cell(False, 0)}
 
 
 def screening_metrics(counts: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def class_report(counts: DataFrame, keys: Sequence[str], class_names: Sequence[s
     total = "(tp + fp + fn + tn)"
     macro = {name: f"({negative[name]} + {positive[name]}) / 2" for name in negative}
     weighted = {
-        name: f"({negative[name]} * (tn + fp) + {positive[name]} * (tp + fn)) / {total}"
+        name: ratio(f"{negative[name]} * (tn + fp) + {positive[name]} * (tp + fn)", total)
         for name in negative
     }
     lines = (

@@ -1,4 +1,4 @@
-"""An exact k-nearest-neighbour join that never compares all pairs.
+"""A k-nearest-neighbour join, exact unless asked otherwise, that never compares all pairs.
 
 The points are counted first. Few enough are broadcast, and every query is answered where it lies.
 
@@ -26,6 +26,9 @@ from riskmill.runtime import concurrently, materialize, parallelism, ship_packag
 
 POWERS = {"manhattan": 1, "euclidean": 2}
 
+# For jobs that need only about the nearest points: the share of its reach that a query probes.
+APPROXIMATE = {"manhattan": 0.5, "euclidean": 0.7}
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -45,38 +48,53 @@ def nearest_neighbours(
     k: int,
     metric: str = "euclidean",
     tiling: Tiling = Tiling(),
+    probe_share: float = 1.0,
 ) -> DataFrame:
     """Each query's k nearest points, or all points if there are fewer; ties go to the lower id.
 
     ``queries`` has a unique ``query_id`` and ``features``. ``points`` has ``point_id``,
     ``features`` and any columns to pass on. The result has ``query_id``, ``distance``, the
     points' columns other than ``features``, and ``neighbour_rank`` from 1.
+
+    With a ``probe_share`` below 1, at any table size, a query visits only the cells within that
+    share of its k-th distance. It still gets k points at their true distances, and any point that
+    it misses is at least that share of the k-th distance away.
     """
     ship_package(points.sparkSession)
     queries = queries.select("query_id", "features")
-    # Of equal points only the k lowest ids can ever be chosen, however many copies there are.
-    # They are recognised by 128 bits of hash, which sort far faster than arrays do.
-    hashes = {"hash_a": "xxhash64(1, features)", "hash_b": "xxhash64(2, features)"}
-    thinned = _first_rows(derive(points, **hashes), list(hashes), "point_id", k)
-    thinned = thinned.select(points.columns)
+    thinned = without_surplus_copies(points, k)
+    power = POWERS[metric]
     if points.count() <= tiling.broadcast_points:
-        return _broadcast_search(queries, thinned, k, POWERS[metric])
-    return _TiledSearch(materialize(thinned), k, POWERS[metric], tiling).nearest(queries)
+        return _broadcast_search(queries, thinned, k, power, probe_share)
+    return _TiledSearch(materialize(thinned), k, power, probe_share, tiling).nearest(queries)
 
 
-def nearest_others(rows: DataFrame, row_id: str, k: int, tiling: Tiling = Tiling()) -> DataFrame:
+def nearest_others(
+    rows: DataFrame, row_id: str, k: int, tiling: Tiling = Tiling(), probe_share: float = 1.0
+) -> DataFrame:
     """``nearest_neighbours`` of a table within itself. A row is never its own neighbour."""
     queries = project(rows, "features", query_id=row_id)
     points = project(rows, "features", point_id=row_id)
-    found = nearest_neighbours(queries, points, k + 1, tiling=tiling)
+    found = nearest_neighbours(queries, points, k + 1, tiling=tiling, probe_share=probe_share)
     return _first_rows(found.where("point_id != query_id"), ["query_id"], "distance, point_id", k)
 
 
-def _broadcast_search(queries: DataFrame, points: DataFrame, k: int, power: int) -> DataFrame:
+def without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+    """Of equal points only the k with the lowest ids, since no other can ever be chosen.
+
+    They are recognised by 128 bits of hash, which sort far faster than arrays do.
+    """
+    hashes = {"hash_a": "xxhash64(1, features)", "hash_b": "xxhash64(2, features)"}
+    return _first_rows(derive(points, **hashes), list(hashes), "point_id", k).select(points.columns)
+
+
+def _broadcast_search(
+    queries: DataFrame, points: DataFrame, k: int, power: int, probe_share: float
+) -> DataFrame:
     shared = points.sparkSession.sparkContext.broadcast(points.toArrow().sort_by("point_id"))
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = Tile(to_matrix(shared.value["features"]), power)
+        tile = Tile(to_matrix(shared.value["features"]), power, probe_share)
         for batch in batches:
             matches = tile.nearest(to_matrix(batch["features"]), k)
             found = _matched(shared.value, matches)
@@ -92,9 +110,9 @@ def _broadcast_search(queries: DataFrame, points: DataFrame, k: int, power: int)
 class _TiledSearch:
     """The points dealt into tiles, and the two steps of a search over them."""
 
-    def __init__(self, points: DataFrame, k: int, power: int, tiling: Tiling):
+    def __init__(self, points: DataFrame, k: int, power: int, probe_share: float, tiling: Tiling):
         self.points, self.k, self.power, self.tiling = points, k, power, tiling
-        self.spark = points.sparkSession
+        self.spark, self.probe_share = points.sparkSession, probe_share
         count = points.count()
         even_share = count // (2 * parallelism(self.spark))
         tile_size = min(max(even_share, tiling.min_points), tiling.max_points)
@@ -119,11 +137,11 @@ class _TiledSearch:
         located, tree = concurrently(
             self.spark, lambda: self._located(queries, "query_id"), self._measured_tree
         )
-        power = self.power
+        power, probed = self.power, self.probe_share**self.power
 
         @F.arrow_udf("array<bigint>")
         def cells_within(features: pa.Array, reach: pa.Array) -> pa.Array:
-            rows, cells = tree.within(to_matrix(features), reach.to_numpy(), power)
+            rows, cells = tree.within(to_matrix(features), reach.to_numpy() * probed, power)
             return to_lists(cells[rows.argsort()], np.bincount(rows, minlength=len(features)))
 
         found = self._visit(derive(located, reach="double('inf')"), located.columns)

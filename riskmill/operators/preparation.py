@@ -10,7 +10,7 @@ from riskmill.functions.clinical import DUMMY_FEATURES, FEATURES, feature_formul
 from riskmill.functions.scalar import clip, compiled_apart, text
 from riskmill.operators.frames import parameter_table, project
 from riskmill.operators.selection import judge_features
-from riskmill.operators.transforms import Imputer, Standardizer, Winsorizer
+from riskmill.operators.transforms import Imputer, Standardizer, Winsorizer, fit_clipped_scales
 from riskmill.runtime import concurrently
 
 PREPARATION_SCHEMA = """feature string, fill_value double, lower_fence double, upper_fence double,
@@ -32,7 +32,7 @@ class Preparation:
 
     @classmethod
     def fit(cls, training: DataFrame, unfenced: Sequence[str] = DUMMY_FEATURES) -> "Preparation":
-        """Learn from training rows only.
+        """Learn from training rows only, in one scan for the gaps and two side by side for the rest.
 
         Fences and the selection both look at unclipped values. A flag that fewer than a quarter of
         the rows have is therefore kept but clipped to a constant, unless it is named in
@@ -40,13 +40,14 @@ class Preparation:
         """
         imputer = Imputer.fit(training, MEDIAN_FILLED, MODE_FILLED)
         derived = derive_features(imputer.apply(training))
-        winsorizer, decisions = concurrently(
+        (winsorizer, standardizer), decisions = concurrently(
             training.sparkSession,
-            lambda: Winsorizer.fit(derived, [name for name in FEATURES if name not in unfenced]),
+            lambda: fit_clipped_scales(derived, FEATURES, unfenced),
             lambda: judge_features(derived, FEATURES),
         )
         kept = [judged.feature for judged in decisions if judged.decision == "keep"]
-        return cls(imputer, winsorizer, Standardizer.fit(winsorizer.apply(derived), kept))
+        scales = {name: standardizer.scales[name] for name in kept}
+        return cls(imputer, winsorizer, Standardizer(scales))
 
     @property
     def features(self) -> list[str]:
@@ -75,9 +76,9 @@ class Preparation:
         widened = project(frame, "*", **derived)
         return project(widened, *frame.columns, features=compiled_apart(vector))
 
-    def feature_columns(self) -> dict[str, str]:
-        """Every feature as SQL over the ``features`` array; null for those that are not kept."""
-        places = {name: f"features[{place}]" for place, name in enumerate(self.features)}
+    def feature_columns(self, array: str = "features") -> dict[str, str]:
+        """Every feature as SQL over an array in vector order; null for those that are not kept."""
+        places = {name: f"{array}[{place}]" for place, name in enumerate(self.features)}
         return {name: places.get(name, "double(NULL)") for name in FEATURES}
 
     def to_table(self, spark: SparkSession) -> DataFrame:

@@ -5,6 +5,8 @@ counts values per histogram cell, and the next pass zooms into the cells that ho
 Measurements recorded to four digits or so are settled by the first pass, and any 64-bit values
 by at most a handful. Results are collected, so the groups must be few: columns or classes.
 ``ranking.grouped_quantiles`` serves any number of groups.
+
+Where the values have a column ``copies``, a row stands for that many equal values.
 """
 
 from collections.abc import Sequence
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from riskmill.functions.scalar import number
 from riskmill.operators.frames import derive, numbered_values, parameter_table, project, summarise
+from riskmill.runtime import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
@@ -89,6 +92,15 @@ def exact_quantiles(
     }
 
 
+def value_tally(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``copies`` of each ``value`` by the column's ``place``, stored after a single scan.
+
+    Measurements repeat, so it is far smaller than the frame, and serves any number of statistics.
+    """
+    values = numbered_values(frame, columns)
+    return materialize(summarise(values, ["place", "value"], copies="count(*)"))
+
+
 def column_quantiles(
     frame: DataFrame, columns: Sequence[str], levels: Sequence[float]
 ) -> dict[str, list[float]]:
@@ -116,7 +128,8 @@ def _first_cell(values: DataFrame) -> str:
 
 def _count_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = f"PARTITION BY {', '.join(keys)}"
-    cells = summarise(values, [*keys, "cell"], size="count(*)", low="min(value)", high="max(value)")
+    size = "sum(copies)" if "copies" in values.columns else "count(*)"
+    cells = summarise(values, [*keys, "cell"], size=size, low="min(value)", high="max(value)")
     return project(
         cells,
         "*",
@@ -141,7 +154,7 @@ def _zoom(values: DataFrame, keys: Sequence[str], cells: Sequence[Row]) -> DataF
         ", ".join(f"{name} {kind}" for name, kind in columns.items()),
     )
     inside = (
-        project(values, *keys, "value", first_cell=_first_cell(values))
+        derive(values, first_cell=_first_cell(values))
         .join(F.broadcast(ranges), [*keys, "first_cell"])
         .where("value BETWEEN range_low AND range_high")
     )

@@ -12,6 +12,18 @@ AREA = "try_divide(wins, double(positives) * negatives)"
 _TIED_WINS = "0.5D * positives * negatives"
 
 
+def class_counts(predictions: DataFrame) -> dict[str, str]:
+    """Aggregates that count the classes, in single predictions or in a tally of them."""
+    is_tally = CLASS_COUNTS.keys() <= set(predictions.columns)
+    return {name: f"sum({name})" for name in CLASS_COUNTS} if is_tally else CLASS_COUNTS
+
+
+def tallied_roc_auc(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``roc_auc`` from one row of class counts per group and score."""
+    slices = count_wins(Slicing.fit(tally, "score").apply(tally), [*keys, "slice_no"], "score")
+    return project(count_wins(slices, keys, "slice_no", "wins"), *keys, *CLASS_COUNTS, roc_auc=AREA)
+
+
 def roc_auc(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The share of positive-negative pairs that the positive wins, ties counting half.
 

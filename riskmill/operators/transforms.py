@@ -10,11 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from riskmill.functions.scalar import clip, indicator, number, text, varies
-from riskmill.operators.frames import derive, fan_out, numbered_values, summarise, summarise_values
-from riskmill.operators.quantiles import FENCE_FACTOR, column_quantiles, fences
-from riskmill.runtime import concurrently
-
-MAX_CATEGORIES = 100_000
+from riskmill.operators.frames import derive, fan_out, project, summarise, summarise_values
+from riskmill.operators.joins import attach
+from riskmill.operators.quantiles import (
+    FENCE_FACTOR,
+    column_quantiles,
+    exact_quantiles,
+    fences,
+    value_tally,
+)
+from riskmill.operators.ranking import running_totals
+from riskmill.runtime import concurrently, materialize
 
 
 @dataclass(frozen=True)
@@ -26,12 +32,16 @@ class Imputer:
     @classmethod
     def fit(cls, frame: DataFrame, medians: Sequence[str], modes: Sequence[str] = ()) -> "Imputer":
         """Learn exact medians, and modes with the smallest value winning ties."""
+        columns = [*medians, *modes]
+        tally = value_tally(frame, columns)
+        mode = "min(struct(-copies, value)).value"
         middle, frequent = concurrently(
             frame.sparkSession,
-            lambda: column_quantiles(frame, medians, [0.5]),
-            lambda: _modes(frame, modes),
+            lambda: exact_quantiles(tally.where(f"place < {len(medians)}"), ["place"], [0.5]),
+            summarise(tally.where(f"place >= {len(medians)}"), ["place"], mode=mode).collect,
         )
-        return cls({name: median for name, (median,) in middle.items()} | frequent)
+        found = {place: median for (place,), (median,) in middle.items()} | dict(frequent)
+        return cls({columns[place]: found[place] for place in sorted(found)})
 
     def filled(self) -> dict[str, str]:
         """Each fitted column with its gaps filled, as SQL."""
@@ -95,6 +105,29 @@ class Standardizer:
         return _replace_present(frame, {name: self.scaled(name, name) for name in self.scales})
 
 
+def fit_clipped_scales(
+    frame: DataFrame, columns: Sequence[str], unfenced: Sequence[str] = ()
+) -> tuple[Winsorizer, Standardizer]:
+    """A ``Winsorizer``, and a ``Standardizer`` of the clipped values, from a single scan."""
+    tally = value_tally(frame, columns)
+    quartiles = sorted(exact_quantiles(tally, ["place"], [0.25, 0.75]).items())
+    limits = {columns[place]: fences(*found) for (place,), found in quartiles}
+    winsorizer = Winsorizer({name: limits[name] for name in limits if name not in unfenced})
+    choices = ", ".join(clip("value", *winsorizer.limits(name)) for name in columns)
+    # Values are measured from their lower quartile, so that large ones lose no precision.
+    origins = {place: q1 for (place,), (q1, _) in quartiles}
+    origin = f"array({', '.join(number(origins.get(p)) for p in range(len(columns)))})[place]"
+    mean, square = (f"sum(copies * pow(value - origin, {k})) / sum(copies)" for k in (1, 2))
+    moments = summarise(
+        derive(tally, value=f"array({choices})[place]", origin=origin),
+        ["place"],
+        center=f"IF({varies('value')}, min(origin) + {mean}, min(value))",
+        spread=f"IF({varies('value')}, sqrt({square} - pow({mean}, 2)), 1D)",
+    )
+    found = {columns[place]: (center, spread) for place, center, spread in moments.collect()}
+    return winsorizer, Standardizer({name: found.get(name, (None, 1.0)) for name in columns})
+
+
 @dataclass(frozen=True)
 class OneHotEncoder:
     """The categories of text columns that get an indicator each, in code point order."""
@@ -105,11 +138,9 @@ class OneHotEncoder:
     def fit(
         cls, frame: DataFrame, columns: Sequence[str], drop_first: bool = True
     ) -> "OneHotEncoder":
-        """Learn the distinct values, and refuse columns that are free text."""
+        """Learn the distinct values. For more than a schema can hold, use ``one_hot_code``."""
         values = fan_out(frame, [], ({"name": text(name), "value": name} for name in columns))
-        found = values.where("value IS NOT NULL").distinct().take(MAX_CATEGORIES + 1)
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"{list(columns)} hold more than {MAX_CATEGORIES} categories.")
+        found = values.where("value IS NOT NULL").distinct().collect()
         return cls(
             {
                 name: sorted(row.value for row in found if row.name == name)[int(drop_first) :]
@@ -126,22 +157,20 @@ class OneHotEncoder:
         }
         return derive(frame, **indicators).drop(*self.categories)
 
-    def code(self, name: str) -> str:
-        """A column's indicators as one string of zeros and ones, as SQL."""
-        values = self.categories[name]
-        if not values:
-            return "''"
-        place = f"array_position(array({', '.join(map(text, values))}), {name})"
-        zeros = f"repeat('0', {len(values)})"
-        return f"IF({place} > 0, overlay({zeros} PLACING '1' FROM int({place})), {zeros})"
-
-
-def _modes(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    if not columns:
-        return {}
-    tally = summarise(numbered_values(frame, columns), ["place", "value"], size="count(*)")
-    modes = summarise(tally, ["place"], mode="min(struct(-size, value)).value")
-    return {columns[place]: mode for place, mode in sorted(modes.collect())}
+
+def one_hot_code(frame: DataFrame, fit_on: DataFrame, name: str, row_id: str) -> DataFrame:
+    """Replace a text column with ``<name>_code``: its indicators as a string of zeros and ones.
+
+    The categories are the values in ``fit_on`` in code point order, without the first. They are
+    ranked in a table and joined, so there may be any number of them.
+    """
+    in_order = fit_on.select(name).dropna().distinct().orderBy(name)
+    sliced = materialize(derive(in_order, slice_no="spark_partition_id()", unit="1L"))
+    places = project(running_totals(sliced, [], name, ["unit"]), name, place="int(unit_before)")
+    zeros = f"repeat('0', {max(sliced.count() - 1, 0)})"
+    code = f"IF(place > 0, overlay({zeros} PLACING '1' FROM place), {zeros})"
+    placed = attach(frame, places, [name], salt_by=row_id, how="left")
+    return derive(placed, **{f"{name}_code": code}).drop(name, "place")
 
 
 def _replace_present(frame: DataFrame, expressions: dict[str, str]) -> DataFrame:

@@ -7,7 +7,7 @@ from riskmill.functions import clinical
 from riskmill.functions.scalar import count_true, finite
 from riskmill.operators import correlation, preparation, selection
 from riskmill.operators.frames import derive, parameter_table, project
-from riskmill.operators.transforms import Imputer, OneHotEncoder, Standardizer, Winsorizer
+from riskmill.operators.transforms import Imputer, Standardizer, Winsorizer, one_hot_code
 from riskmill.runtime import output_folder
 from riskmill.sources import tables
 from riskmill.sources.bundles import current_bundle
@@ -29,9 +29,10 @@ def power_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screenings' text inputs as indicators of the cohort's categories, the first left out."""
-    encoder = OneHotEncoder.fit(tables.patients(spark, data_dir), TEXT_INPUTS)
-    codes = {f"{name}_code": encoder.code(name) for name in TEXT_INPUTS}
-    return project(tables.screenings(spark, data_dir, TEXT_INPUTS), "screening_id", **codes)
+    encoded = tables.screenings(spark, data_dir, TEXT_INPUTS)
+    for name in TEXT_INPUTS:
+        encoded = one_hot_code(encoded, tables.patients(spark, data_dir), name, "screening_id")
+    return encoded
 
 
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.cohort import INPUT_TYPES, INPUTS, LABEL, RECORD_COLUMNS
 from riskmill.operators import validation
-from riskmill.operators.frames import derive, missing_as_null, project
-from riskmill.operators.ranking import row_numbers
+from riskmill.operators.frames import derive, missing_as_null, summarise
 from riskmill.runtime import materialize, output_folder
 from riskmill.sources import requests, uploads
 from riskmill.sources.files import read_lines
-from riskmill.sources.sinks import write_tables
+from riskmill.sources.sinks import exists, write_table, write_tables
 from riskmill.sources.tables import logged_requests, read_table, table_path, uploaded_lines
 
 
@@ -32,16 +31,26 @@ def load_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def import_cohort(spark: SparkSession, data_dir: str, *, csv_path: str) -> DataFrame:
-    """Create a data folder's ``patients`` table from CSV files; returns the unreadable lines.
+    """Turn CSV exports into a data folder's ``patients`` table, with one row per patient id.
 
-    Patients are numbered in file and line order. An existing table is an error, never replaced.
+    Headers may be in snake case or camel case. A patient's last readable line counts, by file name
+    and then position. The other lines that cannot be read go to ``import_quarantine``. A rerun
+    replaces an earlier import, but a table that was not imported is an error, never replaced.
     """
-    parsed = materialize(uploads.parse_lines(read_lines(spark, csv_path), uploads.CAMEL_CASE))
-    numbered = row_numbers(parsed.where("reason IS NULL"), "file_id", "line_no")
-    types = INPUT_TYPES | {LABEL: "int"}
-    typed = {name: f"try_cast({name} AS {kind})" for name, kind in types.items()}
-    project(numbered, patient_id="row_no", **typed).write.parquet(table_path(data_dir, "patients"))
-    return parsed.where("reason IS NOT NULL").select("file_path", "line_no", "line_text", "reason")
+    table, quarantine = (table_path(data_dir, name) for name in ("patients", "import_quarantine"))
+    if exists(spark, table) and not exists(spark, quarantine):
+        raise FileExistsError(f"{table} was not made by an import; choose another data folder.")
+    types = {"id": "bigint", **INPUT_TYPES, LABEL: "int"}
+    parsed = uploads.parse_lines(read_lines(spark, csv_path), loose_names=True, types=types)
+    reason = "coalesce(reason, IF(id IS NULL, 'the patient id is missing', NULL))"
+    judged = materialize(derive(parsed, reason=reason))
+    last_line = f"max(struct(file_path, line_no, {', '.join(RECORD_COLUMNS)}))"
+    patients = summarise(judged.where("reason IS NULL"), ["id"], line=last_line).selectExpr(
+        "id AS patient_id", *(f"line.{name}" for name in RECORD_COLUMNS)
+    )
+    bad = judged.where("reason IS NOT NULL").select("file_path", "line_no", "line_text", "reason")
+    write_table(bad, quarantine)
+    return write_table(patients, table)
 
 
 def parse_api_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,18 +70,18 @@ def validate_screenings(
     """Check each screening; write the ``valid`` ones with defaults and ``quarantine`` the rest."""
     rules = record_rules(spark, data_dir)
     delivered = read_table(spark, data_dir, "screenings")
-    cleaned = missing_as_null(derive(delivered, original="struct(*)"))
-    checked = validation.check_records(cleaned, rules)
-    valid = checked.where("is_valid").select(*delivered.columns, "defaults_used")
-    invalid = checked.where("NOT is_valid").select("original.*", "failed_fields", "defaults_used")
+    cleaned = missing_as_null(derive(delivered.distinct(), original="struct(*)"))
+    verdict = ["screening_id", "is_valid", "failed_fields", "defaults_used"]
+    checked = validation.check_records(cleaned, rules).select("original.*", *verdict[1:])
+    checked = materialize(checked)
+    valid = missing_as_null(checked.where("is_valid")).drop("is_valid", "failed_fields")
     outputs = {
-        "valid": lambda: validation.apply_defaults(valid.distinct(), rules),
-        "quarantine": invalid.distinct,
+        "valid": lambda: validation.apply_defaults(valid, rules),
+        "quarantine": lambda: checked.where("NOT is_valid").drop("is_valid"),
     }
     stored = write_tables(spark, output_folder(spark, "validation", output_dir), outputs)
     passed = derive(stored["valid"], is_valid="true", failed_fields="''")
     failed = derive(stored["quarantine"], is_valid="false")
-    verdict = ["screening_id", "is_valid", "failed_fields", "defaults_used"]
     return passed.select(verdict).unionByName(failed.select(verdict))
 
 

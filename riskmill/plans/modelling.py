@@ -7,16 +7,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.cohort import IS_COMPLETE
-from riskmill.functions.scalar import text
+from riskmill.functions.scalar import number, text
 from riskmill.learners.adaboost import AdaBoost, fit_stumps
 from riskmill.learners.base import Learner, Model, Trial
 from riskmill.learners.bayes import NaiveBayes
-from riskmill.learners.catalog import GRADIENT_BOOSTING, REGULARIZED_BOOSTING, UNTUNED
+from riskmill.learners.catalog import (
+    GRADIENT_BOOSTING,
+    REGULARIZED_BOOSTING,
+    UNTUNED,
+    UNTUNED_STACK,
+)
 from riskmill.learners.forest import RandomForest
 from riskmill.learners.knn import NearestNeighbours
 from riskmill.learners.linear import Logistic
 from riskmill.learners.modelling_data import as_training_rows
-from riskmill.learners.stacking import Stacking
 from riskmill.learners.svm import SupportVector
 from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.operators.frames import derive, parameter_table, project, report_rank, summarise
@@ -46,12 +50,16 @@ def cohort_training_set(
 
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each screening's risk according to a ridge-penalised logistic regression."""
-    return _score_screenings(spark, data_dir, lambda rows: Logistic().fit(rows).score)
+    return _score_screenings(
+        spark, data_dir, lambda rows: Logistic().fit(rows).score, needs_both_classes=True
+    )
 
 
 def naive_bayes_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each screening's risk according to Gaussian naive Bayes."""
-    return _score_screenings(spark, data_dir, lambda rows: NaiveBayes().fit(rows).score)
+    return _score_screenings(
+        spark, data_dir, lambda rows: NaiveBayes().fit(rows).score, needs_both_classes=True
+    )
 
 
 def random_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +90,10 @@ def kernel_svm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stacking_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each screening's risk according to three base models, and according to their blend."""
     columns = ["logistic_probability", "naive_bayes_probability", "adaboost_probability"]
-    stack = Stacking((Logistic(), NaiveBayes(), AdaBoost()))
     return _score_screenings(
         spark,
         data_dir,
-        lambda rows: partial(stack.fit(rows).score_with_bases, columns=columns),
+        lambda rows: partial(UNTUNED_STACK.fit(rows).score_with_bases, columns=columns),
         [*columns, "probability"],
         with_folds=True,
     )
@@ -177,15 +184,21 @@ def _score_screenings(
     fit: Callable[[TrainingSet], Scorer],
     outputs: Sequence[str] = ("probability",),
     with_folds: bool = False,
+    needs_both_classes: bool = False,
 ) -> DataFrame:
-    """One row per complete screening, or none if the cohort lacks a class.
+    """One row per complete screening.
 
+    A cohort of one class predicts that class for all, or gives no rows if ``needs_both_classes``.
     Redeliveries are removed after scoring, when a row is down to its id and a few numbers.
     """
     delivered = tables.deliveries(spark, data_dir).where(IS_COMPLETE)
     with cohort_training_set(spark, data_dir, with_folds) as (preparation, training):
-        if not training.has_both_classes:
+        if needs_both_classes and not training.has_both_classes:
             return project(delivered.limit(0), "screening_id", **dict.fromkeys(outputs, "0D"))
+        if training.size and not training.has_both_classes:
+            label = training.positives / training.size
+            values = {name: number(2 * label - 1 if name == "margin" else label) for name in outputs}
+            return project(delivered, "screening_id", **values).distinct()
         score = fit(training)
     scored = score(preparation.apply(delivered))
     return scored.select("screening_id", *outputs).dropDuplicates(["screening_id"])

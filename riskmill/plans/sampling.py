@@ -7,9 +7,9 @@ from riskmill.learners.modelling_data import ModellingData, as_training_rows
 from riskmill.learners.shapley import BACKGROUND_ROWS
 from riskmill.operators import oversampling, splitting
 from riskmill.operators.frames import project, report_rank, summarise
-from riskmill.operators.neighbours import nearest_neighbours, nearest_others
+from riskmill.operators.neighbours import APPROXIMATE, nearest_neighbours, nearest_others
 from riskmill.operators.preparation import Preparation
-from riskmill.runtime import concurrently, output_folder
+from riskmill.runtime import concurrently, materialize, output_folder
 from riskmill.sources import tables
 from riskmill.sources.sinks import write_table
 
@@ -19,7 +19,7 @@ def prepared_cohort(spark: SparkSession, data_dir: str) -> tuple[Preparation, Da
     patients = tables.training_patients(spark, data_dir)
     preparation = Preparation.fit(patients)
     rows = as_training_rows(preparation, patients)
-    return preparation, rows.select("row_id", "label", "features")
+    return preparation, materialize(rows.select("row_id", "label", "features"))
 
 
 def prepare_training_set(
@@ -101,15 +101,16 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_patients(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Each screening's most similar patients by Manhattan distance. The search is exact."""
+    """About the k patients most similar to each screening, by Manhattan distance."""
     return nearest_patients(spark, data_dir, k, "manhattan").selectExpr(
         "query_id AS screening_id", "neighbour_rank", "point_id AS patient_id", "distance"
     )
 
 
 def nearest_patients(spark: SparkSession, data_dir: str, k: int, metric: str) -> DataFrame:
-    """``nearest_neighbours`` of the complete screenings among the training patients."""
+    """Approximate ``nearest_neighbours`` of the complete screenings among the training patients."""
     preparation, rows = prepared_cohort(spark, data_dir)
     screenings = preparation.apply(tables.screenings(spark, data_dir).where(IS_COMPLETE))
     queries = screenings.withColumnRenamed("screening_id", "query_id")
-    return nearest_neighbours(queries, rows.withColumnRenamed("row_id", "point_id"), k, metric)
+    points = rows.withColumnRenamed("row_id", "point_id")
+    return nearest_neighbours(queries, points, k, metric, probe_share=APPROXIMATE[metric])

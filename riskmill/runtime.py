@@ -1,5 +1,6 @@
 """The Spark session, the cluster's shared folder and concurrent job submission."""
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -32,6 +33,7 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+logger = logging.getLogger(__name__)
 _setup_lock = threading.Lock()
 
 
@@ -75,8 +77,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, job: str, requested: str | None = None) -> str:
-    """Where a job writes: the requested folder, or a new one inside the shared folder."""
-    return str(requested or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}")
+    """Where a job writes: the requested folder, or a new one in the shared folder, which is logged."""
+    if requested:
+        return str(requested)
+    folder = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    logger.warning("No output_dir was given; writing to %s", folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Saving and loading bundles as rows of a Parquet table.
+"""A store of bundles: a Parquet table with one row each, of which the latest is current.
 
-The table's own columns state logistic models (``weight``) and imported boosted ones
-(``tree_nodes``). Any other model is described by the extra JSON column ``model_state``, with its
-large parts in a subfolder. Nothing is pickled, so loading a bundle never runs code from it.
+The table's own columns state logistic models (``weight``) and boosted ones (``tree_nodes``). Any
+other model is described by the extra JSON column ``model_state``, with its large parts in a
+subfolder of its own. Nothing is pickled, so loading a bundle never runs code from it.
+
+Saving only ever adds files, and adds the row last. A save that fails leaves the store as it was.
 """
 
 import json
 import time
+from collections.abc import Iterator
 from dataclasses import asdict
 
 import numpy as np
@@ -23,13 +26,12 @@ from riskmill.operators.metrics import DEFAULT_THRESHOLD
 from riskmill.operators.preparation import Preparation
 from riskmill.operators.transforms import Imputer, Standardizer, Winsorizer
 from riskmill.sources.model_state import from_state, to_state
-from riskmill.sources.sinks import write_table
 from riskmill.sources.tables import SCHEMAS, table_path
 
-BUNDLE_SCHEMA = f"{SCHEMAS['model_bundles']}, model_state string"
-MAX_BUNDLES = 200
+# A copied row names in ``origin`` the store that holds its attachments.
+BUNDLE_SCHEMA = f"{SCHEMAS['model_bundles']}, model_state string, origin string"
 
-# The underscore hides this subfolder from readers of the bundle row.
+# The underscore hides this subfolder from readers of the bundle rows.
 ATTACHMENTS = "_attachments"
 
 
@@ -37,9 +39,19 @@ class BundleNotFoundError(FileNotFoundError):
     """There is no saved model to score with."""
 
 
-def current_bundle(spark: SparkSession, data_dir: str, model_name: str | None = None) -> Bundle:
-    """The latest bundle of a data folder's ``model_bundles`` table."""
-    return load_bundle(spark, table_path(data_dir, "model_bundles"), model_name)
+def store_path(data_dir: str, bundle_path: str | None = None) -> str:
+    """The store at ``bundle_path``, or else a data folder's ``model_bundles`` table."""
+    return str(bundle_path or table_path(data_dir, "model_bundles"))
+
+
+def current_bundle(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str | None = None,
+    bundle_path: str | None = None,
+) -> Bundle:
+    """``load_bundle`` from the ``store_path``."""
+    return load_bundle(spark, store_path(data_dir, bundle_path), model_name)
 
 
 def load_bundle(spark: SparkSession, path: str, model_name: str | None = None) -> Bundle:
@@ -49,24 +61,35 @@ def load_bundle(spark: SparkSession, path: str, model_name: str | None = None) -
         saved = saved.where(saved.model_name == model_name)
     latest = _latest_first(saved).first()
     if latest is None:
-        raise BundleNotFoundError(f"{path} holds no {model_name or 'model'} bundle.")
+        raise _not_found(path, model_name)
     return _from_row(spark, path, latest)
 
 
-def load_bundles(spark: SparkSession, path: str) -> list[Bundle]:
-    """All bundles at a path, the latest first."""
-    rows = _latest_first(_read(spark, path)).take(MAX_BUNDLES + 1)
-    if not rows:
-        raise BundleNotFoundError(f"{path} holds no model bundle.")
-    if len(rows) > MAX_BUNDLES:
-        raise ValueError(f"{path} holds more than {MAX_BUNDLES} bundles; load them one by one.")
-    return [_from_row(spark, path, row) for row in rows]
+def load_bundles(spark: SparkSession, path: str) -> Iterator[Bundle]:
+    """All bundles at a path, the latest first, each loaded only when it is asked for."""
+    if highest_id(spark, path) is None:
+        raise _not_found(path)
+    rows = _latest_first(_read(spark, path)).toLocalIterator()
+    return (_from_row(spark, path, row) for row in rows)
+
+
+def highest_id(spark: SparkSession, path: str) -> int | None:
+    """The highest ``bundle_id`` at a path; None for an empty or absent store."""
+    return _read(spark, path).agg(F.max("bundle_id")).first()[0]
+
+
+def copy_bundles(spark: SparkSession, source: str, target: str) -> None:
+    """Add to one store, unchanged, the bundles of another whose ids it lacks."""
+    lacking = _read(spark, source).join(_read(spark, target), "bundle_id", "left_anti")
+    origin = F.when(F.col("model_state").isNotNull(), F.coalesce("origin", F.lit(source)))
+    lacking.withColumn("origin", origin).write.parquet(target, mode="append")
 
 
 def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
-    """Write a bundle to a folder, in place of any earlier one."""
+    """Add a bundle to a store, or start one, as its current bundle."""
     preparation, model = bundle.preparation, bundle.model
     is_linear = isinstance(model, LogisticModel)
+    is_boosted = isinstance(model, BoostedModel) and len(model.trees.roots) > 0
     features = [
         {
             "feature": name,
@@ -81,34 +104,38 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
         "bundle_id": time.time_ns() // 1000 if bundle.bundle_id is None else bundle.bundle_id,
         "model_name": bundle.model_name,
         "threshold": bundle.threshold,
-        "intercept": model.intercept if is_linear else 0.0,
+        "intercept": model.intercept if is_linear or is_boosted else 0.0,
         "fill_values": [{"field_name": name, "fill_value": value} for name, value in fills],
         "features": features,
-        "tree_nodes": [],
+        "tree_nodes": list(_tree_nodes(model.trees, preparation.features)) if is_boosted else [],
     }
     if bundle.platt:
         row |= {f"platt_{name}": value for name, value in asdict(bundle.platt).items()}
-    attachments = {}
-    state = None if is_linear else json.dumps(to_state(model, spark, attachments))
-    stored = parameter_table(spark, [row], BUNDLE_SCHEMA).withColumns(
-        {"saved_at": F.current_timestamp(), "model_state": F.lit(state).cast("string")}
-    )
-    write_table(stored, path)
-    for name, write in attachments.items():
-        write(f"{path}/{ATTACHMENTS}/{name}")
+    if not (is_linear or is_boosted):
+        state = to_state(model, spark, f"{path}/{ATTACHMENTS}")
+        row["model_state"] = json.dumps(state)
+    latest = _read(spark, path).agg(F.max(F.unix_micros("saved_at"))).first()[0] or 0
+    saved_at = F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(latest + 1)))
+    stored = parameter_table(spark, [row], BUNDLE_SCHEMA).withColumn("saved_at", saved_at)
+    stored.write.parquet(path, mode="append")
 
 
 def _latest_first(saved: DataFrame) -> DataFrame:
     return saved.orderBy(F.desc("saved_at"), F.desc("bundle_id"))
 
 
+def _not_found(path: str, model_name: str | None = None) -> BundleNotFoundError:
+    kind = model_name or "model"
+    return BundleNotFoundError(f"No {kind} bundle at {path}; train and save one first.")
+
+
 def _read(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(BUNDLE_SCHEMA).parquet(str(path))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        raise BundleNotFoundError(f"No model bundle at {path}; train and save one first.") from None
+        return parameter_table(spark, [], BUNDLE_SCHEMA)
 
 
 def _from_row(spark: SparkSession, path: str, row: Row) -> Bundle:
@@ -118,7 +145,8 @@ def _from_row(spark: SparkSession, path: str, row: Row) -> Bundle:
         Standardizer({f.feature: (f.center, f.spread) for f in row.features}),
     )
     if row.model_state:
-        model = from_state(json.loads(row.model_state), spark, f"{path}/{ATTACHMENTS}")
+        attachments = f"{row.origin or path}/{ATTACHMENTS}"
+        model = from_state(json.loads(row.model_state), spark, attachments)
     elif row.tree_nodes:
         model = BoostedModel(row.intercept, _trees(row.tree_nodes, preparation.features))
     else:
@@ -133,6 +161,23 @@ def _from_row(spark: SparkSession, path: str, row: Row) -> Bundle:
     )
 
 
+def _tree_nodes(trees: Trees, features: list[str]) -> Iterator[dict]:
+    """The nodes of each tree, numbered breadth first. Splits that split nothing are passed over."""
+    for tree_no, root in enumerate(trees.roots, 1):
+        queue = [root]
+        for node_no, node in enumerate(queue, 1):
+            while not trees.is_leaf(node) and np.isinf(trees.cut[node]):
+                node = trees.children[node, 0]
+            cover = int(np.clip(np.rint(trees.cover[node]), 1, np.iinfo(np.int32).max))
+            entry = {"tree_no": tree_no, "node_no": node_no, "cover": cover}
+            if trees.is_leaf(node):
+                yield entry | {"leaf_value": float(trees.value[node])}
+            else:
+                queue += trees.children[node].tolist()
+                split = {"feature": features[trees.feature[node]], "cut": float(trees.cut[node])}
+                yield entry | split | {"left_no": len(queue) - 1, "right_no": len(queue)}
+
+
 def _trees(tree_nodes: list[Row], features: list[str]) -> Trees:
     nodes = sorted(tree_nodes, key=lambda node: (node.tree_no, node.node_no != 1, node.node_no))
     places = {(node.tree_no, node.node_no): place for place, node in enumerate(nodes)}

@@ -1,6 +1,7 @@
 """Fitted models as plain JSON values, and back."""
 
 import dataclasses
+import uuid
 from collections.abc import Callable
 
 import numpy as np
@@ -17,7 +18,6 @@ from riskmill.learners.stacking import StackedModel
 from riskmill.learners.svm import RadialMap, SupportVectorModel
 from riskmill.learners.trees import BoostedModel, Trees
 from riskmill.operators.calibration import Platt
-from riskmill.runtime import materialize
 
 # The only classes that a saved state can make the loader construct.
 _PARTS = {
@@ -39,21 +39,20 @@ _PARTS = {
 _NODE_COLUMNS = ("feature", "cut", "value", "cover", "gain")
 
 
-def to_state(value: object, spark: SparkSession, attachments: dict[str, Callable]) -> object:
+def to_state(value: object, spark: SparkSession, folder: str) -> object:
     """Describe a model in JSON values.
 
-    Tables, trees and Spark ML models are only named; ``attachments`` gets a function for each that
-    writes it to a path.
+    Tables, trees and Spark ML models are written to new subfolders of ``folder`` and only named.
     """
 
     def attached(kind: str, write: Callable[[str], object]) -> dict[str, str]:
-        name = f"{kind}_{len(attachments)}"
-        attachments[name] = write
+        name = f"{kind}_{uuid.uuid4().hex}"
+        write(f"{folder}/{name}")
         return {kind: name}
 
     match value:
         case DataFrame():
-            return attached("table", materialize(value).write.parquet)
+            return attached("table", value.write.parquet)
         case PipelineModel():
             return attached("spark_ml", value.save)
         case Trees():
@@ -62,9 +61,9 @@ def to_state(value: object, spark: SparkSession, attachments: dict[str, Callable
         case np.ndarray():
             return {"array": value.tolist()}
         case list():
-            return [to_state(item, spark, attachments) for item in value]
+            return [to_state(item, spark, folder) for item in value]
         case _ if dataclasses.is_dataclass(value):
-            fields = {key: to_state(item, spark, attachments) for key, item in vars(value).items()}
+            fields = {key: to_state(item, spark, folder) for key, item in vars(value).items()}
             return {"part": type(value).__name__, "fields": fields}
     return value
 

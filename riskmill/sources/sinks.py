@@ -2,11 +2,23 @@
 
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskmill.runtime import concurrent_map, materialize
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path, on any storage that Spark reads."""
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a frame as Parquet and return the stored table, so that nothing is computed twice."""
     writer = frame.write.option("partitionOverwriteMode", "static")
