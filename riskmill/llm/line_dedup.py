@@ -9,6 +9,7 @@ by chance. A bitmap filter (Sandes et al., 2020) discards nearly all the rest. N
 match, and only the lines that pass them all have their words fetched and compared.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +20,13 @@ from riskmill.operators.joins import attach
 
 COUNTERS = 1 << 20
 COUNTERS_PER_ROW = 1 << 12
-CROWD_LINES = 50_000
+CROWD_SIZE = 100_000
+LONG_LINE_TOKENS = 80
 
 _LINE = ["doc_id", "line_no"]
 _OTHER_LINE = [f"other_{name}" for name in _LINE]
-_SKETCH = ["size", "even_bits", "odd_bits"]
+_CLASS_SHIFT = 56
+_SKETCH = ["size", "all_bits", "odd_bits"]
 _ENTRY = [*_LINE, *_SKETCH, "position"]
 
 
@@ -58,18 +61,19 @@ def line_report(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, crowd_lines: int = CROWD_LINES
+    docs: DataFrame, threshold: float = 0.8, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
     """The doc_id and line_no of the lines that match an earlier line, possibly listed repeatedly.
 
     Blank lines match nothing. Rows that repeat a doc_id are one document: their lines of the same
-    number do not count against each other. ``crowd_lines`` changes the plan, never the result.
+    number do not count against each other. ``crowd_size``, the number of occurrences from which a
+    token is treated as hot, changes the plan and never the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
     jaccard = Fraction(threshold).limit_denominator(10_000)
     texts = corpus.texts(docs)
-    lines = corpus.stored(_signatures(texts, _frequency_classes(texts), jaccard))
+    lines = corpus.stored(_signatures(texts, _frequency_classes(texts), jaccard, crowd_size))
     same_tokens = lines.groupBy("digest", *_SKETCH)
     firsts = same_tokens.agg(F.min(F.struct(*_LINE)).alias("first")).select("first.*")
     copies = lines.select(*_LINE).join(firsts, _LINE, "left_anti")
@@ -80,9 +84,7 @@ def repeated_lines(
         *_SKETCH,
         F.posexplode("first.prefix").alias("position", "token"),
     )
-    in_prefixes = lines.select(F.explode("prefix").alias("token")).groupBy("token").count()
-    crowded = corpus.lookup_side(in_prefixes.where(F.col("count") > crowd_lines).select("token"))
-    suspects = corpus.stored(_suspects(entries, crowded, jaccard))
+    suspects = corpus.stored(_suspects(entries, jaccard))
     return copies.unionByName(_later_matches(suspects, _words_of(suspects, texts), jaccard))
 
 
@@ -112,13 +114,20 @@ def _frequency_classes(texts: DataFrame) -> bytes:
     return bytes(classes)
 
 
-def _signatures(texts: DataFrame, frequency_classes: bytes, jaccard: Fraction) -> DataFrame:
-    """Per non-blank line, what the filters need, and a digest that is equal for equal token sets."""
+def _signatures(
+    texts: DataFrame, frequency_classes: bytes, jaccard: Fraction, crowd_size: int
+) -> DataFrame:
+    """Per non-blank line, what the filters need, and a digest that is equal for equal token sets.
+
+    Each token flips one of ``all_bits``. That tells too little about a long line, whose odd tokens
+    therefore also flip ``odd_bits``. The ``prefix`` has 32-bit hashes, odd for crowded tokens.
+    """
     table = F.lit(frequency_classes)
 
     def sort_key(token: Column) -> Column:
         frequency = F.ascii(F.substring(table, (token.bitwiseAND(COUNTERS - 1) + 1).cast("int"), 1))
-        return F.shiftleft(frequency.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(token, 8))
+        identity = F.shiftrightunsigned(token, 64 - _CLASS_SHIFT)
+        return F.shiftleft(frequency.cast("long"), _CLASS_SHIFT).bitwiseOR(identity)
 
     lines = texts.select(
         "doc_id",
@@ -126,17 +135,18 @@ def _signatures(texts: DataFrame, frequency_classes: bytes, jaccard: Fraction) -
     ).where(F.trim("line") != "")
     hashes = F.array_distinct(F.transform(_tokens(F.col("line")), lambda token: F.xxhash64(token)))
     ordered = lines.select(*_LINE, F.sort_array(F.transform(hashes, sort_key)).alias("tokens"))
-    # Each token flips one of 128 bits: a bit of the first long if it is even, else of the second.
-    bitmap = "aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft({} & 1L, int((t >> 1) & 63L)))"
+    bitmap = "aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft({}, int((t >> 1) & 63L)))"
+    crowded_from = int(2 * math.log2(crowd_size)) << _CLASS_SHIFT
+    entry = f"if(t >= {crowded_from}L, hash(t) | 1, hash(t) & -2)"
     spare = 1 - jaccard
     prefix_size = f"int(size(tokens) * {spare.numerator}L DIV {spare.denominator}) + 1"
     return ordered.selectExpr(
         *_LINE,
         "xxhash64(tokens) AS digest",
         "bigint(size(tokens)) AS size",
-        f"{bitmap.format('~t')} AS even_bits",
-        f"{bitmap.format('t')} AS odd_bits",
-        f"transform(slice(tokens, 1, {prefix_size}), t -> hash(t)) AS prefix",
+        f"{bitmap.format('1L')} AS all_bits",
+        f"if(size(tokens) > {LONG_LINE_TOKENS}, {bitmap.format('t & 1L')}, NULL) AS odd_bits",
+        f"transform(slice(tokens, 1, {prefix_size}), t -> {entry}) AS prefix",
     )
 
 
@@ -154,7 +164,8 @@ def _passes_filters(jaccard: Fraction) -> Column:
     size, other_size = F.col("size"), F.col("other_size")
     by_length = F.least(size, other_size)
     by_position = F.least(size - F.col("position"), other_size - F.col("other_position"))
-    flipped = F.expr("bit_count(even_bits ^ other_even_bits) + bit_count(odd_bits ^ other_odd_bits)")
+    every, odd = F.expr("all_bits ^ other_all_bits"), F.expr("odd_bits ^ other_odd_bits")
+    flipped = F.coalesce(F.bit_count(odd) + F.bit_count(every.bitwiseXOR(odd)), F.bit_count(every))
     by_bitmap = F.shiftright(size + other_size - flipped, 1)
     length, position, bitmap = (
         _is_enough(most, size + other_size, jaccard) for most in (by_length, by_position, by_bitmap)
@@ -162,17 +173,19 @@ def _passes_filters(jaccard: Fraction) -> Column:
     return length & position & bitmap
 
 
-def _suspects(entries: DataFrame, crowded: DataFrame, jaccard: Fraction) -> DataFrame:
+def _suspects(entries: DataFrame, jaccard: Fraction) -> DataFrame:
     """The prefix entries that pass the filters with some other line. No pair is written out.
 
     Entries of a crowded token would meet in one task, so they all count as suspects instead.
     """
-    sparse = entries.join(crowded, "token", "left_anti")
+    is_crowded = F.col("token").bitwiseAND(1) == 1
+    # Partitioning before the columns are renamed lets both sides of the join read one shuffle.
+    sparse = entries.where(~is_crowded).repartition("token")
     is_partner = F.expr(
         "token = other_token AND (doc_id != other_doc_id OR line_no != other_line_no)"
     )
     screened = sparse.join(_as_other(sparse), _passes_filters(jaccard) & is_partner, "left_semi")
-    return screened.unionByName(entries.join(crowded, "token", "left_semi"))
+    return screened.unionByName(entries.where(is_crowded))
 
 
 def _words_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
