@@ -60,8 +60,10 @@ def find_leaks(
     )
     coverage = F.col("words") / F.col("size")
     leaked = covered.where((coverage >= min_coverage) | (F.col("words") >= enough_words))
+    is_verbatim = F.bool_or(~F.col("is_template") & (coverage == 1))
     return leaked.groupBy("doc_id", "item_id").agg(
-        F.max(coverage).alias("coverage"), F.bool_or("is_refilled").alias("is_reparameterised")
+        F.max(coverage).alias("coverage"),
+        (F.bool_or("is_refilled") & ~is_verbatim).alias("is_reparameterised"),
     )
 
 

@@ -106,7 +106,7 @@ def fit_span_models(spans: DataFrame, kinds: Sequence[Kind] = KINDS) -> dict[str
 def _votes(cues: Cues, kind: Kind) -> np.ndarray:
     """The votes of the ``LABELERS``. A span of a doubtful kind needs an introduction."""
     regex = np.where(cues.passes_check & cues.has_shape & ~cues.is_glued, 1, -1)
-    gazetteer = np.where(cues.is_listed, 1, -1)
+    gazetteer = np.where(cues.is_listed, 1, 0 if kind.partial else -1)
     context = np.select([cues.is_introduced, cues.is_technical], [1, -1], 0 if kind.certain else -1)
     return np.column_stack([regex, gazetteer, context])
 

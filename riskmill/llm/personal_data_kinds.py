@@ -14,8 +14,8 @@ class Kind(NamedTuple):
     """One kind of personal data. All expressions but ``pattern`` are searched in a match.
 
     A match that fails ``check`` is never reported, and one of a ``certain`` kind that passes it
-    always is. ``shape`` is the usual way of writing one. ``listed`` is the gazetteer, and
-    ``introduced_by`` are words that tend to stand before it.
+    always is. ``shape`` is the usual way of writing one. ``listed`` is the gazetteer, whose
+    silence says nothing if it is ``partial``. ``introduced_by`` are words that tend to come first.
     """
 
     pattern: Pattern
@@ -24,6 +24,7 @@ class Kind(NamedTuple):
     introduced_by: str
     check: Callable[[Column], Column] = lambda value: F.lit(True)
     certain: bool = False
+    partial: bool = False
 
 
 def _digits(value: Column) -> Column:
@@ -128,5 +129,6 @@ KINDS = (
         shape=r"^\p{L}{3,12} \p{L}{2,15}$",
         listed="^" + any_word(GIVEN_NAMES) + " ",
         introduced_by="mr mrs ms dr prof dear name named patient signed regards sincerely",
+        partial=True,
     ),
 )

@@ -1,8 +1,8 @@
 """Texts as hashed windows of words, as they stand and with typed placeholders.
 
 In the template form, "Ann walks 3.5 miles" reads "NAME walks NUMBER UNIT". Any capitalised word
-that is no function word counts as a name, and a run of placeholders of one type is one slot. The
-literal form is kept as well, because a copy that changed case has lost its names.
+that is no function word counts as a name, and placeholders of one type that are only one
+character apart are one slot. The literal form is kept as well, because a copy that changed case has lost its names.
 """
 
 from collections.abc import Iterator
@@ -72,6 +72,7 @@ def forms(texts: list[str]) -> Iterator[Form]:
     types = _placeholder_types(characters, words)
     typed = np.flatnonzero(types)
     continues = (typed > words.bounds[words.texts[typed]]) & (types[typed - 1] == types[typed])
+    continues &= words.starts[typed] - words.ends[typed - 1] <= 1
     first, last = typed[~continues], typed[~np.roll(continues, -1)]
     tokens, slots = words.hashes.copy(), np.zeros_like(words.hashes)
     tokens[first] = types[first]

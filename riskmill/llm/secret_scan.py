@@ -114,7 +114,7 @@ class SecretForest:
         described = findings.select(F.struct("*").alias("finding"), *named)
         votes = F.expr(" + ".join(self.trees)) / len(self.trees)
         scored = F.col("finding").withField("probability", votes).alias("finding")
-        return described.select(F.inline(F.array(scored)))
+        return described.select(scored).select("finding.*")
 
 
 def find_secrets(
