@@ -126,13 +126,13 @@ def _document_windows(texts: DataFrame, widths: list[int], wanted: _BloomFilter)
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """Per offset between an item and a document: the item's positions, and how its slots are filled.
+    """Per offset between an item and a document: the item's positions and how slots are filled.
 
     A conflict is a second filling of one item value, or a second item value with one filling.
     ``consistency`` is one less the conflicts per slot.
     """
     position = F.sequence("position", F.col("position") + F.size("slots") - 1).alias("position")
-    words = F.arrays_zip(position, "slots", "filling")
+    words = F.arrays_zip(position, F.col("slots").alias("original"), "filling")
     offset = (F.col("found_at") - F.col("position")).alias("offset")
     aligned = hits.groupBy("doc_id", "item_id", "is_template", "size", offset).agg(
         F.array_distinct(F.flatten(F.collect_set(words))).alias("words")
@@ -142,12 +142,13 @@ def _alignments(hits: DataFrame) -> DataFrame:
     def distinct(values: Column) -> Column:
         return F.size(F.array_distinct(values))
 
-    pairs = distinct(F.arrays_zip(slots["slots"], slots["filling"]))
-    conflicts = 2 * pairs - distinct(slots["slots"]) - distinct(slots["filling"])
-    return aligned.withColumn("slots", F.filter("words", lambda word: word["slots"] != 0)).withColumns(
+    pairs = distinct(F.arrays_zip(slots["original"], slots["filling"]))
+    conflicts = 2 * pairs - distinct(slots["original"]) - distinct(slots["filling"])
+    slotted = aligned.withColumn("slots", F.filter("words", lambda word: word["original"] != 0))
+    return slotted.withColumns(
         {
             "positions": F.col("words")["position"],
             "consistency": 1 - conflicts / F.greatest(F.size(slots), F.lit(1)),
-            "is_refilled": slots["slots"] != slots["filling"],
+            "is_refilled": slots["original"] != slots["filling"],
         }
     )

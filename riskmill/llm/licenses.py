@@ -58,7 +58,9 @@ def _template_grams(templates: Sequence[Template], gram_words: int, min_score: f
             raise ValueError(f"A template of {template.label} has no words.")
         width = min(gram_words, len(words))
         tolerance = 0 if template.exact else int(len(words) * (1 - min_score))
-        shared = dict(zip(_TEMPLATE, (number, template.label, template.exact, len(words), tolerance)))
+        shared = dict(
+            zip(_TEMPLATE, (number, template.label, template.exact, len(words), tolerance))
+        )
         grams += [
             shared | {"template_position": at, "gram": words[at : at + width]}
             for at in range(len(words) - width + 1)

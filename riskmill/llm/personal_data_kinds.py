@@ -119,7 +119,9 @@ KINDS = (
         introduced_by="email mail contact write reach",
     ),
     Kind(
-        Pattern("street", rf"\b[0-9]{{1,5}}(?: \p{{Lu}}\p{{Ll}}++){{1,3}} (?:{_STREETS})\b", _DIGIT),
+        Pattern(
+            "street", rf"\b[0-9]{{1,5}}(?: \p{{Lu}}\p{{Ll}}++){{1,3}} (?:{_STREETS})\b", _DIGIT
+        ),
         shape="^[1-9]",
         listed=any_word("street avenue road boulevard lane ave rd blvd") + "$",
         introduced_by="address lives live living resides ship deliver home",

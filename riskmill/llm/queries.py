@@ -26,8 +26,8 @@ TOXIC_FROM = 0.7
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the licences that it names or whose notices it carries.
 
-    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the places where a licence
-    is named word for word. ``labels`` adds the notices, and ``score`` is that of the best span.
+    ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the places where a
+    licence is named word for word. ``labels`` adds the notices, and ``score`` is the best span's.
     """
     docs = corpus.read(spark, data_dir, "documents")
     named_at = F.when(F.col("exact"), F.col("first_word"))

@@ -2,7 +2,8 @@
 
 In the template form, "Ann walks 3.5 miles" reads "NAME walks NUMBER UNIT". Any capitalised word
 that is no function word counts as a name, and placeholders of one type that are only one
-character apart are one slot. The literal form is kept as well, because a copy that changed case has lost its names.
+character apart are one slot. The literal form is kept as well, because a copy that changed case
+has lost its names.
 """
 
 from collections.abc import Iterator
@@ -32,7 +33,7 @@ _NUMBER, _NAME, _UNIT, _UNIT_SYMBOL, _FUNCTION_WORD = range(1, 6)
 
 
 class Form(NamedTuple):
-    """The tokens of some texts in one form. ``slots`` hashes what a placeholder hides, else is 0."""
+    """Some texts' tokens in one form. ``slots`` hashes what a placeholder hides, and is else 0."""
 
     is_template: bool
     bounds: np.ndarray

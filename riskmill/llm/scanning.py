@@ -54,7 +54,7 @@ class Words:
 
 
 class SpanHasher:
-    """Hashes any span of a sequence of integers in constant time, wherever in it the span stands."""
+    """Hashes any span of a sequence of integers in constant time, wherever the span stands."""
 
     def __init__(self, values: np.ndarray):
         size = len(values) + 1
@@ -111,7 +111,8 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     kinds[np.strings.isspace(characters)] = SPACE
     kinds[np.strings.isdecimal(characters)] = DIGIT
     kinds[np.strings.isalpha(characters)] = LETTER
-    kinds[[code for code in range(_LAST_MARK) if unicodedata.category(chr(code))[0] == "M"]] = LETTER
+    marks = [code for code in range(_LAST_MARK) if unicodedata.category(chr(code))[0] == "M"]
+    kinds[marks] = LETTER
     capitals = np.flatnonzero(np.strings.isupper(characters))
     kinds[capitals] = CAPITAL
     lower[capitals] = [ord(chr(code).lower()[0]) for code in capitals]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskmill.llm import corpus
 from riskmill.llm.expressions import Pattern, any_word, regex_spans
 from riskmill.llm.word_lists import IDENTIFIER_WORDS
+from riskmill.operators.splitting import sample_rows
 
 SECRET_WORDS = """password passwd pwd secret token key apikey auth authorization bearer credential
     credentials"""
@@ -23,6 +24,7 @@ BENIGN_WORDS = """commit sha md5 hash checksum digest integrity etag uuid id rev
     file path url image order trace"""
 EXAMPLE_WORDS = "example sample dummy fake placeholder test todo"
 
+_FINDING = ("value", "path", "before", "after")
 _OPAQUE = r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"
 _ASSIGNED = (
     r"""(?<=[:= "'])(?=[!#-&(-~]{8})"""
@@ -43,11 +45,10 @@ def find_candidates(docs: DataFrame, path: Column | str = "path") -> DataFrame:
 
 def features() -> dict[str, Column]:
     """What the forest knows of a finding, from its value, path, before and after."""
-    value, path, before, after = (
-        F.coalesce(name, F.lit("")) for name in ("value", "path", "before", "after")
-    )
+    value, path, before, after = (F.coalesce(name, F.lit("")) for name in _FINDING)
     length = F.greatest(F.length(value), F.lit(1))
     dictionary = "|".join(sorted(IDENTIFIER_WORDS.split(), key=len, reverse=True))
+    unknown = F.regexp_replace(F.lower(value), dictionary, "")
     words_before = F.trim(F.regexp_replace(before, "[^A-Za-z0-9]+|(?<=[a-z])(?=[A-Z])", " "))
     lead_in = F.substring_index(words_before, " ", -2)
 
@@ -61,7 +62,7 @@ def features() -> dict[str, Column]:
         "repeats": rate(r"(.)(?=\1)"),
         "digits": rate("[0-9]"),
         "separators": rate("[_/.-]"),
-        "dictionary_coverage": 1 - F.length(F.regexp_replace(F.lower(value), dictionary, "")) / length,
+        "dictionary_coverage": 1 - F.length(unknown) / length,
         "test_path": path.rlike(any_word("test tests spec fixture fixtures mock example examples")),
         "lock_path": path.rlike(any_word("lock sum manifest vendor min")),
         "config_path": path.rlike(any_word("env config settings secrets credentials deploy ini")),
@@ -75,7 +76,7 @@ def features() -> dict[str, Column]:
 
 @dataclass(frozen=True)
 class SecretForest:
-    """Trees as SQL expressions over ``features``, each giving the share of real secrets in a leaf."""
+    """Trees as SQL expressions over ``features``, each giving a leaf's share of real secrets."""
 
     trees: tuple[str, ...]
 
@@ -91,11 +92,13 @@ class SecretForest:
         """Learn from reviewed findings: those of ``find_candidates`` with a boolean ``is_secret``.
 
         At most ``max_training_rows`` of them are used, drawn by a hash, so reruns agree. Findings
-        without a label are ignored. With no labels at all, every candidate counts as a secret.
+        without a label are ignored, null fields are empty, and repeated findings count once. With
+        no labels at all, every candidate counts as a secret.
         """
         named = features()
-        draw = F.xxhash64(F.lit(seed), "value", "path", "before", "after", "is_secret")
-        drawn = findings.where(F.col("is_secret").isNotNull()).orderBy(draw).limit(max_training_rows)
+        labelled = findings.where(F.col("is_secret").isNotNull()).select(*_FINDING, "is_secret")
+        labelled = corpus.stored(labelled.distinct())
+        drawn = sample_rows(labelled, ", ".join(labelled.columns), max_training_rows, seed)
         label = F.col("is_secret").cast("double").alias("label")
         training = corpus.stored(drawn.select(label, *(f.alias(n) for n, f in named.items())))
         if training.isEmpty():

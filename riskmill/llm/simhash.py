@@ -76,7 +76,9 @@ def near_duplicates(
     return classified.select("doc_id", "fingerprint", "copies", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
+) -> DataFrame:
     """Keep the document with the smallest id of each component, and one row of a repeated one."""
     classes = corpus.stored(near_duplicates(docs, shingle_words, max_distance))
     is_kept = F.col("doc_id") == F.col("component_id")

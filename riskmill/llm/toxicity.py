@@ -25,12 +25,16 @@ from riskmill.llm import corpus
 from riskmill.llm.batches import text_slices
 from riskmill.llm.scanning import CHUNK_BYTES, HashTable
 from riskmill.llm.toxicity_features import Reading
+from riskmill.operators.splitting import sample_rows
 from riskmill.runtime import concurrent_map, materialize, ship_package
 
 FOLDS = 3
 LEXICON_FOLDS = 9
 TRAINING_TASKS = 2
 
+# Toxic texts are rare, so it takes many quantile bins to put a cut between them and the others.
+BOOSTING_SETTINGS = {"stepSize": 0.2, "minInstancesPerNode": 3, "maxBins": 256}
+
 # An offensive term is taken to multiply the odds that a text is toxic by MARKER_ODDS, and one term
 # in MARKER_RARITY to be offensive. A term's weight is its chance of being one, given the labels.
 MARKER_ODDS = 100
@@ -78,22 +82,22 @@ class ToxicityModel:
         rows = materialize(rows)
 
         def fit_without(fold: int) -> tuple[GBTClassificationModel, DataFrame]:
-            learner = GBTClassifier(
-                maxIter=trees, maxDepth=depth, stepSize=0.2, minInstancesPerNode=3, seed=seed
-            )
+            learner = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, **BOOSTING_SETTINGS)
             is_held_out = F.col("fold") % FOLDS == fold
             booster = learner.fit(rows.where(~is_held_out))
             held_out = booster.transform(rows.where(is_held_out))
             return booster, held_out.select("label", vector_to_array("probability")[1].alias("raw"))
 
         boosters, held_out = zip(*concurrent_map(spark, fit_without, sorted(folds)))
-        scores = reduce(lambda some, more: some.union(more), held_out)
-        return cls(share, lexicon, boosters, IsotonicRegression(featuresCol="raw").fit(scores))
+        scores = reduce(DataFrame.union, held_out)
+        tally = scores.groupBy("raw").agg(F.avg("label").alias("label"), F.count("*").alias("rows"))
+        calibration = IsotonicRegression(featuresCol="raw", weightCol="rows").fit(tally)
+        return cls(share, lexicon, boosters, calibration)
 
     def score(self, docs: DataFrame, output: str = "score") -> DataFrame:
         """Add each row's chance of being toxic, from its text alone, without a shuffle.
 
-        A null text is scored as an empty one. A column that is already called ``output`` is replaced.
+        A null text is scored as an empty one. An earlier column called ``output`` is replaced.
         """
         if not self.boosters:
             return docs.withColumn(output, F.lit(self.constant))
@@ -119,11 +123,13 @@ def _training_sample(docs: DataFrame, labels: DataFrame, rows: int, seed: int) -
     texts = corpus.texts(docs)
     label = F.col("toxic").cast("double")
     known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    present = known.join(texts, "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(rows)
+    present = corpus.stored(known.join(texts, "doc_id", "left_semi"))
+    drawn = sample_rows(present, "doc_id", rows, seed)
     signature = _per_chunk("long", lambda reading: pa.array(reading.signatures()))
     signed = texts.join(F.broadcast(drawn), "doc_id").withColumn("signature", signature("text"))
-    firsts = signed.groupBy("signature", "label").agg(F.min(F.struct("doc_id", "text")).alias("doc"))
+    firsts = signed.groupBy("signature", "label").agg(
+        F.min(F.struct("doc_id", "text")).alias("doc")
+    )
     fold = F.pmod(F.xxhash64("signature"), LEXICON_FOLDS).cast("int").alias("fold")
     return corpus.stored(firsts.select("doc.*", "label", fold))
 
@@ -140,8 +146,10 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[HashTable]:
     # Whole thousandths add up to the same sum in any order.
     said = F.when(F.col("label") == 1, round(1000 * if_toxic)).otherwise(round(1000 * if_clean))
     seen = sample.select("fold", said.alias("said"), F.explode_outer(terms("text")).alias("term"))
-    by_fold = (F.sum(F.when(F.col("fold") == k, F.col("said")).otherwise(0)) for k in range(LEXICON_FOLDS))
-    evidence = seen.groupBy("term").agg(F.sum("said").alias("all"), F.array(F.lit(0), *by_fold).alias("left_out"))
+    by_fold = [F.expr(f"sum(IF(fold = {fold}, said, 0))") for fold in range(LEXICON_FOLDS)]
+    evidence = seen.groupBy("term").agg(
+        F.sum("said").alias("all"), F.array(F.lit(0), *by_fold).alias("left_out")
+    )
     weights = F.transform(
         "left_out", lambda part: 1 / (1 + MARKER_RARITY * F.exp((part - F.col("all")) / 1000))
     )
@@ -150,7 +158,7 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[HashTable]:
     best = likely.orderBy(F.desc("all"), "term").limit(max_terms).collect()
     hashes = np.array([row.term for row in best], np.int64).view(np.uint64)
     columns = np.array([row.weights for row in best], np.float32).reshape(-1, LEXICON_FOLDS + 1).T
-    return [HashTable(hashes[column >= MIN_WEIGHT], column[column >= MIN_WEIGHT]) for column in columns]
+    return [HashTable(hashes[own >= MIN_WEIGHT], own[own >= MIN_WEIGHT]) for own in columns]
 
 
 def _per_chunk(result_type: str, compute: Callable[[Reading], pa.Array]) -> Callable[[str], Column]:

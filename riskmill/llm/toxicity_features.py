@@ -55,7 +55,8 @@ class Reading:
         starts = np.arange(len(words.hashes))
         ends = np.minimum(starts + SHINGLE_WORDS, words.bounds[words.texts + 1])
         smallest = np.full(len(words.counts), np.iinfo(np.int64).max)
-        np.minimum.at(smallest, words.texts, SpanHasher(words.hashes).of(starts, ends).view(np.int64))
+        shingles = SpanHasher(words.hashes).of(starts, ends).view(np.int64)
+        np.minimum.at(smallest, words.texts, shingles)
         return smallest
 
     def features(self, lexicon: HashTable) -> dict[str, np.ndarray]:

@@ -86,7 +86,9 @@ def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """The rows of ``captures``, with all their columns, that were not blocked when fetched."""
     blocked = judge_captures(captures, entries).where("is_blocked").select(*_CAPTURE)
     blocked = corpus.lookup_side(blocked, F.octet_length("url"))
-    return captures.join(blocked, [captures[c].eqNullSafe(blocked[c]) for c in _CAPTURE], "left_anti")
+    return captures.join(
+        blocked, [captures[c].eqNullSafe(blocked[c]) for c in _CAPTURE], "left_anti"
+    )
 
 
 def _parts(url: Column) -> tuple[Column, Column]:
@@ -104,7 +106,9 @@ def _with_lookup_keys(captures: DataFrame, most_labels: int, most_segments: int)
     labels, segments = _parts(F.col("url"))
     parsed = captures.select(F.struct(*_CAPTURE).alias("capture"), labels, segments)
     parsed = parsed.toDF("capture", "host", "path")
-    suffixes = F.sequence(F.lit(1), F.greatest(F.least(F.size("host"), F.lit(most_labels)), F.lit(1)))
+    suffixes = F.sequence(
+        F.lit(1), F.greatest(F.least(F.size("host"), F.lit(most_labels)), F.lit(1))
+    )
     prefixes = F.sequence(F.lit(0), F.least(F.size("path"), F.lit(most_segments)))
 
     def below(kept: Column) -> Column:

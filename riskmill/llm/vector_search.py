@@ -1,8 +1,8 @@
 """Nearest neighbours by cosine, from one vantage-point tree per shard.
 
-Vectors are dealt to shards by a hash of their id, so a crowd of equal vectors spreads evenly. A task
-builds a shard's tree once and streams the queries past it in blocks. It holds one shard and one
-block at a time, and gives out k rows per query.
+Vectors are dealt to shards by a hash of their id, so a crowd of equal vectors spreads evenly. A
+task builds a shard's tree once and streams the queries past it in blocks. It holds one shard and
+one block at a time, and gives out k rows per query.
 """
 
 import math

@@ -27,8 +27,8 @@ UNIT_SYMBOLS = "mm cm m km ft mi mg g kg oz lb lbs ml l s sec min h hr hrs mph k
 
 INSULTS = """awful bastard clown coward creep cretin crook degenerate despicable disgrace disgusting
     dumb dunce filth filthy fool freak garbage hypocrite idiot idiotic ignorant imbecile incompetent
-    jerk liar loser lunatic moron parasite pathetic pig scum scumbag stupid trash ugly useless vermin
-    vile worthless"""
+    jerk liar loser lunatic moron parasite pathetic pig scum scumbag stupid trash ugly useless
+    vermin vile worthless"""
 
 PROFANITIES = """arse ass asshole bitch bollocks bullshit crap cunt damn dick fuck fucked fucker
     fucking piss prick shit shitty slut twat wanker whore"""
@@ -41,11 +41,11 @@ SECOND_PERSON = "you your yours yourself u ur tu toi vous dich dir dein tú uste
 # Words of which identifiers, file names and placeholders are commonly made.
 IDENTIFIER_WORDS = """account action adapter admin api app array asset auth backup base buffer build
     builder button cache change check class client code component config connection content context
-    controller count create data database default delete demo dummy element enter error event example
-    factory fake field file filter final form format from function get group handler header helper
-    here image index input insert instance item key layer level list load local main manager message
-    method model module name number object option output page password path placeholder private
-    process product project provider public query read release replace report request resource
-    response result sample secret server service session set setting source state status storage
-    stream string system table test text time token type update user util value version view window
-    with write your"""
+    controller count create data database default delete demo dummy element enter error event
+    example factory fake field file filter final form format from function get group handler header
+    helper here image index input insert instance item key layer level list load local main manager
+    message method model module name number object option output page password path placeholder
+    private process product project provider public query read release replace report request
+    resource response result sample secret server service session set setting source state status
+    storage stream string system table test text time token type update user util value version view
+    window with write your"""

@@ -30,18 +30,26 @@ def test_copies_and_consistent_refillings_leak_on_either_join_path(spark, monkey
         "Yes or no",
         *ORIGINAL.split(" ", 5)[:5],
     ]
-    items = benchmark(spark, (1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, "Yes or no"), (4, None), (5, ""))
+    items = benchmark(
+        spark, (1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, "Yes or no"), (4, None), (5, "")
+    )
     for broadcast_rows in (1000, 0):
         monkeypatch.setattr("riskmill.operators.joins.BROADCAST_ROWS", broadcast_rows)
-        leaks = sorted(decontamination.find_leaks(documents(spark, [*texts, (2, texts[2])]), items).collect())
+        leaks = sorted(
+            decontamination.find_leaks(documents(spark, [*texts, (2, texts[2])]), items).collect()
+        )
         assert [leak[:2] for leak in leaks] == [(0, 1), (1, 1), (2, 1), (3, 1), (4, 2)]
         assert [leak.is_reparameterised for leak in leaks] == [False, False, True, False, False]
         assert [leak.coverage == 1 for leak in leaks] == [True, True, True, False, True]
 
 
 def test_the_sample_corpus_is_flagged_where_it_holds_an_item(spark, medium_data):
-    docs, items = (pd.read_parquet(f"{medium_data}/{name}.parquet") for name in ("documents", "benchmark"))
-    doc_words, item_words = (t.text.str.lower().str.findall(r"\w+").str.join(" ") for t in (docs, items))
+    docs, items = (
+        pd.read_parquet(f"{medium_data}/{name}.parquet") for name in ("documents", "benchmark")
+    )
+    doc_words, item_words = (
+        t.text.str.lower().str.findall(r"\w+").str.join(" ") for t in (docs, items)
+    )
     expected = {
         doc_id: [item_id for item_id, item in zip(items.item_id, item_words) if item in words]
         for doc_id, words in zip(docs.doc_id, doc_words)
@@ -52,7 +60,11 @@ def test_the_sample_corpus_is_flagged_where_it_holds_an_item(spark, medium_data)
 
 
 def test_the_filter_keeps_odd_rows_and_an_empty_benchmark_drops_nothing(spark):
-    rows = [(1, ORIGINAL), (1, ORIGINAL), (2, None), (3, ""), (4, "clean"), (4, "clean"), (None, "x")]
+    rows = [
+        (1, ORIGINAL), (1, ORIGINAL), (2, None), (3, ""), (4, "clean"), (4, "clean"), (None, "x")
+    ]
     docs, items = documents(spark, rows), benchmark(spark, (1, ORIGINAL), (None, "clean " * 9))
-    assert assert_columns_preserved(decontamination.drop_contaminated(docs, items), docs) == rows[2:]
+    assert assert_columns_preserved(
+        decontamination.drop_contaminated(docs, items), docs
+    ) == rows[2:]
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == len(rows)

@@ -25,7 +25,8 @@ def named_places(text):
 def test_named_licences_equal_a_word_by_word_search(spark, small_data, tmp_path):
     texts = [
         *pd.read_parquet(f"{small_data}/documents.parquet").text,
-        *(None, "", "mit", "MIT\nLICENSE", "mit license mit license", "general public, public license"),
+        *(None, "", "mit", "MIT\nLICENSE", "mit license mit license"),
+        "general public, public license",
         *("mİt license", "émit license", "General-Public_License or apache\x00license"),
         f"{prose(1, 60_000)} {'mit license ' * 3000}",
     ]
@@ -40,8 +41,11 @@ def test_named_licences_equal_a_word_by_word_search(spark, small_data, tmp_path)
 def test_an_edited_notice_is_one_span_and_scraps_of_it_are_none(spark):
     notice = re.findall(r"\w+", next(t.text for t in NOTICES if t.label == "bsd"))
     edited = [*notice[:8], "two", "more", *notice[8:20], *notice[21:30], "other", *notice[31:]]
-    scattered = [word for at in range(0, len(notice), 4) for word in (*notice[at : at + 4], prose(at, 30))]
-    texts = [f"{prose(2, 7)} {' '.join(words)} {prose(3, 5)}" for words in (edited, scattered, notice[:15])]
+    scattered = [
+        word for at in range(0, len(notice), 4) for word in (*notice[at : at + 4], prose(at, 30))
+    ]
+    versions = (edited, scattered, notice[:15])
+    texts = [f"{prose(2, 7)} {' '.join(words)} {prose(3, 5)}" for words in versions]
     (span,) = licenses.find_licenses(documents(spark, texts)).collect()
     assert span[:5] == (0, "bsd", False, 7, 7 + len(edited))
     assert span.score == pytest.approx((len(notice) - 2) / len(edited))

@@ -22,9 +22,11 @@ def repeats(texts, threshold):
 
 
 def edited_lines(seed):
-    """Variations of a few lines over a small vocabulary, so that many pairs lie near any threshold."""
+    """Variations of a few lines with few words, so that many pairs lie near any threshold."""
     rng = random.Random(seed)
-    originals = [prose(no, size, 400).split() for no, size in enumerate([2, 4, 5, 9, 10, 20, 45, 400])]
+    originals = [
+        prose(no, size, 400).split() for no, size in enumerate([2, 4, 5, 9, 10, 20, 45, 400])
+    ]
 
     def variation():
         words = rng.choice(originals)
@@ -58,10 +60,14 @@ def test_later_lines_go_and_odd_rows_stay(spark, monkeypatch):
     kept = line_dedup.remove_repeated_lines(docs)
     expected = [(1, "a b c d e\n\nfirst\r"), *[(2, " \nsecond\n")] * 2, *rows[4:9], (8, "last")]
     assert assert_columns_preserved(kept, docs) == sorted(expected, key=repr)
-    assert {(r.doc_id, r.n_chars) for r in kept.collect() if r.n_chars != -1} == {(1, 17), (2, 9), (8, 4)}
+    assert {
+        (r.doc_id, r.n_chars) for r in kept.collect() if r.n_chars != -1
+    } == {(1, 17), (2, 9), (8, 4)}
     assert not any(map(runs_python, [*plans, kept]))
 
 
 def test_the_report_has_every_document(spark):
     report = line_dedup.line_report(documents(spark, ["x y\nz", "z\nY X", None]))
-    assert sorted(map(tuple, report.collect())) == [(0, 2, [], "x y\nz"), (1, 2, [0, 1], ""), (2, 1, [], "")]
+    assert sorted(map(tuple, report.collect())) == [
+        (0, 2, [], "x y\nz"), (1, 2, [0, 1], ""), (2, 1, [], "")
+    ]

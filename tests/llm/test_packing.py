@@ -59,11 +59,17 @@ def test_sequences_of_many_shards_give_back_the_documents(spark):
     path = tokenization.tokenizer_file("byte_bpe_50k.json")
     texts = [f"{prose(no, no % 40)}  X\n" for no in range(120)]
     pieces = tokenization.token_pieces(documents(spark, texts), path, max_tokens=64)
-    packed = packing.pack(pieces.selectExpr("*", "1 AS shard", "2 AS offset"), 64, pieces_per_shard=30)
-    content = {s.sequence_id: np.frombuffer(s.ids, "<u4") for s in packing.sequences(packed).collect()}
+    packed = packing.pack(
+        pieces.selectExpr("*", "1 AS shard", "2 AS offset"), 64, pieces_per_shard=30
+    )
+    content = {
+        s.sequence_id: np.frombuffer(s.ids, "<u4") for s in packing.sequences(packed).collect()
+    }
     restored = [[] for _ in texts]
     for piece in sorted(packed.collect()):
-        restored[piece.doc_id] += content[piece.sequence_id][piece.offset :][: piece.length].tolist()
+        restored[piece.doc_id] += content[
+            piece.sequence_id
+        ][piece.offset :][: piece.length].tolist()
     tokenizer = Tokenizer.from_file(path)
     assert restored == [ids_of(text, tokenizer) for text in texts]
 
@@ -82,6 +88,9 @@ def test_the_first_bin_is_as_full_as_trying_every_pair_makes_it(lengths):
     content, rest = [], []
     for length in sorted(lengths, reverse=True):
         (content if sum(content) + length <= 30 else rest).append(length)
-    swaps = [sum(content[:-1]) + a + b for at, a in enumerate(rest) for b in rest[:at] if content[1:]]
+    swaps = [
+        sum(content[:-1]) + a + b for at, a in enumerate(rest) for b in rest[:at] if content[1:]
+    ]
     fills = np.bincount(packing.best_two_fit(np.array(lengths), 30)[0], lengths)
-    assert fills[0] == max(fill for fill in [sum(content), *swaps] if fill <= 30) and fills.max() <= 30
+    assert fills[0] == max(fill for fill in [sum(content), *swaps] if fill <= 30)
+    assert fills.max() <= 30

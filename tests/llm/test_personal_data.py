@@ -39,7 +39,9 @@ def certain_spans(text):
 
 def test_certain_spans_equal_plain_regular_expressions(spark, small_data, tmp_path):
     rng = random.Random(2)
-    bits = [*"a.@_+- (\n\x01😀é", "1", "25", "256", "007", ".9", "1.2.3.4", "x@y.z", "4111 1111", "+4"]
+    bits = [
+        *"a.@_+- (\n\x01😀é", "1", "25", "256", "007", ".9", "1.2.3.4", "x@y.z", "4111 1111", "+4"
+    ]
     texts = [
         *pd.read_parquet(f"{small_data}/documents.parquet").text,
         *("".join(rng.choices(bits, k=60)) for _ in range(300)),
@@ -47,7 +49,9 @@ def test_certain_spans_equal_plain_regular_expressions(spark, small_data, tmp_pa
         f"{prose(3, 50_000)} {'1 ' * 50_000}x@{'a.' * 50_000}b {'+1 555 010 0199, ' * 2000}",
     ]
     docs = documents(spark, [*texts, (len(texts) - 2, texts[-2]), (None, "a@b.c")])
-    rows = sorted(queries.personal_data_report(spark, data_folder(tmp_path, documents=docs)).collect())
+    rows = sorted(
+        queries.personal_data_report(spark, data_folder(tmp_path, documents=docs)).collect()
+    )
     assert len(rows) == len(texts)
     for row, text in zip(rows, texts):
         spans = certain_spans(text)
@@ -65,7 +69,9 @@ def test_the_classifier_adds_doubtful_spans_only_where_the_votes_support_them(sp
         "She lives at 12 Elm Street now": "12 Elm Street",
         "Write to jo (at) mailhost (dot) com soon": "jo (at) mailhost (dot) com",
     }
-    clean = ["The Grand Canyon is deep", "see part 100 200 3000 here", "order 000 00 0000", "The The"]
+    clean = [
+        "The Grand Canyon is deep", "see part 100 200 3000 here", "order 000 00 0000", "The The"
+    ]
     docs = documents(spark, [*planted, *clean * 30])
     found = personal_data.find_personal_data(docs).collect()
     assert sorted((span.doc_id, span.value) for span in found) == list(enumerate(planted.values()))
@@ -76,7 +82,9 @@ def test_the_classifier_adds_doubtful_spans_only_where_the_votes_support_them(sp
 def test_expectation_maximisation_recovers_the_labelers_accuracies():
     rng, accuracy = np.random.default_rng(3), np.array([0.95, 0.8, 0.62])
     truth = np.where(rng.random(60_000) < 0.2, 1, -1)[:, None]
-    votes = np.where(rng.random((60_000, 3)) < accuracy, truth, -truth) * (rng.random((60_000, 3)) < 0.8)
+    votes = np.where(
+        rng.random((60_000, 3)) < accuracy, truth, -truth
+    ) * (rng.random((60_000, 3)) < 0.8)
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     model = fit_label_model(patterns, counts, assumed_share=0.5)
     assert [model.true_share, *model.accuracy] == pytest.approx([0.2, *accuracy], abs=0.02)

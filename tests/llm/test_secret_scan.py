@@ -21,12 +21,13 @@ def reviewed(spark, seed, count):
         alphabet = rng.choice([string.ascii_letters + string.digits, "0123456789abcdef"])
         opaque = "".join(rng.choices(alphabet, k=rng.randint(20, 48)))
         lead = rng.choice(['token = "', "apiKey: ", "password="])
+        placeholder = rng.choice(["your_api_key_here", "changeThisPassword1"])
         value, path, before, is_secret = rng.choice(
             [
                 *[(opaque, "app/main.py", lead, True)] * 2,
                 (opaque, "tests/fixture.py", lead, False),
                 (opaque, "app/main.py", rng.choice(["commit ", 'checksum = "']), False),
-                (rng.choice(["your_api_key_here", "changeThisPassword1"]), "app/main.py", lead, False),
+                (placeholder, "app/main.py", lead, False),
             ]
         )
         return value, path, before, "", is_secret
@@ -36,19 +37,27 @@ def reviewed(spark, seed, count):
 
 @pytest.fixture(scope="module")
 def forest(spark):
-    unusable = spark.createDataFrame([(None, None, None, None, False), ("x", "", "", "", None)], FINDINGS)
+    unusable = spark.createDataFrame(
+        [(None, None, None, None, False), ("x", "", "", "", None)], FINDINGS
+    )
     return SecretForest.fit(reviewed(spark, 1, 900).union(unusable), max_training_rows=600)
 
 
 def test_held_out_findings_are_told_apart(spark, forest):
-    scored = forest.score(reviewed(spark, 2, 500).selectExpr("*", "0 AS length", "0 AS probability"))
+    scored = forest.score(
+        reviewed(spark, 2, 500).selectExpr("*", "0 AS length", "0 AS probability")
+    )
     assert sum((row.probability >= 0.5) == row.is_secret for row in scored.collect()) >= 490
 
 
 def test_the_forest_as_sql_predicts_like_the_fitted_model(spark, monkeypatch):
     fitted, fit = [], RandomForestRegressor.fit
-    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *a: fitted.append(fit(*a)) or fitted[0])
-    forest, named = SecretForest.fit(reviewed(spark, 3, 200), trees=5, depth=3), secret_scan.features()
+    monkeypatch.setattr(
+        RandomForestRegressor, "fit", lambda *a: fitted.append(fit(*a)) or fitted[0]
+    )
+    forest, named = SecretForest.fit(
+        reviewed(spark, 3, 200), trees=5, depth=3
+    ), secret_scan.features()
     scored = forest.score(reviewed(spark, 4, 100)).withColumns(named)
     vectors = VectorAssembler(inputCols=list(named), outputCol="features").transform(scored)
     rows = fitted[0].transform(vectors).collect()
@@ -70,4 +79,6 @@ def test_a_scan_reports_spans_of_whole_texts_once(spark, forest):
 
 def test_without_labels_no_candidate_is_dismissed(spark):
     findings = reviewed(spark, 5, 3)
-    assert {row.probability for row in SecretForest.fit(findings.limit(0)).score(findings).collect()} == {1}
+    assert {
+        row.probability for row in SecretForest.fit(findings.limit(0)).score(findings).collect()
+    } == {1}

@@ -37,7 +37,9 @@ def test_classes_equal_a_comparison_of_all_pairs(spark, small_data, tmp_path):
         *(None, "", " \t\n", "one", "ONE\x0btwo", "É é\xa0x K", "a b c d", "la " * 70_000),
     ]
     docs = documents(spark, [*texts, (0, texts[0]), (None, "no id")])
-    rows = sorted(queries.near_duplicate_classes(spark, data_folder(tmp_path, documents=docs)).collect())
+    rows = sorted(
+        queries.near_duplicate_classes(spark, data_folder(tmp_path, documents=docs)).collect()
+    )
     prints = list(map(fingerprint, texts))
     assert [row.fingerprint for row in rows] == [f"{value:016x}" for value in prints]
     assert [row.component_id for row in rows] == components(len(texts), close_pairs(prints, 3))
@@ -54,7 +56,9 @@ def test_no_link_is_lost_in_a_crowd_that_spans_many_tiles(spark, distance):
     nearby = [flipped(centre, 64, rng.randint(1, distance + 1)) for centre in centres]
     crowd = [flipped(centres[0], 20, rng.randrange(9)) for _ in range(400)]
     prints = np.array(list({*centres, *nearby, *crowd}), np.uint64)
-    nodes = spark.createDataFrame(enumerate(prints.view(np.int64).tolist()), "node long, fingerprint long")
+    nodes = spark.createDataFrame(
+        enumerate(prints.view(np.int64).tolist()), "node long, fingerprint long"
+    )
     links = simhash.spanning_links(nodes, distance, tile_size=16).collect()
     assert components(len(prints), links) == components(len(prints), close_pairs(prints, distance))
 

@@ -22,7 +22,9 @@ def labelled_texts(count):
     for no in range(count):
         insults = rng.choice([["idiot", "m0ron", "st*pid"], [f"xyqw{end}" for end in SYLLABLES]])
         toxic = rng.random() < 0.25
-        rows.append((" ".join([prose(no, rng.randint(20, 120)), *rng.choices(insults, k=3 * toxic)]), toxic))
+        rows.append(
+            (" ".join([prose(no, rng.randint(20, 120)), *rng.choices(insults, k=3 * toxic)]), toxic)
+        )
     return rows
 
 
@@ -32,7 +34,9 @@ def test_features_of_one_text_do_not_depend_on_its_neighbours():
     together = Reading(texts).features(lexicon)
     for no, text in enumerate(texts):
         alone = Reading([text]).features(lexicon)
-        assert {name: together[name][no] for name in together} == {n: v[0] for n, v in alone.items()}
+        assert {
+            name: together[name][no] for name in together
+        } == {n: v[0] for n, v in alone.items()}
     assert together["aimed_offence"].tolist() == [0, 0, 1 / 2 / 5, 0, 0]
     counts = {"capitals": 3, "exclamations": 2, "disguised_letters": 1, "stretched_letters": 1}
     assert {name: round(together[name][2] * (len(texts[2]) + 1)) for name in counts} == counts
@@ -44,13 +48,18 @@ def test_held_out_labels_are_predicted_and_never_learned_from(spark, tmp_path):
     docs = documents(spark, [*texts, None, "", prose(0, 80_000), (0, texts[0]), (None, "no id")])
 
     def scores(name, known):
-        labels = spark.createDataFrame([*enumerate(map(int, known)), (600, None), (None, 1)], LABELS)
+        labels = spark.createDataFrame(
+            [*enumerate(map(int, known)), (600, None), (None, 1)], LABELS
+        )
         folder = data_folder(tmp_path / name, documents=docs, labels=labels)
-        return queries.toxicity_scores(spark, folder).toPandas().sort_values("doc_id", ignore_index=True)
+        return queries.toxicity_scores(spark, folder).toPandas().sort_values(
+            "doc_id", ignore_index=True
+        )
 
     found = scores("true", toxic)
     assert len(found) == 603 and found.score.between(0, 1).all() and not found.predicted[600:].any()
-    assert (found.held_out[:600] == held_out).all() and (found.predicted == (found.score >= 0.7)).all()
+    assert (found.held_out[:600] == held_out).all()
+    assert (found.predicted == (found.score >= 0.7)).all()
     assert (found.predicted[:600] == toxic)[held_out].mean() > 0.98
     pd.testing.assert_frame_equal(scores("flipped", held_out ^ toxic), found)
 
@@ -58,7 +67,8 @@ def test_held_out_labels_are_predicted_and_never_learned_from(spark, tmp_path):
 def test_the_sample_corpus_is_ranked_well(spark, medium_data):
     scores = queries.toxicity_scores(spark, medium_data).toPandas()
     judged = scores[scores.held_out].merge(pd.read_parquet(f"{medium_data}/labels.parquet"))
-    assert area(judged.toxic, judged.score) > 0.75 and judged.predicted[judged.toxic == 0].mean() < 0.02
+    assert area(judged.toxic, judged.score) > 0.75
+    assert judged.predicted[judged.toxic == 0].mean() < 0.02
 
 
 def test_the_filter_judges_each_row_on_its_own(spark):
@@ -66,12 +76,16 @@ def test_the_filter_judges_each_row_on_its_own(spark):
     labels = spark.createDataFrame(enumerate(map(int, toxic)), LABELS)
     model = ToxicityModel.fit(documents(spark, texts), labels, trees=3, max_training_rows=300)
     clean, rude = prose(900, 40), f"{prose(901, 40)} idiot scum moron"
-    docs = documents(spark, [(1, clean), (1, clean), (2, rude), (3, None), (None, rude), (None, clean)])
+    docs = documents(
+        spark, [(1, clean), (1, clean), (2, rude), (3, None), (None, rude), (None, clean)]
+    )
     kept = assert_columns_preserved(toxicity.drop_toxic(docs, model), docs)
     assert kept == [(1, clean), (1, clean), (3, None), (None, clean)]
 
 
-@pytest.mark.parametrize("known, expected", [([], 0), ([(0, 1), (0, 0), (1, 1)], 1), ([(0, 0), (1, 1)], 0.5)])
+@pytest.mark.parametrize(
+    "known, expected", [([], 0), ([(0, 1), (0, 0), (1, 1)], 1), ([(0, 0), (1, 1)], 0.5)]
+)
 def test_too_few_labels_give_every_text_the_same_score(spark, known, expected):
     docs = documents(spark, ["some text", "another one", None])
     model = ToxicityModel.fit(docs, spark.createDataFrame(known, LABELS))

@@ -5,7 +5,8 @@ from datetime import UTC, datetime, timedelta
 
 from riskmill.llm import url_lists
 
-ENTRIES = "list_name string, pattern string, action string, effective_at timestamp, expires_at timestamp"
+ENTRIES = """list_name string, pattern string, action string, effective_at timestamp,
+    expires_at timestamp"""
 CAPTURES = "page_id long, url string, fetched_at timestamp"
 
 
@@ -24,9 +25,9 @@ def test_verdicts_equal_a_replay_of_the_lists_on_either_join_path(spark, monkeyp
     rng = random.Random(1)
     hosts, paths = ["a.test", "x.a.test", "y.x.a.test", "b.test"], ["", "/p", "/p/q", "/pq"]
     entries = [
-        (rng.choice("st"), rng.choice(hosts) + rng.choice(paths), rng.choice(url_lists.ACTIONS), at, end)
+        (rng.choice("st"), rng.choice(hosts) + rng.choice(paths), action, at, end)
         for at in rng.choices(range(20), k=90)
-        for end in [rng.choice([None, at + 3])]
+        for action, end in [(rng.choice(url_lists.ACTIONS), rng.choice([None, at + 3]))]
     ]
     places = [(rng.choice(hosts), rng.choice(paths), rng.randrange(25)) for _ in range(300)]
 
@@ -83,7 +84,8 @@ def test_interval_edges_spellings_and_odd_rows(spark):
     captures = captures.selectExpr("*", "1 AS pattern", "2 AS action", "3 AS host")
     verdicts = url_lists.judge_captures(captures, listed).collect()
     expected = {no: case[2] for no, case in enumerate(cases)} | {None: True}
-    assert {v.page_id: v.is_blocked for v in verdicts} == expected and len(verdicts) == len(expected)
+    assert {v.page_id: v.is_blocked for v in verdicts} == expected
+    assert len(verdicts) == len(expected)
     kept = url_lists.drop_blocked(captures, listed)
     assert kept.columns == captures.columns
     assert {row.page_id for row in kept.collect()} == {no for no in expected if not expected[no]}
@@ -92,4 +94,6 @@ def test_interval_edges_spellings_and_odd_rows(spark):
 def test_empty_tables(spark):
     captures, entries = frames(spark, [(1, "a.test", 1)], [("spam", "a.test", "block", 0, None)])
     assert url_lists.judge_captures(captures.limit(0), entries).collect() == []
-    assert not url_lists.judge_captures(captures, entries.limit(0).drop("expires_at")).first().is_blocked
+    assert not url_lists.judge_captures(
+        captures, entries.limit(0).drop("expires_at")
+    ).first().is_blocked

@@ -17,7 +17,9 @@ def brute_force(vectors, query_ids, k=5):
     return [
         (query, rank, other, -negated)
         for query in query_ids
-        for scores in [sorted((-cosine(vectors[query], v), no) for no, v in vectors.items() if no != query)]
+        for scores in [
+            sorted((-cosine(vectors[query], v), no) for no, v in vectors.items() if no != query)
+        ]
         for rank, (negated, other) in enumerate(scores[:k], 1)
     ]
 
@@ -26,15 +28,21 @@ def test_factor_one_is_exact_across_shards_blocks_ties_and_odd_rows(spark):
     points = np.random.default_rng(1).normal(size=(900, 4))
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
-    odd = [None, [], [0.0] * 4, [1.0, None, 0.0, 0.0], [math.nan, 1.0, 1.0, 1.0], [-math.inf] * 4, [1.0]]
-    rows = [*vectors.items(), (20, vectors[20]), (None, vectors[1]), *zip(range(1000, 1070, 10), odd)]
+    odd = [None, [], [0.0] * 4, [1.0, None, 0.0, 0.0], [math.nan, 1.0] * 2, [-math.inf] * 4, [1.0]]
+    rows = [
+        *vectors.items(), (20, vectors[20]), (None, vectors[1]), *zip(range(1000, 1070, 10), odd)
+    ]
     frame = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS block", "2 AS score")
     found = vector_search.nearest_neighbours(
-        frame.where("vec_id % 10 = 0"), frame, relaxation=1, shard_rows=250, block_rows=40, leaf_size=4
+        frame.where(
+            "vec_id % 10 = 0"
+        ), frame, relaxation=1, shard_rows=250, block_rows=40, leaf_size=4
     ).collect()
     expected = brute_force(vectors, range(0, 900, 10))
     assert [row[:3] for row in sorted(found)] == [row[:3] for row in expected]
-    assert [row.score for row in sorted(found)] == pytest.approx([row[3] for row in expected], abs=1e-14)
+    assert [row.score for row in sorted(found)] == pytest.approx(
+        [row[3] for row in expected], abs=1e-14
+    )
 
 
 def test_the_default_factor_keeps_its_recall_on_the_sample_embeddings(spark, medium_data):
