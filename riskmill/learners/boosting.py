@@ -76,10 +76,13 @@ class _Rows:
         self.codes = block["codes"].take(self.places, axis=1).astype(np.intp)
 
     def moments(self, margins: np.ndarray, learner: Boosting, tree_no: int) -> np.ndarray:
-        """Residuals and their weights, as the parts of complex numbers so that one scatter adds up
-        both. They are 0 for the rows that the tree does not draw."""
+        """Residuals and their weights, which are 0 only for rows that the tree does not draw.
+
+        The two travel as the parts of one complex number, so that one scatter adds up both.
+        """
         probability = expit(margins)
-        moments = self.labels - probability + 1j * np.maximum(probability * (1 - probability), 1e-300)
+        weights = np.maximum(probability * (1 - probability), np.finfo(float).tiny)
+        moments = self.labels - probability + 1j * weights
         if learner.row_share >= 1:
             return moments
         draws = scramble(self.draws, learner.seed << 32 | tree_no)

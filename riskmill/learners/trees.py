@@ -162,5 +162,5 @@ def complete_trees(
         children=(roots[:, None, None] + children).reshape(-1, 2).astype(np.int32),
         value=np.pad(value, [(0, 0), (leaves - 1, 0)]).ravel(),
         cover=np.hstack(covers).ravel(),
-        gain=by_node(gain).astype(np.float32),
+        gain=by_node(gain),
     )

@@ -27,7 +27,7 @@ from riskmill.runtime import concurrently, materialize, parallelism, ship_packag
 POWERS = {"manhattan": 1, "euclidean": 2}
 
 # For jobs that need only about the nearest points: the share of its reach that a query probes.
-APPROXIMATE = {"manhattan": 0.5, "euclidean": 0.7}
+APPROXIMATE = {"manhattan": 0.4, "euclidean": 0.7}
 
 
 @dataclass(frozen=True)

@@ -32,7 +32,7 @@ class Preparation:
 
     @classmethod
     def fit(cls, training: DataFrame, unfenced: Sequence[str] = DUMMY_FEATURES) -> "Preparation":
-        """Learn from training rows only, in one scan for the gaps and two side by side for the rest.
+        """Learn from training rows only: one scan for the gaps, then two side by side.
 
         Fences and the selection both look at unclipped values. A flag that fewer than a quarter of
         the rows have is therefore kept but clipped to a constant, unless it is named in

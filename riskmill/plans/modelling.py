@@ -197,7 +197,9 @@ def _score_screenings(
             return project(delivered.limit(0), "screening_id", **dict.fromkeys(outputs, "0D"))
         if training.size and not training.has_both_classes:
             label = training.positives / training.size
-            values = {name: number(2 * label - 1 if name == "margin" else label) for name in outputs}
+            values = {
+                name: number(2 * label - 1 if name == "margin" else label) for name in outputs
+            }
             return project(delivered, "screening_id", **values).distinct()
         score = fit(training)
     scored = score(preparation.apply(delivered))

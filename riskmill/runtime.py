@@ -77,7 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, job: str, requested: str | None = None) -> str:
-    """Where a job writes: the requested folder, or a new one in the shared folder, which is logged."""
+    """Where a job writes: the requested folder, or a new, logged one in the shared folder."""
     if requested:
         return str(requested)
     folder = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"

@@ -5,7 +5,13 @@ from riskmill.cohort import FLAGS
 from riskmill.functions.clinical import DUMMY_FEATURES, feature_formula
 from riskmill.operators.preparation import Preparation
 from riskmill.operators.selection import judge_features
-from riskmill.operators.transforms import Imputer, OneHotEncoder, Standardizer, Winsorizer
+from riskmill.operators.transforms import (
+    Imputer,
+    OneHotEncoder,
+    Standardizer,
+    Winsorizer,
+    one_hot_code,
+)
 from riskmill.plans.features import feature_correlations, fit_preparation
 from riskmill.sources.tables import training_patients
 from tests.support import fetch, prepared, stated
@@ -57,6 +63,14 @@ def test_one_hot_columns_come_from_the_fitted_categories(spark):
     assert [tuple(row) for row in encoded.collect()] == [(0, 1), (0, 0), (0, 0), (0, 0)]
 
 
+def test_one_hot_codes_take_any_number_of_categories(spark):
+    known = spark.range(120_000).selectExpr("format_string('%06d', id) AS kind")
+    new = spark.createDataFrame([(0, "000000"), (1, "110000"), (2, None)], "id int, kind string")
+    codes = [row.kind_code for row in sorted(one_hot_code(new, known, "kind", "id").collect())]
+    assert [code.find("1") for code in codes] == [-1, 109_999, -1]
+    assert set(map(len, codes)) == {119_999}
+
+
 def test_the_later_of_two_correlated_features_is_dropped(spark):
     frame = spark.range(200).selectExpr(
         "sin(id) / 100 AS faint",

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 
+from riskmill.functions.newton import NotConvergedError
 from riskmill.learners import blocks, training_set, validation
 from riskmill.learners.adaboost import AdaBoost, fit_stumps
 from riskmill.learners.base import Trial
@@ -52,6 +53,12 @@ def new_scores(spark, model):
     return fetch(model.score(vectors(spark, "id", NEW_X)), "id").probability.to_numpy()
 
 
+def boost_in_passes(monkeypatch):
+    """Boost as for a training set that is too large to broadcast."""
+    monkeypatch.setattr("riskmill.learners.boosting.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("riskmill.learners.boosting.TREES_PER_CHECKPOINT", 2)
+
+
 def test_ridge_logistic_reaches_the_same_optimum_as_spark_ml(spark, training):
     model = Logistic().fit(training)
     np.testing.assert_allclose([*model.weights, model.intercept], ridge_logistic(X, Y), atol=1e-8)
@@ -116,7 +123,7 @@ def test_radial_svm_takes_a_chosen_kernel_width(training):
 def test_candidates_that_share_their_passes_equal_those_fitted_alone(training, monkeypatch, grid):
     trials = [Trial(learner, Subset().without(no % 2)) for no, learner in enumerate(grid)]
     alone = [trial.learner.fit_many(training, [trial])[0] for trial in trials]
-    monkeypatch.setattr("riskmill.learners.boosting.PASSES_PER_CHECKPOINT", 2)
+    boost_in_passes(monkeypatch)
     for shared, own in zip(grid[0].fit_many(training, trials), alone):
         np.testing.assert_allclose(shared.probability(NEW_X), own.probability(NEW_X))
 
@@ -144,9 +151,78 @@ def test_boosted_leaves_are_newton_steps_from_all_earlier_trees(training):
         margins += steps
 
 
+@pytest.mark.parametrize("feature_share, in_passes", [(1.0, False), (0.4, False), (0.4, True)])
+def test_every_boosted_split_is_the_best_allowed_one_for_all_earlier_trees(
+    training, monkeypatch, feature_share, in_passes
+):
+    if in_passes:
+        boost_in_passes(monkeypatch)
+    learner = Boosting(
+        5 if in_passes else 25, 3, 0.3, feature_share=feature_share, leaf_penalty=2.0
+    )
+    model, bins = learner.fit(training), training.bins
+    trees, goes_left = model.trees, X[:, bins.feature] <= bins.cut
+    for tree_no, root in enumerate(trees.roots):
+        p = replace(model, trees=trees.first(tree_no)).probability(X)
+        members = [np.ones(SIZE, bool)]
+        for level in range(3):
+            drawn = learner.drawn_features(tree_no, level, len(bins.firsts))
+            assert (drawn.sum(axis=1) == 5 * feature_share).all()
+            for place, allowed in enumerate(drawn[:, bins.line], 2**level - 1):
+                node, inside = root + place, members[place][:, None]
+                sides = goes_left & inside, ~goes_left & inside, inside
+                weights = [p * (1 - p) @ side for side in sides]
+                left, right, whole = (((Y - p) @ s) ** 2 / (w + 2) for s, w in zip(sides, weights))
+                gains = (left + right - whole) * allowed * (np.minimum(*weights[:2]) >= 1)
+                (taken,) = np.flatnonzero(
+                    (bins.feature == trees.feature[node]) & (bins.cut == trees.cut[node])
+                )
+                assert [
+                    gains[taken], trees.gain[node]
+                ] == pytest.approx([gains.max()] * 2, abs=1e-8)
+                assert trees.cover[node] == inside.sum()
+                members += [sides[0][:, taken], sides[1][:, taken]]
+
+
+def test_deep_forests_honour_their_smallest_leaf_and_their_row_bound_on_many_rows(spark):
+    features, labels = sample(3, 25_000)
+    grid = [
+        *RandomForest(trees=2, depth=15).grid(min_leaf=[1, 2]),
+        RandomForest(trees=2, depth=2, max_training_rows=1_000),
+    ]
+    with TrainingSet(vectors(spark, "row_id", features, label=labels), NAMES) as large:
+        one, two, bounded = RandomForest.fit_many(large, [Trial(own, Subset()) for own in grid])
+        drawn = large.sample(1_000)
+    assert (one.trees.cover.min(), two.trees.cover.min()) == (1, 2)
+    assert drawn.size in (999, 1_000) and drawn.positives == labels.sum() // 25
+    np.testing.assert_allclose(bounded.trees.cover[bounded.trees.roots], 1_000, rtol=0.12)
+    assert grid[2].settings()["max_training_rows"] == 1_000
+
+
+@pytest.mark.parametrize(
+    "learner, limit, value",
+    [
+        (Logistic(), "riskmill.functions.newton.MAX_PASSES", 2),
+        (Logistic(penalty="l1"), "riskmill.functions.newton.MAX_SWEEPS", 0),
+        (SupportVector(kernel="linear"), "riskmill.learners.svm.SOFTNESS_STEPS", (0.8,)),
+    ],
+)
+def test_an_unfinished_fit_is_an_error(training, monkeypatch, learner, limit, value):
+    monkeypatch.setattr(limit, value)
+    with pytest.raises(NotConvergedError):
+        learner.fit(training)
+
+
+@pytest.mark.parametrize("weights", ["uniform", "distance"])
+def test_neighbour_votes_inside_a_task_equal_those_of_the_join(spark, training, weights):
+    model, features = NearestNeighbours(weights=weights).fit(training), np.vstack([X[:9], NEW_X])
+    joined = fetch(model.score(vectors(spark, "id", features)), "id").probability
+    np.testing.assert_allclose(model.in_task().probability(features), joined)
+
+
 def test_subsampled_trees_each_learn_from_their_share_of_the_rows(training):
     trees = Boosting(trees=4, depth=2, learning_rate=0, row_share=0.6).fit(training).trees
-    shares = trees.cover[trees.roots] / (SIZE * Y.var())
+    shares = trees.cover[trees.roots] / SIZE
     assert np.allclose(shares, 0.6, atol=0.06) and len(set(shares)) > 1
 
 
@@ -191,6 +267,8 @@ def test_models_do_not_depend_on_how_rows_are_spread_over_tasks(rows, training,
     monkeypatch.setattr(training_set, "MAX_ROWS_PER_TASK", 130)
     monkeypatch.setattr(blocks, "FAN_IN", 2)
     monkeypatch.setattr("riskmill.learners.forest_growth.NODES_PER_PASS", 7)
+    monkeypatch.setattr("riskmill.learners.boosting.MAX_CELLS_TO_COLLECT", 0)
+    boost_in_passes(monkeypatch)
     with TrainingSet(rows.repartition(3), NAMES) as spread:
         assert spread.partitions == 7
         for learner, scores in zip(learners, expected):
@@ -206,7 +284,7 @@ def test_a_fit_survives_losing_its_cache_before_every_pass(spark, rows, training
         return total(*arguments)
 
     monkeypatch.setattr(blocks.Blocks, "total", total_after_loss)
-    monkeypatch.setattr("riskmill.learners.boosting.PASSES_PER_CHECKPOINT", 2)
+    boost_in_passes(monkeypatch)
     with TrainingSet(rows, NAMES) as fragile:
         np.testing.assert_array_equal(learner.fit(fragile).probability(NEW_X), expected)
 

@@ -75,6 +75,21 @@ def test_a_cohort_with_one_class_gives_no_rows(spark, small_data, tmp_path, job)
     assert job(spark, healthy).count() == 0
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        modelling.random_forest_scores,
+        modelling.gradient_boosting_scores,
+        modelling.kernel_svm_scores,
+    ],
+)
+def test_other_learners_predict_the_only_class_of_a_cohort(spark, small_data, tmp_path, job):
+    ill = rewrite(small_data, tmp_path, patients="FROM patients WHERE ten_year_chd = 1")
+    scores = fetch(job(spark, ill), "screening_id")
+    assert scores.screening_id.tolist() == prepared(small_data, "screenings").index.tolist()
+    assert (scores.probability == 1).all()
+
+
 def test_sparse_weights_attain_their_objective(spark, awkward_data):
     features = prepared(awkward_data)
     signs = 2 * labels_of(awkward_data, features.index) - 1
@@ -154,9 +169,10 @@ def test_tuning_reports_every_candidate_and_one_winner_per_learner(spark, small_
 
 def test_routine_grids_are_part_of_the_full_grids():
     assert catalog.ROUTINE_GRIDS.keys() == catalog.FULL_GRIDS.keys()
-    assert all(
-        set(grid) <= set(catalog.FULL_GRIDS[name]) for name, grid in catalog.ROUTINE_GRIDS.items()
-    )
+    for name, grid in catalog.ROUTINE_GRIDS.items():
+        full = [own.settings() | {"max_training_rows": None} for own in catalog.FULL_GRIDS[name]]
+        assert all({"max_training_rows": None} | own.settings() in full for own in grid)
+    assert sum(map(len, catalog.FULL_GRIDS.values())) == 224
 
 
 def test_cross_validation_summary_is_written_as_csv(

@@ -9,8 +9,16 @@ import pandas as pd
 import pytest
 
 from riskmill import cli, runtime
+from riskmill.functions.scalar import compiled_apart
+from riskmill.operators.calibration import fit_score_blends
+from riskmill.operators.comparison import comparison_table
+from riskmill.operators.joins import attach
+from riskmill.operators.preparation import Preparation
+from riskmill.plans import ingestion
+from riskmill.sources import tables
 from riskmill.sources.bundles import current_bundle
 from riskmill.sources.tables import deliveries
+from tests.support import assert_same_rows, fetch
 
 
 def plan_of(frame, capsys):
@@ -18,10 +26,65 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out
 
 
-def test_checkpoints_and_default_outputs_go_to_the_configured_folder(spark):
+def scans(frame, job):
+    """How many times over a job reads the rows of a frame."""
+    read = frame.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    job(frame.mapInArrow(counted, frame.schema))
+    return read.value / frame.count()
+
+
+def test_fits_and_reports_do_not_rescan_their_tables(spark, small_data, monkeypatch):
+    def validate(screenings):
+        rules = ingestion.record_rules(spark, small_data)
+        monkeypatch.setattr(ingestion, "record_rules", lambda *_: rules)
+        monkeypatch.setattr(ingestion, "read_table", lambda *_: screenings)
+        ingestion.validate_screenings(spark, small_data).collect()
+
+    predictions = tables.predictions(spark, small_data)
+    assert scans(tables.training_patients(spark, small_data), Preparation.fit) == 3
+    assert scans(predictions, lambda rows: comparison_table(rows).collect()) == 1
+    assert scans(predictions, lambda rows: fit_score_blends(rows, "model_name", ["score"])) == 1
+    assert scans(tables.read_table(spark, small_data, "screenings"), validate) == 1
+
+
+@pytest.mark.parametrize(
+    "name, limit",
+    [
+        ("compare_bundles", "riskmill.plans.monitoring.BUNDLES_PER_SCAN"),
+        ("platt_calibration", "riskmill.operators.calibration.GROUPS_PER_FIT"),
+    ],
+)
+def test_many_models_are_worked_through_in_batches(spark, small_data, monkeypatch, name, limit):
+    at_once = fetch(cli.jobs()[name](spark, small_data))
+    monkeypatch.setattr(limit, 4)
+    assert_same_rows(fetch(cli.jobs()[name](spark, small_data)), at_once)
+
+
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, capsys, monkeypatch):
+    monkeypatch.setattr("riskmill.operators.joins.BROADCAST_BYTES", 1_000)
+    for width, is_broadcast in ((10, True), (500, False)):
+        lookup = spark.range(3).selectExpr("id", f"repeat('x', {width}) AS note")
+        assert (
+            "Broadcast" in plan_of(attach(spark.range(9), lookup, ["id"]), capsys)
+        ) == is_broadcast
+
+
+def test_a_long_formula_is_kept_out_of_whole_stage_code(spark, capsys):
+    plan = plan_of(spark.range(9).selectExpr(compiled_apart("id + 1")), capsys)
+    assert "* Range" in plan and "* Project" not in plan
+
+
+def test_checkpoints_and_default_outputs_go_to_the_configured_folder(spark, caplog):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert runtime.output_folder(spark, "job").startswith(configured)
     assert runtime.output_folder(spark, "job") != runtime.output_folder(spark, "job")
+    assert runtime.output_folder(spark, "job") in caplog.text
     assert configured in spark.sparkContext.getCheckpointDir()
 
 
@@ -72,6 +135,10 @@ def test_command_line_passes_options_and_stores_or_shows_the_result(
         cli.main(["score_patient", str(tmp_path), "--patient", patient])
 
 
+def test_the_full_search_is_a_command_line_flag():
+    assert cli._parser().parse_args(["train_risk_model", "data", "--full-grids"]).full_grids
+
+
 def test_the_readme_names_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []

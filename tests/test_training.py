@@ -1,5 +1,7 @@
 """Saving and loading models, and the jobs that produce them."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,6 +12,7 @@ from riskmill.learners.adaboost import AdaBoost
 from riskmill.learners.bayes import NaiveBayes
 from riskmill.learners.boosting import Boosting
 from riskmill.learners.bundle import Bundle
+from riskmill.learners.catalog import UNTUNED
 from riskmill.learners.forest import RandomForest
 from riskmill.learners.knn import NearestNeighbours
 from riskmill.learners.linear import Logistic
@@ -17,13 +20,20 @@ from riskmill.learners.spark_ml import SparkMl
 from riskmill.learners.stacking import Stacking
 from riskmill.learners.svm import SupportVector
 from riskmill.operators.calibration import Platt
-from riskmill.plans import monitoring, scoring, training
+from riskmill.plans import deployment, explanation, monitoring, scoring, training
 from riskmill.plans.modelling import cohort_training_set
 from riskmill.sources import tables
-from riskmill.sources.bundles import BundleNotFoundError, current_bundle, load_bundle, save_bundle
+from riskmill.sources.bundles import (
+    BundleNotFoundError,
+    copy_bundles,
+    current_bundle,
+    load_bundle,
+    save_bundle,
+)
 from riskmill.statements import statement
 from tests.support import (
     area,
+    assert_same_rows,
     best_threshold,
     fetch,
     labels_of,
@@ -58,7 +68,7 @@ def test_a_loaded_bundle_scores_like_the_saved_one(spark, cohort, awkward_data,
     save_bundle(spark, bundle, f"{tmp_path}/bundle")
     loaded = load_bundle(spark, f"{tmp_path}/bundle")
     assert (loaded.model_name, loaded.threshold) == (name, 0.17)
-    assert spark.read.parquet(f"{tmp_path}/bundle").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/bundle").count() == 2
     scores = fetch(
         loaded.score(bundle.score(tables.patients(spark, awkward_data), "before"), "after")
     )
@@ -117,18 +127,57 @@ def test_nothing_is_retrained_without_drift(spark, small_data, tmp_path):
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["drift"]
 
 
-def test_training_job_reports_every_model_and_saves_the_best(spark, small_data, tmp_path):
-    grids = {
-        "logistic": Logistic().grid(c_value=[0.01, 1.0]),
-        "random_forest": [RandomForest(trees=10, depth=3)],
-        "naive_bayes": [NaiveBayes()],
-        "adaboost": [AdaBoost(rounds=4)],
-    }
-    report = fetch(
-        training.train_risk_model(spark, small_data, str(tmp_path), grids)
-    ).set_index("model_name")
-    assert set(report.index) == {*grids, "stacking"}
-    predictions = pd.read_parquet(tmp_path / "predictions")
+def test_a_failed_save_leaves_the_earlier_bundle_current(spark, cohort, tmp_path, monkeypatch):
+    preparation, rows = cohort
+    earlier = Bundle("earlier", preparation, RandomForest(trees=2, depth=2).fit(rows))
+    store, copy = f"{tmp_path}/store", f"{tmp_path}/copy"
+    save_bundle(spark, earlier, store)
+
+    def crash(*_):
+        raise OSError("a crash made up for the test")
+
+    with monkeypatch.context() as crashing, pytest.raises(OSError):
+        crashing.setattr("riskmill.sources.bundles.parameter_table", crash)
+        save_bundle(spark, replace(earlier, model_name="later"), store)
+    copy_bundles(spark, store, copy)
+    for loaded in (load_bundle(spark, store), load_bundle(spark, copy)):
+        assert loaded.model_name == "earlier"
+        np.testing.assert_array_equal(loaded.model.trees.value, earlier.model.trees.value)
+
+
+def test_a_saved_boosted_model_scores_by_the_tables_own_columns(
+    spark, cohort, small_data, tmp_path
+):
+    preparation, rows = cohort
+    model = Boosting(trees=4, depth=5, row_share=0.8, feature_share=0.3).fit(rows)
+    bundle = Bundle("regularized_boosting", preparation, model, Platt(-3.0, 4.5), 0.1)
+    save_bundle(spark, bundle, f"{tmp_path}/model_bundles.parquet")
+    (tmp_path / "screenings.parquet").symlink_to(f"{small_data}/screenings.parquet")
+    risks = fetch(monitoring.screening_risks(spark, small_data, bundle))
+    assert_same_rows(risks, stated(str(tmp_path), "screening_risks")[risks.columns])
+
+
+@pytest.fixture(scope="module")
+def deployed(spark, medium_data, tmp_path_factory):
+    """The default training and deployment: the folder, the training report and the risks."""
+    folder, reports, train = tmp_path_factory.mktemp("deployed"), [], training.train_risk_model
+    with pytest.MonkeyPatch.context() as watching:
+        watching.setattr(
+            deployment, "train_risk_model", lambda *a: reports.append(fetch(train(*a)))
+        )
+        risks = [
+            fetch(deployment.deploy_trained_model(spark, medium_data, str(folder)), "screening_id")
+            for _ in range(2)
+        ]
+    pd.testing.assert_frame_equal(*risks)
+    (report,) = reports
+    return folder, report.set_index("model_name"), risks[0]
+
+
+def test_training_job_reports_nine_models_and_saves_the_best(spark, medium_data, deployed):
+    folder, report = deployed[0] / "training", deployed[1]
+    assert set(report.index) == {*UNTUNED, "stacking"}
+    predictions = pd.read_parquet(folder / "predictions")
     for name, own in predictions.groupby("model_name"):
         val, test = (own[own.split_name == split] for split in ("val", "test"))
         threshold = best_threshold(val.label, val.score)
@@ -138,16 +187,64 @@ def test_training_job_reports_every_model_and_saves_the_best(spark, small_data,
         assert report.loc[name, :"accuracy"].tolist() == pytest.approx(expected)
         assert report.roc_auc[name] == pytest.approx(area(test.label, test.score))
 
-    bundle = load_bundle(spark, f"{tmp_path}/bundle")
+    bundle = load_bundle(spark, f"{folder}/bundle")
     assert report.index[report.is_best].tolist() == [report.roc_auc.idxmax()] == [bundle.model_name]
     assert report.calibrated_threshold.dropna().to_dict() == {bundle.model_name: bundle.threshold}
     test = predictions.query(f"model_name == '{bundle.model_name}' and split_name == 'test'")
-    rescored = fetch(bundle.score(tables.patients(spark, small_data))).set_index("patient_id")
+    rescored = fetch(bundle.score(tables.patients(spark, medium_data))).set_index("patient_id")
     np.testing.assert_allclose(rescored.probability[test.row_id], bundle.platt(test.score))
+    assert report.roc_auc.max() >= area(test.label, rescored.age[test.row_id]) + 0.02
 
-    for name, rows in {"model_comparison": 5, "cross_validation": 5, "decision_curve": 49}.items():
-        assert len(pd.read_csv(*(tmp_path / name).glob("*.csv"))) == rows
-    for name, rows in {"profile/summary": 16, "grid_search": 5, "learning_curve": 8}.items():
-        assert len(pd.read_parquet(tmp_path / name)) == rows
+    for name, rows in {"model_comparison": 9, "cross_validation": 5, "decision_curve": 49}.items():
+        assert len(pd.read_csv(*(folder / name).glob("*.csv"))) == rows
+    for name, rows in {"profile/summary": 16, "grid_search": 36, "learning_curve": 8}.items():
+        assert len(pd.read_parquet(folder / name)) == rows
     for name in ("confusion", "roc_points", "calibration_bins"):
-        assert set(pd.read_parquet(tmp_path / name).model_name) == set(report.index)
+        assert set(pd.read_parquet(folder / name).model_name) == set(report.index)
+
+
+def test_the_final_report_adds_the_calibrated_winner(spark, deployed):
+    folder, report = deployed[0] / "training", deployed[1]
+    lines = pd.read_parquet(folder / "test_report")
+    events = lines[lines.report_line == "CHD"].set_index("report_name")
+    shared = ["threshold", "accuracy", "precision", "recall", "f1"]
+    np.testing.assert_allclose(events.loc[report.index, shared], report[shared])
+    bundle, winner = load_bundle(spark, f"{folder}/bundle"), events.loc["deployed"]
+    test = pd.read_parquet(folder / "predictions").query(
+        f"model_name == '{winner.model_name}' and split_name == 'test'"
+    )
+    flagged = bundle.platt(test.score) >= bundle.threshold
+    assert (winner.tp, winner.fp) == (
+        flagged[test.label == 1].sum(), flagged[test.label == 0].sum()
+    )
+    assert len(lines) == 40 and winner.sensitivity + winner.specificity > 1.2
+
+
+def test_the_deployed_model_streams_monitors_and_explains(spark, medium_data, small_data, deployed):
+    folder, report, risks = deployed
+    store = f"{folder}/model_bundles.parquet"
+    given, saved = pd.read_parquet(f"{medium_data}/model_bundles.parquet"), pd.read_parquet(store)
+    assert sorted(saved.bundle_id) == [*sorted(given.bundle_id), given.bundle_id.max() + 1]
+    origin = risks[["bundle_id", "model_name", "threshold"]].drop_duplicates().to_numpy().tolist()
+    assert origin == [
+        [saved.bundle_id.max(), report.roc_auc.idxmax(), report.calibrated_threshold.max()]
+    ]
+    assert risks.screening_id.tolist() == prepared(medium_data, "screenings").index.tolist()
+
+    known = risks.merge(stated(medium_data, "latest_outcomes"))
+    ages = prepared(medium_data, "screenings").age[known.screening_id]
+    assert area(known.y, known.chd_probability) >= area(known.y, ages) + 0.02
+    assert known.chd_probability.mean() == pytest.approx(known.y.mean(), abs=0.05)
+    assert pd.read_parquet(folder / "clinic_outcome_metrics").screening_count.sum() == len(known)
+    assert pd.read_parquet(folder / "uploads/scored").id.notna().any()
+    explained = fetch(explanation.explain_saved_model(spark, small_data, bundle_path=store))
+    assert set(explained.model_name) == {report.roc_auc.idxmax()}
+
+
+def test_training_again_replaces_the_reports_and_agrees(spark, small_data, tmp_path):
+    grids = {"logistic": [Logistic()], "naive_bayes": [NaiveBayes()]}
+    first, second = (
+        fetch(training.train_risk_model(spark, small_data, str(tmp_path), grids)) for _ in range(2)
+    )
+    assert_same_rows(first, second)
+    assert len(pd.read_parquet(tmp_path / "test_report")) == 4 * (len(first) + 1)

@@ -1,6 +1,7 @@
 """CSV parsing and scoring. All lines here, sound or corrupted, are made up for the tests."""
 
 import pandas as pd
+import pytest
 
 from riskmill.cohort import INPUTS, RECORD_COLUMNS
 from riskmill.plans import ingestion, scoring
@@ -61,22 +62,47 @@ def test_loading_again_leaves_every_line_once(spark, awkward_data, tmp_path):
 
 def test_a_cohort_survives_export_and_import(spark, small_data, tmp_path):
     cohort = stated(small_data, "cohort").replace("", None).sort_values("patient_id")
-    exported = cohort.rename(columns=uploads.CAMEL_CASE | {"patient_id": "id"})
+    exported = cohort.rename(columns=lambda name: name.title().replace("_", ""))
     exported.to_csv(tmp_path / "all.csv", index=False)
-    assert ingestion.import_cohort(
-        spark, str(tmp_path), csv_path=f"{tmp_path}/all.csv"
-    ).count() == 0
-    imported = tables.read_table(spark, str(tmp_path), "patients")
-    assert_same_rows(fetch(imported), cohort.assign(patient_id=range(1, len(cohort) + 1)))
+    for _ in range(2):
+        ingestion.import_cohort(spark, str(tmp_path), csv_path=f"{tmp_path}/all.csv")
+    assert_same_rows(fetch(tables.read_table(spark, str(tmp_path), "patients")), cohort)
+
+
+def test_an_import_takes_each_patients_last_readable_line(spark, tmp_path):
+    bad = ["1,50.5,M", "1,3e9,M", ",50,M", "x,50,M", "9223372036854775808,50,M", "1e-30,50,M"]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("id,age,sex,sysBP\n1,40,F,120\n2,41,F,121\n2,42.0,a\rb,\r\n")
+    (tmp_path / "in/b.csv").write_text(
+        "\n".join(["Patient_ID,AGE,sex,id", "1,4.3e1, m ,7", "9223372036854775807,NA", *bad])
+    )
+    (tmp_path / "in/c.csv").write_text("")
+    imported = ingestion.import_cohort(spark, str(tmp_path), csv_path=f"{tmp_path}/in")
+    assert sorted(map(tuple, imported.select("patient_id", "age", "sex", "sys_bp").collect())) == [
+        (1, 43, " m ", None),
+        (2, 42, "a\rb", None),
+        (2**63 - 1, None, None, None),
+    ]
+    assert set(pd.read_parquet(tmp_path / "import_quarantine.parquet").line_text) == set(bad)
+
+
+def test_an_import_never_replaces_a_table_of_another_origin(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/patients.parquet")
+    with pytest.raises(FileExistsError):
+        ingestion.import_cohort(spark, str(tmp_path), csv_path=str(tmp_path))
 
 
 def test_scoring_files_on_storage(spark, small_data, tmp_path):
-    header = "age,sex,is_smoking,sysBP,dia_bp,prevalentHyp,diabetes"
-    (tmp_path / "new.csv").write_text(f"{header}\n61,M,YES,150,90,1,0\n,F,NO,120,80,0,0\nold,F\n")
+    header = "age,sex,is_smoking,sysBP,dia_bp,prevalentHyp,diabetes,id"
+    (tmp_path / "new.csv").write_text(
+        f"{header}\n61,M,YES,150,90,1,0,A-7\n,F,NO,120,80,0,0\nold,F\n"
+    )
     options = {"output_dir": f"{tmp_path}/out", "csv_path": f"{tmp_path}/new.csv", "threshold": 0.0}
     found = fetch(scoring.score_csv_files(spark, small_data, **options), "line_no")
     assert found.status.tolist() == ["scored", "incomplete", "bad"]
     assert found.risk_label.tolist() == ["High Risk", None, None]
-    assert pd.read_parquet(tmp_path / "out/scored").sys_bp.tolist() == [150]
+    assert pd.read_parquet(
+        tmp_path / "out/scored"
+    )[["id", "sys_bp"]].values.tolist() == [["A-7", 150]]
     assert sorted(pd.read_parquet(tmp_path / "out/quarantine").line_no) == [3, 4]
     assert len(pd.read_parquet(tmp_path / "out/absent_inputs")) == len(INPUTS) - 7
