@@ -24,7 +24,6 @@ CROWD_SIZE = 100_000
 LONG_LINE_TOKENS = 80
 
 _LINE = ["doc_id", "line_no"]
-_OTHER_LINE = [f"other_{name}" for name in _LINE]
 _CLASS_SHIFT = 56
 _SKETCH = ["size", "all_bits", "odd_bits"]
 _ENTRY = [*_LINE, *_SKETCH, "position"]
@@ -74,7 +73,8 @@ def repeated_lines(
     jaccard = Fraction(threshold).limit_denominator(10_000)
     texts = corpus.texts(docs)
     lines = corpus.stored(_signatures(texts, _frequency_classes(texts), jaccard, crowd_size))
-    same_tokens = lines.groupBy("digest", *_SKETCH)
+    # The join would infer this filter for its own branch only, and so shuffle the lines twice.
+    same_tokens = lines.where("size IS NOT NULL").groupBy("digest", *_SKETCH)
     firsts = same_tokens.agg(F.min(F.struct(*_LINE)).alias("first")).select("first.*")
     copies = lines.select(*_LINE).join(firsts, _LINE, "left_anti")
 
@@ -150,21 +150,20 @@ def _signatures(
     )
 
 
-def _as_other(frame: DataFrame) -> DataFrame:
-    return frame.toDF(*(f"other_{name}" for name in frame.columns))
-
-
 def _is_enough(overlap: Column, sizes: Column, jaccard: Fraction) -> Column:
     """Whether two sets whose sizes add up to ``sizes`` are similar with this overlap."""
     return overlap * jaccard.denominator >= (sizes - overlap) * jaccard.numerator
 
 
 def _passes_filters(jaccard: Fraction) -> Column:
-    """Whether two lines can be similar if the token of their entries is the first they share."""
-    size, other_size = F.col("size"), F.col("other_size")
+    """Whether the lines of the entries ``own`` and ``other`` can be similar.
+
+    It is enough that this holds for the first token that the lines share.
+    """
+    size, other_size = F.col("own.size"), F.col("other.size")
     by_length = F.least(size, other_size)
-    by_position = F.least(size - F.col("position"), other_size - F.col("other_position"))
-    every, odd = F.expr("all_bits ^ other_all_bits"), F.expr("odd_bits ^ other_odd_bits")
+    by_position = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
+    every, odd = F.expr("own.all_bits ^ other.all_bits"), F.expr("own.odd_bits ^ other.odd_bits")
     flipped = F.coalesce(F.bit_count(odd) + F.bit_count(every.bitwiseXOR(odd)), F.bit_count(every))
     by_bitmap = F.shiftright(size + other_size - flipped, 1)
     length, position, bitmap = (
@@ -179,12 +178,11 @@ def _suspects(entries: DataFrame, jaccard: Fraction) -> DataFrame:
     Entries of a crowded token would meet in one task, so they all count as suspects instead.
     """
     is_crowded = F.col("token").bitwiseAND(1) == 1
-    # Partitioning before the columns are renamed lets both sides of the join read one shuffle.
-    sparse = entries.where(~is_crowded).repartition("token")
+    own, other = (entries.where(~is_crowded).alias(side) for side in ("own", "other"))
     is_partner = F.expr(
-        "token = other_token AND (doc_id != other_doc_id OR line_no != other_line_no)"
+        "own.token = other.token AND (own.doc_id != other.doc_id OR own.line_no != other.line_no)"
     )
-    screened = sparse.join(_as_other(sparse), _passes_filters(jaccard) & is_partner, "left_semi")
+    screened = own.join(other, _passes_filters(jaccard) & is_partner, "left_semi")
     return screened.unionByName(entries.where(is_crowded))
 
 
@@ -208,21 +206,24 @@ def _later_matches(suspects: DataFrame, words: DataFrame, jaccard: Fraction) ->
     """
 
     def verified(pairs: DataFrame) -> DataFrame:
-        is_later = F.array(*_LINE) > F.array(*_OTHER_LINE)
-        candidates = pairs.where(_passes_filters(jaccard) & is_later).select(*_LINE, *_OTHER_LINE)
-        compared = candidates.distinct().join(words, _LINE).join(_as_other(words), _OTHER_LINE)
+        is_later = F.expr("array(own.doc_id, own.line_no) > array(other.doc_id, other.line_no)")
+        candidates = pairs.where(_passes_filters(jaccard) & is_later).selectExpr(
+            "own.doc_id", "own.line_no", "other.doc_id AS other_id", "other.line_no AS other_no"
+        )
+        others = words.toDF("other_id", "other_no", "other_words")
+        compared = candidates.distinct().join(words, _LINE).join(others, ["other_id", "other_no"])
         overlap = F.size(F.array_intersect("words", "other_words")).cast("long")
         sizes = F.size("words") + F.size("other_words")
         return compared.where(_is_enough(overlap, sizes, jaccard)).select(*_LINE)
 
     groups = F.array(F.xxhash64("token"), F.xxhash64("token", "position", "size"))
-    grouped = suspects.withColumn("group", F.explode(groups))
-    other = F.struct(*(F.col(name).alias(f"other_{name}") for name in _ENTRY))
-    leaders = grouped.groupBy("group").agg(F.min(other).alias("leader")).select("group", "leader.*")
-    settled = corpus.stored(verified(attach(grouped, leaders, ["group"], "doc_id, line_no")))
+    grouped = suspects.select(F.struct(*_ENTRY).alias("own"), F.explode(groups).alias("group"))
+    leaders = grouped.groupBy("group").agg(F.min("own").alias("other"))
+    settled = corpus.stored(verified(attach(grouped, leaders, ["group"], salt_by="own")))
     undecided = suspects.join(settled, _LINE, "left_anti")
-    rest = _as_other(suspects).join(undecided, F.col("token") == F.col("other_token"))
-    return settled.unionByName(verified(rest))
+    return settled.unionByName(
+        verified(suspects.alias("other").join(undecided.alias("own"), "token"))
+    )
 
 
 def _line_lists(lines: DataFrame, key: str, name: str) -> DataFrame:
