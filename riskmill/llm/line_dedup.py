@@ -9,7 +9,6 @@ by chance. A bitmap filter (Sandes et al., 2020) discards nearly all the rest. N
 match, and only the lines that pass them all have their words fetched and compared.
 """
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -24,8 +23,10 @@ CROWD_SIZE = 100_000
 LONG_LINE_TOKENS = 80
 
 _LINE = ["doc_id", "line_no"]
-_CLASS_SHIFT = 56
-_SKETCH = ["size", "all_bits", "odd_bits"]
+# In the join a token is its frequency class, so that rare ones sort first, and part of its hash.
+_HASH_BITS = 25
+_TOP_CLASS = 63
+_SKETCH = ["size", "all_bits", "half_bits"]
 _ENTRY = [*_LINE, *_SKETCH, "position"]
 
 
@@ -72,19 +73,19 @@ def repeated_lines(
         raise ValueError("threshold must be above 0 and at most 1.")
     jaccard = Fraction(threshold).limit_denominator(10_000)
     texts = corpus.texts(docs)
-    lines = corpus.stored(_signatures(texts, _frequency_classes(texts), jaccard, crowd_size))
+    lines = corpus.stored(_signatures(texts, _frequency_classes(texts), jaccard))
     # The join would infer this filter for its own branch only, and so shuffle the lines twice.
-    same_tokens = lines.where("size IS NOT NULL").groupBy("digest", *_SKETCH)
-    firsts = same_tokens.agg(F.min(F.struct(*_LINE)).alias("first")).select("first.*")
+    same_text = lines.where("size IS NOT NULL").groupBy("digest", *_SKETCH)
+    firsts = same_text.agg(F.min(F.struct(*_LINE)).alias("first")).select("first.*")
     copies = lines.select(*_LINE).join(firsts, _LINE, "left_anti")
 
-    originals = same_tokens.agg(F.min(F.struct(*_LINE, "prefix")).alias("first"))
+    originals = same_text.agg(F.min(F.struct(*_LINE, "prefix")).alias("first"))
     entries = originals.select(
         *(f"first.{name}" for name in _LINE),
         *_SKETCH,
         F.posexplode("first.prefix").alias("position", "token"),
     )
-    suspects = corpus.stored(_suspects(entries, jaccard))
+    suspects = corpus.stored(_suspects(entries, jaccard, crowd_size))
     return copies.unionByName(_later_matches(suspects, _words_of(suspects, texts), jaccard))
 
 
@@ -93,7 +94,11 @@ def _normalised(text: Column) -> Column:
 
 
 def _tokens(line: Column) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+    return F.array_remove(F.array_distinct(F.split(line, " ")), "")
+
+
+def _frequency_class(count: Column) -> Column:
+    return F.least(F.floor(2 * F.log2(count)), F.lit(_TOP_CLASS)).cast("int")
 
 
 def _frequency_classes(texts: DataFrame) -> bytes:
@@ -104,8 +109,8 @@ def _frequency_classes(texts: DataFrame) -> bytes:
     """
     one_line = F.replace(_normalised(F.col("text")), F.lit("\n"), F.lit(" "))
     tokens = texts.select(F.explode_outer(F.split(one_line, " ")).alias("token"))
-    counts = tokens.groupBy(F.xxhash64("token").bitwiseAND(COUNTERS - 1).alias("counter")).count()
-    cell = F.shiftleft("counter", 8) + F.floor(2 * F.log2("count"))
+    counts = tokens.groupBy(F.hash("token").bitwiseAND(COUNTERS - 1).alias("counter")).count()
+    cell = F.shiftleft("counter", 8) + _frequency_class(F.col("count"))
     rows = counts.groupBy(F.floor(F.col("counter") / COUNTERS_PER_ROW)).agg(F.collect_list(cell))
     classes = bytearray(COUNTERS)
     for _, cells in rows.collect():
@@ -114,39 +119,39 @@ def _frequency_classes(texts: DataFrame) -> bytes:
     return bytes(classes)
 
 
-def _signatures(
-    texts: DataFrame, frequency_classes: bytes, jaccard: Fraction, crowd_size: int
-) -> DataFrame:
-    """Per non-blank line, what the filters need, and a digest that is equal for equal token sets.
+def _signatures(texts: DataFrame, frequency_classes: bytes, jaccard: Fraction) -> DataFrame:
+    """Per non-blank line, a digest of its text and what the filters need.
 
-    Each token flips one of ``all_bits``. That tells too little about a long line, whose odd tokens
-    therefore also flip ``odd_bits``. The ``prefix`` has 32-bit hashes, odd for crowded tokens.
+    Each token flips one of ``all_bits``. That tells too little about a long line, so half of its
+    tokens also flip ``half_bits``. Tokens whose hashes collide still count separately.
     """
     table = F.lit(frequency_classes)
 
-    def sort_key(token: Column) -> Column:
-        frequency = F.ascii(F.substring(table, (token.bitwiseAND(COUNTERS - 1) + 1).cast("int"), 1))
-        identity = F.shiftrightunsigned(token, 64 - _CLASS_SHIFT)
-        return F.shiftleft(frequency.cast("long"), _CLASS_SHIFT).bitwiseOR(identity)
+    def with_class(hashed: Column) -> Column:
+        # A negative position counts from the end of the table, and so lands on the hash's counter.
+        frequency = F.ascii(F.substring(table, hashed.bitwiseOR(-COUNTERS), 1))
+        identity = F.shiftrightunsigned(hashed, 32 - _HASH_BITS)
+        return F.shiftleft(frequency, _HASH_BITS).bitwiseOR(identity)
 
     lines = texts.select(
         "doc_id",
         F.posexplode_outer(F.split(_normalised(F.col("text")), "\n")).alias("line_no", "line"),
     ).where(F.trim("line") != "")
-    hashes = F.array_distinct(F.transform(_tokens(F.col("line")), lambda token: F.xxhash64(token)))
-    ordered = lines.select(*_LINE, F.sort_array(F.transform(hashes, sort_key)).alias("tokens"))
-    bitmap = "aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft({}, int((t >> 1) & 63L)))"
-    crowded_from = int(2 * math.log2(crowd_size)) << _CLASS_SHIFT
-    entry = f"if(t >= {crowded_from}L, hash(t) | 1, hash(t) & -2)"
+    split = lines.withColumns({"digest": F.xxhash64("line"), "words": _tokens(F.col("line"))})
+    tokens = F.sort_array(F.transform(F.transform("words", lambda word: F.hash(word)), with_class))
+    ordered = split.withColumns({"size": F.size("words").cast("long"), "tokens": tokens})
+    all_bits, half_bits = (
+        f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({flip}, token))"
+        for flip in ("1L", "bigint(getbit(token, 6))")
+    )
     spare = 1 - jaccard
-    prefix_size = f"int(size(tokens) * {spare.numerator}L DIV {spare.denominator}) + 1"
     return ordered.selectExpr(
         *_LINE,
-        "xxhash64(tokens) AS digest",
-        "bigint(size(tokens)) AS size",
-        f"{bitmap.format('1L')} AS all_bits",
-        f"if(size(tokens) > {LONG_LINE_TOKENS}, {bitmap.format('t & 1L')}, NULL) AS odd_bits",
-        f"transform(slice(tokens, 1, {prefix_size}), t -> {entry}) AS prefix",
+        "digest",
+        "size",
+        f"{all_bits} AS all_bits",
+        f"if(size > {LONG_LINE_TOKENS}, {half_bits}, NULL) AS half_bits",
+        f"slice(tokens, 1, int(size * {spare.numerator} DIV {spare.denominator}) + 1) AS prefix",
     )
 
 
@@ -163,8 +168,8 @@ def _passes_filters(jaccard: Fraction) -> Column:
     size, other_size = F.col("own.size"), F.col("other.size")
     by_length = F.least(size, other_size)
     by_position = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
-    every, odd = F.expr("own.all_bits ^ other.all_bits"), F.expr("own.odd_bits ^ other.odd_bits")
-    flipped = F.coalesce(F.bit_count(odd) + F.bit_count(every.bitwiseXOR(odd)), F.bit_count(every))
+    both, half = F.expr("own.all_bits ^ other.all_bits"), F.expr("own.half_bits ^ other.half_bits")
+    flipped = F.coalesce(F.bit_count(half) + F.bit_count(both.bitwiseXOR(half)), F.bit_count(both))
     by_bitmap = F.shiftright(size + other_size - flipped, 1)
     length, position, bitmap = (
         _is_enough(most, size + other_size, jaccard) for most in (by_length, by_position, by_bitmap)
@@ -172,12 +177,12 @@ def _passes_filters(jaccard: Fraction) -> Column:
     return length & position & bitmap
 
 
-def _suspects(entries: DataFrame, jaccard: Fraction) -> DataFrame:
+def _suspects(entries: DataFrame, jaccard: Fraction, crowd_size: int) -> DataFrame:
     """The prefix entries that pass the filters with some other line. No pair is written out.
 
     Entries of a crowded token would meet in one task, so they all count as suspects instead.
     """
-    is_crowded = F.col("token").bitwiseAND(1) == 1
+    is_crowded = F.shiftright("token", _HASH_BITS) >= _frequency_class(F.lit(crowd_size))
     own, other = (entries.where(~is_crowded).alias(side) for side in ("own", "other"))
     is_partner = F.expr(
         "own.token = other.token AND (own.doc_id != other.doc_id OR own.line_no != other.line_no)"
@@ -193,7 +198,7 @@ def _words_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     picked = lines.selectExpr(
         "doc_id", "inline(transform(wanted, no -> struct(no AS line_no, get(lines, no) AS line)))"
     )
-    words = F.array_distinct(_tokens(_normalised(F.col("line"))))
+    words = _tokens(_normalised(F.col("line")))
     return corpus.stored(picked.select(*_LINE, words.alias("words")).distinct())
 
 
