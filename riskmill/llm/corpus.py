@@ -5,12 +5,14 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskmill.runtime import shared_folder
+from riskmill.runtime import shared_folder, ship_package
 from riskmill.sources.tables import table_path
 
 BROADCAST_BYTES = 32 << 20
 HASH_ENTRY_BYTES = 64
 ROW_GROUP_BYTES = 16 << 20
+BATCH_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +20,17 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and bound Arrow batches by bytes unless the session already does.
+
+    By default a batch has 10,000 rows, which for whole texts is tens of megabytes, held both by the
+    JVM, outside its heap, and by the Python worker.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def whole_text() -> Column:
     """The ``text`` column, empty where it is null."""
     return F.coalesce(F.col("text"), F.lit(""))

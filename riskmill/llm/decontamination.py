@@ -21,7 +21,6 @@ from riskmill.llm.batches import enumerate_runs, text_slices
 from riskmill.llm.question_templates import WINDOW_SCHEMA, Form, forms
 from riskmill.llm.scanning import CHUNK_BYTES
 from riskmill.operators.joins import attach
-from riskmill.runtime import ship_package
 
 FILTER_CELLS_PER_WINDOW = 2
 MAX_FILTER_CELL_BITS = 22
@@ -43,7 +42,7 @@ def find_leaks(
     matched whole, and one shorter than ``min_item_words``, null or empty says too little to match.
     Items without an ``item_id`` are ignored, and repeated rows on either side count once.
     """
-    ship_package(docs.sparkSession)
+    corpus.prepare_workers(docs.sparkSession)
     items = corpus.texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     index = corpus.stored(_item_windows(items, window_words, min_item_words).distinct())
     size, widths = index.agg(F.count("*"), F.collect_set(F.size("slots"))).first()

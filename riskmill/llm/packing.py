@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from riskmill.functions.scalar import quoted
 from riskmill.llm import corpus
-from riskmill.runtime import ship_package
 
 
 def pack(pieces: DataFrame, max_tokens: int = 2048, pieces_per_shard: int = 20_000) -> DataFrame:
@@ -26,7 +25,7 @@ def pack(pieces: DataFrame, max_tokens: int = 2048, pieces_per_shard: int = 20_0
     rows are packed once. Other columns are carried along, but for an earlier sequence_id or offset.
     A piece without a positive length is left out, and one over ``max_tokens`` is an error.
     """
-    ship_package(pieces.sparkSession)
+    corpus.prepare_workers(pieces.sparkSession)
     pieces = corpus.stored(pieces.drop("sequence_id", "offset").where("length > 0").distinct())
     shards = max(1, math.ceil(pieces.count() / pieces_per_shard))
     shard = corpus.spare_name(pieces, "shard")

@@ -22,7 +22,6 @@ from riskmill.llm.batches import bounds_of, enumerate_runs, slices
 from riskmill.llm.components import connected_components, spanning_stars
 from riskmill.llm.expressions import ascii_lower, word_runs
 from riskmill.operators.joins import attach
-from riskmill.runtime import ship_package
 
 BITS = 64
 WORD = r"[^\x20\x09-\x0D]+"
@@ -118,7 +117,7 @@ def spanning_links(nodes: DataFrame, max_distance: int = 3, tile_size: int = 256
         .join(tiles, [*_SEGMENT, "tile"])
         .join(others, ["other_value", "segment", "other_tile"])
     )
-    ship_package(nodes.sparkSession)
+    corpus.prepare_workers(nodes.sparkSession)
     verify = partial(_verify, max_distance=max_distance)
     return candidates.select("members", "other_members").mapInArrow(verify, "high long, low long")
 

@@ -15,14 +15,14 @@ from tokenizers import Tokenizer
 
 from riskmill.llm import corpus
 from riskmill.llm.batches import bounds_of, enumerate_runs, text_slices
-from riskmill.runtime import ship_package
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 TOKEN = np.dtype("<u4")
-CHUNK_BYTES = 4 << 20
-MEMO_BYTES = 24 << 20
+MEMO_BYTES = 20 << 20
 STRINGS_PER_CALL = 2_000
 
+_IDS = pa.list_(pa.uint32())
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one named by ``TOKENIZER_DIR``."""
@@ -46,14 +46,14 @@ def token_pieces(
     the same, but a word is encoded once and then looked up, which is several times faster. The
     tokenizer's file is read where the job is submitted and need not exist on the executors.
     """
-    ship_package(docs.sparkSession)
+    corpus.prepare_workers(docs.sparkSession)
     definition = zlib.compress(Path(tokenizer_path).read_bytes())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             encoder = _encoder(definition)
             encode = encoder.word_by_word if by_word else encoder.whole
-            for rows in text_slices(batch["text"], CHUNK_BYTES):
+            for rows in text_slices(batch["text"], 2 * corpus.BATCH_BYTES):
                 yield _cut(batch["doc_id"][rows], encode(batch["text"][rows]), max_tokens, end_id)
 
     return corpus.texts(docs).mapInArrow(tokenize, PIECE_SCHEMA)
@@ -66,12 +66,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._memo = pa.schema({"word": pa.string(), "ids": _IDS}).empty_table()
 
     def whole(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        parts = [self._ids[:0]]
+        parts = [pa.array([], _IDS)]
         for start in range(0, len(texts), STRINGS_PER_CALL):
             strings = texts[start : start + STRINGS_PER_CALL].to_numpy(zero_copy_only=False)
             encodings = self._tokenizer.encode_batch_fast(list(strings), add_special_tokens=False)
@@ -89,18 +88,15 @@ class Encoder:
 
     def _remembered(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, which move to the front of the memo."""
-        wanted_at = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        is_wanted = wanted_at >= 0
-        slot = np.full(len(words), -1)
-        slot[wanted_at[is_wanted]] = np.flatnonzero(is_wanted)
-        is_new = slot < 0
-        slot[is_new] = len(self._words) + np.arange(is_new.sum())
-        ids = pa.concat_arrays([self._ids, self.whole(words.filter(is_new))]).take(slot)
-
-        self._words = pa.concat_arrays([words, self._words.filter(~is_wanted)])
-        self._ids = pa.concat_arrays([ids, self._ids.filter(~is_wanted)])
-        kept = len(self._words) * MEMO_BYTES // max(self._words.nbytes + self._ids.nbytes, 1)
-        self._words, self._ids = self._words[:kept], self._ids[:kept]
+        places = pc.index_in(self._memo["word"], value_set=words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        found = [*self._memo["ids"].filter(places.is_valid()).chunks, self.whole(words.take(new))]
+        ids = pa.concat_arrays(found).take(np.concatenate([known, new]).argsort())
+
+        recent = pa.table([words, ids], schema=self._memo.schema)
+        memo = pa.concat_tables([recent, self._memo.filter(places.is_null())])
+        self._memo = memo[: len(memo) * MEMO_BYTES // max(memo.nbytes, 1)]
         return ids
 
 

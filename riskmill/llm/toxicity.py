@@ -26,7 +26,7 @@ from riskmill.llm.batches import text_slices
 from riskmill.llm.scanning import CHUNK_BYTES, HashTable
 from riskmill.llm.toxicity_features import Reading
 from riskmill.operators.splitting import sample_rows
-from riskmill.runtime import concurrent_map, materialize, ship_package
+from riskmill.runtime import concurrent_map, materialize
 
 FOLDS = 3
 LEXICON_FOLDS = 9
@@ -70,7 +70,7 @@ class ToxicityModel:
         share as its score, which is 0 without any label.
         """
         spark = docs.sparkSession
-        ship_package(spark)
+        corpus.prepare_workers(spark)
         sample = _training_sample(docs, labels, max_training_rows, seed)
         share, folds = sample.agg(F.avg("label"), F.collect_set(F.col("fold") % FOLDS)).first()
         if not share or share == 1 or len(folds) < 2:
@@ -101,7 +101,7 @@ class ToxicityModel:
         """
         if not self.boosters:
             return docs.withColumn(output, F.lit(self.constant))
-        ship_package(docs.sparkSession)
+        corpus.prepare_workers(docs.sparkSession)
         features = _features([self.lexicon], corpus.whole_text(), F.lit(0)).alias("features")
         rows = docs.select(F.struct("*").alias("row"), features, F.lit(0.0).alias("raw"))
         for booster in self.boosters:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from riskmill.llm import corpus
 from riskmill.llm.vantage_tree import VantageTree, Vectors
-from riskmill.runtime import ship_package
 
 
 def nearest_neighbours(
@@ -40,7 +39,7 @@ def nearest_neighbours(
     """
     if relaxation < 1 or k < 1:
         raise ValueError("relaxation and k must be at least 1.")
-    ship_package(candidates.sparkSession)
+    corpus.prepare_workers(candidates.sparkSession)
     shards, shard_count = _blocks(candidates, shard_rows)
     blocks, _ = _blocks(queries, block_rows)
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(shard_count - 1)))
