@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``high`` and ``low``, with high > low. Large-star and small-star steps
     (Kiveris et al., 2014) alternate until only stars are left. They never add to the number of
     links and never gather a node's neighbours: each is a minimum per node and a join, which is
-    salted where a star's centre is its key.
+    salted where a node has many links.
     """
     links = stored(links)
     while not _are_stars(links):
@@ -46,7 +46,8 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("high").agg(F.min("low").alias("target"))
     moved = F.when(F.col("low") == F.col("target"), F.col("high")).otherwise(F.col("low"))
-    return links.join(lowest, "high").select(moved, "target").toDF("high", "low").distinct()
+    joined = attach(links, lowest, ["high"], salt_by="low")
+    return joined.select(moved.alias("high"), F.col("target").alias("low")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.llm import corpus
-from riskmill.operators.joins import attach
+from riskmill.operators.joins import attach, salted_join
 
 COUNTERS = 1 << 20
 COUNTERS_PER_ROW = 1 << 12
@@ -216,19 +216,23 @@ def _later_matches(suspects: DataFrame, words: DataFrame, jaccard: Fraction) ->
             "own.doc_id", "own.line_no", "other.doc_id AS other_id", "other.line_no AS other_no"
         )
         others = words.toDF("other_id", "other_no", "other_words")
-        compared = candidates.distinct().join(words, _LINE).join(others, ["other_id", "other_no"])
+        candidates = corpus.stored(candidates.distinct())
+        compared = salted_join(candidates, others, ["other_id", "other_no"], "doc_id, line_no")
+        compared = compared.join(words, _LINE)
         overlap = F.size(F.array_intersect("words", "other_words")).cast("long")
         sizes = F.size("words") + F.size("other_words")
         return compared.where(_is_enough(overlap, sizes, jaccard)).select(*_LINE)
 
+    entry = F.struct(*_ENTRY)
     groups = F.array(F.xxhash64("token"), F.xxhash64("token", "position", "size"))
-    grouped = suspects.select(F.struct(*_ENTRY).alias("own"), F.explode(groups).alias("group"))
+    grouped = suspects.select(entry.alias("own"), F.explode(groups).alias("group"))
     leaders = grouped.groupBy("group").agg(F.min("own").alias("other"))
     settled = corpus.stored(verified(attach(grouped, leaders, ["group"], salt_by="own")))
-    undecided = suspects.join(settled, _LINE, "left_anti")
-    return settled.unionByName(
-        verified(suspects.alias("other").join(undecided.alias("own"), "token"))
+    undecided = suspects.join(settled, _LINE, "left_anti").select("token", entry.alias("own"))
+    rest = salted_join(
+        suspects.select("token", entry.alias("other")), undecided, ["token"], "other"
     )
+    return settled.unionByName(verified(rest))
 
 
 def _line_lists(lines: DataFrame, key: str, name: str) -> DataFrame:

@@ -6,6 +6,10 @@ contain its fetch time, so a site is neither blamed for its past nor excused by
 
 A pattern is a domain, optionally followed by a path. It covers the domain's subdomains and
 everything below the path. Scheme, user, port, query, fragment and the case of the host are ignored.
+
+The as-of join is an equality join on the pattern and a cell of time. An interval is filed under the
+one or two cells of the finest grid whose cells are as long as it is, and a capture looks into one
+cell of each grid in use. So it meets a bounded number of intervals, however long the history.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +21,10 @@ from riskmill.operators.joins import attach
 # What an entry can do, from the weakest to the strongest.
 ACTIONS = ["remove", "allow", "block"]
 
+# Times are microseconds, and each grid's cells are 2 ** GRID_STEP times as long as the last one's.
+GRID_STEP = 5
+_FOREVER = 1 << 58
+
 _URL = r"^\s*(?:(?:[A-Za-z][\w+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?([^?#\s]*)"
 _CAPTURE = ["page_id", "url", "fetched_at"]
 
@@ -45,9 +53,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ).where("labels > 0 AND entry.strength > 0")
     listing = ["list_name", "pattern", "labels", "segments"]
     instants = parsed.groupBy(*listing, "valid_from").agg(F.max("entry").alias("entry"))
-    superseded_at = F.lead("valid_from").over(Window.partitionBy(*listing).orderBy("valid_from"))
-    valid_to = F.least(superseded_at, "entry.expires_at").alias("valid_to")
-    intervals = instants.select(*listing, "entry.action", "valid_from", valid_to)
+    valid_to = F.least("superseded_at", "entry.expires_at").alias("valid_to")
+    intervals = _with_successors(instants, listing).select(
+        *listing, "entry.action", "valid_from", valid_to
+    )
     return intervals.where("action != 'remove' AND (valid_from < valid_to) IS NOT FALSE")
 
 
@@ -59,13 +68,21 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     valid_from and valid_to are given, null if there is none, with the number of ``active_entries``.
     A null or empty URL matches nothing. A capture without a time is judged by the open intervals.
     """
-    intervals = corpus.stored(validity_intervals(entries))
-    size, labels, segments = intervals.agg(F.count("*"), F.max("labels"), F.max("segments")).first()
+    intervals = corpus.stored(_in_cells(validity_intervals(entries)))
+    size, labels, segments, grids = intervals.agg(
+        F.count("*"), F.max("labels"), F.max("segments"), F.collect_set("grid")
+    ).first()
     captures = captures.select("page_id", "url", F.col("fetched_at").cast("timestamp"))
-    keyed = _with_lookup_keys(captures, labels or 0, segments or 0)
-    active = attach(keyed, intervals, ["pattern"], "page_id, url", lookup_rows=size).where(
-        "(valid_from <= fetched_at) IS NOT FALSE AND (valid_to IS NULL OR fetched_at < valid_to)"
+    probes = (
+        _with_lookup_keys(captures, labels or 0, segments or 0)
+        .withColumn("instant", _micros("fetched_at", _FOREVER - 1))
+        .withColumn("grid", F.explode(F.lit(grids).cast("array<int>")))
+        .withColumn("cell", F.expr("instant >> grid"))
+    )
+    nearby = attach(
+        probes, intervals, ["pattern", "grid", "cell"], "page_id, url", lookup_rows=size
     )
+    active = nearby.where("instant BETWEEN first_instant AND last_instant")
     reported = ["action", "list_name", "pattern", "valid_from", "valid_to"]
     matches = active.select(*_CAPTURE, F.struct("labels", "segments", *reported).alias("entry"))
     gathered = (
@@ -91,6 +108,36 @@ def drop_blocked(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def _with_successors(instants: DataFrame, listing: list[str]) -> DataFrame:
+    """Add ``superseded_at``, the time of the listing's next entry.
+
+    A history is sorted hour by hour, and then by one row per hour, never whole in one task.
+    """
+    hourly = instants.withColumn("hour", F.floor(F.unix_seconds("valid_from") / 3600))
+    within = F.lead("valid_from").over(Window.partitionBy(*listing, "hour").orderBy("valid_from"))
+    inner = hourly.withColumn("superseded_at", within).where("superseded_at IS NOT NULL")
+    hours = hourly.groupBy(*listing, "hour").agg(
+        F.min("valid_from").alias("first"), F.max(F.struct("valid_from", "entry")).alias("last")
+    )
+    across = F.lead("first").over(Window.partitionBy(*listing).orderBy("hour"))
+    return inner.unionByName(
+        hours.select(*listing, "hour", "last.*", across.alias("superseded_at"))
+    )
+
+
+def _micros(timestamp: str, if_null: int) -> Column:
+    return F.coalesce(F.unix_micros(timestamp), F.lit(if_null))
+
+
+def _in_cells(intervals: DataFrame) -> DataFrame:
+    """Each interval with its ``grid``, once for each ``cell`` of that grid which it overlaps."""
+    first, last = _micros("valid_from", -_FOREVER), _micros("valid_to", _FOREVER) - 1
+    grid = (F.ceil(F.length(F.bin(last - first)) / GRID_STEP) * GRID_STEP).cast("int")
+    filed = intervals.withColumns({"first_instant": first, "last_instant": last, "grid": grid})
+    cells = F.expr("sequence(first_instant >> grid, last_instant >> grid)")
+    return filed.withColumn("cell", F.explode(cells))
+
+
 def _parts(url: Column) -> tuple[Column, Column]:
     """The labels of a URL's host and the segments of its path."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _URL, group) for group in (1, 2))

@@ -91,6 +91,16 @@ def test_interval_edges_spellings_and_odd_rows(spark):
     assert {row.page_id for row in kept.collect()} == {no for no in expected if not expected[no]}
 
 
+def test_a_pattern_that_changes_every_minute(spark):
+    minute = 1 / 1440
+    entries = [
+        ("spam", "a.test", ["block", "remove"][no % 2], no * minute, None) for no in range(3000)
+    ]
+    captures = [(no, "a.test", (no + no % 3 / 3) * minute) for no in range(3000)]
+    verdicts = sorted(url_lists.judge_captures(*frames(spark, captures, entries)).collect())
+    assert [v.active_entries for v in verdicts] == [1, 0] * 1500
+
+
 def test_empty_tables(spark):
     captures, entries = frames(spark, [(1, "a.test", 1)], [("spam", "a.test", "block", 0, None)])
     assert url_lists.judge_captures(captures.limit(0), entries).collect() == []
