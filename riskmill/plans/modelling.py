@@ -25,6 +25,7 @@ from riskmill.learners.svm import SupportVector
 from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.operators.frames import derive, parameter_table, project, report_rank, summarise
 from riskmill.operators.metrics import train_test_gap
+from riskmill.operators.neighbours import APPROXIMATE
 from riskmill.operators.preparation import Preparation
 from riskmill.operators.splitting import holdout_split, stratified_folds
 from riskmill.plans.sampling import nearest_patients, prepared_cohort
@@ -99,11 +100,16 @@ def stacking_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def knn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each screening's risk as the plain and the distance-weighted vote of five patients."""
+def knn_scores(
+    spark: SparkSession, data_dir: str, probe_share: float = APPROXIMATE["euclidean"]
+) -> DataFrame:
+    """Each screening's risk as the plain and the distance-weighted vote of five patients.
+
+    They are nearly always the nearest five, and always with a ``probe_share`` of 1.
+    """
     plain, weighted = NearestNeighbours().grid(weights=["uniform", "distance"])
     votes = summarise(
-        nearest_patients(spark, data_dir, plain.k, plain.metric),
+        nearest_patients(spark, data_dir, plain.k, plain.metric, probe_share),
         ["query_id"],
         probability=plain.vote(),
         weighted_probability=weighted.vote(),

@@ -100,17 +100,24 @@ def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_nearest_patients(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """About the k patients most similar to each screening, by Manhattan distance."""
-    return nearest_patients(spark, data_dir, k, "manhattan").selectExpr(
+def approx_nearest_patients(
+    spark: SparkSession, data_dir: str, k: int = 5, probe_share: float = APPROXIMATE["manhattan"]
+) -> DataFrame:
+    """About the k patients most similar to each screening, by Manhattan distance.
+
+    A ``probe_share`` of 1 makes the search exact.
+    """
+    return nearest_patients(spark, data_dir, k, "manhattan", probe_share).selectExpr(
         "query_id AS screening_id", "neighbour_rank", "point_id AS patient_id", "distance"
     )
 
 
-def nearest_patients(spark: SparkSession, data_dir: str, k: int, metric: str) -> DataFrame:
-    """Approximate ``nearest_neighbours`` of the complete screenings among the training patients."""
+def nearest_patients(
+    spark: SparkSession, data_dir: str, k: int, metric: str, probe_share: float
+) -> DataFrame:
+    """``nearest_neighbours`` of the complete screenings among the training patients."""
     preparation, rows = prepared_cohort(spark, data_dir)
     screenings = preparation.apply(tables.screenings(spark, data_dir).where(IS_COMPLETE))
     queries = screenings.withColumnRenamed("screening_id", "query_id")
     points = rows.withColumnRenamed("row_id", "point_id")
-    return nearest_neighbours(queries, points, k, metric, probe_share=APPROXIMATE[metric])
+    return nearest_neighbours(queries, points, k, metric, probe_share=probe_share)

@@ -5,8 +5,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskmill.functions.geometry import Tile
-from riskmill.operators.neighbours import POWERS, Tiling, nearest_neighbours, nearest_others
+from riskmill.functions.geometry import BoxTree, Tile
+from riskmill.operators.neighbours import (
+    APPROXIMATE,
+    POWERS,
+    Tiling,
+    nearest_neighbours,
+    nearest_others,
+)
 from riskmill.plans import modelling, sampling
 from tests.support import brute_force_neighbours, fetch, labels_of, prepared, vectors
 
@@ -54,6 +60,32 @@ def test_join_is_exact_however_space_is_tiled(spark, metric, tiling):
     np.testing.assert_allclose(found.distance, distances.ravel())
 
 
+@pytest.mark.parametrize("metric", POWERS)
+@pytest.mark.parametrize("tiling", [BROADCAST, Tiling(0, min_points=400, max_points=400)])
+def test_probing_part_of_the_reach_still_finds_nine_tenths(spark, medium_data, metric, tiling):
+    points, queries = prepared(medium_data).to_numpy(), prepared(medium_data, "screenings")[::40]
+    frames = vectors(spark, "query_id", queries.to_numpy()), vectors(spark, "point_id", points)
+    found = nearest_neighbours(*frames, 5, metric, tiling, APPROXIMATE[metric])
+    found = fetch(found, "query_id", "neighbour_rank").distance.to_numpy().reshape(-1, 5)
+    _, exact = brute_force_neighbours(queries.to_numpy(), points, 5, POWERS[metric])
+    is_right = found <= exact[:, -1:] + 1e-9
+    assert (is_right.all(axis=1) if metric == "euclidean" else is_right).mean() >= 0.92
+
+
+@pytest.mark.parametrize("metric", POWERS)
+def test_a_query_probes_few_more_cells_when_there_are_many_more(medium_data, metric):
+    points, queries = prepared(medium_data).to_numpy(), prepared(medium_data, "screenings")[::40]
+    queries, power = queries.to_numpy(), POWERS[metric]
+    fifth = brute_force_neighbours(queries, points, 5, power)[1][:, -1]
+
+    def probed(cell_size, share):
+        visits = BoxTree.fit(points, cell_size).within(queries, (share * fifth) ** power, power)
+        return visits.shape[1] / len(queries)
+
+    few, sixteen_times_as_many = (probed(size, APPROXIMATE[metric]) for size in (320, 20))
+    assert sixteen_times_as_many < min(2.5 * few, 0.5 * probed(20, 1.0))
+
+
 def test_copies_are_neighbours_but_a_row_is_not_its_own(spark):
     rows = vectors(spark, "id", np.array([[0.0]] * 5 + [[3.0]]))
     found = fetch(nearest_others(rows, "id", 2), "query_id", "neighbour_rank")
@@ -75,16 +107,15 @@ def test_minority_neighbours(spark, medium_data):
 def test_nearest_patients_of_every_screening(spark, awkward_data):
     patients, screenings = prepared(awkward_data), prepared(awkward_data, "screenings")
     _, distances = brute_force_neighbours(screenings.to_numpy(), patients.to_numpy(), 5, 1)
-    found = fetch(
-        sampling.approx_nearest_patients(spark, awkward_data), "screening_id", "neighbour_rank"
-    )
+    found = sampling.approx_nearest_patients(spark, awkward_data, probe_share=1)
+    found = fetch(found, "screening_id", "neighbour_rank")
     np.testing.assert_allclose(found.distance, distances.ravel(), atol=1e-9)
     offsets = screenings.loc[found.screening_id] - patients.loc[found.patient_id].to_numpy()
     np.testing.assert_allclose(found.distance, np.abs(offsets).sum(axis=1), atol=1e-9)
     assert not found.duplicated(["screening_id", "patient_id"]).any()
 
 
-def test_knn_scores(spark, awkward_data):
+def test_knn_scores(spark, awkward_data, probe_share=1):
     patients, screenings = prepared(awkward_data), prepared(awkward_data, "screenings")
     places, distances = brute_force_neighbours(screenings.to_numpy(), patients.to_numpy(), 5, 2)
     votes = labels_of(awkward_data, patients.index)[places]
