@@ -115,11 +115,11 @@ def test_nearest_patients_of_every_screening(spark, awkward_data):
     assert not found.duplicated(["screening_id", "patient_id"]).any()
 
 
-def test_knn_scores(spark, awkward_data, probe_share=1):
+def test_knn_scores(spark, awkward_data):
     patients, screenings = prepared(awkward_data), prepared(awkward_data, "screenings")
     places, distances = brute_force_neighbours(screenings.to_numpy(), patients.to_numpy(), 5, 2)
     votes = labels_of(awkward_data, patients.index)[places]
-    found = fetch(modelling.knn_scores(spark, awkward_data), "screening_id")
+    found = fetch(modelling.knn_scores(spark, awkward_data, probe_share=1), "screening_id")
     assert found.screening_id.tolist() == screenings.index.tolist()
     np.testing.assert_allclose(found.probability, votes.mean(axis=1))
     np.testing.assert_allclose(found.weighted_probability, np.average(votes, 1, 1 / distances))
