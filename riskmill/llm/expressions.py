@@ -50,8 +50,7 @@ def regex_spans(texts: DataFrame, patterns: Iterable[Pattern]) -> DataFrame:
     """The leftmost non-overlapping matches of each pattern in the column ``text``.
 
     A match keeps the other columns and has ``kind``, ``start`` and ``end`` in code points,
-    ``value``, and the text ``before`` and ``after`` it, as far as the neighbouring matches.
-    Repeated rows count once.
+    ``value``, and a little of the text ``before`` and ``after`` it. Repeated rows count once.
 
     Spark reports no match offsets. So the matches are fenced with a control character, the text is
     split there, and the lengths of the pieces are summed up. Only matches are shuffled.
@@ -66,13 +65,14 @@ def regex_spans(texts: DataFrame, patterns: Iterable[Pattern]) -> DataFrame:
     split = unmarked.select(*keys, "version", F.inline_outer(by_kind)).where(F.size("pieces") > 1)
 
     def match_at(place: Column) -> Column:
-        gap, value, rest = (F.col("pieces")[place + step] for step in (-1, 0, 1))
+        *earlier, gap, value = (F.get("pieces", place + step) for step in range(-3, 1))
+        later = (F.get("pieces", place + step) for step in range(1, 4))
         return F.struct(
             place.alias("place"),
             (F.length(gap) + F.length(value)).alias("advance"),
             value.alias("value"),
-            F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
-            F.left(rest, F.lit(CONTEXT_CHARS)).alias("after"),
+            F.right(F.concat_ws("", *earlier, gap), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.left(F.concat_ws("", *later), F.lit(CONTEXT_CHARS)).alias("after"),
         )
 
     places = F.sequence(F.lit(1), F.size("pieces") - 2, F.lit(2))

@@ -10,7 +10,8 @@ import numpy as np
 
 ASSUMED_ACCURACY = 0.85
 ASSUMED_SPANS = 50
-RIDGE = 0.1
+# Weak enough that a cue seen only once can still outweigh the intercept.
+RIDGE = 0.01
 TOLERANCE = 1e-6
 MAX_STEPS = 1_000_000
 
