@@ -21,12 +21,14 @@ COUNTERS = 1 << 20
 COUNTERS_PER_ROW = 1 << 12
 CROWD_SIZE = 100_000
 LONG_LINE_TOKENS = 80
+VERY_LONG_LINE_TOKENS = 200
 
 _LINE = ["doc_id", "line_no"]
 # In the join a token is its frequency class, so that rare ones sort first, and part of its hash.
 _HASH_BITS = 25
 _TOP_CLASS = 63
-_SKETCH = ["size", "all_bits", "half_bits"]
+_WIDE_LONGS = 8
+_SKETCH = ["size", "all_bits", "half_bits", "wide_bits"]
 _ENTRY = [*_LINE, *_SKETCH, "position"]
 
 
@@ -123,7 +125,8 @@ def _signatures(texts: DataFrame, frequency_classes: bytes, jaccard: Fraction) -
     """Per non-blank line, a digest of its text and what the filters need.
 
     Each token flips one of ``all_bits``. That tells too little about a long line, so half of its
-    tokens also flip ``half_bits``. Tokens whose hashes collide still count separately.
+    tokens also flip ``half_bits``, and those of a very long line one of 512 ``wide_bits``. Tokens
+    whose hashes collide still count separately.
     """
     table = F.lit(frequency_classes)
 
@@ -140,9 +143,10 @@ def _signatures(texts: DataFrame, frequency_classes: bytes, jaccard: Fraction) -
     split = lines.withColumns({"digest": F.xxhash64("line"), "words": _tokens(F.col("line"))})
     tokens = F.sort_array(F.transform(F.transform("words", lambda word: F.hash(word)), with_class))
     ordered = split.withColumns({"size": F.size("words").cast("long"), "tokens": tokens})
-    all_bits, half_bits = (
+    parts = (f"bigint(token DIV 64 % {_WIDE_LONGS} = {part})" for part in range(_WIDE_LONGS))
+    all_bits, half_bits, *wide_bits = (
         f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({flip}, token))"
-        for flip in ("1L", "bigint(getbit(token, 6))")
+        for flip in ("1L", "bigint(getbit(token, 6))", *parts)
     )
     spare = 1 - jaccard
     return ordered.selectExpr(
@@ -151,6 +155,7 @@ def _signatures(texts: DataFrame, frequency_classes: bytes, jaccard: Fraction) -
         "size",
         f"{all_bits} AS all_bits",
         f"if(size > {LONG_LINE_TOKENS}, {half_bits}, NULL) AS half_bits",
+        f"if(size > {VERY_LONG_LINE_TOKENS}, array({', '.join(wide_bits)}), NULL) AS wide_bits",
         f"slice(tokens, 1, int(size * {spare.numerator} DIV {spare.denominator}) + 1) AS prefix",
     )
 
@@ -160,6 +165,20 @@ def _is_enough(overlap: Column, sizes: Column, jaccard: Fraction) -> Column:
     return overlap * jaccard.denominator >= (sizes - overlap) * jaccard.numerator
 
 
+def _differing_bits() -> Column:
+    """The fewest tokens in which two lines can differ, by the widest bitmap that both have."""
+
+    def flipped(bitmap: str) -> Column:
+        return F.expr(f"own.{bitmap} ^ other.{bitmap}")
+
+    every, half = flipped("all_bits"), flipped("half_bits")
+    return F.coalesce(
+        sum(F.bit_count(flipped(f"wide_bits[{part}]")) for part in range(_WIDE_LONGS)),
+        F.bit_count(half) + F.bit_count(every.bitwiseXOR(half)),
+        F.bit_count(every),
+    )
+
+
 def _passes_filters(jaccard: Fraction) -> Column:
     """Whether the lines of the entries ``own`` and ``other`` can be similar.
 
@@ -168,9 +187,7 @@ def _passes_filters(jaccard: Fraction) -> Column:
     size, other_size = F.col("own.size"), F.col("other.size")
     by_length = F.least(size, other_size)
     by_position = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
-    both, half = F.expr("own.all_bits ^ other.all_bits"), F.expr("own.half_bits ^ other.half_bits")
-    flipped = F.coalesce(F.bit_count(half) + F.bit_count(both.bitwiseXOR(half)), F.bit_count(both))
-    by_bitmap = F.shiftright(size + other_size - flipped, 1)
+    by_bitmap = F.shiftright(size + other_size - _differing_bits(), 1)
     length, position, bitmap = (
         _is_enough(most, size + other_size, jaccard) for most in (by_length, by_position, by_bitmap)
     )

@@ -25,7 +25,9 @@ def edited_lines(seed):
     """Variations of a few lines with few words, so that many pairs lie near any threshold."""
     rng = random.Random(seed)
     originals = [
-        prose(no, size, 400).split() for no, size in enumerate([2, 4, 5, 9, 10, 20, 45, 400])
+        prose(no, size, 400).split() for no, size in enumerate(
+            [2, 4, 5, 9, 10, 20, 45, 95, 280, 400]
+        )
     ]
 
     def variation():
