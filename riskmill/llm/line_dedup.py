@@ -9,13 +9,14 @@ by chance. A bitmap filter (Sandes et al., 2020) discards nearly all the rest. N
 match, and only the lines that pass them all have their words fetched and compared.
 """
 
+import struct
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.llm import corpus
-from riskmill.operators.joins import attach, salted_join
+from riskmill.operators.joins import salted_join
 
 COUNTERS = 1 << 20
 COUNTERS_PER_ROW = 1 << 12
@@ -112,12 +113,13 @@ def _frequency_classes(texts: DataFrame) -> bytes:
     one_line = F.replace(_normalised(F.col("text")), F.lit("\n"), F.lit(" "))
     tokens = texts.select(F.explode_outer(F.split(one_line, " ")).alias("token"))
     counts = tokens.groupBy(F.hash("token").bitwiseAND(COUNTERS - 1).alias("counter")).count()
-    cell = F.shiftleft("counter", 8) + _frequency_class(F.col("count"))
-    rows = counts.groupBy(F.floor(F.col("counter") / COUNTERS_PER_ROW)).agg(F.collect_list(cell))
+    cell = F.lpad(F.hex(F.shiftleft("counter", 8) + _frequency_class(F.col("count"))), 8, "0")
+    cells = F.unhex(F.array_join(F.collect_list(cell), ""))
+    rows = counts.groupBy(F.floor(F.col("counter") / COUNTERS_PER_ROW)).agg(cells)
     classes = bytearray(COUNTERS)
-    for _, cells in rows.collect():
-        for packed in cells:
-            classes[packed >> 8] = packed & 0xFF
+    for _, packed in rows.collect():
+        for (entry,) in struct.iter_unpack(">I", packed):
+            classes[entry >> 8] = entry & 0xFF
     return bytes(classes)
 
 
@@ -244,7 +246,7 @@ def _later_matches(suspects: DataFrame, words: DataFrame, jaccard: Fraction) ->
     groups = F.array(F.xxhash64("token"), F.xxhash64("token", "position", "size"))
     grouped = suspects.select(entry.alias("own"), F.explode(groups).alias("group"))
     leaders = grouped.groupBy("group").agg(F.min("own").alias("other"))
-    settled = corpus.stored(verified(attach(grouped, leaders, ["group"], salt_by="own")))
+    settled = corpus.stored(verified(salted_join(grouped, leaders, ["group"], "own")))
     undecided = suspects.join(settled, _LINE, "left_anti").select("token", entry.alias("own"))
     rest = salted_join(
         suspects.select("token", entry.alias("other")), undecided, ["token"], "other"

@@ -9,31 +9,28 @@ trust a lexicon that has memorised their training texts.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskmill.functions.arrays import to_vectors
-from riskmill.functions.scalar import quoted
+from riskmill.learners.base import Exam, Model, Trial, score_exams
+from riskmill.learners.boosting import Boosting
+from riskmill.learners.training_set import Subset, TrainingSet
 from riskmill.llm import corpus
 from riskmill.llm.batches import text_slices
+from riskmill.llm.isotonic import Isotonic
 from riskmill.llm.scanning import CHUNK_BYTES, HashTable
-from riskmill.llm.toxicity_features import Reading
+from riskmill.llm.toxicity_features import FEATURES, Reading
 from riskmill.operators.splitting import sample_rows
-from riskmill.runtime import concurrent_map, materialize
 
-FOLDS = 3
-LEXICON_FOLDS = 9
-TRAINING_TASKS = 2
+BOOSTING = Boosting(trees=40, depth=3, learning_rate=0.15, leaf_penalty=1.0, min_leaf_weight=0.5)
+FOLDS = 8
 
 # Toxic texts are rare, so it takes many quantile bins to put a cut between them and the others.
-BOOSTING_SETTINGS = {"stepSize": 0.2, "minInstancesPerNode": 3, "maxBins": 256}
+BINS_PER_FEATURE = 256
 
 # An offensive term is taken to multiply the odds that a text is toxic by MARKER_ODDS, and one term
 # in MARKER_RARITY to be offensive. A term's weight is its chance of being one, given the labels.
@@ -48,16 +45,15 @@ class ToxicityModel:
 
     constant: float
     lexicon: HashTable | None = None
-    boosters: tuple[GBTClassificationModel, ...] = ()
-    calibration: IsotonicRegressionModel | None = None
+    boosters: tuple[Model, ...] = ()
+    calibration: Isotonic | None = None
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        trees: int = 20,
-        depth: int = 3,
+        learner: Boosting = BOOSTING,
         max_training_rows: int = 20_000,
         max_lexicon_terms: int = 50_000,
         seed: int = 42,
@@ -69,30 +65,19 @@ class ToxicityModel:
         Unless both labels occur, in enough texts to fill two folds, every text gets the toxic
         share as its score, which is 0 without any label.
         """
-        spark = docs.sparkSession
-        corpus.prepare_workers(spark)
+        corpus.prepare_workers(docs.sparkSession)
         sample = _training_sample(docs, labels, max_training_rows, seed)
-        share, folds = sample.agg(F.avg("label"), F.collect_set(F.col("fold") % FOLDS)).first()
+        share, folds = sample.agg(F.avg("label"), F.sort_array(F.collect_set("fold_no"))).first()
         if not share or share == 1 or len(folds) < 2:
             return cls(share or 0.0)
         lexicon, *fold_lexicons = _learn_lexicons(sample, max_lexicon_terms)
-        features = _features(fold_lexicons, F.col("text"), F.col("fold")).alias("features")
-        described = corpus.stored(sample.select("doc_id", "label", "fold", features))
-        rows = described.repartitionById(TRAINING_TASKS, "fold").sortWithinPartitions("doc_id")
-        rows = materialize(rows)
-
-        def fit_without(fold: int) -> tuple[GBTClassificationModel, DataFrame]:
-            learner = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed, **BOOSTING_SETTINGS)
-            is_held_out = F.col("fold") % FOLDS == fold
-            booster = learner.fit(rows.where(~is_held_out))
-            held_out = booster.transform(rows.where(is_held_out))
-            return booster, held_out.select("label", vector_to_array("probability")[1].alias("raw"))
-
-        boosters, held_out = zip(*concurrent_map(spark, fit_without, sorted(folds)))
-        scores = reduce(DataFrame.union, held_out)
-        tally = scores.groupBy("raw").agg(F.avg("label").alias("label"), F.count("*").alias("rows"))
-        calibration = IsotonicRegression(featuresCol="raw", weightCol="rows").fit(tally)
-        return cls(share, lexicon, boosters, calibration)
+        rows = corpus.stored(_training_rows(sample, fold_lexicons))
+        with TrainingSet(rows, FEATURES, FOLDS, BINS_PER_FEATURE) as training:
+            boosters = learner.fit_many(
+                training, [Trial(learner, Subset().without(k)) for k in folds]
+            )
+            exams = [Exam(booster, Subset().only(k)) for booster, k in zip(boosters, folds)]
+            return cls(share, lexicon, tuple(boosters), Isotonic.fit(score_exams(training, exams)))
 
     def score(self, docs: DataFrame, output: str = "score") -> DataFrame:
         """Add each row's chance of being toxic, from its text alone, without a shuffle.
@@ -102,14 +87,15 @@ class ToxicityModel:
         if not self.boosters:
             return docs.withColumn(output, F.lit(self.constant))
         corpus.prepare_workers(docs.sparkSession)
-        features = _features([self.lexicon], corpus.whole_text(), F.lit(0)).alias("features")
-        rows = docs.select(F.struct("*").alias("row"), features, F.lit(0.0).alias("raw"))
-        for booster in self.boosters:
-            vote = vector_to_array("probability")[1] / len(self.boosters)
-            raw = (F.col("raw") + vote).alias("raw")
-            rows = booster.transform(rows).select("row", "features", raw)
-        scored = F.col("row").withField(quoted(output), F.col("prediction"))
-        return self.calibration.transform(rows).select(scored.alias("row")).select("row.*")
+
+        @F.arrow_udf("double")
+        def toxicity(texts: pa.Array) -> pa.Array:
+            features = _features(texts, self.lexicon)
+            votes = sum(booster.probability(features) for booster in self.boosters)
+            return pa.array(self.calibration(votes / len(self.boosters)))
+
+        # Otherwise a filter on the score would be pushed down with a second call of its own.
+        return docs.withColumn(output, toxicity.asNondeterministic()(corpus.whole_text()))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -119,10 +105,12 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) ->
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, rows: int, seed: int) -> DataFrame:
-    """doc_id, text, label and fold of one drawn document per group of near copies and label."""
+    """doc_id, text, label and fold_no of one drawn document per group of near copies and label."""
     texts = corpus.texts(docs)
     label = F.col("toxic").cast("double")
-    known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
+    known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(
+        F.max(label).cast("int").alias("label")
+    )
     present = corpus.stored(known.join(texts, "doc_id", "left_semi"))
     drawn = sample_rows(present, "doc_id", rows, seed)
     signature = _per_chunk("long", lambda reading: pa.array(reading.signatures()))
@@ -130,7 +118,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, rows: int, seed: int) -
     firsts = signed.groupBy("signature", "label").agg(
         F.min(F.struct("doc_id", "text")).alias("doc")
     )
-    fold = F.pmod(F.xxhash64("signature"), LEXICON_FOLDS).cast("int").alias("fold")
+    fold = F.pmod(F.xxhash64("signature"), FOLDS).cast("int").alias("fold_no")
     return corpus.stored(firsts.select("doc.*", "label", fold))
 
 
@@ -145,8 +133,10 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[HashTable]:
 
     # Whole thousandths add up to the same sum in any order.
     said = F.when(F.col("label") == 1, round(1000 * if_toxic)).otherwise(round(1000 * if_clean))
-    seen = sample.select("fold", said.alias("said"), F.explode_outer(terms("text")).alias("term"))
-    by_fold = [F.expr(f"sum(IF(fold = {fold}, said, 0))") for fold in range(LEXICON_FOLDS)]
+    seen = sample.select(
+        "fold_no", said.alias("said"), F.explode_outer(terms("text")).alias("term")
+    )
+    by_fold = [F.expr(f"sum(IF(fold_no = {fold}, said, 0))") for fold in range(FOLDS)]
     evidence = seen.groupBy("term").agg(
         F.sum("said").alias("all"), F.array(F.lit(0), *by_fold).alias("left_out")
     )
@@ -157,7 +147,7 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[HashTable]:
     likely = weighed.where(F.array_max("weights") >= MIN_WEIGHT)
     best = likely.orderBy(F.desc("all"), "term").limit(max_terms).collect()
     hashes = np.array([row.term for row in best], np.int64).view(np.uint64)
-    columns = np.array([row.weights for row in best], np.float32).reshape(-1, LEXICON_FOLDS + 1).T
+    columns = np.array([row.weights for row in best], np.float32).reshape(-1, FOLDS + 1).T
     return [HashTable(hashes[own >= MIN_WEIGHT], own[own >= MIN_WEIGHT]) for own in columns]
 
 
@@ -170,17 +160,21 @@ def _per_chunk(result_type: str, compute: Callable[[Reading], pa.Array]) -> Call
     return from_texts
 
 
-def _features(lexicons: list[HashTable], text: Column, lexicon_no: Column) -> Column:
-    """The feature vector of a text under the lexicon with the given number."""
+def _training_rows(sample: DataFrame, lexicons: list[HashTable]) -> DataFrame:
+    """The sample with each text's ``features`` under the lexicon that its fold had no part in."""
 
     @F.arrow_udf("array<double>")
-    def toxicity_features(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        numbers, blocks = numbers.to_numpy(), []
-        for number in np.unique(numbers):
-            own = texts.filter(numbers == number) if len(lexicons) > 1 else texts
-            for rows in text_slices(own, CHUNK_BYTES):
-                named = Reading(own[rows].to_pylist()).features(lexicons[number])
-                blocks.append(np.column_stack(list(named.values())))
-        return to_vectors(np.vstack(blocks)[np.argsort(np.argsort(numbers, kind="stable"))])
-
-    return array_to_vector(toxicity_features.asNondeterministic()(text, lexicon_no))
+    def cross_fitted(texts: pa.Array, folds: pa.Array) -> pa.Array:
+        folds, features = folds.to_numpy(), np.empty((len(texts), len(FEATURES)))
+        for fold in np.unique(folds):
+            features[folds == fold] = _features(texts.filter(folds == fold), lexicons[fold])
+        return to_vectors(features)
+
+    features = cross_fitted("text", "fold_no").alias("features")
+    return sample.select(F.col("doc_id").alias("row_id"), "label", "fold_no", features)
+
+
+def _features(texts: pa.Array, lexicon: HashTable) -> np.ndarray:
+    chunks = (texts[rows].to_pylist() for rows in text_slices(texts, CHUNK_BYTES))
+    named = [Reading(chunk).features(lexicon) for chunk in chunks]
+    return np.column_stack([np.concatenate([part[name] for part in named]) for name in FEATURES])

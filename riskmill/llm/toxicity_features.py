@@ -16,6 +16,10 @@ from riskmill.llm.scanning import (
     with_plurals,
 )
 
+FEATURES = """insults profanities threats learned_words learned_stems offence clear_offence
+    offence_total second_person aimed_offence shouted_words words capitals punctuation exclamations
+    disguised_letters stretched_letters""".split()
+
 STEM_LETTERS = (4, 5, 6, 7)
 PROXIMITY_WORDS = 6
 SHINGLE_WORDS = 3

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from riskmill.llm import queries, toxicity
+from riskmill.llm.isotonic import Isotonic
 from riskmill.llm.scanning import HashTable
 from riskmill.llm.toxicity import ToxicityModel
 from riskmill.llm.toxicity_features import Reading
@@ -42,6 +43,17 @@ def test_features_of_one_text_do_not_depend_on_its_neighbours():
     assert {name: round(together[name][2] * (len(texts[2]) + 1)) for name in counts} == counts
 
 
+def test_calibration_equals_the_min_max_formula_of_isotonic_regression(spark):
+    scores = np.arange(60) / 60
+    labels = np.random.default_rng(2).random(60) < scores
+    frame = spark.createDataFrame(zip(scores.tolist(), map(int, labels)), "score double, label int")
+    expected = [
+        max(min(labels[start:end].mean() for end in range(at + 1, 61)) for start in range(at + 1))
+        for at in range(60)
+    ]
+    np.testing.assert_allclose(Isotonic.fit(frame)(scores.round(4)), expected)
+
+
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, tmp_path):
     texts, toxic = zip(*labelled_texts(600))
     held_out = np.array([zlib.crc32(str(no).encode()) % 3 == 1 for no in range(600)])
@@ -74,7 +86,7 @@ def test_the_sample_corpus_is_ranked_well(spark, medium_data):
 def test_the_filter_judges_each_row_on_its_own(spark):
     texts, toxic = zip(*labelled_texts(400))
     labels = spark.createDataFrame(enumerate(map(int, toxic)), LABELS)
-    model = ToxicityModel.fit(documents(spark, texts), labels, trees=3, max_training_rows=300)
+    model = ToxicityModel.fit(documents(spark, texts), labels, max_training_rows=300)
     clean, rude = prose(900, 40), f"{prose(901, 40)} idiot scum moron"
     docs = documents(
         spark, [(1, clean), (1, clean), (2, rude), (3, None), (None, rude), (None, clean)]
