@@ -26,7 +26,8 @@ from riskmill.llm.scanning import CHUNK_BYTES, HashTable
 from riskmill.llm.toxicity_features import FEATURES, Reading
 from riskmill.operators.splitting import sample_rows
 
-BOOSTING = Boosting(trees=40, depth=3, learning_rate=0.15, leaf_penalty=1.0, min_leaf_weight=0.5)
+# Several densities say nearly the same; drawing features keeps the trees from leaning on one.
+BOOSTING = Boosting(trees=40, depth=2, learning_rate=0.15, feature_share=0.5, leaf_penalty=1.0)
 FOLDS = 8
 
 # Toxic texts are rare, so it takes many quantile bins to put a cut between them and the others.

@@ -70,11 +70,11 @@ class Reading:
     def _word_features(self, lexicon: HashTable) -> dict[str, np.ndarray]:
         words = self.words
         listed, learned = _listed_words().get(words.hashes), lexicon.get(words.hashes)
-        by_stem = np.zeros_like(learned)
+        by_stem = learned.copy()
         for longer, stems in map(words.stems, STEM_LETTERS):
             by_stem[longer] = np.maximum(by_stem[longer], lexicon.get(stems))
         is_abuse = (listed == _INSULT) | (listed == _PROFANITY)
-        offence = np.maximum(np.maximum(learned, by_stem), is_abuse)
+        offence = np.maximum(by_stem, is_abuse)
         is_shouted = self.characters.kinds[words.starts + 1] == CAPITAL
 
         def total(weights: np.ndarray) -> np.ndarray:
