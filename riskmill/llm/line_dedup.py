@@ -164,21 +164,24 @@ def _signatures(texts: DataFrame, frequency_classes: bytes, jaccard: Fraction) -
 
 def _is_enough(overlap: Column, sizes: Column, jaccard: Fraction) -> Column:
     """Whether two sets whose sizes add up to ``sizes`` are similar with this overlap."""
-    return overlap * jaccard.denominator >= (sizes - overlap) * jaccard.numerator
+    return overlap * (jaccard.denominator + jaccard.numerator) >= sizes * jaccard.numerator
 
 
-def _differing_bits() -> Column:
-    """The fewest tokens in which two lines can differ, by the widest bitmap that both have."""
+def _bitmaps_allow(jaccard: Fraction, wide: bool) -> Column:
+    """Whether lines can be similar, given that each differing bit is a token they do not share."""
 
     def flipped(bitmap: str) -> Column:
         return F.expr(f"own.{bitmap} ^ other.{bitmap}")
 
-    every, half = flipped("all_bits"), flipped("half_bits")
-    return F.coalesce(
-        sum(F.bit_count(flipped(f"wide_bits[{part}]")) for part in range(_WIDE_LONGS)),
-        F.bit_count(half) + F.bit_count(every.bitwiseXOR(half)),
-        F.bit_count(every),
-    )
+    if wide:
+        parts = (flipped(f"wide_bits[{part}]") for part in range(_WIDE_LONGS))
+        differing = F.zeroifnull(sum(map(F.bit_count, parts)))
+    else:
+        every, half = flipped("all_bits"), flipped("half_bits")
+        by_halves = F.bit_count(half) + F.bit_count(every.bitwiseXOR(half))
+        differing = F.coalesce(by_halves, F.bit_count(every))
+    sizes = F.col("own.size") + F.col("other.size")
+    return _is_enough(F.shiftright(sizes - differing, 1), sizes, jaccard)
 
 
 def _passes_filters(jaccard: Fraction) -> Column:
@@ -189,11 +192,8 @@ def _passes_filters(jaccard: Fraction) -> Column:
     size, other_size = F.col("own.size"), F.col("other.size")
     by_length = F.least(size, other_size)
     by_position = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
-    by_bitmap = F.shiftright(size + other_size - _differing_bits(), 1)
-    length, position, bitmap = (
-        _is_enough(most, size + other_size, jaccard) for most in (by_length, by_position, by_bitmap)
-    )
-    return length & position & bitmap
+    length, position = (_is_enough(n, size + other_size, jaccard) for n in (by_length, by_position))
+    return position & length & _bitmaps_allow(jaccard, wide=False)
 
 
 def _suspects(entries: DataFrame, jaccard: Fraction, crowd_size: int) -> DataFrame:
@@ -231,7 +231,8 @@ def _later_matches(suspects: DataFrame, words: DataFrame, jaccard: Fraction) ->
 
     def verified(pairs: DataFrame) -> DataFrame:
         is_later = F.expr("array(own.doc_id, own.line_no) > array(other.doc_id, other.line_no)")
-        candidates = pairs.where(_passes_filters(jaccard) & is_later).selectExpr(
+        is_possible = _passes_filters(jaccard) & _bitmaps_allow(jaccard, wide=True)
+        candidates = pairs.where(is_possible & is_later).selectExpr(
             "own.doc_id", "own.line_no", "other.doc_id AS other_id", "other.line_no AS other_no"
         )
         others = words.toDF("other_id", "other_no", "other_words")
