@@ -68,6 +68,15 @@ def test_later_lines_go_and_odd_rows_stay(spark, monkeypatch):
     assert not any(map(runs_python, [*plans, kept]))
 
 
+def test_lines_and_prefix_entries_are_each_shuffled_once(spark, monkeypatch):
+    frames, store, session = [], corpus.stored, spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(corpus, "stored", lambda frame: frames.append(frame) or store(frame))
+    line_dedup.repeated_lines(documents(session, ["a b c"]))
+    assert frames[1]._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
+
+
 def test_the_report_has_every_document(spark):
     report = line_dedup.line_report(documents(spark, ["x y\nz", "z\nY X", None]))
     assert sorted(map(tuple, report.collect())) == [
