@@ -12,6 +12,7 @@ BROADCAST_BYTES = 32 << 20
 HASH_ENTRY_BYTES = 64
 ROW_GROUP_BYTES = 16 << 20
 BATCH_BYTES = 2 << 20
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -54,11 +55,17 @@ def stored(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a Parquet table in the shared folder, and read it back.
 
     Like a checkpoint the table outlives any executor. Unlike one it is compressed, can be read by
-    column, and tells the planner its true size.
+    column, and tells the planner its true size. Spark is asked to free the shuffle files of the
+    write when it ends, rather than whenever garbage happens to be collected.
     """
     spark = frame.sparkSession
     path = f"{shared_folder(spark)}/intermediate/{uuid.uuid4().hex}"
-    frame.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        frame.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
     return spark.read.schema(frame.schema).parquet(path)
 
 
