@@ -87,7 +87,7 @@ def repeated_lines(
         F.posexplode("first.prefix").alias("position", "token"),
     )
     suspects = corpus.stored(_suspects(entries, jaccard, crowd_size))
-    return copies.unionByName(_later_matches(suspects, _words_of(suspects, texts), jaccard))
+    return copies.unionByName(_later_matches(suspects, _texts_of(suspects, texts), jaccard))
 
 
 def _normalised(text: Column) -> Column:
@@ -193,18 +193,17 @@ def _suspects(entries: DataFrame, jaccard: Fraction, crowd_size: int) -> DataFra
     return screened.unionByName(entries.where(is_crowded))
 
 
-def _words_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """The distinct tokens, as text, of the lines that have a suspect entry."""
+def _texts_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
+    """The normalised text of the lines that have a suspect entry."""
     wanted = texts.join(_line_lists(suspects, "doc_id", "wanted"), "doc_id")
     lines = wanted.select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
     picked = lines.selectExpr(
         "doc_id", "inline(transform(wanted, no -> struct(no AS line_no, get(lines, no) AS line)))"
     )
-    words = _tokens(_normalised(F.col("line")))
-    return corpus.stored(picked.select(*_LINE, words.alias("words")).distinct())
+    return corpus.stored(picked.withColumn("line", _normalised(F.col("line"))).distinct())
 
 
-def _later_matches(suspects: DataFrame, words: DataFrame, jaccard: Fraction) -> DataFrame:
+def _later_matches(suspects: DataFrame, lines: DataFrame, jaccard: Fraction) -> DataFrame:
     """The suspect lines that are similar to an earlier one.
 
     One match settles a line. So each is first compared with the earliest line that has its token,
@@ -217,12 +216,13 @@ def _later_matches(suspects: DataFrame, words: DataFrame, jaccard: Fraction) ->
         candidates = pairs.where(_passes_filters(jaccard) & is_later).selectExpr(
             "own.doc_id", "own.line_no", "other.doc_id AS other_id", "other.line_no AS other_no"
         )
-        others = words.toDF("other_id", "other_no", "other_words")
+        others = lines.toDF("other_id", "other_no", "other_line")
         candidates = corpus.stored(candidates.distinct())
         compared = salted_join(candidates, others, ["other_id", "other_no"], "doc_id, line_no")
-        compared = compared.join(words, _LINE)
-        overlap = F.size(F.array_intersect("words", "other_words")).cast("long")
-        sizes = F.size("words") + F.size("other_words")
+        compared = compared.join(lines, _LINE)
+        words, other_words = _tokens(F.col("line")), _tokens(F.col("other_line"))
+        overlap = F.size(F.array_intersect(words, other_words)).cast("long")
+        sizes = F.size(words) + F.size(other_words)
         return compared.where(_is_enough(overlap, sizes, jaccard)).select(*_LINE)
 
     entry = F.struct(*_ENTRY)
