@@ -7,6 +7,9 @@ replaced by a wildcard in both. So an equality join on those variants finds ever
 Crowds are taken apart on three levels. Copies collapse into one fingerprint. Variants are made of
 distinct segment values, so no variant has more than two rows. And the fingerprints that share a
 segment value are verified in tiles of bounded size, which give out spanning links, never all pairs.
+
+Every join names its strategy. Spark sizes a side by its compressed files, not by the rows that it
+explodes or unpacks into, and would broadcast tables that are a hundred times larger than it thinks.
 """
 
 from collections.abc import Iterator
@@ -68,7 +71,7 @@ def near_duplicates(
     prints = corpus.stored(fingerprints(docs, shingle_words))
     nodes = corpus.stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     components = connected_components(spanning_links(nodes, max_distance, tile_size))
-    classes = nodes.join(components, "node", "left").select(
+    classes = nodes.join(components.hint("merge"), "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
     classified = attach(prints, classes, ["fingerprint"], salt_by="doc_id")
@@ -114,8 +117,8 @@ def spanning_links(nodes: DataFrame, max_distance: int = 3, tile_size: int = 256
     others = tiles.toDF("other_value", "segment", "other_tile", "other_members")
     candidates = (
         _tile_pairs(values, segments)
-        .join(tiles, [*_SEGMENT, "tile"])
-        .join(others, ["other_value", "segment", "other_tile"])
+        .join(tiles.hint("merge"), [*_SEGMENT, "tile"])
+        .join(others.hint("merge"), ["other_value", "segment", "other_tile"])
     )
     corpus.prepare_workers(nodes.sparkSession)
     verify = partial(_verify, max_distance=max_distance)
@@ -145,7 +148,7 @@ def _tile_pairs(values: DataFrame, segments: list[list[int]]) -> DataFrame:
     )
     zeros = variants.where("hidden = 0")
     ones = variants.where("hidden = 1").selectExpr("variant", "wildcard", "tiles AS other_tiles")
-    one_bit_apart = zeros.join(ones, ["variant", "wildcard"]).selectExpr(
+    one_bit_apart = zeros.join(ones.hint("merge"), ["variant", "wildcard"]).selectExpr(
         "segment",
         "variant AS value",
         "tiles",

@@ -76,3 +76,9 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, [(7, a), (3, a.upper()), (9, b), (9, b), (4, None), (5, ""), (None, a)])
     kept = assert_columns_preserved(simhash.drop_near_duplicates(docs), docs)
     assert kept == [(3, a.upper()), (4, None), (9, b), (None, a)]
+
+
+def test_variants_and_tiles_are_not_broadcast_for_the_size_of_their_files(spark, capsys):
+    nodes = spark.range(2_000).selectExpr("xxhash64(id) AS fingerprint", "id AS node")
+    simhash.spanning_links(nodes).explain()
+    assert "Broadcast" not in capsys.readouterr().out
