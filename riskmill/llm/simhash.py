@@ -88,7 +88,8 @@ def drop_near_duplicates(
     repeated = classes.where(is_kept & (F.col("copies") > 1)).select("doc_id")
     if repeated.isEmpty():
         return single
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    copies = docs.join(corpus.lookup_side(repeated), "doc_id", "left_semi")
+    return single.unionByName(copies.dropDuplicates(["doc_id"]))
 
 
 def spanning_links(nodes: DataFrame, max_distance: int = 3, tile_size: int = 256) -> DataFrame:

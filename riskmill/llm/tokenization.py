@@ -55,6 +55,8 @@ def token_pieces(
             encode = encoder.word_by_word if by_word else encoder.whole
             for rows in text_slices(batch["text"], 2 * corpus.BATCH_BYTES):
                 yield _cut(batch["doc_id"][rows], encode(batch["text"][rows]), max_tokens, end_id)
+        # The worker lives on, and would keep the freed pages through all later stages.
+        pa.default_memory_pool().release_unused()
 
     return corpus.texts(docs).mapInArrow(tokenize, PIECE_SCHEMA)
 

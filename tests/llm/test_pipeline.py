@@ -1,5 +1,7 @@
 """The corpus here, with its insults and its copies, is made up for the tests."""
 
+import re
+
 import corpus_pipeline
 from riskmill.llm import corpus
 from tests.llm.support import assert_columns_preserved, data_folder, documents, prose
@@ -44,3 +46,16 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     packed = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, []))
     assert packed.collect() == [] and {"doc_id", "sequence_id", "offset"} < set(packed.columns)
+
+
+def test_near_duplicates_broadcast_only_what_was_measured(spark, tmp_path, monkeypatch, capsys):
+    store, rows = corpus.stored, [prose(1, 60), prose(2, 60), prose(1, 60), (1, prose(2, 60))]
+    folder = corpus_folder(spark, tmp_path, rows)
+    monkeypatch.setattr(corpus, "stored", lambda frame: frame.explain() or store(frame))
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr("riskmill.operators.joins.BROADCAST_ROWS", -1)
+    docs = corpus.read(spark, folder, "documents")
+    kept = corpus.stored(corpus_pipeline.drop_near_duplicates(spark, docs, folder))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+    # The salts of a fixed number of buckets are small by construction.
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", capsys.readouterr().out)) == {"bucket"}
