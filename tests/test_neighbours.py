@@ -123,3 +123,13 @@ def test_knn_scores(spark, awkward_data):
     assert found.screening_id.tolist() == screenings.index.tolist()
     np.testing.assert_allclose(found.probability, votes.mean(axis=1))
     np.testing.assert_allclose(found.weighted_probability, np.average(votes, 1, 1 / distances))
+
+
+def test_finds_from_several_cells_are_merged_as_lists_with_ties_to_the_lower_id(spark, capsys):
+    points, queries = cloud(3, 300), cloud(4, 60)
+    tagged = vectors(spark, "point_id", points).selectExpr("-point_id AS tag", "*")
+    found = nearest_neighbours(vectors(spark, "query_id", queries), tagged, 5, tiling=MANY_CELLS)
+    found.explain()
+    assert "Window" not in capsys.readouterr().out
+    places, _ = brute_force_neighbours(queries, points, 5, 2)
+    assert (-fetch(found, "query_id", "neighbour_rank").tag).tolist() == places.ravel().tolist()
