@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from riskmill.learners import boosting
+from riskmill.learners import boosting, validation
 from riskmill.learners.binning import Bins, Grids
 from riskmill.learners.training_set import TrainingSet
 from tests.support import vectors
@@ -42,3 +42,22 @@ def test_passes_count_only_smaller_children_and_replay_few_trees(spark, monkeypa
         np.testing.assert_array_equal(learner.fit(training).probability(features), expected)
     assert all(counted <= 200 if level else counted == 400 for level, counted, _ in passes)
     assert max(replayed for *_, replayed in passes) < 5
+
+
+def test_a_small_search_takes_only_the_passes_of_its_deepest_candidate(spark, monkeypatch):
+    features, levels = np.random.default_rng(3).normal(size=(400, 3)), []
+    labels, folds = (features.sum(axis=1) > 0) * 1, np.arange(400, dtype=np.int32) % 5
+    rows = vectors(spark, "row_id", features, label=labels, fold_no=folds)
+    grid, count_level = boosting.Boosting(trees=2).grid(depth=[1, 3]), boosting._count_level
+
+    def watched(*arguments):
+        levels.append(arguments[-1])
+        return count_level(*arguments)
+
+    with TrainingSet(rows, list("abc")) as training:
+        expected = grid[1].fit(training).probability(features)
+        monkeypatch.setattr(boosting, "BROADCAST_ROWS", 0)
+        monkeypatch.setattr(boosting, "_count_level", watched)
+        search = validation.grid_search(training, grid)
+    assert levels == [0, 1, 2] * 2 and search.best_place == 1
+    np.testing.assert_array_equal(search.model.probability(features), expected)
