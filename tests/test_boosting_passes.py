@@ -4,7 +4,7 @@ import numpy as np
 
 from riskmill.learners import boosting, validation
 from riskmill.learners.binning import Bins, Grids
-from riskmill.learners.training_set import TrainingSet
+from riskmill.learners.training_set import Subset, TrainingSet
 from tests.support import vectors
 
 
@@ -61,3 +61,24 @@ def test_a_small_search_takes_only_the_passes_of_its_deepest_candidate(spark, mo
         search = validation.grid_search(training, grid)
     assert levels == [0, 1, 2] * 2 and search.best_place == 1
     np.testing.assert_array_equal(search.model.probability(features), expected)
+
+
+def test_a_narrow_block_still_tells_every_split_and_subset():
+    widths, random = [32, 2, 30, 2, 4, 17, 2], np.random.default_rng(4)
+    cuts = [(no, cut) for no, size in enumerate(widths) for cut in [*range(size - 1), np.inf]]
+    bins = Bins(*map(np.array, zip(*cuts)))
+    block = {
+        "features": random.integers(0, widths, (501, len(widths))),
+        "label": random.integers(0, 2, 501),
+        "draw": random.random(501),
+        "is_synthetic": random.random(501) < 0.5,
+        "source_folds": 1 << random.integers(0, 5, 501),
+    }
+    for grids in (Grids(bins, rows=501), Grids(bins, rows=10**6)):
+        narrow = grids.encode(block)
+        assert sum(column.nbytes for column in narrow.values()) <= 18 * 501
+        beyond = grids.with_sides(narrow, np.arange(len(bins)))["beyond"]
+        goes_right = block["features"][:, bins.feature] > bins.cut
+        np.testing.assert_array_equal(np.unpackbits(beyond, axis=1, count=501).T, goes_right)
+        for subset in (Subset().without(4), Subset().only(2), Subset().without(9)):
+            np.testing.assert_array_equal(subset.mask(narrow), subset.mask(block))
