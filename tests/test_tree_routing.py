@@ -4,7 +4,10 @@ import numpy as np
 import pytest
 
 from riskmill.functions import arrays
-from riskmill.learners import trees
+from riskmill.learners import forest_growth, trees
+from riskmill.learners.forest import RandomForest
+from riskmill.learners.training_set import TrainingSet
+from tests.support import vectors
 
 
 @pytest.mark.parametrize("depth, min_cover, steps", [(3, 0, 0), (5, 200, 0), (9, 100, 2)])
@@ -28,3 +31,22 @@ def test_upper_levels_need_no_lookup_per_row(monkeypatch, depth, min_cover, step
     monkeypatch.setattr(trees, "descend", watched)
     np.testing.assert_array_equal(list(grown.leaves(features)), list(expected))
     assert taken == [steps]
+
+
+def test_a_forest_grown_with_bit_sets_equals_one_grown_row_by_row(spark, monkeypatch):
+    random, learner = np.random.default_rng(1), RandomForest(trees=3, depth=10)
+    features, labels, levels = random.normal(size=(1500, 4)), random.integers(0, 2, 1500), set()
+
+    def watched(beyond, splits, rows):
+        levels.add(len(splits).bit_length())
+        return arrays.branch(beyond, splits, rows)
+
+    with TrainingSet(vectors(spark, "row_id", features, label=labels), list("abcd")) as training:
+        block = training.binned_blocks.total(dict)
+        monkeypatch.setattr(training.binned_blocks, "total", lambda count, pick: pick(count(block)))
+        monkeypatch.setattr(forest_growth, "branch", watched)
+        grown = learner.fit(training).trees
+        assert levels == set(range(1, 8))
+        monkeypatch.setattr(forest_growth, "bit_set_levels", lambda *_: 0)
+        np.testing.assert_equal(vars(grown), vars(learner.fit(training).trees))
+    assert len(grown.levels()) == 11
