@@ -9,24 +9,28 @@ by chance. A bitmap filter (Sandes et al., 2020) discards nearly all the rest. N
 match, and only the lines that pass them all have their words fetched and compared.
 """
 
-import struct
+import math
+import zlib
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from riskmill.llm import corpus
 from riskmill.operators.joins import salted_join
 
 COUNTERS = 1 << 20
-COUNTERS_PER_ROW = 1 << 12
 CROWD_SIZE = 100_000
 LONG_LINE_TOKENS = 80
+BANDED_FROM = 100
+FIRST_TOKEN_BELOW = 1_000
 
 _LINE = ["doc_id", "line_no"]
 # In the join a token is its frequency class, so that rare ones sort first, and part of its hash.
 _HASH_BITS = 25
 _TOP_CLASS = 63
+_LANE_BITS = 4
 _SKETCH = ["size", "all_bits", "half_bits"]
 _ENTRY = [*_LINE, *_SKETCH, "position"]
 
@@ -72,26 +76,41 @@ def repeated_lines(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
-    jaccard = Fraction(threshold).limit_denominator(10_000)
+    jaccard = Fraction(threshold).limit_denominator(10_000) or Fraction(1, 1 << 31)
     texts = corpus.texts(docs)
     lines = corpus.stored(_signatures(texts, _frequency_classes(texts), jaccard))
     # The join would infer this filter for its own branch only, and so shuffle the lines twice.
-    same_text = lines.where("size IS NOT NULL").groupBy("digest", *_SKETCH)
-    firsts = same_text.agg(F.min(F.struct(*_LINE)).alias("first")).select("first.*")
-    copies = lines.select(*_LINE).join(firsts, _LINE, "left_anti")
-
-    originals = same_text.agg(F.min(F.struct(*_LINE, "prefix")).alias("first"))
-    entries = originals.select(
-        *(f"first.{name}" for name in _LINE),
-        *_SKETCH,
-        F.posexplode("first.prefix").alias("position", "token"),
+    hashed = lines.where("size IS NOT NULL")
+    firsts = _earliest(hashed, "digest", *_SKETCH).select(*_LINE)
+    copies = lines.select(*_LINE).join(firsts.hint("shuffle_hash"), _LINE, "left_anti")
+
+    # None of these is null. Saying so spares the join a null check per column and pair.
+    known = (F.coalesce(name, F.lit(0)).alias(name) for name in [*_LINE, *_SKETCH])
+    entries = (
+        _earliest(hashed, "digest", *_SKETCH, "prefix")
+        .select(*known, "prefix", F.posexplode("prefix").alias("position", "token"))
+        .selectExpr(*_ENTRY, "token", "coalesce(get(prefix, position - 1), -1) AS previous")
     )
     suspects = corpus.stored(_suspects(entries, jaccard, crowd_size))
     return copies.unionByName(_later_matches(suspects, _texts_of(suspects, texts), jaccard))
 
 
+def _earliest(lines: DataFrame, *keys: str) -> DataFrame:
+    """The keys of each group with the doc_id and line_no of its first line.
+
+    The two are compared as one decimal, whose minimum, unlike a struct's, needs no sorting.
+    """
+    place = F.expr("doc_id + line_no * 1E-10BD")
+    first = lines.groupBy(*keys).agg(F.min(place).alias("place"))
+    return first.withColumn("doc_id", F.floor("place").cast("long")).selectExpr(
+        *keys, "doc_id", "int((place - doc_id) * 1E10BD) AS line_no"
+    )
+
+
 def _normalised(text: Column) -> Column:
-    return F.replace(F.replace(F.lower(text), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    lower, tab, carriage_return, space = F.lower(text), F.lit("\t"), F.lit("\r"), F.lit(" ")
+    spaced = F.replace(F.replace(lower, tab, space), carriage_return, space)
+    return F.when(text.contains(tab) | text.contains(carriage_return), spaced).otherwise(lower)
 
 
 def _tokens(line: Column) -> Column:
@@ -107,17 +126,21 @@ def _frequency_classes(texts: DataFrame) -> bytes:
 
     Tokens are hashed to a fixed number of counters, so the table has the same size for any corpus
     and lines can be ordered without a shuffle. A collision only makes a token seem more common.
+    Neighbouring counters share a row, so that a task keeps and shuffles few rows.
     """
+    lanes = 1 << _LANE_BITS
     one_line = F.replace(_normalised(F.col("text")), F.lit("\n"), F.lit(" "))
     tokens = texts.select(F.explode_outer(F.split(one_line, " ")).alias("token"))
-    counts = tokens.groupBy(F.hash("token").bitwiseAND(COUNTERS - 1).alias("counter")).count()
-    cell = F.lpad(F.hex(F.shiftleft("counter", 8) + _frequency_class(F.col("count"))), 8, "0")
-    cells = F.unhex(F.array_join(F.collect_list(cell), ""))
-    rows = counts.groupBy(F.floor(F.col("counter") / COUNTERS_PER_ROW)).agg(cells)
+    counters = tokens.selectExpr(f"int(xxhash64(token) & {COUNTERS - 1}) AS counter")
+    flags = counters.selectExpr(
+        f"counter >> {_LANE_BITS} AS block", f"1 << (counter & {lanes - 1}) AS flag"
+    )
+    counts = (F.expr(f"sum(double(flag >> {lane} & 1))") for lane in range(lanes))
+    cells = (F.char(_frequency_class(F.greatest(count, F.lit(1)))) for count in counts)
+    blocks = flags.groupBy("block").agg(F.concat(*cells).cast("binary").alias("cells"))
     classes = bytearray(COUNTERS)
-    for _, packed in rows.collect():
-        for (entry,) in struct.iter_unpack(">I", packed):
-            classes[entry >> 8] = entry & 0xFF
+    for block, found in blocks.collect():
+        classes[block * lanes : (block + 1) * lanes] = found
     return bytes(classes)
 
 
@@ -125,26 +148,31 @@ def _signatures(texts: DataFrame, frequency_classes: bytes, jaccard: Fraction) -
     """Per non-blank line, a digest of its text and what the filters need.
 
     Each token flips one of ``all_bits``. That tells too little about a long line, so half of its
-    tokens also flip ``half_bits``. Tokens whose hashes collide still count separately.
+    tokens also flip ``half_bits``. Tokens are told apart by 64-bit hashes, and still count
+    separately where the shorter ones of the join collide.
     """
-    table = F.lit(frequency_classes)
+    # A checksum turns a byte into a number without decoding it as text. So a class is written as
+    # a byte whose checksum begins with it; the other bits only scramble the token's hash.
+    codes = {zlib.crc32(bytes([byte])) >> _HASH_BITS: byte for byte in range(256)}
+    table = F.lit(bytes(map(codes.get, frequency_classes)))
 
     def with_class(hashed: Column) -> Column:
         # A negative position counts from the end of the table, and so lands on the hash's counter.
-        frequency = F.ascii(F.substring(table, hashed.bitwiseOR(-COUNTERS), 1))
-        identity = F.shiftrightunsigned(hashed, 32 - _HASH_BITS)
-        return F.shiftleft(frequency, _HASH_BITS).bitwiseOR(identity)
+        code = F.substring(table, hashed.bitwiseOR(-COUNTERS).cast("int"), 1)
+        return F.crc32(code).bitwiseXOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
 
     lines = texts.select(
         "doc_id",
         F.posexplode_outer(F.split(_normalised(F.col("text")), "\n")).alias("line_no", "line"),
     ).where(F.trim("line") != "")
-    split = lines.withColumns({"digest": F.xxhash64("line"), "words": _tokens(F.col("line"))})
-    tokens = F.sort_array(F.transform(F.transform("words", lambda word: F.hash(word)), with_class))
+    hashes = F.array_distinct(F.transform(F.split("line", " "), lambda word: F.xxhash64(word)))
+    words = F.array_remove(hashes, F.xxhash64(F.lit("")))
+    split = lines.withColumns({"digest": F.xxhash64("line"), "words": words})
+    tokens = F.sort_array(F.transform("words", with_class).cast(ArrayType(IntegerType(), False)))
     ordered = split.withColumns({"size": F.size("words").cast("long"), "tokens": tokens})
     all_bits, half_bits = (
-        f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({flip}, token))"
-        for flip in ("1L", "bigint(getbit(token, 6))")
+        f"aggregate({flipping}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))"
+        for flipping in ("tokens", "filter(tokens, token -> shiftleft(token, 25) < 0)")
     )
     spare = 1 - jaccard
     return ordered.selectExpr(
@@ -152,7 +180,7 @@ def _signatures(texts: DataFrame, frequency_classes: bytes, jaccard: Fraction) -
         "digest",
         "size",
         f"{all_bits} AS all_bits",
-        f"if(size > {LONG_LINE_TOKENS}, {half_bits}, NULL) AS half_bits",
+        f"if(size > {LONG_LINE_TOKENS}, {half_bits}, 0L) AS half_bits",
         f"slice(tokens, 1, int(size * {spare.numerator} DIV {spare.denominator}) + 1) AS prefix",
     )
 
@@ -171,36 +199,67 @@ def _passes_filters(jaccard: Fraction) -> Column:
     by_length = F.least(size, other_size)
     by_position = F.least(size - F.col("own.position"), other_size - F.col("other.position"))
     both, half = F.expr("own.all_bits ^ other.all_bits"), F.expr("own.half_bits ^ other.half_bits")
-    flipped = F.coalesce(F.bit_count(half) + F.bit_count(both.bitwiseXOR(half)), F.bit_count(both))
+    are_long = F.least(size, other_size) > LONG_LINE_TOKENS
+    by_halves = F.bit_count(half) + F.bit_count(both.bitwiseXOR(half))
+    flipped = F.when(are_long, by_halves).otherwise(F.bit_count(both))
     by_bitmap = F.shiftright(size + other_size - flipped, 1)
     length, position, bitmap = (
         _is_enough(most, size + other_size, jaccard) for most in (by_length, by_position, by_bitmap)
     )
-    return position & length & bitmap
+    # Implied by the others but much cheaper, and enough to reject nearly every pair.
+    roughly = F.bit_count(both) <= size * float(1 / jaccard - 1) + 0.5
+    return roughly & position & length & bitmap
+
+
+def _banded(entries: DataFrame, jaccard: Fraction) -> DataFrame:
+    """The entries with each frequent token split by line length, so that fewer pairs meet.
+
+    The overlap that two lines need is, for both, at least the threshold times the size and at most
+    the tokens from the entry on. An entry is listed under each band of that range, which is one or
+    two, so two entries that pass the filters share a band.
+    """
+    width = math.log(max(1 / jaccard, 1.1))
+    least = F.expr(f"size - size * {(1 - jaccard).numerator} DIV {(1 - jaccard).denominator}")
+    most = F.col("size") - F.col("position")
+    bands = F.sequence(*((F.log(overlap) / width).cast("int") for overlap in (least, most)))
+    band = F.explode(F.when(_occurs(BANDED_FROM), bands).otherwise(F.array(F.lit(0))))
+    return entries.withColumn("band", band).withColumn("token", F.expr("token ^ band")).drop("band")
+
+
+def _occurs(times: int) -> Column:
+    """Whether ``token`` is in the frequency class of that many occurrences, or a higher one."""
+    return F.shiftright("token", _HASH_BITS) >= _frequency_class(F.lit(times))
 
 
 def _suspects(entries: DataFrame, jaccard: Fraction, crowd_size: int) -> DataFrame:
     """The prefix entries that pass the filters with some other line. No pair is written out.
 
+    A pair needs only the first token that it shares, so entries that follow the same token are no
+    partners. For frequent tokens they are, so that a crowd's entries each find a partner at once.
     Entries of a crowded token would meet in one task, so they all count as suspects instead.
     """
-    is_crowded = F.shiftright("token", _HASH_BITS) >= _frequency_class(F.lit(crowd_size))
-    own, other = (entries.where(~is_crowded).alias(side) for side in ("own", "other"))
+    is_crowded = _occurs(crowd_size)
+    previous = F.when(_occurs(FIRST_TOKEN_BELOW), -1).otherwise(F.col("previous"))
+    banded = _banded(entries.where(~is_crowded).withColumn("previous", previous), jaccard)
     is_partner = F.expr(
         "own.token = other.token AND (own.doc_id != other.doc_id OR own.line_no != other.line_no)"
+        " AND (own.previous != other.previous OR own.previous = -1)"
     )
+    own, other = banded.alias("own"), banded.alias("other")
     screened = own.join(other, _passes_filters(jaccard) & is_partner, "left_semi")
-    return screened.unionByName(entries.where(is_crowded))
+    return screened.unionByName(entries.where(is_crowded)).drop("previous")
 
 
 def _texts_of(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """The normalised text of the lines that have a suspect entry."""
+    """The distinct tokens, space-joined, and their number, of the lines with a suspect entry."""
     wanted = texts.join(_line_lists(suspects, "doc_id", "wanted"), "doc_id")
     lines = wanted.select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
     picked = lines.selectExpr(
         "doc_id", "inline(transform(wanted, no -> struct(no AS line_no, get(lines, no) AS line)))"
     )
-    return corpus.stored(picked.withColumn("line", _normalised(F.col("line"))).distinct())
+    split = picked.withColumn("words", _tokens(_normalised(F.col("line"))))
+    sets = split.selectExpr(*_LINE, "array_join(words, ' ') AS line", "size(words) AS size")
+    return corpus.stored(sets.distinct())
 
 
 def _later_matches(suspects: DataFrame, lines: DataFrame, jaccard: Fraction) -> DataFrame:
@@ -216,13 +275,13 @@ def _later_matches(suspects: DataFrame, lines: DataFrame, jaccard: Fraction) ->
         candidates = pairs.where(_passes_filters(jaccard) & is_later).selectExpr(
             "own.doc_id", "own.line_no", "other.doc_id AS other_id", "other.line_no AS other_no"
         )
-        others = lines.toDF("other_id", "other_no", "other_line")
+        others = lines.toDF("other_id", "other_no", "other_line", "other_size")
         candidates = corpus.stored(candidates.distinct())
         compared = salted_join(candidates, others, ["other_id", "other_no"], "doc_id, line_no")
         compared = compared.join(lines, _LINE)
-        words, other_words = _tokens(F.col("line")), _tokens(F.col("other_line"))
+        words, other_words = F.split("line", " "), F.split("other_line", " ")
         overlap = F.size(F.array_intersect(words, other_words)).cast("long")
-        sizes = F.size(words) + F.size(other_words)
+        sizes = F.col("size").cast("long") + F.col("other_size")
         return compared.where(_is_enough(overlap, sizes, jaccard)).select(*_LINE)
 
     entry = F.struct(*_ENTRY)

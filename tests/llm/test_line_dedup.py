@@ -1,3 +1,4 @@
+import math
 import random
 from fractions import Fraction
 
@@ -77,6 +78,58 @@ def test_lines_and_prefix_entries_are_each_shuffled_once(spark, monkeypatch):
     assert frames[1]._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
 
 
+def stored_frames(spark, monkeypatch, texts):
+    """What the join stores for these texts: the lines, then the suspect entries, and so on."""
+    frames, store = [], corpus.stored
+    monkeypatch.setattr(corpus, "stored", lambda frame: frames.append(frame) or store(frame))
+    line_dedup.repeated_lines(documents(spark, texts))
+    return frames
+
+
+def test_a_pair_is_followed_up_under_one_token_and_copies_need_no_sort(spark, monkeypatch):
+    line = prose(1, 100)
+    suspects = stored_frames(spark, monkeypatch, [line, f"{line} more"])[1]
+    assert sorted(row.doc_id for row in suspects.collect()) == [0, 1]
+    assert "SortAggregate" not in suspects._jdf.queryExecution().executedPlan().toString()
+
+
+def test_prefixes_hold_the_rarest_tokens(spark, monkeypatch):
+    common = prose(1, 16)
+    texts = [f"{common} a{no} b{no} c{no} d{no} e{no}" for no in range(50)]
+    lines = stored_frames(spark, monkeypatch, texts)[0]
+    assert len({token for row in lines.collect() for token in row.prefix}) == 250
+
+
+def test_a_frequent_token_does_not_bring_short_and_long_lines_together(spark):
+    token = 20 << line_dedup._HASH_BITS
+    rows = [(size, 0, token) for size in (10, 20, 40, 80)]
+    entries = spark.createDataFrame(rows, "size long, position int, token int")
+    keys = [row.token for row in line_dedup._banded(entries, Fraction("0.8")).collect()]
+    assert len(rows) <= len(set(keys)) == len(keys) <= 2 * len(rows)
+
+
+@pytest.mark.parametrize("threshold", ["0.00001", "0.7", "0.8", "0.95", "1"])
+def test_length_bands_lose_no_match(spark, monkeypatch, threshold):
+    monkeypatch.setattr(line_dedup, "BANDED_FROM", 1)
+    share, texts = Fraction(threshold), []
+    for size in range(1, 130):
+        for spare in (0, 1):
+            words = [f"w{size}-{spare}-{no}" for no in range(size)]
+            pair = [" ".join(words), " ".join(words[: math.ceil(share * size) - spare][::-1])]
+            texts += pair if size % 2 else pair[::-1]
+    found = line_dedup.repeated_lines(documents(spark, texts), float(threshold))
+    assert set(map(tuple, found.collect())) == repeats(texts, share)
+
+
+def test_the_first_copy_stays_over_the_whole_range_of_ids(spark):
+    low, high = -(2**63), 2**63 - 1
+    rows = [(high, "a\nb\nc\nc"), (high - 1, "\nb"), (-1, "d\na\nd"), (low, "\n" * 11 + "a\na")]
+    found = line_dedup.repeated_lines(documents(spark, rows))
+    assert set(map(tuple, found.collect())) == {
+        (low, 12), (-1, 1), (-1, 2), (high, 0), (high, 1), (high, 3)
+    }
+
+
 def test_the_report_has_every_document(spark):
     report = line_dedup.line_report(documents(spark, ["x y\nz", "z\nY X", None]))
     assert sorted(map(tuple, report.collect())) == [
