@@ -121,13 +121,20 @@ def _frequency_class(count: Column) -> Column:
     return F.least(F.floor(2 * F.log2(count)), F.lit(_TOP_CLASS)).cast("int")
 
 
-def _frequency_classes(texts: DataFrame) -> bytes:
+def _frequency_classes(texts: DataFrame) -> Column:
     """How often tokens occur in the whole corpus, on a logarithmic scale, one byte per counter.
 
     Tokens are hashed to a fixed number of counters, so the table has the same size for any corpus
     and lines can be ordered without a shuffle. A collision only makes a token seem more common.
     Neighbouring counters share a row, so that a task keeps and shuffles few rows.
+
+    The table is a subquery. A literal would be spelled out, megabytes long, in every description of
+    the plan, and the session keeps those after the job has ended.
     """
+    # A checksum turns a byte into a number without decoding it as text. So a class is written as
+    # a byte whose checksum begins with it; the other bits only scramble the token's hash.
+    by_class = {zlib.crc32(bytes([byte])) >> _HASH_BITS: byte for byte in range(256)}
+    codes = F.lit(bytes(by_class[no] for no in range(_TOP_CLASS + 1)))
     lanes = 1 << _LANE_BITS
     one_line = F.replace(_normalised(F.col("text")), F.lit("\n"), F.lit(" "))
     tokens = texts.select(F.explode_outer(F.split(one_line, " ")).alias("token"))
@@ -136,29 +143,31 @@ def _frequency_classes(texts: DataFrame) -> bytes:
         f"counter >> {_LANE_BITS} AS block", f"1 << (counter & {lanes - 1}) AS flag"
     )
     counts = (F.expr(f"sum(double(flag >> {lane} & 1))") for lane in range(lanes))
-    cells = (F.char(_frequency_class(F.greatest(count, F.lit(1)))) for count in counts)
-    blocks = flags.groupBy("block").agg(F.concat(*cells).cast("binary").alias("cells"))
-    classes = bytearray(COUNTERS)
-    for block, found in blocks.collect():
-        classes[block * lanes : (block + 1) * lanes] = found
-    return bytes(classes)
+    classes = (_frequency_class(F.greatest(count, F.lit(1))) for count in counts)
+    cells = F.concat(*(F.substring(codes, no + 1, 1) for no in classes))
+    blocks = flags.groupBy("block").agg(cells.alias("cells"))
+    return F.coalesce(_byte_table(blocks, lanes).scalar(), F.lit(b""))
+
 
+def _byte_table(blocks: DataFrame, width: int) -> DataFrame:
+    """One value of ``COUNTERS`` bytes: each ``block``'s ``cells`` in its place, zeros elsewhere."""
+    listed = blocks.selectExpr("sort_array(collect_list(struct(block, cells))) AS found")
+    step = "own.block - coalesce(get(found, no - 1).block, -1)"
+    padded = f"transform(found, (own, no) -> hex(lpad(own.cells, ({step}) * {width})))"
+    return listed.selectExpr(f"rpad(unhex(array_join({padded}, '')), {COUNTERS}) AS cells")
 
-def _signatures(texts: DataFrame, frequency_classes: bytes, jaccard: Fraction) -> DataFrame:
+
+def _signatures(texts: DataFrame, frequency_classes: Column, jaccard: Fraction) -> DataFrame:
     """Per non-blank line, a digest of its text and what the filters need.
 
     Each token flips one of ``all_bits``. That tells too little about a long line, so half of its
     tokens also flip ``half_bits``. Tokens are told apart by 64-bit hashes, and still count
     separately where the shorter ones of the join collide.
     """
-    # A checksum turns a byte into a number without decoding it as text. So a class is written as
-    # a byte whose checksum begins with it; the other bits only scramble the token's hash.
-    codes = {zlib.crc32(bytes([byte])) >> _HASH_BITS: byte for byte in range(256)}
-    table = F.lit(bytes(map(codes.get, frequency_classes)))
 
     def with_class(hashed: Column) -> Column:
         # A negative position counts from the end of the table, and so lands on the hash's counter.
-        code = F.substring(table, hashed.bitwiseOR(-COUNTERS).cast("int"), 1)
+        code = F.substring("classes", hashed.bitwiseOR(-COUNTERS).cast("int"), 1)
         return F.crc32(code).bitwiseXOR(F.shiftrightunsigned(hashed, 64 - _HASH_BITS))
 
     lines = texts.select(
@@ -169,7 +178,10 @@ def _signatures(texts: DataFrame, frequency_classes: bytes, jaccard: Fraction) -
     words = F.array_remove(hashes, F.xxhash64(F.lit("")))
     split = lines.withColumns({"digest": F.xxhash64("line"), "words": words})
     tokens = F.sort_array(F.transform("words", with_class).cast(ArrayType(IntegerType(), False)))
-    ordered = split.withColumns({"size": F.size("words").cast("long"), "tokens": tokens})
+    # A lambda cannot hold a subquery, so the table enters as a column. Added in a later step than
+    # ``words`` and used once, it is inlined by Spark rather than copied into every row.
+    sized = split.withColumns({"size": F.size("words").cast("long"), "classes": frequency_classes})
+    ordered = sized.select(*_LINE, "digest", "size", tokens.alias("tokens"))
     all_bits, half_bits = (
         f"aggregate({flipping}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))"
         for flipping in ("tokens", "filter(tokens, token -> shiftleft(token, 25) < 0)")

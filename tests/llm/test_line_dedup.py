@@ -100,6 +100,27 @@ def test_prefixes_hold_the_rarest_tokens(spark, monkeypatch):
     assert len({token for row in lines.collect() for token in row.prefix}) == 250
 
 
+def test_token_frequencies_are_not_spelled_out_in_any_plan(spark, monkeypatch, capsys):
+    for frame in stored_frames(spark, monkeypatch, ["a b c", "c b a"]):
+        frame.explain(extended=True)
+        characters = len(capsys.readouterr().out)
+        assert characters < line_dedup.COUNTERS // 4
+
+
+def test_token_frequencies_are_not_copied_into_each_line(spark, monkeypatch, capsys):
+    stored_frames(spark, monkeypatch, ["a b c"])[0].explain()
+    plan = capsys.readouterr().out
+    assert "crc32(substring(coalesce(Subquery" in plan and "AS classes" not in plan
+
+
+def test_each_token_is_ordered_by_its_own_frequency(spark, monkeypatch):
+    counts = [1, 2, 3, 5, 9, 40, 700]
+    texts = [" ".join([f"w{count}"] * count) for count in counts]
+    lines = sorted(stored_frames(spark, monkeypatch, texts)[0].collect())
+    classes = [row.prefix[0] >> line_dedup._HASH_BITS for row in lines]
+    assert classes == [math.floor(2 * math.log2(count)) for count in counts]
+
+
 def test_a_frequent_token_does_not_bring_short_and_long_lines_together(spark):
     token = 20 << line_dedup._HASH_BITS
     rows = [(size, 0, token) for size in (10, 20, 40, 80)]
